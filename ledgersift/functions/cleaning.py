@@ -17,6 +17,7 @@ WHITE_SPACE = (
 UNKNOWN_CODE = "-1"
 UNKNOWN_SPELLINGS = ("", "UNK", "NA", "N/A", "NULL", "None", "nan")
 
+_PLAIN_NUMBER = r"^\d{1,15}+(?:\.\d*+)?\z"
 _DECIMAL_NUMBER = r"^ *+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *+\z"
 
 
@@ -51,7 +52,8 @@ def parse_number(value: Column) -> Column:
     """
     text = value.cast("string")
     number = F.when(text.rlike(_DECIMAL_NUMBER), text.try_cast("double"))
-    return F.when(F.abs(number) < float("inf"), number)
+    # The usual plain form cannot overflow, which spares it the second parse.
+    return F.when(text.rlike(_PLAIN_NUMBER), text.try_cast("double")).when(F.abs(number) < float("inf"), number)
 
 
 def clean_amount(amount: Column) -> Column:

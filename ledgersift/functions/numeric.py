@@ -18,10 +18,14 @@ def zero_if_undefined(number: Column) -> Column:
     return F.coalesce(F.nanvl(number, F.lit(0.0)), F.lit(0.0))
 
 
+def total(value: Column | str) -> Column:
+    """Aggregate: the sum of ``value``, 0 if there is nothing to add."""
+    return F.coalesce(F.sum(value), F.lit(0))
+
+
 def sum_if(condition: Column, value: Column | str) -> Column:
     """Aggregate: the sum of ``value`` over the rows that meet ``condition``, 0 if there are none."""
-    column = F.col(value) if isinstance(value, str) else value
-    return F.coalesce(F.sum(F.when(condition, column)), F.lit(0))
+    return total(F.when(condition, F.col(value) if isinstance(value, str) else value))
 
 
 def signed_log(number: Column) -> Column:

@@ -7,80 +7,67 @@ so a rerun gives the same division.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgersift.functions.numeric import sum_if
+from ledgersift.functions.numeric import total
 from ledgersift.graph.network import Network, at_both_ends, both_ways, name_groups
 from ledgersift.operators.joins import lookup
-from ledgersift.sources.scratch import Staged
+from ledgersift.sources.scratch import Checkpointed, Counted, Staged
 
-LEVELS = 3
-SWEEPS_PER_LEVEL = 2
+# How often every node gets to move on each level, from single accounts to the coarsest groups.
+SWEEPS = (2, 1, 1)
 
 
-def find_communities(network: Network, levels: int = LEVELS, sweeps: int = SWEEPS_PER_LEVEL) -> DataFrame:
+def find_communities(network: Network, sweeps: Sequence[int] = SWEEPS) -> DataFrame:
     """Each account's community, with the ``modularity`` of the whole division."""
-    ties = Staged(
-        both_ways(network.links.rows).groupBy("src", "dst").agg(F.sum("transfers").alias("weight")),
-        weight=F.sum("weight"),
-    )
+    ties = _summed(both_ways(network.links.rows.withColumnRenamed("transfers", "weight")))
     members = network.nodes.rows.withColumnRenamed("node", "label")
-    if not ties.count:
+    all_ends = ties.metrics["weight"]
+    if not all_ends:
         return name_groups(members, "community").withColumn("modularity", F.lit(0.0))
 
-    all_ends = ties.metrics["weight"]
     nodes = ties.rows.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("degree"))
-    for _ in range(levels):
-        state = Staged(nodes.withColumn("community", F.col("node")))
-        for turn in range(2 * sweeps):
-            state = Staged(_move_half(ties.rows, state, all_ends, turn))
-
-        merged_into = state.rows.select(F.col("node").alias("label"), "community")
-        members = lookup(members, merged_into, "label", size=state.count).select(
-            "acct_id", F.coalesce("community", "label").alias("label")
-        )
+    for level, count in enumerate(sweeps):
+        state = Checkpointed(nodes.withColumn("community", F.col("node")))
+        for sweep in range(count):
+            # If all nodes moved at once, neighbours would keep swapping places, so two seeded halves take turns.
+            goes_first = F.xxhash64(F.lit(level), F.lit(sweep), "node") < 0
+            state = Checkpointed(_move(goes_first, state, ties.rows, all_ends))
+            state = Staged(_move(~goes_first, state, ties.rows, all_ends))
+
+        moved = lookup(members, state.rows.selectExpr("node AS label", "community"), "label", size=state.count)
+        members = moved.selectExpr("acct_id", "coalesce(community, label) AS label")
         nodes = state.rows.groupBy(F.col("community").alias("node")).agg(F.sum("degree").alias("degree"))
-        ties = Staged(_between_communities(ties.rows, state), weight=sum_if(F.lit(True), "weight"))
+        crossing = at_both_ends(ties.rows, state).where("src_community != dst_community")
+        ties = _summed(crossing.selectExpr("src_community AS src", "dst_community AS dst", "weight"))
 
-    expected = nodes.agg(F.sum(F.col("degree").cast("decimal(18,0)") * F.col("degree"))).first()[0]
-    modularity = 1 - ties.metrics["weight"] / all_ends - int(expected) / all_ends**2
+    squared_degrees = nodes.agg(F.sum(F.col("degree").cast("decimal(18,0)") * F.col("degree"))).first()[0]
+    modularity = 1 - ties.metrics["weight"] / all_ends - int(squared_degrees) / all_ends**2
     return name_groups(members, "community").withColumn("modularity", F.lit(modularity))
 
 
-def _move_half(ties: DataFrame, state: Staged, all_ends: int, turn: int) -> DataFrame:
-    """Let a seeded half of the nodes choose their community; the next turn belongs to the other half.
+def _summed(ties: DataFrame) -> Counted:
+    return Staged(ties.groupBy("src", "dst").agg(F.sum("weight").alias("weight")), weight=total("weight"))
 
-    If all moved at once, neighbours would keep swapping places.
-    """
-    has_turn = F.pmod(F.xxhash64(F.lit(turn // 2), "node"), 2) == turn % 2
-    community, degree = F.col("community"), F.col("degree")
-    movers = state.rows.where(has_turn)
 
-    neighbours = lookup(
-        ties.withColumnRenamed("src", "node").where(has_turn),
-        state.rows.select(F.col("node").alias("dst"), community),
-        "dst",
-        size=state.count,
+def _move(has_turn: Column, state: Counted, ties: DataFrame, all_ends: int) -> DataFrame:
+    """Let the nodes that have their turn choose between their own community and their neighbours'."""
+    movers, own_ties = state.rows.where(has_turn), ties.withColumnRenamed("src", "node").where(has_turn)
+    neighbours = lookup(own_ties, state.rows.selectExpr("node AS dst", "community"), "dst", size=state.count)
+    options = (
+        neighbours.select("node", "community", "weight")
+        .union(movers.selectExpr("node", "community", "0 AS weight"))
+        .groupBy("node", "community")
+        .agg(F.sum("weight").alias("weight"))
     )
-    staying = movers.select("node", community, F.lit(0).alias("weight"))
-    options = neighbours.drop("dst").unionByName(staying).groupBy("node", community).agg(F.sum("weight").alias("weight"))
-    volumes = state.rows.groupBy(community).agg(F.sum(degree).alias("volume"))
+    volumes = state.rows.groupBy("community").agg(F.sum("degree").alias("volume"))
+    homes = movers.withColumnRenamed("community", "home")
     options = lookup(options, volumes, "community", size=state.count, skewed_like=neighbours)
-    options = lookup(options, movers.withColumnRenamed("community", "own"), "node", size=state.count, skewed_like=ties.withColumnRenamed("src", "node"))
+    options = lookup(options, homes, "node", size=state.count, skewed_like=own_ties)
 
-    is_own = community == F.col("own")
-    others_volume = F.col("volume") - F.when(is_own, degree).otherwise(0)
-    gain = F.col("weight") - degree * (others_volume / all_ends)
-    chosen = F.max(F.struct(gain, is_own, community))["community"]
-    moved = options.groupBy("node", degree).agg(chosen.alias("community"))
-    return state.rows.where(~has_turn).unionByName(moved)
-
-
-def _between_communities(ties: DataFrame, state: Staged) -> DataFrame:
-    return (
-        at_both_ends(ties, state)
-        .where(F.col("src_community") != F.col("dst_community"))
-        .groupBy(F.col("src_community").alias("src"), F.col("dst_community").alias("dst"))
-        .agg(F.sum("weight").alias("weight"))
-    )
+    gain = f"weight - degree * ((volume - if(community = home, degree, 0)) / {all_ends})"
+    chosen = F.expr(f"max(struct({gain}, community = home, community)).community AS community")
+    return state.rows.where(~has_turn).unionByName(options.groupBy("node", "degree").agg(chosen))

@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgersift.functions.numeric import sum_if
-from ledgersift.graph.network import Network, at_both_ends, both_ways, name_groups, spread_minimum
-from ledgersift.operators.joins import lookup
+from ledgersift.graph.network import Network, as_links, at_both_ends, both_ways, name_groups, spread_minimum
+from ledgersift.operators.joins import lookup, union_all
 from ledgersift.operators.labels import reported_accounts
-from ledgersift.sources.scratch import Staged, materialize, read_together
+from ledgersift.sources.scratch import Checkpointed, Counted, Staged, materialize
 
 
 def _lot(node: str, step: int) -> Column:
@@ -17,36 +17,33 @@ def _lot(node: str, step: int) -> Column:
     return F.xxhash64(F.lit(step), node)
 
 
-def component_labels(links: Staged) -> DataFrame:
+def component_labels(links: Counted) -> DataFrame:
     """Give each linked ``node`` a ``label`` that it shares with exactly the nodes it is connected to.
 
     This is randomised contraction (Bögeholz, Brand and Todor, 2020). Every node is renamed to the one
     with the lowest lot among itself and its neighbours, and links within one name vanish. The network
     shrinks by a constant factor each time, so even a long chain takes logarithmically many steps.
     """
-    renamings: list[Staged] = []
-    remaining = links
-    while remaining.count or not renamings:
+    renamings: list[Counted] = []
+    while links.count or not renamings:
         step = len(renamings)
         winner = F.when(_lot("src", step) < _lot("dst", step), F.col("src")).otherwise(F.col("dst"))
-        choices = remaining.rows.select(F.explode(F.array("src", "dst")).alias("node"), winner.alias("label"))
-        renaming = Staged(choices.groupBy("node").agg(F.min_by("label", _lot("label", step)).alias("label")))
-        contracted = Staged(
-            at_both_ends(remaining.rows, renaming)
-            .where(F.col("src_label") != F.col("dst_label"))
-            .select(F.least("src_label", "dst_label").alias("src"), F.greatest("src_label", "dst_label").alias("dst"))
+        choices = links.rows.withColumn("label", winner).selectExpr("explode(array(src, dst)) AS node", "label")
+        renaming = Checkpointed(choices.groupBy("node").agg(F.min_by("label", _lot("label", step)).alias("label")))
+        renamings.append(renaming)
+        links = Staged(
+            at_both_ends(links.rows, renaming)
+            .where("src_label != dst_label")
+            .selectExpr("least(src_label, dst_label) AS src", "greatest(src_label, dst_label) AS dst")
             .distinct()
         )
-        if remaining is not links:
-            remaining.discard()
-        remaining = contracted
-        renamings.append(renaming)
 
+    # Following the renamings backwards keeps all joins but the last one small.
     final = renamings.pop()
     labels, size = final.rows, final.count
     for renaming in reversed(renamings):
         joined = lookup(renaming.rows, labels.toDF("label", "final"), "label", size=size)
-        labels, size = joined.select("node", F.coalesce("final", "label").alias("label")), renaming.count
+        labels, size = joined.selectExpr("node", "coalesce(final, label) AS label"), renaming.count
     return labels
 
 
@@ -63,48 +60,57 @@ def circular_groups(network: Network) -> DataFrame:
     are equal, it lies on a circle with that lot's owner and is settled. A link between nodes that
     disagree in either lies on no circle and is dropped. What remains draws new lots.
     """
-    settled: list[Staged] = []
-    remaining = network.links
-    upstream, downstream = F.col("upstream"), F.col("downstream")
-    while remaining.count or not settled:
-        step = len(settled)
-        ways = both_ways(remaining.rows.select("src", "dst"))
-        nodes = ways.select(F.col("src").alias("node")).distinct()
-        start = nodes.select("node", F.explode(F.lit([False, True])).alias("is_reversed"))
-        lowest = spread_minimum(ways, start.withColumn("value", _lot("node", step)), F.col("value"), ["is_reversed"])
-        reach = Staged(
-            lowest.rows.groupBy("node").agg(
-                F.min(F.when(~F.col("is_reversed"), F.col("value"))).alias("upstream"),
-                F.min(F.when(F.col("is_reversed"), F.col("value"))).alias("downstream"),
-                F.lit(step).alias("step"),
-            )
-        )
-        lowest.discard()
-        settled.append(reach)
-        undecided = at_both_ends(remaining.rows, reach).where(
-            (F.col("src_upstream") == F.col("dst_upstream"))
-            & (F.col("src_downstream") == F.col("dst_downstream"))
-            & (F.col("src_upstream") != F.col("src_downstream"))
+    settled: list[DataFrame] = []
+    links = _without_dead_ends(network.links.rows)
+    while links.count or not settled:
+        reach = _lowest_lots(links.rows, step=len(settled))
+        on_circle = reach.rows.where("upstream = downstream")
+        settled.append(on_circle.select("node", F.concat_ws(":", F.lit(len(settled)), "upstream").alias("label")))
+        undecided = at_both_ends(links.rows, reach).where(
+            "src_upstream = dst_upstream AND src_downstream = dst_downstream AND src_upstream != src_downstream"
         )
-        remaining = Staged(undecided.select("src", "dst"))
+        links = _without_dead_ends(Checkpointed(undecided.select("src", "dst")).rows)
+
+    members = union_all(settled).join(network.nodes.rows, "node")
+    return name_groups(members, "group").where(F.col("group_size") > 1)
+
 
-    members = read_together(settled).where(upstream == downstream).join(network.nodes.rows, "node")
-    groups = name_groups(members.withColumn("label", F.concat_ws(":", "step", upstream)), "group")
-    return groups.where(F.col("group_size") > 1)
+def _without_dead_ends(links: DataFrame) -> Counted:
+    """Drop the links of nodes that only pay or are only paid: they lie on no circle."""
+    ends = both_ways(links).groupBy(F.col("src").alias("node"))
+    passable = ends.agg((F.min("is_reversed") != F.max("is_reversed")).alias("both")).where("both").drop("both")
+    return Staged(at_both_ends(links, Checkpointed(passable)).select("src", "dst"))
+
+
+def _lowest_lots(links: DataFrame, step: int) -> Counted:
+    """Per node, the lowest lot ``upstream`` and ``downstream`` of it. Both directions spread together."""
+    ways = both_ways(links)
+    nodes = ways.selectExpr("src AS node").distinct().withColumn("value", _lot("node", step))
+    start = nodes.selectExpr("*", "explode(array(false, true)) AS is_reversed")
+    value, is_reversed = F.col("value"), F.col("is_reversed")
+    lowest = spread_minimum(ways, start, value, layer=["is_reversed"]).rows
+    return Checkpointed(
+        lowest.groupBy("node").agg(
+            F.min(F.when(~is_reversed, value)).alias("upstream"), F.min(F.when(is_reversed, value)).alias("downstream")
+        )
+    )
 
 
 def alerted_rings(transfers: DataFrame, alerts: DataFrame) -> DataFrame:
     """Groups of alerted accounts that pay each other, with the money inside, entering and leaving each."""
-    ends = F.col("from_acct").alias("src"), F.col("to_acct").alias("dst")
-    reported = Staged(reported_accounts(alerts).select(F.col("acct_id").alias("node"), "alert_day"))
-    flows = materialize(transfers.groupBy(*ends).agg(F.sum("amount").alias("amount")))
-    among_alerted = Staged(at_both_ends(flows.where(F.col("src") != F.col("dst")), reported).select("src", "dst"))
-    members = Staged(component_labels(among_alerted).join(reported.rows, "node"))
+    reported = Checkpointed(reported_accounts(alerts).select(F.col("acct_id").alias("node"), "alert_day"))
+    sides = both_ways(as_links(transfers).select("src", "dst", "amount"))
+    flows = materialize(
+        lookup(sides, reported.rows.selectExpr("node AS src"), "src", "left_semi", size=reported.count)
+        .groupBy("src", "dst", "is_reversed")
+        .agg(F.sum("amount").alias("amount"))
+    )
+    among_alerted = at_both_ends(flows.where("src != dst AND NOT is_reversed"), reported).select("src", "dst")
+    members = Checkpointed(component_labels(Checkpointed(among_alerted)).join(reported.rows, "node"))
 
     labels = members.rows.select("node", "label")
-    sides = both_ways(flows)
-    own = lookup(sides, labels.toDF("src", "label"), "src", "inner", size=members.count)
-    touching = lookup(own, labels.toDF("dst", "other"), "dst", size=members.count, skewed_like=sides)
+    own = lookup(flows, labels.toDF("src", "label"), "src", "inner", size=members.count)
+    touching = lookup(own, labels.toDF("dst", "other"), "dst", size=members.count, skewed_like=flows)
     is_inside, is_received = F.col("other").isNotNull(), F.col("is_reversed")
     money = touching.groupBy("label").agg(
         sum_if(is_inside & ~is_received, "amount").alias("internal_amt"),

@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgersift.functions.numeric import total
 from ledgersift.graph.network import Network, at_both_ends, both_ways
-from ledgersift.sources.scratch import Staged
+from ledgersift.operators.joins import lookup
+from ledgersift.sources.scratch import Checkpointed, Staged
 
 
 def short_cycles(network: Network) -> DataFrame:
@@ -18,33 +20,41 @@ def short_cycles(network: Network) -> DataFrame:
     lists; paths through a hub are never enumerated.
     """
     links = network.links.rows.select("src", "dst")
-    degrees = Staged(both_ways(links).groupBy(F.col("src").alias("node")).agg(F.count("*").alias("degree")))
-    leads_up = F.struct(F.col("src_degree").alias("degree"), F.col("src").alias("node")) < F.struct(
-        F.col("dst_degree").alias("degree"), F.col("dst").alias("node")
+    degrees = Checkpointed(both_ways(links).groupBy(F.col("src").alias("node")).agg(F.count("*").alias("degree")))
+    directed = at_both_ends(links, degrees).selectExpr(
+        "src", "dst", "src_degree < dst_degree OR (src_degree = dst_degree AND src < dst) AS leads_up"
     )
     is_reversed = F.col("is_reversed")
     higher = Staged(
-        both_ways(at_both_ends(links, degrees).select("src", "dst", leads_up.alias("leads_up")))
+        both_ways(directed)
         .where(F.col("leads_up") != is_reversed)
-        .groupBy(F.col("src").alias("node"))
+        .groupBy("src")
         .agg(
             F.collect_list(F.when(~is_reversed, F.col("dst"))).alias("payees"),
             F.collect_list(F.when(is_reversed, F.col("dst"))).alias("payers"),
-        )
-    )
-
-    pairs = higher.rows.select("node", F.explode(F.array_intersect("payees", "payers")).alias("other"))
-    triples = at_both_ends(links, higher).select(
-        "src", "dst", F.explode(F.array_intersect("dst_payees", "src_payers")).alias("third")
+        ),
+        entries=total(F.size("payees") + F.size("payers")),
     )
 
-    def visits(cycles: DataFrame) -> DataFrame:
-        return cycles.select(F.explode(F.array(*cycles.columns)).alias("node"), F.lit(len(cycles.columns)).alias("length"))
+    # The lists make rows wide, so their entries rather than their rows decide about broadcasting.
+    entries = higher.metrics["entries"]
+    with_payers = lookup(links, higher.rows.select("src", "payers"), "src", "inner", size=entries)
+    with_both = lookup(with_payers, higher.rows.selectExpr("src AS dst", "payees"), "dst", "inner", entries, links)
+    triples = with_both.select("src", "dst", F.explode(F.array_intersect("payees", "payers")))
+    pairs = higher.rows.select("src", F.explode(F.array_intersect("payees", "payers")))
 
     counts = (
-        visits(pairs)
-        .union(visits(triples))
+        _visits(pairs)
+        .union(_visits(triples))
         .groupBy("node")
-        .agg(F.count_if(F.col("length") == 2).alias("two_cycles"), F.count_if(F.col("length") == 3).alias("three_cycles"))
+        .agg(
+            F.count_if(F.col("length") == 2).alias("two_cycles"),
+            F.count_if(F.col("length") == 3).alias("three_cycles"),
+        )
     )
     return network.nodes.rows.join(counts, "node").drop("node")
+
+
+def _visits(cycles: DataFrame) -> DataFrame:
+    """One row for each node of each cycle, with the cycle's ``length``."""
+    return cycles.select(F.explode(F.array(*cycles.columns)).alias("node"), F.lit(len(cycles.columns)).alias("length"))

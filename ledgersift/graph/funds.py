@@ -7,22 +7,23 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgersift.functions.numeric import sum_if
+from ledgersift.functions.numeric import sum_if, total
 from ledgersift.functions.times import BASE_DATE, midnight
-from ledgersift.graph.network import both_ways, spread_minimum
-from ledgersift.operators.joins import lookup
-from ledgersift.operators.labels import LABEL, reported_accounts
+from ledgersift.graph.network import as_links, both_ways, spread_minimum
+from ledgersift.operators.joins import lookup, union_all
+from ledgersift.operators.labels import reported_accounts
 from ledgersift.operators.ledger import between_accounts
-from ledgersift.sources.scratch import Staged, materialize, read_together
+from ledgersift.sources.scratch import Checkpointed, Counted, materialize
 
 LOOKBACK_DAYS = 30
 
+_CURRENCY = "currency_type"
 _NOON = 12
 
 
-def _earliest_arrivals(payments: DataFrame, start: DataFrame, layer: Sequence[str] = ()) -> Staged:
-    """A payment carries money on if its payer was reached at or before its time, ``paid_at``."""
-    return spread_minimum(payments, start, F.when(F.col("paid_at") >= F.col("value"), F.col("paid_at")), layer)
+def _earliest_arrivals(payments: DataFrame, start: DataFrame, layer: Sequence[str] = ()) -> Counted:
+    """A payment carries money on if its payer was reached at or before its time."""
+    return spread_minimum(payments, start, F.when(F.col("txn_ts") >= F.col("value"), F.col("txn_ts")), layer)
 
 
 def trace_forward(transfers: DataFrame, labels: DataFrame, lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
@@ -32,13 +33,9 @@ def trace_forward(transfers: DataFrame, labels: DataFrame, lookback_days: int =
     """
     since = midnight(BASE_DATE) + F.make_dt_interval(F.col("alert_day") - lookback_days)
     dated = labels.where(F.col("alert_day").isNotNull())
-    sources = materialize(dated.select(F.col("acct_id").alias("node"), since.alias("value")))
-    payments = materialize(
-        between_accounts(transfers)
-        .where(F.col("amount") > 0)
-        .select(F.col("from_acct").alias("src"), F.col("to_acct").alias("dst"), F.col("txn_ts").alias("paid_at"))
-    )
-    reached = _earliest_arrivals(payments, sources).rows
+    sources = Checkpointed(dated.select(F.col("acct_id").alias("node"), since.alias("value"))).rows
+    payments = as_links(between_accounts(transfers)).where(F.col("amount") > 0).select("src", "dst", "txn_ts")
+    reached = _earliest_arrivals(materialize(payments), sources).rows
     return reached.join(sources.toDF("node", "since"), "node", "left").select(
         F.col("node").alias("acct_id"),
         F.col("value").alias("reached_at"),
@@ -62,39 +59,26 @@ def attribute_funds(
     resting amounts of a currency always add up to all that left.
     """
     payments = _payments_with_alerts(transfers, alerts)
-    currency, amount = "currency_type", F.col("amount")
-    leaks = payments.where(F.col("src_alerted") & ~F.col("dst_alerted"))
-    first_hop = materialize(
-        leaks.groupBy(F.col("dst").alias("node"), currency).agg(F.sum(amount).alias("amount"), F.min("paid_at").alias("value"))
-    )
-    onward = payments.where(~F.col("src_alerted"))
-    arrivals = _earliest_arrivals(onward, first_hop.drop("amount"), [currency])
+    first_hop = Checkpointed(
+        payments.where("src_alerted AND NOT dst_alerted")
+        .groupBy(F.col("dst").alias("node"), _CURRENCY)
+        .agg(F.sum("amount").alias("amount"), F.min("txn_ts").alias("value"))
+    ).rows
+    arrivals = _earliest_arrivals(payments.where("NOT src_alerted"), first_hop.drop("amount"), [_CURRENCY])
     shares = materialize(_onward_shares(payments, arrivals))
+    waves = _waves(first_hop.drop("value"), shares, tolerance, max_hops)
 
-    # Next to each amount goes its part of the currency's total, so that currencies converge alike.
-    totals = first_hop.groupBy(currency).agg(F.sum(amount).alias("total"))
-    moving = lookup(first_hop, totals, currency).select("node", currency, amount, (amount / F.col("total")).alias("part"), F.lit(1).alias("hops"))
-    waves = [Staged(moving, part=F.sum("part"))]
-    while (waves[-1].metrics["part"] or 0) > tolerance and len(waves) < max_hops:
-        holders = waves[-1].rows.withColumnRenamed("node", "src")
-        moving = (
-            lookup(shares, holders, ["src", currency], "inner", size=waves[-1].count)
-            .groupBy(F.col("dst").alias("node"), currency)
-            .agg(*(F.sum(F.col(name) * F.col("share")).alias(name) for name in ("amount", "part")), (F.max("hops") + 1).alias("hops"))
-        )
-        waves.append(Staged(moving, part=F.sum("part")))
-
-    passed_on = shares.groupBy(F.col("src").alias("node"), currency).agg(F.least(F.sum("share"), F.lit(1.0)).alias("passed"))
+    passed = F.least(F.sum("share"), F.lit(1.0)).alias("passed")
     kept = 1 - F.when(F.col("hops") < len(waves), F.coalesce("passed", F.lit(0.0))).otherwise(0.0)
     return (
-        read_together(waves)
-        .join(passed_on, ["node", currency], "left")
-        .groupBy(F.col("node").alias("acct_id"), currency)
+        union_all(waves)
+        .join(shares.groupBy(F.col("src").alias("node"), _CURRENCY).agg(passed), ["node", _CURRENCY], "left")
+        .groupBy(F.col("node").alias("acct_id"), _CURRENCY)
         .agg(
             F.min("hops").alias("hops"),
-            sum_if(F.col("hops") == 1, amount).alias("direct_amt"),
-            F.sum(amount).alias("received_amt"),
-            F.sum(amount * kept).alias("resting_amt"),
+            sum_if(F.col("hops") == 1, "amount").alias("direct_amt"),
+            F.sum("amount").alias("received_amt"),
+            F.sum(F.col("amount") * kept).alias("resting_amt"),
         )
     )
 
@@ -102,35 +86,51 @@ def attribute_funds(
 def _payments_with_alerts(transfers: DataFrame, alerts: DataFrame) -> DataFrame:
     """Positive payments to a known other account. One without a readable time counts as made at noon."""
     noon = midnight(BASE_DATE) + F.make_dt_interval(F.col("txn_date"), F.lit(_NOON))
-    plain = transfers.where(F.col("to_acct").isNotNull() & (F.col("is_self") == 0) & (F.col("amount") > 0)).select(
-        F.col("from_acct").alias("src"),
-        F.col("to_acct").alias("dst"),
-        "currency_type",
-        "amount",
-        F.coalesce("txn_ts", noon).alias("paid_at"),
+    plain = (
+        as_links(transfers)
+        .where("dst IS NOT NULL AND is_self = 0 AND amount > 0")
+        .select("src", "dst", _CURRENCY, "amount", F.coalesce("txn_ts", noon).alias("txn_ts"))
     )
-    reported, payments = Staged(reported_accounts(alerts).select("acct_id", F.lit(True).alias(LABEL))), plain
+    reported, payments = Checkpointed(reported_accounts(alerts).select("acct_id", F.lit(True))), plain
     for end in ("src", "dst"):
         marks = reported.rows.toDF(end, f"{end}_alerted")
         payments = lookup(payments, marks, end, size=reported.count, skewed_like=plain)
     return materialize(payments.fillna(False))
 
 
-def _onward_shares(payments: DataFrame, arrivals: Staged) -> DataFrame:
+def _onward_shares(payments: DataFrame, arrivals: Counted) -> DataFrame:
     """The ``share`` of a normal account's traced money that goes to each of its payees.
 
     The pool is all that the account received since it was first reached. If it paid out more than
     that, it drew on an earlier balance, and the pool is what it paid.
     """
-    account, is_received = ["src", "currency_type"], F.col("is_reversed")
-    reached = arrivals.rows.select(F.col("node").alias("src"), "currency_type", "value")
+    account, is_received = ["src", _CURRENCY], F.col("is_reversed")
+    reached = arrivals.rows.selectExpr("node AS src", _CURRENCY, "value AS reached_at")
     flows = materialize(
         lookup(both_ways(payments), reached, account, "inner", size=arrivals.count)
-        .where((F.col("paid_at") >= F.col("value")) & (is_received | ~F.col("src_alerted")))
+        .where("txn_ts >= reached_at AND (is_reversed OR NOT src_alerted)")
         .groupBy(*account, F.when(~is_received, F.col("dst")).alias("dst"))
         .agg(F.sum("amount").alias("amount"))
     )
     is_paid = F.col("dst").isNotNull()
-    pools = flows.groupBy(*account).agg(F.greatest(sum_if(is_paid, "amount"), sum_if(~is_paid, "amount")).alias("pool"))
-    paid = lookup(flows.where(is_paid), pools, account, "inner", size=arrivals.count)
-    return paid.select(*account, "dst", (F.col("amount") / F.col("pool")).alias("share"))
+    pool = F.greatest(sum_if(is_paid, "amount"), sum_if(~is_paid, "amount")).alias("pool")
+    paid = lookup(flows.where(is_paid), flows.groupBy(*account).agg(pool), account, "inner", size=arrivals.count)
+    return paid.selectExpr(*account, "dst", "amount / pool AS share")
+
+
+def _waves(first_hop: DataFrame, shares: DataFrame, tolerance: float, max_hops: int) -> list[DataFrame]:
+    """The amounts that arrive after one hop, after two and so on, each also as a ``part`` of its currency."""
+    totals = first_hop.groupBy(_CURRENCY).agg(F.sum("amount").alias("traced"))
+    moving = lookup(first_hop, totals, _CURRENCY).selectExpr("*", "amount / traced AS part", "1 AS hops").drop("traced")
+    onward = [F.sum(F.col(name) * F.col("share")).alias(name) for name in ("amount", "part")]
+    waves = []
+    while True:
+        wave = Checkpointed(moving, part=total("part"))
+        waves.append(wave.rows)
+        if wave.metrics["part"] <= tolerance or len(waves) == max_hops:
+            return waves
+        moving = (
+            lookup(shares, wave.rows.withColumnRenamed("node", "src"), ["src", _CURRENCY], "inner", size=wave.count)
+            .groupBy(F.col("dst").alias("node"), _CURRENCY)
+            .agg(*onward, (F.max("hops") + 1).alias("hops"))
+        )

@@ -9,7 +9,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgersift.operators.joins import lookup
-from ledgersift.sources.scratch import Staged
+from ledgersift.operators.ordered import ranked
+from ledgersift.sources.scratch import Checkpointed, Counted, Staged
+
+
+def as_links(transfers: DataFrame) -> DataFrame:
+    """Name the payer of each transfer ``src`` and its payee ``dst``."""
+    return transfers.withColumnsRenamed({"from_acct": "src", "to_acct": "dst"})
 
 
 @dataclass(frozen=True)
@@ -20,23 +26,25 @@ class Network:
     ``links`` has the numbers ``src`` and ``dst``, and the count of their ``transfers``.
     """
 
-    nodes: Staged
-    links: Staged
+    nodes: Counted
+    links: Counted
 
     @classmethod
     def of(cls, transfers: DataFrame) -> Network:
         """Build the network of typed transfers, reading them once."""
-        ends = F.col("from_acct").alias("src"), F.col("to_acct").alias("dst")
-        pairs = Staged(transfers.groupBy(*ends).agg(F.count("*").alias("transfers")))
-        accounts = pairs.rows.select(F.explode(F.array("src", "dst")).alias("acct_id")).dropna().distinct()
-        nodes = Staged(accounts.orderBy("acct_id").withColumn("node", F.monotonically_increasing_id()))
-        numbered = at_both_ends(pairs.rows.where(F.col("src") != F.col("dst")), nodes, key="acct_id")
-        links = Staged(numbered.select(F.col("src_node").alias("src"), F.col("dst_node").alias("dst"), "transfers"))
-        pairs.discard()
-        return cls(nodes, links)
+        with Staged(as_links(transfers).groupBy("src", "dst").agg(F.count("*").alias("transfers"))) as pairs:
+            accounts = pairs.rows.selectExpr("explode(array(src, dst)) AS acct_id").dropna().distinct()
+            nodes = _numbered(accounts)
+            numbered = at_both_ends(pairs.rows.where("src != dst"), nodes, key="acct_id")
+            return cls(nodes, Staged(numbered.selectExpr("src_node AS src", "dst_node AS dst", "transfers")))
+
+
+def _numbered(accounts: DataFrame) -> Counted:
+    """Number accounts by their rank, which unlike a generated id does not depend on the partitioning."""
+    return Checkpointed(ranked(accounts, [], [F.col("acct_id")]).selectExpr("acct_id", "rank AS node"))
 
 
-def at_both_ends(links: DataFrame, table: Staged, key: str = "node") -> DataFrame:
+def at_both_ends(links: DataFrame, table: Counted, key: str = "node") -> DataFrame:
     """Add the columns of a per-node table as ``src_*`` and ``dst_*``, keeping links with both ends in it."""
     joined = links
     for end in ("src", "dst"):
@@ -47,41 +55,37 @@ def at_both_ends(links: DataFrame, table: Staged, key: str = "node") -> DataFram
 
 def both_ways(links: DataFrame) -> DataFrame:
     """Each link as it is and reversed, told apart by ``is_reversed``."""
-    src, dst = F.col("src"), F.col("dst")
-    ways = F.stack(F.lit(2), src, dst, F.lit(False), dst, src, F.lit(True))
     others = [name for name in links.columns if name not in ("src", "dst")]
-    return links.select(ways.alias("src", "dst", "is_reversed"), *others)
+    return links.selectExpr("stack(2, src, dst, false, dst, src, true) AS (src, dst, is_reversed)", *others)
 
 
 def name_groups(members: DataFrame, kind: str) -> DataFrame:
     """Replace each account's ``label`` with the least key of its group and the group's size."""
-    staged = Staged(members.select("acct_id", "label"))
-    groups = staged.rows.groupBy("label").agg(
-        F.min("acct_id").alias(f"{kind}_id"), F.count("*").alias(f"{kind}_size")
-    )
-    return lookup(staged.rows, groups, "label", size=staged.count).drop("label")
+    kept = Checkpointed(members.select("acct_id", "label"))
+    groups = kept.rows.groupBy("label").agg(F.min("acct_id").alias(f"{kind}_id"), F.count("*").alias(f"{kind}_size"))
+    return lookup(kept.rows, groups, "label", size=kept.count).drop("label")
 
 
-def spread_minimum(links: DataFrame, start: DataFrame, offer: Column, layer: Sequence[str] = ()) -> Staged:
+def spread_minimum(links: DataFrame, start: DataFrame, offer: Column, layer: Sequence[str] = ()) -> Counted:
     """Pass values along links until no node is offered less than it has. Returns ``node`` and ``value``.
 
     ``offer`` computes what a link passes on from its columns and its source's ``value``; null passes
     nothing. Values stay within one combination of the ``layer`` columns. Only nodes that have just
     changed make offers, and offers are reduced before they are shuffled.
     """
-    value, has_changed = F.col("value"), F.col("has_changed")
-    state = Staged(start.withColumn("has_changed", F.lit(True)), changed=F.count("*"))
+    lowest = F.min("value").alias("value")
+    has_changed = (~F.min("value").eqNullSafe(F.min("held"))).alias("has_changed")
+    state = Checkpointed(start.withColumn("has_changed", F.lit(True)), changed=F.count("*"))
     while changed := state.metrics["changed"]:
-        senders = state.rows.where(has_changed).select(F.col("node").alias("src"), *layer, value)
-        offers = lookup(links, senders, ["src", *layer], "inner", size=changed).select(
-            F.col("dst").alias("node"), *layer, offer.alias("value")
+        senders = state.rows.where("has_changed").selectExpr("node AS src", *layer, "value")
+        offers = (
+            lookup(links, senders, ["src", *layer], "inner", size=changed)
+            .withColumn("value", offer)
+            .where("value IS NOT NULL")
+            .selectExpr("dst AS node", *layer, "value", "NULL AS held")
         )
-        held = state.rows.select("node", *layer, value, value.alias("held"))
-        lowered = (
-            held.unionByName(offers.where(value.isNotNull()), allowMissingColumns=True)
-            .groupBy("node", *layer)
-            .agg(F.min(value).alias("value"), (~F.min(value).eqNullSafe(F.min("held"))).alias("has_changed"))
+        candidates = state.rows.selectExpr("node", *layer, "value", "value AS held").union(offers)
+        state = Checkpointed(
+            candidates.groupBy("node", *layer).agg(lowest, has_changed), changed=F.count_if("has_changed")
         )
-        previous, state = state, Staged(lowered, changed=F.count_if(has_changed))
-        previous.discard()
     return state

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from ledgersift.functions.numeric import sum_if
 from ledgersift.graph.network import Network, both_ways
-from ledgersift.operators.joins import lookup
-from ledgersift.operators.labels import LABEL, keyed_alerts, with_labels
-from ledgersift.sources.scratch import Staged, read_together
+from ledgersift.operators.joins import lookup, union_all
+from ledgersift.operators.labels import LABEL, reported_accounts, with_labels
+from ledgersift.sources.scratch import Checkpointed
 
 DAMPING = 0.85
 PROPAGATION_STEPS = 20
@@ -22,23 +22,21 @@ def hops_to_alert(network: Network, alerts: DataFrame) -> DataFrame:
     to reach. Each step writes only the accounts that it reaches first.
     """
     links = both_ways(network.links.rows.select("src", "dst"))
-    sources = network.nodes.rows.join(keyed_alerts(alerts), "acct_id", "left_semi")
-    layers = [Staged(sources.select("node", F.col("node").alias("source"), F.lit(0).alias("hops")))]
-    while layers[-1].count:
-        frontier = layers[-1].rows.withColumnRenamed("node", "src")
-        offers = lookup(links, frontier, "src", "inner", size=layers[-1].count).select(
-            F.col("dst").alias("node"), "source", (F.col("hops") + 1).alias("hops"), F.lit(True).alias("is_new")
-        )
+    sources = network.nodes.rows.join(reported_accounts(alerts), "acct_id", "left_semi")
+    least = [F.min(name).alias(name) for name in ("source", "hops", "is_new")]
+
+    frontier = Checkpointed(sources.selectExpr("node", "node AS source", "0 AS hops"))
+    layers = [frontier.rows]
+    while frontier.count:
+        onward = lookup(links, frontier.rows.withColumnRenamed("node", "src"), "src", "inner", size=frontier.count)
+        offers = onward.selectExpr("dst AS node", "source", "hops + 1 AS hops", "true AS is_new")
         # Links work both ways, so a neighbour that was reached before lies in one of the last two layers.
-        reached = (
-            offers.unionByName(read_together(layers[-2:]).withColumn("is_new", F.lit(False)))
-            .groupBy("node")
-            .agg(*(F.min(name).alias(name) for name in ("source", "hops", "is_new")))
-        )
-        layers.append(Staged(reached.where("is_new").drop("is_new")))
+        recent = union_all(layers[-2:]).selectExpr("*", "false AS is_new")
+        frontier = Checkpointed(offers.union(recent).groupBy("node").agg(*least).where("is_new").drop("is_new"))
+        layers.append(frontier.rows)
 
     names = network.nodes.rows.toDF("nearest_alert", "source")
-    found = lookup(read_together(layers), names, "source", size=network.nodes.count)
+    found = lookup(union_all(layers), names, "source", size=network.nodes.count)
     return network.nodes.rows.join(found, "node", "left").select("acct_id", "hops", "nearest_alert")
 
 
@@ -50,28 +48,21 @@ def propagate_risk(
     Risk that reaches an account without outgoing links returns to the alerted accounts, so the risks
     always add up to 1.
     """
-    links, risk, sent = network.links.rows, F.col("risk"), F.col("sent")
+    links = network.links.rows
     outgoing = links.groupBy(F.col("src").alias("node")).agg(F.sum("transfers").alias("sent"))
-    labelled = with_labels(network.nodes.rows, alerts).drop("alert_day")
-    nodes = Staged(labelled.join(outgoing, "node", "left"), alerted=F.sum(LABEL))
-    seed = F.col(LABEL) / (nodes.metrics["alerted"] or 1)
+    nodes = Checkpointed(with_labels(network.nodes.rows, alerts).join(outgoing, "node", "left"), alerted=F.sum(LABEL))
+    seeded = nodes.rows.select("node", (F.col(LABEL) / (nodes.metrics["alerted"] or 1)).alias("seed"), "sent")
 
-    def stage(risks: DataFrame) -> Staged:
-        return Staged(risks.select("node", LABEL, sent, risk), stranded=sum_if(sent.isNull(), risk))
-
-    state = stage(nodes.rows.withColumn("risk", seed))
+    gathered = [F.max("seed").alias("seed"), F.max("sent").alias("sent"), F.sum("inflow").alias("inflow")]
+    stranded = sum_if(F.col("sent").isNull(), "risk")
+    state = Checkpointed(seeded.withColumn("risk", F.col("seed")), stranded=stranded)
     for _ in range(steps):
-        senders = state.rows.where((risk > 0) & (sent > 0)).select(F.col("node").alias("src"), (risk / sent).alias("each"))
-        inflows = lookup(links, senders, "src", "inner", size=state.count).select(
-            F.col("dst").alias("node"), (F.col("each") * F.col("transfers")).alias("inflow")
-        )
-        gathered = (
-            state.rows.withColumn("inflow", F.lit(0.0))
-            .unionByName(inflows, allowMissingColumns=True)
-            .groupBy("node")
-            .agg(F.max(LABEL).alias(LABEL), F.max(sent).alias("sent"), F.sum("inflow").alias("inflow"))
+        senders = state.rows.where("risk > 0 AND sent > 0").selectExpr("node AS src", "risk / sent AS per_transfer")
+        inflows = lookup(links, senders, "src", "inner", size=state.count).selectExpr(
+            "dst AS node", "NULL AS seed", "NULL AS sent", "per_transfer * transfers AS inflow"
         )
+        received = seeded.withColumn("inflow", F.lit(0.0)).union(inflows).groupBy("node").agg(*gathered)
         restart = 1 - damping + damping * state.metrics["stranded"]
-        previous, state = state, stage(gathered.withColumn("risk", restart * seed + damping * F.col("inflow")))
-        previous.discard()
-    return nodes.rows.join(state.rows.select("node", risk), "node").select("acct_id", LABEL, risk)
+        risk = restart * F.col("seed") + damping * F.col("inflow")
+        state = Checkpointed(received.withColumn("risk", risk).drop("inflow"), stranded=stranded)
+    return nodes.rows.join(state.rows.select("node", "risk"), "node").select("acct_id", LABEL, "risk")

@@ -41,7 +41,8 @@ def similar_pairs(
         .select(F.col("src").alias("owner"), F.col("dst").alias("member"), size.alias("size"), left.alias("left"))
     )
 
-    prefixes = sets.rows.where(F.col("left") >= F.greatest(F.lit(min_shared), min_jaccard * F.col("size") - _ROUNDING_SLACK))
+    least_overlap = F.greatest(F.lit(min_shared), min_jaccard * F.col("size") - _ROUNDING_SLACK)
+    prefixes = sets.rows.where(F.col("left") >= least_overlap)
     sizes = F.col("src_size") + F.col("dst_size")
     needed = sizes * min_jaccard / (1 + min_jaccard) - _ROUNDING_SLACK
     candidates = Staged(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgersift.ml.scoring import score
 from ledgersift.ml.tree_model import TreeModel
-from ledgersift.operators.features import ALL_FEATURES, channel_totals, features_from_channel_totals, merge_totals
+from ledgersift.operators.features import ALL_FEATURES, features_from_partial_totals, merge_totals, partial_totals
 from ledgersift.operators.ledger import delivery_days, legs_of
 from ledgersift.sources import files
 from ledgersift.sources.batched_table import UpsertTable
@@ -15,7 +15,7 @@ from ledgersift.sources.scratch import materialize
 
 
 class FeatureStore:
-    """Account features, kept as mergeable totals per account and channel.
+    """Account features, kept as the totals from which they follow.
 
     A delivery is all rows with one ``load_day``. It must be merged whole, and counts only once however
     often and in whatever order deliveries are offered.
@@ -23,7 +23,7 @@ class FeatureStore:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark, self.path = spark, path
-        self._totals = UpsertTable(spark, files.join(path, "totals"), key=["acct_id", "channel_type"])
+        self._totals = UpsertTable(spark, files.join(path, "totals"), key=["acct_id", "unusual_channel"])
 
     def deliveries(self) -> set[int]:
         """The deliveries that have been merged."""
@@ -32,7 +32,7 @@ class FeatureStore:
     def merge(self, raw: DataFrame) -> None:
         """Add the deliveries in ``raw`` that are new, rewriting only the accounts that they touch."""
         days = set(delivery_days(raw)) - self.deliveries()
-        totals = channel_totals(legs_of(raw.where(F.col("load_day").isin(days))))
+        totals = partial_totals(legs_of(raw.where(F.col("load_day").isin(days))))
         if not self._totals.is_empty():
             fresh = materialize(totals)
             earlier = self._totals.read().join(fresh, self._totals.key, "left_semi")
@@ -54,7 +54,7 @@ class FeatureStore:
             .when(F.col("last_load_day") == latest, "updated")
             .otherwise("unchanged")
         )
-        return features_from_channel_totals(totals).select("acct_id", *ALL_FEATURES, action.alias("merge_action"))
+        return features_from_partial_totals(totals).select("acct_id", *ALL_FEATURES, action.alias("merge_action"))
 
 
 class ScoreStore:

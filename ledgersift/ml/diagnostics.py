@@ -72,24 +72,17 @@ def feature_ablation(labelled: DataFrame, model: TreeModel) -> DataFrame:
     """Per feature: its splits, and the loss and flipped labels if every account had its mean."""
     labelled = materialize(labelled)
     splits = model.split_counts()
-    means = feature_means(labelled, NUMERIC_FEATURES).first()
+    means = feature_means(labelled, NUMERIC_FEATURES)
     margins = labelled.select(
         LABEL,
         margin(labelled, model).alias("base"),
         *(margin(labelled, model, {name: means[name]}).alias(name) for name in NUMERIC_FEATURES if splits[name]),
     )
-    variants = [
-        F.struct(
-            F.lit(name).alias("feature"),
-            F.lit(splits[name]).cast("long").alias("split_count"),
-            F.col(name if splits[name] else "base").alias("ablated"),
-        )
-        for name in NUMERIC_FEATURES
-    ]
+    variants = ", ".join(f"'{name}', {splits[name]}L, {name if splits[name] else 'base'}" for name in NUMERIC_FEATURES)
     base, ablated, actual = F.col("base"), F.col("ablated"), F.col(LABEL)
     is_flipped = (sigmoid(base) >= model.threshold) != (sigmoid(ablated) >= model.threshold)
     return (
-        margins.select(LABEL, "base", F.inline(F.array(*variants)))
+        margins.selectExpr(LABEL, "base", f"stack({len(means)}, {variants}) AS (feature, split_count, ablated)")
         .groupBy("feature", "split_count")
         .agg(
             F.avg(margin_loss(base, actual)).alias("base_loss"),

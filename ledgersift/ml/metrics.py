@@ -44,8 +44,9 @@ def threshold_sweep(scores: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
 
     Accounts are first counted by the highest candidate they reach, so only these counts are repeated.
     """
-    probability, is_alerted = F.col("probability"), F.col(LABEL) == 1
-    reached = F.coalesce(*(F.when(probability >= pct / 100, pct) for pct in reversed(THRESHOLD_PCTS)), F.lit(0))
+    is_alerted = F.col(LABEL) == 1
+    steps = " ".join(f"WHEN probability >= {pct} / 100 THEN {pct}" for pct in reversed(THRESHOLD_PCTS))
+    reached = F.expr(f"CASE {steps} ELSE 0 END")
     is_flagged = F.col("reached") >= F.col("threshold_pct")
     return (
         scores.groupBy(*keys, LABEL, reached.alias("reached"))

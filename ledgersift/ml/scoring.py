@@ -80,28 +80,28 @@ def score_with_each(features: DataFrame, models: Sequence[TreeModel], keep: Sequ
     return scores.select("model_id", "acct_id", "margin", "probability", "threshold", "label", *keep)
 
 
-def score_roster(roster: DataFrame, features: DataFrame, model: TreeModel) -> DataFrame:
-    """Give every roster row ``probability``, ``label`` and ``is_imputed``, keeping its other columns.
-
-    Keys are matched with their case and lower-cased afterwards. An unseen account is scored on the
-    means of all accounts. A row without a key gets probability 0 and keeps its own label, or else 0.
-    """
+def score_requested(roster: DataFrame, features: DataFrame, model: TreeModel) -> DataFrame:
+    """Score each distinct account of a roster; an unseen one ``is_imputed`` and scored on the means of all."""
     inputs = imputed_features(roster, features, model.tested_features())
-    scores = score(inputs, model).select(F.col("acct_id").alias("acct"), "probability", "label", "is_imputed")
+    return score(inputs, model).select("acct_id", "probability", "label", "is_imputed")
+
 
-    replaced = {name.lower(): name for name in roster.columns if name.lower() in scores.columns}
+def attach_scores(roster: DataFrame, scores: DataFrame, size: int | None = None) -> DataFrame:
+    """Give every roster row the columns of ``score_requested``, keeping its others. ``size`` counts the scores.
+
+    Keys are matched with their case and lower-cased afterwards. A row without a key gets probability 0
+    and keeps its own label, or else gets 0.
+    """
+    replaced = {name.lower(): name for name in roster.columns if name.lower() in scores.columns[1:]}
     own_label = named(replaced["label"]).try_cast("double") if "label" in replaced else F.lit(None)
     passed_through = {
         name: F.nullif(named(name), F.lit("")) if kind == "string" else named(name)
         for name, kind in roster.dtypes
-        if name == "acct" or name not in replaced.values()
+        if name not in replaced.values()
     }
     passed_through["acct"] = clean_key(F.col("acct"))
-    rows = roster.select(
-        *(column.alias(name) for name, column in passed_through.items()),
-        own_label.try_cast("int").alias("_own_label"),
-    )
-    return lookup(rows, scores, "acct").select(
+    rows = roster.select(*passed_through.values(), own_label.try_cast("int")).toDF(*passed_through, "_own_label")
+    return lookup(rows, scores.withColumnRenamed("acct_id", "acct"), "acct", size=size).select(
         *(F.lower("acct").alias(name) if name == "acct" else named(name) for name in passed_through),
         F.coalesce("probability", F.lit(0.0)).alias("probability"),
         F.coalesce("label", "_own_label", F.lit(0)).alias("label"),

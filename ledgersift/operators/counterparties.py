@@ -16,11 +16,6 @@ def _with_others(legs: DataFrame) -> DataFrame:
     return legs.where(F.col("counterparty") != F.col("acct_id"))
 
 
-def neighbour_pairs(legs: DataFrame) -> DataFrame:
-    """Each account with each of its distinct counterparties other than itself."""
-    return _with_others(legs).select("acct_id", "counterparty").distinct()
-
-
 def dealings(legs: DataFrame) -> DataFrame:
     """One row per account and counterparty, null and the account itself included."""
     is_out = F.col("direction") == "out"

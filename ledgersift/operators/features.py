@@ -7,10 +7,12 @@ stream all share one definition.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgersift.functions.cleaning import UNKNOWN_CODE
 from ledgersift.functions.numeric import ratio_or_zero
 from ledgersift.functions.times import active_days, epoch_seconds
 from ledgersift.sources.tabular import named
@@ -48,10 +50,22 @@ _SHARES = {
     "is_toacct_unk": "is_toacct_unk",
 }
 
+# Each usual channel has a bit of its own, so that an account's legs reduce to one row before the
+# shuffle rather than one per channel. Any other code is counted by name, just as exactly.
+USUAL_CHANNELS = (UNKNOWN_CODE, "01", "02", "03", "04", "05", "06", "07", "08")
 
-def leg_totals() -> list[Column]:
-    """Aggregates over legs from which every feature but the channel count follows."""
-    return [
+
+def unusual_channel() -> Column:
+    """A leg's channel if it is none of the usual ones, else null."""
+    channel = F.col("channel_type")
+    return F.when(~channel.isin(*USUAL_CHANNELS), channel)
+
+
+@cache
+def leg_totals() -> tuple[Column, ...]:
+    """Aggregates over legs. The features follow from them and the number of unusual channels."""
+    bits = (F.when(F.col("channel_type") == code, 1 << place) for place, code in enumerate(USUAL_CHANNELS))
+    return (
         F.count("*").alias("txn_count"),
         F.sum("amount").alias("total_amt"),
         F.max("amount").alias("max_amt"),
@@ -60,17 +74,19 @@ def leg_totals() -> list[Column]:
         F.min("txn_ts").alias("first_txn"),
         F.max("txn_ts").alias("last_txn"),
         *(F.sum(flag).alias(f"{flag}_legs") for flag in _SHARES.values()),
-    ]
+        F.bit_or(F.coalesce(*bits, F.lit(0))).alias("channel_bits"),
+    )
 
 
-def features_from_totals(totals: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Derive the features from ``leg_totals`` and ``channel_nunique``. Undefined numbers are 0."""
+@cache
+def _derivations() -> tuple[dict[str, Column], dict[str, Column]]:
     count = F.col("txn_count")
     offset_mean = F.col("avg_amt") + MEAN_OFFSET
     basics = {
         "avg_amt": F.col("total_amt") / count,
         "std_amt": F.sqrt(ratio_or_zero(F.col("squared_deviations"), count - 1)),
         "active_days": F.coalesce(active_days(F.col("first_txn"), F.col("last_txn")), F.lit(0)),
+        "channel_nunique": F.bit_count("channel_bits") + F.col("unusual_channels").cast("long"),
         **{share: F.col(f"{flag}_legs") / count for share, flag in _SHARES.items()},
     }
     ratios = {
@@ -78,7 +94,13 @@ def features_from_totals(totals: DataFrame, keep: Sequence[str] = ()) -> DataFra
         "max_to_avg": ratio_or_zero(F.col("max_amt"), offset_mean),
         "amount_cv": ratio_or_zero(F.col("std_amt"), offset_mean),
     }
-    return totals.withColumns(basics).withColumns(ratios).select("acct_id", *ALL_FEATURES, *keep)
+    return basics, ratios
+
+
+def features_from_totals(totals: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Derive the features from ``leg_totals`` and the count ``unusual_channels``. Undefined numbers are 0."""
+    basics, ratios = _derivations()
+    return totals.withColumns(basics).withColumns(ratios).selectExpr("acct_id", *ALL_FEATURES, *keep)
 
 
 def account_features(legs: DataFrame, by: Sequence[str] = (), legacy_self_ratio: bool = False) -> DataFrame:
@@ -86,20 +108,24 @@ def account_features(legs: DataFrame, by: Sequence[str] = (), legacy_self_ratio:
 
     ``legacy_self_ratio`` sets ``self_txn_ratio`` to 0, for models trained on tables in which it always was.
     """
-    channels = F.count_distinct("channel_type").alias("channel_nunique")
+    channels = F.count_distinct(unusual_channel()).alias("unusual_channels")
     features = features_from_totals(legs.groupBy("acct_id", *by).agg(*leg_totals(), channels), keep=by)
     return features.withColumn("self_txn_ratio", F.lit(0.0)) if legacy_self_ratio else features
 
 
-def channel_totals(legs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Summarise legs per account and channel: all that is needed to add more legs later."""
-    return legs.groupBy("acct_id", "channel_type", *by).agg(
+def partial_totals(legs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Summarise legs so that more can be added later.
+
+    An account gets one row with an empty ``unusual_channel``, and one for each unusual channel it used.
+    """
+    channel = F.coalesce(unusual_channel(), F.lit("")).alias("unusual_channel")
+    return legs.groupBy("acct_id", channel, *by).agg(
         *leg_totals(), F.min("load_day").alias("first_load_day"), F.max("load_day").alias("last_load_day")
     )
 
 
 def merge_totals(totals: DataFrame, keys: Sequence[str], *extra: Column) -> DataFrame:
-    """Combine the rows of ``channel_totals`` that share ``keys``.
+    """Combine the rows of ``partial_totals`` that share ``keys``.
 
     Deviations are moved to the common mean before they are added. Subtracting sums of squares would
     lose every digit for an account that always pays the same large amount.
@@ -108,40 +134,39 @@ def merge_totals(totals: DataFrame, keys: Sequence[str], *extra: Column) -> Data
     count, amount = F.col("txn_count"), F.col("total_amt")
     shift = amount / count - F.sum(amount).over(group) / F.sum(count).over(group)
     centred = totals.withColumn("squared_deviations", F.col("squared_deviations") + count * F.pow(shift, 2))
-    added = ["txn_count", "total_amt", "squared_deviations", *(f"{flag}_legs" for flag in _SHARES.values())]
-    return centred.groupBy(*keys).agg(
-        *(F.sum(name).alias(name) for name in added),
-        *(F.min(name).alias(name) for name in ("min_amt", "first_txn", "first_load_day")),
-        *(F.max(name).alias(name) for name in ("max_amt", "last_txn", "last_load_day")),
-        *extra,
-    )
+    merged_by = {
+        "sum": ["txn_count", "total_amt", "squared_deviations", *(f"{flag}_legs" for flag in _SHARES.values())],
+        "min": ["min_amt", "first_txn", "first_load_day"],
+        "max": ["max_amt", "last_txn", "last_load_day"],
+        "bit_or": ["channel_bits"],
+    }
+    merged = [F.expr(f"{function}({name}) AS {name}") for function, names in merged_by.items() for name in names]
+    return centred.groupBy(*keys).agg(*merged, *extra)
 
 
-def features_from_channel_totals(totals: DataFrame) -> DataFrame:
+def features_from_partial_totals(totals: DataFrame) -> DataFrame:
     """Give each account's features, and the first and last delivery that brought one of its legs."""
-    merged = merge_totals(totals, ["acct_id"], F.count_distinct("channel_type").alias("channel_nunique"))
-    return features_from_totals(merged, keep=["first_load_day", "last_load_day"])
+    channels = F.count_distinct(F.nullif("unusual_channel", F.lit(""))).alias("unusual_channels")
+    return features_from_totals(merge_totals(totals, ["acct_id"], channels), keep=["first_load_day", "last_load_day"])
 
 
 def as_numbers(features: DataFrame, names: Sequence[str]) -> list[Column]:
     """Align a table to a list of model inputs: timestamps become epoch seconds, and absent names 0."""
-    types = {name: kind for name, kind in features.dtypes if kind != "string"}
-    columns = []
-    for name in names:
-        column = named(name) if name in types else F.lit(0)
-        if types.get(name) == "timestamp_ntz":
-            column = epoch_seconds(column)
-        columns.append(column.cast("double").alias(name))
-    return columns
+    types = dict(features.dtypes)
+    return [_as_number(name, types.get(name)) for name in names]
+
+
+@cache
+def _as_number(name: str, kind: str | None) -> Column:
+    column = F.lit(0) if kind in (None, "string") else named(name)
+    return (epoch_seconds(column) if kind == "timestamp_ntz" else column).cast("double").alias(name)
 
 
-def feature_means(features: DataFrame, names: Sequence[str]) -> DataFrame:
-    """One row with the mean of each named feature over all accounts, nulls skipped."""
-    numbers = features.select(*as_numbers(features, names))
-    return numbers.agg(*(F.avg(named(name)).alias(name) for name in names))
+def feature_means(features: DataFrame, names: Sequence[str]) -> dict[str, float | None]:
+    """The mean of each named feature over all accounts, nulls skipped."""
+    return dict(zip(names, features.agg(*map(F.avg, as_numbers(features, names))).first())) if names else {}
 
 
 def feature_values(features: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Give one row with ``feature`` and ``value`` for each numeric feature of each account."""
-    pairs = [part for name in NUMERIC_FEATURES for part in (F.lit(name), F.col(name).cast("double"))]
-    return features.select(*keep, F.stack(F.lit(len(NUMERIC_FEATURES)), *pairs).alias("feature", "value"))
+    return features.unpivot(list(keep), NUMERIC_FEATURES, "feature", "value")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgersift.session import BROADCAST_ROWS, setting
-from ledgersift.sources.scratch import Staged
+from ledgersift.sources.scratch import Checkpointed
 
 # A key is hot if it holds this share of a sample of the rows, so there are at most 1,000 such keys.
 _HOT_SHARE = 0.001
@@ -34,14 +34,14 @@ def lookup(
     The table is broadcast if its row count allows it. Otherwise both sides are shuffled, and the rows
     of each hot key are spread over many lanes, each of which gets a copy of that key's table rows.
 
-    ``size`` is a known upper bound on the table's rows; without it the table is staged and counted.
+    ``size`` is a known upper bound on the table's rows; without it the table is computed and counted.
     ``skewed_like`` is a frame with the same keys as ``rows`` that is cheaper to search for hot ones.
     ``how`` is any join type that keeps no unmatched table rows.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if size is None:
-        staged = Staged(table)
-        table, size = staged.rows, staged.count
+        kept = Checkpointed(table)
+        table, size = kept.rows, kept.count
     if can_broadcast(rows.sparkSession, size):
         return rows.join(F.broadcast(table), keys, how)
 
@@ -53,3 +53,9 @@ def lookup(
     lanes = F.sequence(F.lit(0), F.when(is_hot, _LANES - 1).otherwise(0))
     spread = table.withColumn("_lane", F.explode(lanes))
     return rows.withColumn("_lane", lane).join(spread, [*keys, "_lane"], how).drop("_lane")
+
+
+def union_all(frames: Sequence[DataFrame]) -> DataFrame:
+    """Unite frames by column name, in a tree that stays shallow however many they are."""
+    middle = len(frames) // 2
+    return union_all(frames[:middle]).unionByName(union_all(frames[middle:])) if middle else frames[0]

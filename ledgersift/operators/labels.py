@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgersift.functions.cleaning import clean_key
-from ledgersift.functions.numeric import ratio_or_zero, sum_if
+from ledgersift.functions.numeric import ratio_or_zero, sum_if, total
 
 LABEL = "alert_flag"
 
@@ -41,7 +41,7 @@ def class_balance(accounts: DataFrame, alerts: DataFrame) -> DataFrame:
     has_key, is_account = F.col("acct_id").isNotNull(), F.col("known").isNotNull()
     is_reported = has_key & F.col("reports").isNotNull()
     counts = keys.agg(
-        sum_if(F.lit(True), "reports").alias("alert_rows"),
+        total("reports").alias("alert_rows"),
         sum_if(~has_key, "reports").alias("null_key_rows"),
         F.count_if(is_reported).alias("alert_keys"),
         F.count_if(is_reported & ~is_account).alias("unmatched_keys"),

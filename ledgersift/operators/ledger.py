@@ -4,14 +4,27 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
+from functools import cache
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgersift.functions.cleaning import UNKNOWN_SPELLINGS, clean_amount, clean_code, clean_key, unknown_flag
 from ledgersift.functions.times import BASE_DATE, event_timestamp, hour_of_day, night_flag
 
 CODE_COLUMNS = ("from_acct_type", "to_acct_type", "currency_type", "channel_type")
+TYPED_COLUMNS = (
+    "from_acct",
+    "to_acct",
+    *CODE_COLUMNS,
+    "amount",
+    "txn_date",
+    "txn_ts",
+    "txn_hour",
+    "is_night",
+    "is_self",
+    "load_day",
+)
 
 
 def typed_transfers(
@@ -21,30 +34,8 @@ def typed_transfers(
     unknown_spellings: Sequence[str] = UNKNOWN_SPELLINGS,
 ) -> DataFrame:
     """Clean the keys, codes, amount and time of every raw row. ``keep`` names raw columns to pass on."""
-    typed = raw.select(
-        clean_key(F.col("from_acct")).alias("from_acct"),
-        clean_key(F.col("to_acct")).alias("to_acct"),
-        *(clean_code(F.col(name), unknown_spellings).alias(name) for name in CODE_COLUMNS),
-        clean_amount(F.col("txn_amt")).alias("amount"),
-        "txn_date",
-        event_timestamp(F.col("txn_date"), F.col("txn_time"), base_date).alias("txn_ts"),
-        hour_of_day(F.col("txn_time")).alias("txn_hour"),
-        "load_day",
-        *keep,
-    )
-    return typed.select(
-        "from_acct",
-        "to_acct",
-        *CODE_COLUMNS,
-        "amount",
-        "txn_date",
-        "txn_ts",
-        "txn_hour",
-        night_flag(F.col("txn_hour")).alias("is_night"),
-        F.when(F.col("from_acct") == F.col("to_acct"), 1).otherwise(0).alias("is_self"),
-        "load_day",
-        *keep,
-    )
+    cleaned, flags = _cleaned_values(base_date, tuple(unknown_spellings)), _transfer_flags()
+    return raw.withColumns(cleaned).withColumns(flags).selectExpr(*TYPED_COLUMNS, *keep)
 
 
 def account_legs(transfers: DataFrame) -> DataFrame:
@@ -52,25 +43,39 @@ def account_legs(transfers: DataFrame) -> DataFrame:
 
     A side without an account is dropped. A self-transfer gives both legs to its one account.
     """
-    sides = F.stack(
-        F.lit(2),
-        *(F.col("from_acct"), F.lit("out"), F.col("to_acct")),
-        *(F.col("to_acct"), F.lit("in"), F.col("from_acct")),
-    )
-    return transfers.select(
-        sides.alias("acct_id", "direction", "counterparty"),
-        "amount",
-        "currency_type",
-        "channel_type",
-        "txn_date",
-        "txn_ts",
-        "txn_hour",
-        "is_night",
-        "is_self",
+    return transfers.select(*_leg_columns()).where("acct_id IS NOT NULL")
+
+
+# Building an expression takes many calls into the JVM, so those that every job needs are built only once.
+@cache
+def _cleaned_values(base_date: date, unknown_spellings: tuple[str, ...]) -> dict[str, Column]:
+    return {
+        **{name: clean_key(F.col(name)) for name in ("from_acct", "to_acct")},
+        **{name: clean_code(F.col(name), unknown_spellings) for name in CODE_COLUMNS},
+        "amount": clean_amount(F.col("txn_amt")),
+        "txn_ts": event_timestamp(F.col("txn_date"), F.col("txn_time"), base_date),
+        "txn_hour": hour_of_day(F.col("txn_time")),
+    }
+
+
+@cache
+def _transfer_flags() -> dict[str, Column]:
+    return {
+        "is_night": night_flag(F.col("txn_hour")),
+        "is_self": F.when(F.col("from_acct") == F.col("to_acct"), 1).otherwise(0),
+    }
+
+
+@cache
+def _leg_columns() -> list[Column]:
+    return [
+        F.expr("stack(2, from_acct, 'out', to_acct, to_acct, 'in', from_acct) AS (acct_id, direction, counterparty)"),
+        *map(F.col, ("amount", "currency_type", "channel_type", "txn_date", "txn_ts", "txn_hour")),
+        *map(F.col, ("is_night", "is_self")),
         unknown_flag(F.col("channel_type")).alias("is_channel_unk"),
         unknown_flag(F.col("to_acct_type")).alias("is_toacct_unk"),
-        "load_day",
-    ).where(F.col("acct_id").isNotNull())
+        F.col("load_day"),
+    ]
 
 
 def legs_of(raw: DataFrame) -> DataFrame:

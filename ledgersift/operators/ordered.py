@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ledgersift.session import MIN_SLICE_ROWS, setting
-from ledgersift.sources.scratch import Staged
+from ledgersift.sources.scratch import Checkpointed, Counted, Staged
 
 _TARGET_SLICE_ROWS = 2_000_000
 _MAX_SLICES = 50_000
@@ -80,7 +80,7 @@ def _frame(window: WindowSpec, span: str) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, _LAST_ROW[span])
 
 
-def _sample_cuts(staged: Staged, keys: Sequence[str], order: Sequence[str]) -> Staged | None:
+def _sample_cuts(staged: Staged, keys: Sequence[str], order: Sequence[str]) -> Counted | None:
     """For each large group, the sorted positions at which it is cut: about ``_MAX_SLICES`` at most in all."""
     spark = staged.rows.sparkSession
     even_share = min(_TARGET_SLICE_ROWS, staged.count // spark.sparkContext.defaultParallelism)
@@ -89,7 +89,7 @@ def _sample_cuts(staged: Staged, keys: Sequence[str], order: Sequence[str]) -> S
         return None
 
     sample = staged.rows.sample(min(1.0, _SAMPLES_PER_SLICE / slice_rows), seed=0)
-    cuts = Staged(
+    cuts = Checkpointed(
         sample.withColumn("_place", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
         .where(F.col("_place") % _SAMPLES_PER_SLICE == 0)
         .groupBy(*keys)
@@ -99,9 +99,7 @@ def _sample_cuts(staged: Staged, keys: Sequence[str], order: Sequence[str]) -> S
     return cuts if cuts.count else None
 
 
-def _with_slice(
-    rows: DataFrame, cuts: Staged, keys: Sequence[str], order: Sequence[str], how: str
-) -> DataFrame:
+def _with_slice(rows: DataFrame, cuts: Counted, keys: Sequence[str], order: Sequence[str], how: str) -> DataFrame:
     """Number each row's slice by a binary search among the cuts of its group."""
     sliced = rows.join(F.broadcast(cuts.rows), list(keys), how).withColumn("_slice", F.lit(0))
     passed = F.col("_slice")

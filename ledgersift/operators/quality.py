@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgersift.functions.cleaning import UNKNOWN_CODE, clean_key, folded_key, parse_number
-from ledgersift.functions.numeric import sum_if
+from ledgersift.functions.numeric import sum_if, total
 from ledgersift.operators.ledger import typed_transfers
 from ledgersift.sources.inputs import TRANSFER_IDENTITY
 
@@ -74,9 +74,9 @@ def submission_faults(submission: DataFrame) -> DataFrame:
     has_key, rows = F.col("key").isNotNull(), F.col("rows")
     bad_labels = rows - F.col("zeros") - F.col("ones")
     faults = per_key.agg(
-        sum_if(F.lit(True), rows).alias("row_count"),
+        total(rows).alias("row_count"),
         sum_if(~has_key, rows).alias("null_key_rows"),
-        sum_if(F.lit(True), bad_labels).alias("bad_label_rows"),
+        total(bad_labels).alias("bad_label_rows"),
         (sum_if(~has_key, rows) + sum_if(has_key, bad_labels)).alias("bad_rows"),
         F.count_if(has_key & (rows > 1)).alias("repeated_keys"),
         F.count_if(has_key & (F.col("zeros") > 0) & (F.col("ones") > 0)).alias("conflicting_keys"),

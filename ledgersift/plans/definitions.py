@@ -1,7 +1,8 @@
 """What the queries return, restated in plain DuckDB SQL.
 
 The files in ``sql`` are written for clarity rather than scale, and the tests hold each query to its
-file. A file may read the input tables and, by name, the result of any other file.
+file. A file may read the input tables and, by name, the result of any other file. A name in braces
+pastes that file in as a subquery, so that it can read tables which the including file defines.
 """
 
 from __future__ import annotations
@@ -17,6 +18,10 @@ def _texts() -> dict[str, str]:
     return {entry.name.removesuffix(".sql"): entry.read_text(encoding="utf-8") for entry in entries}
 
 
+def _pasted(name: str) -> str:
+    return re.sub(r"\{([a-z_]+)\}", lambda match: f"(\n{_pasted(match[1])})", _texts()[name])
+
+
 def names() -> list[str]:
     """The results that have a definition in SQL."""
     return sorted(_texts())
@@ -24,14 +29,14 @@ def names() -> list[str]:
 
 def statement(name: str) -> str:
     """One self-contained statement for a result, with the definitions that it rests on."""
-    texts, ordered = _texts(), []
+    ordered: list[str] = []
 
     def include(wanted: str) -> None:
-        for used in re.findall(r"\b(?:FROM|JOIN)\s+(\w+)", texts[wanted]):
-            if used in texts and used not in ordered:
+        for used in re.findall(r"\b(?:FROM|JOIN)\s+(\w+)", _pasted(wanted)):
+            if used in _texts() and used not in ordered:
                 include(used)
         ordered.append(wanted)
 
     include(name)
-    parts = ",\n".join(f"{part} AS (\n{texts[part]})" for part in ordered)
+    parts = ",\n".join(f"{part} AS (\n{_pasted(part)})" for part in ordered)
     return f"WITH {parts}\nSELECT * FROM {name}"

@@ -24,14 +24,15 @@ def score_roster(spark: SparkSession, data_dir: str, output: str | None = None)
     """Score every roster row with the newest model, and store the full results and the submission."""
     data = Dataset(spark, data_dir)
     features = Staged(data.features).path
-    return stages.score_accounts(spark, features, data.folder, data.path("roster"), output_path(spark, output))
+    return stages.score_roster(spark, features, data.folder, data.path("roster"), output_path(spark, output))
 
 
 def label_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise the labels of the scored roster, to catch an all-zero or lopsided submission."""
     data = Dataset(spark, data_dir)
-    predictions = scoring.score_roster(data.table("roster"), materialize(data.features), data.newest_model)
-    return metrics.label_distribution(predictions)
+    requests = data.table("roster")
+    scores = scoring.score_requested(requests, materialize(data.features), data.newest_model)
+    return metrics.label_distribution(scoring.attach_scores(requests, scores))
 
 
 def roster_features_imputed(spark: SparkSession, data_dir: str) -> DataFrame:

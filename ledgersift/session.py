@@ -28,6 +28,7 @@ def build_session(master: str | None = None, options: Mapping[str, str] | None =
         map={
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
+            "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
             "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
             **(options or {}),

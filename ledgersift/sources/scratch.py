@@ -1,7 +1,6 @@
-"""Intermediate tables in the shared folder that the cluster names in ``spark.checkpoint.dir``.
+"""Intermediate results in the shared folder that the cluster names in ``spark.checkpoint.dir``.
 
-Writing a result down cuts its lineage in a way that survives the loss of executors. It also gives
-the optimiser true sizes, and lets later steps read only the columns they need.
+Writing a result down cuts its lineage in a way that survives the loss of executors.
 """
 
 from __future__ import annotations
@@ -11,6 +10,7 @@ import re
 import shutil
 import tempfile
 import uuid
+from abc import ABC, abstractmethod
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -45,22 +45,32 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return files.join(shared_folder(spark), f"{purpose}-{uuid.uuid4().hex}")
 
 
-class Staged:
-    """A DataFrame computed once and written to a new folder.
+class Counted(ABC):
+    """A DataFrame that has been computed once and kept.
 
     ``rows`` reads it back and ``count`` is its number of rows. Each keyword is an aggregate that is
-    measured during the write and kept in ``metrics``, which saves loops a job per convergence test.
+    measured on the way and kept in ``metrics``, which saves loops a job per convergence test.
     """
 
     def __init__(self, frame: DataFrame, **metrics: Column) -> None:
-        spark = frame.sparkSession
-        self._path = new_folder(spark, "staged")
         observation = Observation()
         measures = [measure.alias(name) for name, measure in metrics.items()]
-        frame.observe(observation, F.count("*").alias("_rows"), *measures).write.parquet(self._path)
+        self.rows = self._keep(frame.observe(observation, F.expr("count(*) AS _rows"), *measures))
         self.metrics = dict(observation.get)
         self.count: int = self.metrics.pop("_rows")
-        self.rows = spark.read.schema(frame.schema).parquet(self._path)
+
+    @abstractmethod
+    def _keep(self, frame: DataFrame) -> DataFrame:
+        """Compute and store the rows, and return a DataFrame that reads them."""
+
+
+class Staged(Counted):
+    """Kept as Parquet: compact, readable by column, and with a size that the optimiser knows."""
+
+    def _keep(self, frame: DataFrame) -> DataFrame:
+        self._path = new_folder(frame.sparkSession, "staged")
+        frame.write.parquet(self._path)
+        return frame.sparkSession.read.schema(frame.schema).parquet(self._path)
 
     def __enter__(self) -> Staged:
         return self
@@ -79,12 +89,18 @@ class Staged:
         system.delete(location, True)
 
 
+class Checkpointed(Counted):
+    """Kept as a reliable checkpoint, which costs less to set up: for narrow rows, such as a loop's state.
+
+    A checkpoint inherits its size estimate, and estimates multiply in joins. A loop that joins its
+    state with itself must therefore also pass through ``Staged``, or planning grinds to a halt.
+    """
+
+    def _keep(self, frame: DataFrame) -> DataFrame:
+        shared_folder(frame.sparkSession)
+        return frame.checkpoint()
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute a DataFrame once, for use in several places."""
     return Staged(frame).rows
-
-
-def read_together(tables: list[Staged]) -> DataFrame:
-    """Read staged tables of one schema in a single scan, however many they are."""
-    first = tables[0].rows
-    return first.sparkSession.read.schema(first.schema).parquet(*(table.path for table in tables))

@@ -9,7 +9,7 @@ from ledgersift.functions.cleaning import UNKNOWN_CODE
 from ledgersift.functions.times import SECONDS_PER_HOUR, period_start
 from ledgersift.ml.scoring import score
 from ledgersift.ml.tree_model import TreeModel
-from ledgersift.operators.features import features_from_totals, leg_totals
+from ledgersift.operators.features import features_from_totals, leg_totals, unusual_channel
 from ledgersift.operators.joins import can_broadcast
 from ledgersift.operators.ledger import legs_of, typed_transfers
 from ledgersift.operators.roster import roster_keys
@@ -19,8 +19,8 @@ from ledgersift.streaming.job import StreamJob
 
 
 def _running_features(legs: DataFrame) -> DataFrame:
-    """Streams cannot count distinct values, so each account's state holds its set of channel codes."""
-    channels = F.size(F.collect_set("channel_type")).cast("long").alias("channel_nunique")
+    """Streams cannot count distinct values, so each account's state holds the few unusual channel codes it used."""
+    channels = F.size(F.collect_set(unusual_channel())).alias("unusual_channels")
     return features_from_totals(legs.groupBy("acct_id").agg(*leg_totals(), channels))
 
 
