@@ -19,6 +19,7 @@ from ledgersift.session import MIN_SLICE_ROWS, setting
 from ledgersift.sources.scratch import Checkpointed, Counted, Staged
 
 _TARGET_SLICE_ROWS = 2_000_000
+_SLICES_PER_CORE = 4
 _MAX_SLICES = 50_000
 _SAMPLES_PER_SLICE = 20
 
@@ -83,7 +84,7 @@ def _frame(window: WindowSpec, span: str) -> WindowSpec:
 def _sample_cuts(staged: Staged, keys: Sequence[str], order: Sequence[str]) -> Counted | None:
     """For each large group, the sorted positions at which it is cut: about ``_MAX_SLICES`` at most in all."""
     spark = staged.rows.sparkSession
-    even_share = min(_TARGET_SLICE_ROWS, staged.count // spark.sparkContext.defaultParallelism)
+    even_share = min(_TARGET_SLICE_ROWS, staged.count // (_SLICES_PER_CORE * spark.sparkContext.defaultParallelism))
     slice_rows = max(setting(spark, MIN_SLICE_ROWS), even_share, staged.count // _MAX_SLICES)
     if staged.count <= slice_rows:
         return None

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgersift.sources.tabular import named, read_table, require_columns
+from ledgersift.sources.tabular import name_in_file, named, read_table, require_columns
 
 TRANSFER_COLUMNS = {
     "from_acct": "string",
@@ -43,7 +43,7 @@ def conform_transfers(frame: DataFrame) -> DataFrame:
 
 def conform_alerts(frame: DataFrame) -> DataFrame:
     """Give an alert list the columns ``acct``, ``event_date`` and ``load_day``."""
-    key = next((name for name in ALERT_KEY_NAMES if name in frame.columns), None)
+    key = next((name for wanted in ALERT_KEY_NAMES for name in frame.columns if name_in_file(name) == wanted), None)
     if key is None:
         raise ValueError(f"the alert list has no column named {' or '.join(ALERT_KEY_NAMES)}")
     typed = select_typed(frame, {key: "string", "event_date": "int", "load_day": "int"})

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import csv
+import re
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -91,16 +92,19 @@ def _read_header(spark: SparkSession, path: str) -> tuple[str, ...]:
 
 
 def _distinct_names(header: Sequence[str]) -> list[str]:
-    """Add the position to names that Spark could not tell apart; a lower-case spelling has precedence."""
-    owner: dict[str, int] = {}
-    for position, name in sorted(enumerate(header), key=lambda item: item[1] != item[1].lower()):
-        owner.setdefault(name.lower(), position)
+    """Add the position to names that Spark, which ignores case, could not tell from an earlier one."""
+    folded = [name.lower() for name in header]
     return [
-        name if name and owner[name.lower()] == position else f"{name}_{position}"
+        name if name and folded.index(name.lower()) == position else f"{name}#{position + 1}"
         for position, name in enumerate(header)
     ]
 
 
+def name_in_file(column: str) -> str:
+    """The name that a column has in its CSV header."""
+    return re.sub(r"#\d+$", "", column)
+
+
 def require_columns(frame: DataFrame, names: Sequence[str], what: str) -> None:
     """Stop with a clear error if columns are missing."""
     missing = [name for name in names if name not in frame.columns]

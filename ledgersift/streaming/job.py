@@ -14,8 +14,8 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgersift.sources import files
 from ledgersift.sources.batched_table import BatchedTable
 from ledgersift.sources.inputs import TRANSFER_SCHEMA, conform_transfers
-from ledgersift.sources.scratch import new_folder
 
+FILES_PER_BATCH = 10_000
 REPLAY_BATCHES = 3
 
 _REPLAY_FILES_PER_BATCH = 4
@@ -44,7 +44,9 @@ class StreamJob(ABC):
         """The table as it is now."""
         return self.table.read()
 
-    def start(self, landing: str, files_per_batch: int = 1_000, interval: str | None = None) -> StreamingQuery:
+    def start(
+        self, landing: str, files_per_batch: int = FILES_PER_BATCH, interval: str | None = None
+    ) -> StreamingQuery:
         """Start or resume. Without an ``interval`` such as ``"1 minute"``, stop after the present files."""
         reader = self.spark.readStream.schema(TRANSFER_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
         return (
@@ -59,16 +61,17 @@ class StreamJob(ABC):
     def replay(self, history: str, batches: int = REPLAY_BATCHES) -> DataFrame:
         """Run a stored Parquet table of transfers through the job in several batches; return the result.
 
-        A stream takes whole files, so a table with fewer files than batches is first copied into more.
+        A stream takes whole files, so a table that is a single file is first copied into smaller ones.
+        The copy is made once and kept beside the table, so that a repeated replay resumes.
         """
-        transfers = self.spark.read.schema(TRANSFER_SCHEMA).parquet(str(history))
-        landing, file_count = history, len(transfers.inputFiles())
-        if file_count < batches:
-            landing = new_folder(self.spark, "replay")
-            file_rows = math.ceil(transfers.count() / (batches * _REPLAY_FILES_PER_BATCH))
-            transfers.write.option("maxRecordsPerFile", file_rows).parquet(landing)
-            file_count = len(self.spark.read.schema(TRANSFER_SCHEMA).parquet(landing).inputFiles())
-        self.start(landing, math.ceil(file_count / batches)).awaitTermination()
+        reader, landing = self.spark.read.schema(TRANSFER_SCHEMA), str(history)
+        if not files.is_folder(self.spark, history):
+            transfers, landing = reader.parquet(landing), files.join(self.table.path, "replayed")
+            if not files.is_finished(self.spark, landing):
+                file_rows = math.ceil(transfers.count() / (batches * _REPLAY_FILES_PER_BATCH))
+                transfers.write.mode("overwrite").option("maxRecordsPerFile", file_rows).parquet(landing)
+        files_per_batch = math.ceil(len(reader.parquet(landing).inputFiles()) / batches)
+        self.start(landing, max(1, min(FILES_PER_BATCH, files_per_batch))).awaitTermination()
         return self.result()
 
     def _take_batch(self, batch: DataFrame, batch_id: int) -> None:

@@ -5,20 +5,19 @@ from __future__ import annotations
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from ledgersift.plans import definitions
 
-TABLES = ("transfers", "alerts", "roster", "risk_models", "tree_nodes")
-
 
 def defined(name: str, data_dir: str | Path) -> pa.Table:
     """What DuckDB makes of a result's definition."""
     with duckdb.connect() as connection:
-        for table in TABLES:
-            connection.read_parquet(str(Path(data_dir, f"{table}.parquet"))).create_view(table)
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(path)).create_view(path.stem)
         return connection.sql(definitions.statement(name)).to_arrow_table()
 
 
@@ -36,3 +35,9 @@ def _in_order(table: pa.Table) -> pd.DataFrame:
     exact_first = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
     order = rows.round(6).sort_values([field.name for field in exact_first]).index
     return rows.loc[order].reset_index(drop=True)
+
+
+def roc_auc(scores, labels) -> float:
+    """The share of (alerted, normal) pairs in the right order, ties counting half."""
+    scores, labels = np.asarray(scores), np.asarray(labels)
+    return (np.sign(np.subtract.outer(scores[labels == 1], scores[labels == 0])).mean() + 1) / 2
