@@ -12,7 +12,7 @@ from ledgersift.functions.times import BASE_DATE, midnight
 from ledgersift.graph.network import as_links, both_ways, spread_minimum
 from ledgersift.operators.joins import lookup, union_all
 from ledgersift.operators.labels import reported_accounts
-from ledgersift.operators.ledger import between_accounts
+from ledgersift.operators.ledger import timed_payments, where_cleaned
 from ledgersift.sources.scratch import Checkpointed, Counted, materialize
 
 LOOKBACK_DAYS = 30
@@ -34,7 +34,7 @@ def trace_forward(transfers: DataFrame, labels: DataFrame, lookback_days: int =
     since = midnight(BASE_DATE) + F.make_dt_interval(F.col("alert_day") - lookback_days)
     dated = labels.where(F.col("alert_day").isNotNull())
     sources = Checkpointed(dated.select(F.col("acct_id").alias("node"), since.alias("value"))).rows
-    payments = as_links(between_accounts(transfers)).where(F.col("amount") > 0).select("src", "dst", "txn_ts")
+    payments = as_links(timed_payments(transfers)).select("src", "dst", "txn_ts")
     reached = _earliest_arrivals(materialize(payments), sources).rows
     return reached.join(sources.toDF("node", "since"), "node", "left").select(
         F.col("node").alias("acct_id"),
@@ -86,11 +86,8 @@ def attribute_funds(
 def _payments_with_alerts(transfers: DataFrame, alerts: DataFrame) -> DataFrame:
     """Positive payments to a known other account. One without a readable time counts as made at noon."""
     noon = midnight(BASE_DATE) + F.make_dt_interval(F.col("txn_date"), F.lit(_NOON))
-    plain = (
-        as_links(transfers)
-        .where("dst IS NOT NULL AND is_self = 0 AND amount > 0")
-        .select("src", "dst", _CURRENCY, "amount", F.coalesce("txn_ts", noon).alias("txn_ts"))
-    )
+    positive = where_cleaned(as_links(transfers), "dst IS NOT NULL AND is_self = 0 AND amount > 0")
+    plain = positive.select("src", "dst", _CURRENCY, "amount", F.coalesce("txn_ts", noon).alias("txn_ts"))
     reported, payments = Checkpointed(reported_accounts(alerts).select("acct_id", F.lit(True))), plain
     for end in ("src", "dst"):
         marks = reported.rows.toDF(end, f"{end}_alerted")

@@ -27,7 +27,8 @@ class AlertRegistry:
         )
         if not self._table.is_empty():
             known = self._table.read().join(reports.select("acct_id").distinct(), "acct_id", "left_semi")
-            reports = reports.unionByName(known.withColumn("event_date", F.explode_outer("event_dates")).drop("event_dates"))
+            earlier = known.withColumn("event_date", F.explode_outer("event_dates")).drop("event_dates")
+            reports = reports.unionByName(earlier)
         accounts = reports.groupBy("acct_id").agg(
             F.collect_set("event_date").alias("event_dates"),
             F.min("first_load_day").alias("first_load_day"),

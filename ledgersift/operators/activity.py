@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from ledgersift.functions.numeric import sum_if
 from ledgersift.functions.times import SECONDS_PER_DAY, SECONDS_PER_HOUR, night_flag, seconds, seconds_between
-from ledgersift.operators.ordered import Total, exact_quantiles, running_totals
+from ledgersift.operators.ledger import where_cleaned
+from ledgersift.operators.ordered import Total, by_group_size, running_totals
+from ledgersift.operators.quantiles import exact_quantiles
 from ledgersift.sources.scratch import materialize
 
 # The first and last hour of each part of the day outside the night.
@@ -50,15 +52,11 @@ def rolling_activity(legs: DataFrame) -> DataFrame:
         F.count("*").alias("legs"), F.sum("amount").alias("amt")
     )
     next_day = F.lead(day).over(Window.partitionBy("acct_id", "counterparty").orderBy(day))
-    one = F.col("counterparty").isNotNull().cast("int")
-    changes = F.stack(
-        F.lit(2),
-        *(day, F.col("legs"), F.col("amt"), one),
-        *(F.col("expiry"), F.lit(None), F.lit(None), -one),
-    )
+    changes = "stack(2, day, legs, amt, known, expiry, NULL, NULL, -known) AS (day, legs, amt, change)"
     daily = (
         dealings.withColumn("expiry", F.least(day + COUNTERPARTY_DAYS, next_day))
-        .select("acct_id", changes.alias("day", "legs", "amt", "change"))
+        .withColumn("known", F.col("counterparty").isNotNull().cast("int"))
+        .selectExpr("acct_id", changes)
         .groupBy("acct_id", "day")
         .agg(*(F.sum(name).alias(name) for name in ("legs", "amt", "change")))
     )
@@ -76,18 +74,40 @@ def rolling_activity(legs: DataFrame) -> DataFrame:
 
 def gaps_and_bursts(legs: DataFrame) -> DataFrame:
     """Per account: the least, median and longest pause between legs, and its fullest hour and day."""
-    instants = materialize(legs.groupBy("acct_id", "txn_ts").agg(F.count("*").alias("legs")))
-    timeline = _timeline(instants.where(F.col("txn_ts").isNotNull()))
+    timed = where_cleaned(legs, "txn_ts IS NOT NULL").select("acct_id", "txn_ts")
+    return by_group_size(timed, ["acct_id"], _rhythm_by_window, _rhythm_by_slices)
+
+
+def _rhythm_by_window(legs: DataFrame) -> DataFrame:
+    """The legs of a period are all so far less those a period older; a sliding frame would be quadratic."""
+    timeline = "PARTITION BY acct_id ORDER BY txn_ts"
+    older = "count(*) OVER ({} RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL '{}' SECOND PRECEDING)"
+    in_periods = {
+        name: F.expr(f"row_number() OVER ({timeline}) - {older.format(timeline, length)}")
+        for name, length in PEAK_SECONDS.items()
+    }
+    gap = seconds_between(F.expr(f"lag(txn_ts) OVER ({timeline})"), F.col("txn_ts"))
+    return (
+        legs.withColumns({"gap": gap, **in_periods})
+        .groupBy("acct_id")
+        .agg(
+            F.count("*").alias("timed_legs"),
+            F.min("gap").alias("min_gap_seconds"),
+            F.median("gap").alias("median_gap_seconds"),
+            F.max("gap").alias("max_gap_seconds"),
+            *_greatest(*PEAK_SECONDS),
+        )
+    )
+
+
+def _rhythm_by_slices(legs: DataFrame) -> DataFrame:
+    timeline = _timeline(legs.groupBy("acct_id", "txn_ts").agg(F.count("*").alias("legs")))
 
     # An instant ends one pause, and its further legs each follow after a pause of zero. The first
     # instant of an account ends a pause of unknown length, so the weights add up to the legs.
-    pauses = F.stack(
-        F.lit(2),
-        *(seconds_between(F.col("previous"), F.col("at")), F.lit(1).cast("long")),
-        *(F.lit(0.0), F.col("legs") - 1),
-    )
     counts = materialize(
-        timeline.select("acct_id", *PEAK_SECONDS, pauses.alias("value", "weight"))
+        timeline.withColumn("gap", seconds_between(F.col("previous"), F.col("at")))
+        .selectExpr("acct_id", *PEAK_SECONDS, "stack(2, gap, 1L, 0D, legs - 1) AS (value, weight)")
         .where(F.col("weight") > 0)
         .groupBy("acct_id", "value")
         .agg(F.sum("weight").alias("weight"), *_greatest(*PEAK_SECONDS))

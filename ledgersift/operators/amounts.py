@@ -9,8 +9,10 @@ from ledgersift.functions.numeric import sum_if
 from ledgersift.functions.times import SECONDS_PER_HOUR, seconds_between
 from ledgersift.operators.features import MEAN_OFFSET
 from ledgersift.operators.joins import lookup
-from ledgersift.operators.ordered import Total, exact_quantiles, running_totals, value_counts
-from ledgersift.sources.scratch import Staged, materialize
+from ledgersift.operators.ledger import where_cleaned
+from ledgersift.operators.ordered import Total, by_group_size, totals_over_time
+from ledgersift.operators.quantiles import array_quantile, exact_quantiles, value_counts
+from ledgersift.sources.scratch import Checkpointed
 
 AMOUNT_QUANTILES = {"p25_amt": 0.25, "median_amt": 0.5, "p75_amt": 0.75, "p95_amt": 0.95}
 
@@ -32,41 +34,44 @@ def flows_by_currency(legs: DataFrame) -> DataFrame:
 
 def amount_quantiles(legs: DataFrame) -> DataFrame:
     """Per account: exact quantiles of its amounts, and their median absolute deviation."""
-    counts = materialize(value_counts(legs, ["acct_id"], F.col("amount")))
-    quantiles = Staged(exact_quantiles(counts, ["acct_id"], **AMOUNT_QUANTILES))
-    deviations = (
-        lookup(counts, quantiles.rows.select("acct_id", "median_amt"), "acct_id", size=quantiles.count)
-        .groupBy("acct_id", F.abs(F.col("value") - F.col("median_amt")).alias("value"))
-        .agg(F.sum("weight").alias("weight"))
+    return by_group_size(legs.select("acct_id", "amount"), ["acct_id"], _quantiles_by_array, _quantiles_by_slices)
+
+
+def _quantiles_by_array(legs: DataFrame) -> DataFrame:
+    deviations = F.sort_array(F.transform("amounts", lambda amount: F.abs(amount - F.col("median_amt"))))
+    return (
+        legs.groupBy("acct_id")
+        .agg(F.count("*").alias("txn_count"), F.sort_array(F.collect_list("amount")).alias("amounts"))
+        .withColumns({name: array_quantile("amounts", share) for name, share in AMOUNT_QUANTILES.items()})
+        .withColumn("deviations", deviations)
+        .select("acct_id", "txn_count", *AMOUNT_QUANTILES, array_quantile("deviations", 0.5).alias("mad_amt"))
     )
-    spread = exact_quantiles(deviations, ["acct_id"], mad_amt=0.5).drop("group_rows")
-    return quantiles.rows.withColumnRenamed("group_rows", "txn_count").join(spread, "acct_id")
+
+
+def _quantiles_by_slices(legs: DataFrame) -> DataFrame:
+    key, amount = ["acct_id"], F.col("amount")
+    quantiles = Checkpointed(exact_quantiles(value_counts(legs, key, amount), key, **AMOUNT_QUANTILES))
+    centred = lookup(legs, quantiles.rows.select(*key, "median_amt"), key, size=quantiles.count)
+    spread = exact_quantiles(value_counts(centred, key, F.abs(amount - F.col("median_amt"))), key, mad_amt=0.5)
+    return quantiles.rows.withColumnRenamed("group_rows", "txn_count").join(spread.drop("group_rows"), key)
 
 
 def payment_versus_history(transfers: DataFrame) -> DataFrame:
     """Compare every payment with the strictly earlier payments of its payer in the same currency."""
-    amount, instant = F.col("amount"), ["acct_id", "currency_type", "txn_ts"]
-    payments = Staged(
-        transfers.withColumnsRenamed({"from_acct": "acct_id", "to_acct": "counterparty"})
-        .where(F.col("acct_id").isNotNull() & F.col("txn_ts").isNotNull() & (amount > 0))
-        .select("acct_id", "counterparty", "currency_type", "txn_ts", "amount")
+    payments = where_cleaned(transfers, "from_acct IS NOT NULL AND txn_ts IS NOT NULL AND amount > 0").selectExpr(
+        "from_acct AS acct_id", "to_acct AS counterparty", "currency_type", "txn_ts", "amount"
     )
-    # A batch payout puts any number of payments on one instant, so history is worked out per instant.
-    instants = payments.rows.groupBy(*instant).agg(
-        F.count("*").alias("payments"), F.sum(amount).alias("paid"), F.max(amount).alias("highest")
-    )
-    history = running_totals(
-        instants,
+    history = totals_over_time(
+        payments.withColumn("one", F.lit(1)),
         ["acct_id", "currency_type"],
-        ["txn_ts"],
-        prior_count=Total("payments", "before"),
-        prior_sum=Total("paid", "before"),
-        prior_max=Total("highest", "before", "max"),
-    ).drop("payments", "paid", "highest")
-
-    prior_avg = F.col("prior_sum") / F.col("prior_count")
-    return lookup(payments.rows, history, instant, size=payments.count).select(
-        *payments.rows.columns,
+        "txn_ts",
+        prior_count=Total("one", "before"),
+        prior_sum=Total("amount", "before"),
+        prior_max=Total("amount", "before", "max"),
+    )
+    amount, prior_avg = F.col("amount"), F.col("prior_sum") / F.col("prior_count")
+    return history.select(
+        *payments.columns,
         F.coalesce("prior_count", F.lit(0)).alias("prior_count"),
         prior_avg.alias("prior_avg"),
         "prior_max",
@@ -77,33 +82,22 @@ def payment_versus_history(transfers: DataFrame) -> DataFrame:
 
 def pass_through_share(legs: DataFrame, quick_seconds: int = SECONDS_PER_HOUR) -> DataFrame:
     """Per paying account: how much left it soon after money in the same currency came in."""
-    is_out, time = F.col("direction") == "out", F.col("txn_ts")
-    instants = (
-        legs.where(time.isNotNull() & (F.col("amount") > 0) & (F.col("is_self") == 0))
-        .groupBy("acct_id", "currency_type", "txn_ts")
-        .agg(
-            F.count_if(is_out).alias("out_legs"),
-            sum_if(is_out, "amount").alias("out_amt"),
-            F.max(F.when(~is_out, time)).alias("paid_in_at"),
-        )
-    )
-    timeline = running_totals(
-        instants, ["acct_id", "currency_type"], ["txn_ts"], last_in=Total("paid_in_at", kind="max")
+    time = F.col("txn_ts")
+    moves = where_cleaned(legs, "txn_ts IS NOT NULL AND amount > 0 AND is_self = 0").select(
+        "acct_id", "currency_type", time, "amount", F.when(F.col("direction") == "in", time).alias("paid_in_at")
     )
-    wait = F.col("wait")
-    is_quick = wait <= quick_seconds
+    is_quick = F.col("wait") <= quick_seconds
     return (
-        timeline.where(F.col("out_legs") > 0)
+        totals_over_time(moves, ["acct_id", "currency_type"], "txn_ts", last_in=Total("paid_in_at", kind="max"))
+        .where(F.col("paid_in_at").isNull())
         .withColumn("wait", seconds_between(F.col("last_in"), time))
         .groupBy("acct_id")
         .agg(
-            F.sum("out_legs").alias("out_legs"),
-            F.sum("out_amt").alias("out_amt"),
-            sum_if(is_quick, "out_legs").alias("quick_legs"),
-            sum_if(is_quick, "out_amt").alias("quick_amt"),
-            (sum_if(is_quick, "out_amt") / F.sum("out_amt")).alias("quick_share"),
-            F.try_divide(F.sum(wait * F.col("out_legs")), sum_if(wait.isNotNull(), "out_legs")).alias(
-                "avg_wait_seconds"
-            ),
+            F.count("*").alias("out_legs"),
+            F.sum("amount").alias("out_amt"),
+            F.count_if(is_quick).alias("quick_legs"),
+            sum_if(is_quick, "amount").alias("quick_amt"),
+            (sum_if(is_quick, "amount") / F.sum("amount")).alias("quick_share"),
+            F.avg("wait").alias("avg_wait_seconds"),
         )
     )

@@ -12,10 +12,6 @@ from ledgersift.functions.numeric import ratio_or_zero, sum_if
 from ledgersift.operators.joins import lookup
 
 
-def _with_others(legs: DataFrame) -> DataFrame:
-    return legs.where(F.col("counterparty") != F.col("acct_id"))
-
-
 def dealings(legs: DataFrame) -> DataFrame:
     """One row per account and counterparty, null and the account itself included."""
     is_out = F.col("direction") == "out"
@@ -48,12 +44,13 @@ def counterparty_diversity(legs: DataFrame) -> DataFrame:
 def top_counterparties(legs: DataFrame, top: int = 3) -> DataFrame:
     """Each account's most frequent counterparties, ties by key, with the money moved each way."""
     by_frequency = Window.partitionBy("acct_id").orderBy(F.desc("legs"), "counterparty")
-    # Spark applies a limit on the row number before the shuffle too, so a hub sends few rows per task.
-    listed = dealings(_with_others(legs)).select(
+    others = dealings(legs).where(F.col("counterparty") != F.col("acct_id"))
+    listed = others.select(
         "acct_id",
         F.row_number().over(by_frequency).alias("counterparty_rank"),
         *("counterparty", "legs", "sent_amt", "received_amt", "first_date", "last_date"),
     )
+    # Spark applies a limit on the row number before the shuffle too, so a hub sends few rows per task.
     return listed.where(F.col("counterparty_rank") <= top)
 
 
@@ -61,11 +58,16 @@ def daily_fan_in_out(legs: DataFrame) -> DataFrame:
     """Per account and day: its distinct payers and payees, and those it had never dealt with before."""
     is_out, paid_in, paid_out = F.col("direction") == "out", F.col("paid_in"), F.col("paid_out")
     first_date = F.min("txn_date").over(Window.partitionBy("acct_id", "counterparty"))
+    # Two accounts share one history, so it is worked out for the lesser key and then mirrored.
+    mirrored = (
+        "stack(2, acct_id, paid_in, paid_out, counterparty, paid_out, paid_in) AS (acct_id, paid_in, paid_out)"
+    )
     return (
-        _with_others(legs)
+        legs.where(F.col("acct_id") < F.col("counterparty"))
         .groupBy("acct_id", "counterparty", "txn_date")
         .agg(F.bool_or(~is_out).alias("paid_in"), F.bool_or(is_out).alias("paid_out"))
         .withColumn("is_new", F.col("txn_date") == first_date)
+        .selectExpr("txn_date", "is_new", mirrored)
         .groupBy("acct_id", "txn_date")
         .agg(
             F.count_if(paid_in).alias("payers"),

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ledgersift.functions.numeric import sum_if
 from ledgersift.operators.features import NUMERIC_FEATURES, account_features, feature_values
 from ledgersift.operators.labels import LABEL
-from ledgersift.operators.ordered import exact_quantiles, value_at, value_counts, with_positions
+from ledgersift.operators.quantiles import exact_quantiles, value_at, value_counts, with_positions
 from ledgersift.sources.scratch import materialize
 
 DRIFT_BINS = 10

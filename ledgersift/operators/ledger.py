@@ -83,9 +83,14 @@ def legs_of(raw: DataFrame) -> DataFrame:
     return account_legs(typed_transfers(raw))
 
 
-def between_accounts(transfers: DataFrame) -> DataFrame:
-    """Keep the transfers whose two accounts are known and differ."""
-    return transfers.where(F.col("from_acct") != F.col("to_acct"))
+def where_cleaned(rows: DataFrame, condition: str) -> DataFrame:
+    """Filter on cleaned values. Spark would push a plain filter below the cleaning, which then runs twice."""
+    return rows.selectExpr("*", f"explode(if({condition}, array(true), NULL)) AS _kept").drop("_kept")
+
+
+def timed_payments(transfers: DataFrame) -> DataFrame:
+    """Keep the transfers that move a positive amount between two different accounts at a known time."""
+    return where_cleaned(transfers, "from_acct != to_acct AND txn_ts IS NOT NULL AND amount > 0")
 
 
 def delivery_days(rows: DataFrame) -> list[int]:

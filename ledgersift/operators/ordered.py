@@ -1,4 +1,4 @@
-"""Exact running totals, ranks and quantiles over groups of any size.
+"""Exact running totals and ranks over groups of any size.
 
 A window function sends each group to one task, which fails for a payment processor's account or for
 a ranking of all accounts. Here a large group is cut into slices along its order. Each slice runs its
@@ -8,23 +8,27 @@ come from a sample, which decides only how evenly the work is shared, never a re
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, replace
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from ledgersift.operators.joins import lookup
 from ledgersift.session import MIN_SLICE_ROWS, setting
 from ledgersift.sources.scratch import Checkpointed, Counted, Staged
 
 _TARGET_SLICE_ROWS = 2_000_000
 _SLICES_PER_CORE = 4
 _MAX_SLICES = 50_000
+_MAX_LARGE_GROUPS = 500_000
 _SAMPLES_PER_SLICE = 20
 
 _LAST_ROW = {"before": -1, "through": Window.currentRow, "group": Window.unboundedFollowing}
 
+Method = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class Total:
@@ -81,15 +85,24 @@ def _frame(window: WindowSpec, span: str) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, _LAST_ROW[span])
 
 
+def _rows_per_task(staged: Staged, most_parts: int) -> int:
+    """How many rows of one group a task should take, such that all rows make at most ``most_parts`` parts."""
+    spark = staged.rows.sparkSession
+    even_share = staged.count // (_SLICES_PER_CORE * spark.sparkContext.defaultParallelism)
+    return max(setting(spark, MIN_SLICE_ROWS), min(_TARGET_SLICE_ROWS, even_share), staged.count // most_parts)
+
+
+def _sample(staged: Staged, most_parts: int) -> DataFrame | None:
+    """A sample with ``_SAMPLES_PER_SLICE`` rows for each task's worth, or None if one task can take all."""
+    task_rows = _rows_per_task(staged, most_parts)
+    return staged.rows.sample(min(1.0, _SAMPLES_PER_SLICE / task_rows), seed=0) if staged.count > task_rows else None
+
+
 def _sample_cuts(staged: Staged, keys: Sequence[str], order: Sequence[str]) -> Counted | None:
     """For each large group, the sorted positions at which it is cut: about ``_MAX_SLICES`` at most in all."""
-    spark = staged.rows.sparkSession
-    even_share = min(_TARGET_SLICE_ROWS, staged.count // (_SLICES_PER_CORE * spark.sparkContext.defaultParallelism))
-    slice_rows = max(setting(spark, MIN_SLICE_ROWS), even_share, staged.count // _MAX_SLICES)
-    if staged.count <= slice_rows:
+    sample = _sample(staged, _MAX_SLICES)
+    if sample is None:
         return None
-
-    sample = staged.rows.sample(min(1.0, _SAMPLES_PER_SLICE / slice_rows), seed=0)
     cuts = Checkpointed(
         sample.withColumn("_place", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
         .where(F.col("_place") % _SAMPLES_PER_SLICE == 0)
@@ -127,49 +140,58 @@ def _carried_totals(sliced: DataFrame, keys: Sequence[str], totals: Mapping[str,
     return per_slice.select(*keys, "_slice", *carried)
 
 
-def ranked(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
-    """Add each row's ``rank`` in its group, from 1, and the size of the group as ``group_rows``.
+def by_group_size(rows: DataFrame, keys: Sequence[str], small: Method, large: Method) -> DataFrame:
+    """Apply ``small`` to the groups that one task can take, and ``large`` to the few others.
 
-    ``order`` is ascending and must leave no ties; negate a number to rank it from the top.
+    Both must give the same result. Nearly all accounts are small, and this spares them the extra
+    passes that dividing a group costs.
     """
-    sort_keys = {f"_order_{position}": column for position, column in enumerate(order)}
-    counted = rows.withColumns({**sort_keys, "_one": F.lit(1)})
-    totals = running_totals(
-        counted, keys, list(sort_keys), rank=Total("_one"), group_rows=Total("_one", "group")
-    )
-    return totals.drop(*sort_keys, "_one")
-
-
-def value_counts(rows: DataFrame, keys: Sequence[str], value: Column) -> DataFrame:
-    """Count each distinct non-null ``value`` of a group, as its ``weight``."""
-    valued = rows.select(*keys, value.alias("value")).where(F.col("value").isNotNull())
-    return valued.groupBy(*keys, "value").agg(F.count("*").alias("weight"))
+    staged = Staged(rows)
+    sample = _sample(staged, _MAX_LARGE_GROUPS)
+    if sample is not None:
+        frequent = Checkpointed(sample.groupBy(*keys).count().where(F.col("count") >= _SAMPLES_PER_SLICE))
+        if frequent.count:
+            large_keys = F.broadcast(frequent.rows)
+            others = small(staged.rows.join(large_keys, list(keys), "left_anti"))
+            return others.unionByName(large(staged.rows.join(large_keys, list(keys), "left_semi")))
+    return small(staged.rows)
 
 
-def with_positions(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Place value counts in the ascending order of their group's ``group_rows`` values.
+def totals_over_time(rows: DataFrame, keys: Sequence[str], time: str, **totals: Total) -> DataFrame:
+    """Like ``running_totals`` by a timestamp, but any number of rows may share an instant.
 
-    Counted from 1, a value takes the ``weight`` positions that end at ``last_position``.
+    ``before`` covers the strictly earlier instants, and ``through`` adds the whole of the row's own.
     """
-    return running_totals(
-        counts, keys, ["value"], last_position=Total("weight"), group_rows=Total("weight", "group")
-    )
+    last_included = {"before": "INTERVAL '0.000001' SECOND PRECEDING", "through": "CURRENT ROW"}
+    window = f"PARTITION BY {', '.join(keys)} ORDER BY {time} RANGE BETWEEN UNBOUNDED PRECEDING"
+
+    def in_one_window(group_rows: DataFrame) -> DataFrame:
+        return group_rows.withColumns(
+            {
+                name: F.expr(f"{total.kind}({total.column}) OVER ({window} AND {last_included[total.span]})")
+                for name, total in totals.items()
+            }
+        )
 
+    def per_instant(group_rows: DataFrame) -> DataFrame:
+        instants = group_rows.groupBy(*keys, time).agg(
+            *(total.aggregate(total.column).alias(f"_{name}") for name, total in totals.items())
+        )
+        of_instants = {name: replace(total, column=f"_{name}") for name, total in totals.items()}
+        running = running_totals(instants, keys, [time], **of_instants)
+        return lookup(group_rows, running.select(*keys, time, *totals), [*keys, time])
 
-def value_at(position: Column) -> Column:
-    """Aggregate over the rows of ``with_positions``: the value at a position counted from 1."""
-    last = F.col("last_position")
-    return F.max(F.when((position > last - F.col("weight")) & (position <= last), F.col("value")))
+    return by_group_size(rows, keys, in_one_window, per_instant).select(*rows.columns, *totals)
 
 
-def exact_quantiles(counts: DataFrame, keys: Sequence[str], **quantiles: float) -> DataFrame:
-    """Give one row per group of value counts, with ``group_rows`` and one column per keyword.
+def ranked(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
+    """Add each row's ``rank`` in its group, from 1, and the size of the group as ``group_rows``.
 
-    The q-quantile lies at position q * (n - 1) from 0, interpolated linearly between neighbours.
+    ``order`` is ascending and must leave no ties; negate a number to rank it from the top.
     """
-    columns = []
-    for name, quantile in quantiles.items():
-        position = quantile * (F.col("group_rows") - 1)
-        below, above = value_at(F.floor(position) + 1), value_at(F.ceil(position) + 1)
-        columns.append((below + (above - below) * (position - F.floor(position))).alias(name))
-    return with_positions(counts, keys).groupBy(*keys, "group_rows").agg(*columns)
+    sort_keys = {f"_order_{position}": column for position, column in enumerate(order)}
+    counted = rows.withColumns({**sort_keys, "_one": F.lit(1)})
+    totals = running_totals(
+        counted, keys, list(sort_keys), rank=Total("_one"), group_rows=Total("_one", "group")
+    )
+    return totals.drop(*sort_keys, "_one")

@@ -11,7 +11,9 @@ spread AS (
     SELECT acct_id, alert_flag, seed, is_dead_end, step + 1,
         0.15 * seed + 0.85 * (sum(if(is_dead_end, risk, 0)) OVER () * seed + coalesce(inflow, 0))
     FROM spread
-    LEFT JOIN (SELECT dst, sum(risk * share) AS inflow FROM spread JOIN shares ON src = acct_id GROUP BY dst) ON dst = acct_id
+    LEFT JOIN (
+        SELECT dst, sum(risk * share) AS inflow FROM spread JOIN shares ON src = acct_id GROUP BY dst
+    ) ON dst = acct_id
     WHERE step < 20
 )
 SELECT acct_id, alert_flag, risk FROM spread WHERE step = 20

@@ -30,7 +30,10 @@ binned AS (
     GROUP BY ALL
 ),
 shares AS (
-    SELECT *, (coalesce(early, 0) + 0.5) / (early_accounts + 5) AS was, (coalesce(late, 0) + 0.5) / (late_accounts + 5) AS became
+    SELECT
+        *,
+        (coalesce(early, 0) + 0.5) / (early_accounts + 5) AS was,
+        (coalesce(late, 0) + 0.5) / (late_accounts + 5) AS became
     FROM (SELECT * EXCLUDE (ascending) FROM halves, range(10) AS bins(bin)) LEFT JOIN binned USING (feature, bin)
 )
 SELECT feature, early_accounts, late_accounts, early_mean, late_mean, sum((became - was) * ln(became / was)) AS psi

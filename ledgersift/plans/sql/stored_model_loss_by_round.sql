@@ -18,7 +18,9 @@ tracked AS (
     FROM losses
 ),
 stopped AS (
-    SELECT *, coalesce(place <= min(place) FILTER (place - best_place = 100) OVER (PARTITION BY model_id), true) AS is_reached
+    SELECT
+        *,
+        coalesce(place <= min(place) FILTER (place - best_place = 100) OVER (PARTITION BY model_id), true) AS is_reached
     FROM tracked
 )
 SELECT model_id, tree_no, log_loss, is_reached,

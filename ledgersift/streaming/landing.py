@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ledgersift.functions.times import SECONDS_PER_DAY, day_number, seconds
 from ledgersift.operators.joins import lookup
 from ledgersift.operators.labels import reported_accounts
-from ledgersift.operators.ledger import between_accounts, legs_of, typed_transfers
+from ledgersift.operators.ledger import legs_of, timed_payments, typed_transfers
 from ledgersift.sources import files
 from ledgersift.sources.batched_table import BatchedTable
 from ledgersift.sources.inputs import TRANSFER_IDENTITY
@@ -56,13 +56,14 @@ class AlertedLegStream(StreamJob):
         super().__init__(BatchedTable(spark, path))
         self._reported = Staged(reported_accounts(alerts))
 
+    def transform(self, raw: DataFrame) -> DataFrame:
+        legs = legs_of(raw)
+        return legs.select("acct_id", "direction", "counterparty", "amount", "currency_type", "txn_date", "txn_ts")
+
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        notices = (
-            lookup(legs_of(batch), self._reported.rows, "acct_id", "inner", size=self._reported.count)
-            .where(F.col("alert_day").isNull() | (F.col("txn_date") >= F.col("alert_day")))
-            .select("acct_id", "direction", "counterparty", "amount", "currency_type", "txn_date", "txn_ts", "alert_day")
-        )
-        self.table.write(notices, [batch_id])
+        alert_days = self._reported.rows.select("acct_id", "alert_day")
+        reported = lookup(batch, alert_days, "acct_id", "inner", size=self._reported.count)
+        self.table.write(reported.where("alert_day IS NULL OR txn_date >= alert_day"), [batch_id])
 
 
 class ReturnedTransferStream(StreamJob):
@@ -73,11 +74,10 @@ class ReturnedTransferStream(StreamJob):
         self._seen = BatchedTable(spark, files.join(path, "seen"))
 
     def transform(self, raw: DataFrame) -> DataFrame:
-        return typed_transfers(raw).select("from_acct", "to_acct", "currency_type", "amount", "txn_ts")
+        return timed_payments(typed_transfers(raw)).select("from_acct", "to_acct", "currency_type", "amount", "txn_ts")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        payments = between_accounts(batch).where(F.col("txn_ts").isNotNull() & (F.col("amount") > 0))
-        dated = payments.distinct().withColumn("day", day_number(F.col("txn_ts")))
+        dated = batch.distinct().withColumn("day", day_number(F.col("txn_ts")))
         with Staged(dated, days=F.collect_set("day")) as arrived:
             fresh = _not_among(arrived.rows, _stored_near(self._seen, arrived, "day"))
             self._seen.write(fresh.withColumn("batch", F.lit(batch_id)).sortWithinPartitions("day"), [batch_id])

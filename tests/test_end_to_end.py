@@ -64,7 +64,8 @@ def test_training_stores_threshold_importances_and_metrics(folder, predictions):
     assert training["columns_left_out"] == ["first_txn", "last_txn", "shuffle_key"]
     assert training["validation"]["f1"] > 0.7
     assert sorted(importance.feature) == sorted(NUMERIC_FEATURES) and importance.importance.is_monotonic_decreasing
-    assert set(predictions["threshold"].to_pylist()) == {json.loads(Path(folder.threshold).read_text())["best_threshold"]}
+    stored = json.loads(Path(folder.threshold).read_text())
+    assert set(predictions["threshold"].to_pylist()) == {stored["best_threshold"]}
 
 
 def test_every_roster_row_gets_a_useful_score(bank, folder, predictions):

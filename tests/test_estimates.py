@@ -31,7 +31,8 @@ def vectors(scaled):
 def test_counterparty_estimates(bank, legs):
     estimates = sketches.counterparty_estimates(bank.legs).toPandas().set_index("acct_id").sort_index()
     np.testing.assert_array_equal(estimates.txn_count, legs.groupby("acct_id").size())
-    np.testing.assert_allclose(estimates.counterparty_estimate, legs.groupby("acct_id").counterparty.nunique(), rtol=0.05)
+    exact = legs.groupby("acct_id").counterparty.nunique()
+    np.testing.assert_allclose(estimates.counterparty_estimate, exact, rtol=0.05)
 
 
 def test_active_account_estimates(spark, bank, legs):
@@ -54,7 +55,7 @@ def test_percentile_estimates(labelled):
 
 
 def test_busiest_accounts_are_found_among_more_keys_than_a_sketch_holds(spark):
-    key = "CASE WHEN id % 3 = 0 THEN 'hub' WHEN id % 900 = 1 THEN 'shop' WHEN id % 2100 = 2 THEN 'kiosk' ELSE string(id) END"
+    key = "if(id % 3 = 0, 'hub', if(id % 900 = 1, 'shop', if(id % 2100 = 2, 'kiosk', string(id))))"
     legs = spark.range(0, 378_000, numPartitions=5).selectExpr(f"{key} AS acct_id")
     found = sketches.busiest_accounts(legs).collect()
     assert {row.total_legs for row in found} == {378_000}

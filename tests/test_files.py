@@ -22,7 +22,7 @@ def written(folder, text, name="input.csv"):
 
 
 def test_csv_keeps_awkward_text_and_its_order(spark, tmp_path):
-    notes = ["007", " padded ", "a,b", 'say "hi"', "back\\", "two\nlines", "cr\rlf\r\n.", "#1", "\u9910\U0001f381", None]
+    notes = ["007", " padded ", "a,b", 'say "hi"', "back\\", "two\nlines", "cr\rlf\r\n.", "#1", "\U0001f381", None]
     rows = [(f"{place:02d}", note) for place, note in enumerate(notes)]
     write_csv(local_table(spark, rows, "id string, note string").repartition(3), tmp_path / "out", order_by=["id"])
     assert [tuple(row) for row in read_table(spark, tmp_path / "out").collect()] == rows

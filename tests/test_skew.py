@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from ledgersift.operators import ordered
 from ledgersift.operators.joins import lookup
-from ledgersift.operators.ordered import Total, exact_quantiles, ranked, running_totals, value_counts
+from ledgersift.operators.ordered import Total, ranked, running_totals, totals_over_time
+from ledgersift.operators.quantiles import exact_quantiles, value_counts
 from ledgersift.sources.scratch import Staged
 from tests.comparison import assert_same_rows
 
@@ -35,6 +36,23 @@ def test_running_totals_carry_across_slices(spark, small_slices, skewed):
     np.testing.assert_array_equal(actual.overall, groups.transform("sum"))
 
 
+def test_rows_of_one_instant_do_not_precede_each_other(spark, small_slices, skewed):
+    rows = skewed.assign(second=(skewed.place // 3 - 400).clip(lower=0))
+    at = F.expr("TIMESTAMP_NTZ '2020-01-01 00:00:00' + second * INTERVAL '1' SECOND")
+    totals = totals_over_time(
+        spark.createDataFrame(rows).withColumn("at", at),
+        ["key"],
+        "at",
+        before=Total("number", "before"),
+        record=Total("number", kind="max"),
+    )
+    actual = totals.toPandas().sort_values("place")
+    instants = rows.groupby(["key", "second"]).number.agg(["sum", "max"]).groupby("key")
+    wanted = pd.MultiIndex.from_frame(rows.sort_values("place")[["key", "second"]])
+    np.testing.assert_array_equal(actual.before, instants["sum"].transform(lambda sums: sums.cumsum().shift())[wanted])
+    np.testing.assert_array_equal(actual.record, instants["max"].cummax()[wanted])
+
+
 def test_a_hot_group_is_cut_and_the_others_are_not(spark, small_slices, skewed):
     staged = Staged(spark.createDataFrame(skewed))
     cuts = ordered._sample_cuts(staged, ["key"], ["place"])

@@ -90,7 +90,7 @@ def test_tuning_picks_the_least_loss(balanced):
 
     winner = scores.sort_values(["valid_loss", "max_leaves", "rate_pct"]).iloc[0]
     assert winner.is_best and scores.is_best.mean() == 0.25
-    assert (tuning.best_settings.max_leaves, tuning.best_settings.learning_rate) == (winner.max_leaves, winner.rate_pct / 100)
+    assert tuning.best_settings == replace(QUICK, max_leaves=winner.max_leaves, learning_rate=winner.rate_pct / 100)
 
 
 def test_class_weights_give_each_class_half(split):
