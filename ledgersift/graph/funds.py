@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgersift.functions.numeric import sum_if, total
-from ledgersift.functions.times import BASE_DATE, midnight
+from ledgersift.functions.times import BASE_DATE, event_timestamp, midnight
 from ledgersift.graph.network import as_links, both_ways, spread_minimum
 from ledgersift.operators.joins import lookup, union_all
 from ledgersift.operators.labels import reported_accounts
@@ -18,7 +18,6 @@ from ledgersift.sources.scratch import Checkpointed, Counted, materialize
 LOOKBACK_DAYS = 30
 
 _CURRENCY = "currency_type"
-_NOON = 12
 
 
 def _earliest_arrivals(payments: DataFrame, start: DataFrame, layer: Sequence[str] = ()) -> Counted:
@@ -85,7 +84,7 @@ def attribute_funds(
 
 def _payments_with_alerts(transfers: DataFrame, alerts: DataFrame) -> DataFrame:
     """Positive payments to a known other account. One without a readable time counts as made at noon."""
-    noon = midnight(BASE_DATE) + F.make_dt_interval(F.col("txn_date"), F.lit(_NOON))
+    noon = event_timestamp(F.col("txn_date"), F.lit("12:00:00"))
     positive = where_cleaned(as_links(transfers), "dst IS NOT NULL AND is_self = 0 AND amount > 0")
     plain = positive.select("src", "dst", _CURRENCY, "amount", F.coalesce("txn_ts", noon).alias("txn_ts"))
     reported, payments = Checkpointed(reported_accounts(alerts).select("acct_id", F.lit(True))), plain

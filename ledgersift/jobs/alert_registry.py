@@ -25,8 +25,9 @@ class AlertRegistry:
         reports = keyed_alerts(alerts.where(F.col("load_day").isin(days))).select(
             "acct_id", "event_date", F.col("load_day").alias("first_load_day"), F.col("load_day").alias("last_load_day")
         )
-        if not self._table.is_empty():
-            known = self._table.read().join(reports.select("acct_id").distinct(), "acct_id", "left_semi")
+        if self._table.exists():
+            named = reports.select("acct_id").distinct()
+            known = self._table.read(lambda rows: rows.join(named, "acct_id", "left_semi"))
             earlier = known.withColumn("event_date", F.explode_outer("event_dates")).drop("event_dates")
             reports = reports.unionByName(earlier)
         accounts = reports.groupBy("acct_id").agg(

@@ -33,9 +33,9 @@ class FeatureStore:
         """Add the deliveries in ``raw`` that are new, rewriting only the accounts that they touch."""
         days = set(delivery_days(raw)) - self.deliveries()
         totals = partial_totals(legs_of(raw.where(F.col("load_day").isin(days))))
-        if not self._totals.is_empty():
+        if days and self._totals.exists():
             fresh = materialize(totals)
-            earlier = self._totals.read().join(fresh, self._totals.key, "left_semi")
+            earlier = self._totals.read(lambda rows: rows.join(fresh, self._totals.key, "left_semi"))
             totals = merge_totals(earlier.unionByName(fresh), self._totals.key)
         self._totals.write(totals, days)
 
@@ -44,10 +44,12 @@ class FeatureStore:
 
         ``merge_action`` tells what the latest delivery did to the account.
         """
-        totals = self._totals.read()
-        if touched_since is not None:
-            touched = totals.where(F.col("last_load_day") >= touched_since).select("acct_id")
-            totals = totals.join(touched, "acct_id", "left_semi")
+
+        def of_touched_accounts(rows: DataFrame) -> DataFrame:
+            touched = rows.where(F.col("last_load_day") >= touched_since).select("acct_id")
+            return rows.join(touched, "acct_id", "left_semi")
+
+        totals = self._totals.read() if touched_since is None else self._totals.read(of_touched_accounts)
         latest = max(self.deliveries(), default=None)
         action = (
             F.when(F.col("first_load_day") == latest, "inserted")
@@ -68,14 +70,17 @@ class ScoreStore:
     def refresh(self) -> None:
         """Score again the accounts touched by deliveries that were merged since the last refresh."""
         days = self._store.deliveries() - self._scores.batches()
-        fresh = score(self._store.features(min(days, default=None)), self._model)
-        fresh = fresh.select("acct_id", "probability", "label")
-        if self._scores.is_empty():
-            nothing = F.lit(None)
-            compared = fresh.withColumns({"old_probability": nothing.cast("double"), "old_label": nothing.cast("int")})
+        if self._scores.exists():
+            old = self.scores().toDF("acct_id", "old_probability", "old_label")
+            accounts = self._store.features(touched_since=min(days, default=None)).join(old, "acct_id", "left")
         else:
-            compared = fresh.join(self.scores().toDF("acct_id", "old_probability", "old_label"), "acct_id", "left")
-        self._scores.write(compared.withColumn("delivery", F.lit(max(days, default=None)).cast("int")), days)
+            unscored = ("double(NULL) AS old_probability", "int(NULL) AS old_label")
+            accounts = self._store.features().selectExpr("*", *unscored)
+        delivery = F.lit(max(days, default=None)).cast("int").alias("delivery")
+        scored = score(accounts, self._model).select(
+            "acct_id", "probability", "label", "old_probability", "old_label", delivery
+        )
+        self._scores.write(scored, days)
 
     def scores(self) -> DataFrame:
         """The current probability and label of every account."""

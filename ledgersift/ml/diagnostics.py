@@ -5,7 +5,6 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from fractions import Fraction
-from functools import reduce
 from itertools import combinations
 
 from pyspark.sql import DataFrame
@@ -13,12 +12,10 @@ from pyspark.sql import functions as F
 
 from ledgersift.functions.numeric import margin_loss, sigmoid
 from ledgersift.ml.metrics import confusion_counts, rates
-from ledgersift.ml.scoring import margin, score
+from ledgersift.ml.scoring import margin
 from ledgersift.ml.tree_model import TreeModel
-from ledgersift.operators.features import NUMERIC_FEATURES, account_features, feature_means
-from ledgersift.operators.history import features_as_delivered
-from ledgersift.operators.labels import LABEL, keyed_alerts
-from ledgersift.operators.ledger import legs_of
+from ledgersift.operators.features import NUMERIC_FEATURES, feature_means
+from ledgersift.operators.labels import LABEL
 from ledgersift.operators.ordered import ranked
 from ledgersift.sources.scratch import Staged, materialize
 
@@ -92,27 +89,6 @@ def feature_ablation(labelled: DataFrame, model: TreeModel) -> DataFrame:
     )
 
 
-def backtest(
-    raw: DataFrame, alerts: DataFrame, model: TreeModel, cutoff_days: Sequence[int], horizon_days: int = 30
-) -> DataFrame:
-    """Score what was known on each cut-off day, and compare it with the reports that followed."""
-    cutoff, reported = F.col("cutoff_day"), F.col("report_day")
-    nothing = account_features(legs_of(raw.limit(0))).withColumn("cutoff_day", F.lit(0))
-    snapshots = (
-        features.withColumn("cutoff_day", F.lit(day))
-        for day, features in features_as_delivered(raw, cutoff_days).items()
-    )
-    reports = keyed_alerts(alerts).groupBy("acct_id").agg(F.min("load_day").alias("report_day"))
-    open_accounts = (
-        reduce(DataFrame.unionByName, snapshots, nothing)
-        .join(reports, "acct_id", "left")
-        .where(reported.isNull() | (reported > cutoff))
-        .withColumn(LABEL, F.when(reported <= cutoff.cast("long") + horizon_days, 1).otherwise(0))
-    )
-    counts = score(open_accounts, model).groupBy(cutoff).agg(F.count("*").alias("accounts"), *confusion_counts())
-    return counts.select(cutoff, "accounts", "tp", "fp", "fn", "tn", *rates("precision", "recall"))
-
-
 def review_queue(scored: DataFrame, share: Fraction = REVIEW_SHARE) -> DataFrame:
     """Rank exactly the riskiest ``share``, rounded up, of the scored accounts that are not yet alerted.
 

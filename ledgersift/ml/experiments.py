@@ -8,7 +8,6 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, replace
-from functools import reduce
 from itertools import product
 from typing import TypeVar
 
@@ -23,6 +22,7 @@ from ledgersift.ml.scoring import margin, score, score_with_each, with_probabili
 from ledgersift.ml.tree_model import DEFAULT_THRESHOLD, TreeModel
 from ledgersift.operators.counterparties import exposure_to
 from ledgersift.operators.features import NUMERIC_FEATURES, account_features
+from ledgersift.operators.joins import union_all
 from ledgersift.operators.labels import LABEL, class_counts, with_labels
 from ledgersift.operators.ledger import legs_of
 from ledgersift.operators.sampling import stratified_folds, subset, undersample
@@ -30,6 +30,8 @@ from ledgersift.sources.scratch import materialize
 from ledgersift.sources.tabular import local_table
 
 SHORT_FIT = BoostingSettings(max_leaves=16, learning_rate=0.2, max_rounds=20)
+# Small leaves let trees of different size limits differ even on a few hundred accounts.
+TUNING_FIT = replace(SHORT_FIT, min_leaf_rows=5)
 
 _CONCURRENT_FITS = 5
 
@@ -53,8 +55,8 @@ def cross_validate(trainset: DataFrame, folds: int = 5, settings: BoostingSettin
     models = _fit_each(
         rows.sparkSession, lambda number: fit_trees(rows.where(fold != number), NUMERIC_FEATURES, settings), numbers
     )
-    held_out = (with_probability(rows.where(fold == number), model) for number, model in zip(numbers, models))
-    scores = materialize(reduce(DataFrame.union, held_out).select("acct_id", LABEL, "fold", "probability"))
+    held_out = [with_probability(rows.where(fold == number), model) for number, model in zip(numbers, models)]
+    scores = materialize(union_all(held_out).select("acct_id", LABEL, "fold", "probability"))
     auc_per_fold = ranking_quality(scores, ["fold"]).select("fold", F.col("roc_auc").alias("fold_auc"))
     return scores.join(F.broadcast(auc_per_fold), "fold").select(*scores.columns, "fold_auc")
 
@@ -72,7 +74,7 @@ def tune(
     split: DataFrame,
     leaf_counts: Sequence[int] = (8, 63),
     rate_pcts: Sequence[int] = (5, 20),
-    settings: BoostingSettings = SHORT_FIT,
+    settings: BoostingSettings = TUNING_FIT,
 ) -> Tuning:
     """Fit each tree size at each learning rate. The least validation loss wins; ties go to the simpler."""
     spark, train = split.sparkSession, subset(split, "train")

@@ -56,7 +56,7 @@ def load_threshold(spark: SparkSession, path: str) -> float:
 
 
 def save_model(spark: SparkSession, model: TreeModel, folder: str) -> None:
-    """Overwrite a model folder with one model."""
+    """Overwrite a model folder with one model. Until all its trees are written, the folder lists none."""
     nodes = [
         (model.model_id, tree_no, node_no, *node)
         for tree_no, tree in model.trees.items()
@@ -69,9 +69,14 @@ def save_model(spark: SparkSession, model: TreeModel, folder: str) -> None:
         model.best_iteration,
         threshold_json(model.threshold),
     )
-    for table, rows, schema in ((NODES_TABLE, nodes, NODES_SCHEMA), (MODELS_TABLE, [description], MODELS_SCHEMA)):
+
+    def write(table: str, rows: list[tuple], schema: str) -> None:
         local_table(spark, rows, schema).write.mode("overwrite").parquet(files.join(folder, table))
 
+    write(MODELS_TABLE, [], MODELS_SCHEMA)
+    write(NODES_TABLE, nodes, NODES_SCHEMA)
+    write(MODELS_TABLE, [description], MODELS_SCHEMA)
+
 
 def load_models(spark: SparkSession, folder: str) -> list[TreeModel]:
     """Load every model of a folder, oldest first."""
@@ -81,7 +86,10 @@ def load_models(spark: SparkSession, folder: str) -> list[TreeModel]:
 def load_newest_model(spark: SparkSession, folder: str) -> TreeModel:
     """Load the model with the greatest ``model_id``."""
     newest = _read(spark, folder, MODELS_TABLE, MODELS_SCHEMA).orderBy(F.desc("model_id")).limit(1)
-    return _with_trees(spark, folder, newest)[0]
+    models = _with_trees(spark, folder, newest)
+    if not models:
+        raise ValueError(f"{folder} holds no finished model")
+    return models[0]
 
 
 def _read(spark: SparkSession, folder: str, table: str, schema: str) -> DataFrame:
@@ -97,10 +105,7 @@ def _collect_checked(table: DataFrame) -> list[Row]:
 
 def _with_trees(spark: SparkSession, folder: str, wanted: DataFrame) -> list[TreeModel]:
     descriptions = {row.model_id: row for row in _collect_checked(wanted)}
-    if not descriptions:
-        raise ValueError(f"{folder} holds no model")
-
-    nodes = _read(spark, folder, NODES_TABLE, NODES_SCHEMA).where(F.col("model_id").isin(*descriptions))
+    nodes = _read(spark, folder, NODES_TABLE, NODES_SCHEMA).where(F.col("model_id").isin(list(descriptions)))
     trees = defaultdict(lambda: defaultdict(dict))
     for model_id, tree_no, node_no, *node in _collect_checked(nodes):
         trees[model_id][tree_no][node_no] = Node(*node)

@@ -66,16 +66,14 @@ def score(features: DataFrame, model: TreeModel) -> DataFrame:
 
 def score_with_each(features: DataFrame, models: Sequence[TreeModel], keep: Sequence[str] = ()) -> DataFrame:
     """Give one row of scores per model and account, in a single pass over the features."""
-    margins = [margin(features, model).alias(f"margin_{place}") for place, model in enumerate(models)]
-    per_model = [
-        F.struct(
-            F.lit(model.model_id).cast("long").alias("model_id"),
-            F.col(f"margin_{place}").alias("margin"),
-            F.lit(model.threshold).alias("threshold"),
-        )
-        for place, model in enumerate(models)
-    ]
-    rows = features.select("acct_id", *keep, *margins).select("acct_id", *keep, F.inline(F.array(*per_model)))
+    per_model = F.arrays_zip(
+        F.lit([model.model_id for model in models]).cast("array<bigint>"),
+        F.array(*(margin(features, model) for model in models)).cast("array<double>"),
+        F.lit([model.threshold for model in models]).cast("array<double>"),
+    )
+    rows = features.select("acct_id", *keep, per_model.alias("per_model")).select(
+        "acct_id", *keep, F.inline("per_model").alias("model_id", "margin", "threshold")
+    )
     scores = with_decision(rows.withColumn("probability", sigmoid(F.col("margin"))), F.col("threshold"))
     return scores.select("model_id", "acct_id", "margin", "probability", "threshold", "label", *keep)
 
@@ -149,7 +147,7 @@ def loss_by_tree(labelled: DataFrame, models: Sequence[TreeModel]) -> DataFrame:
         sums, rows = np.zeros(len(cuts)), 0
         for batch in batches:
             actual, *columns = tree_walk.to_columns(batch.columns)
-            sums += np.concatenate([tree_walk.loss_sums(trees, columns, actual) for trees in forests])
+            sums += [loss for trees in forests for loss in tree_walk.loss_sums(trees, columns, actual)]
             rows += batch.num_rows
         if rows:
             yield pa.record_batch(

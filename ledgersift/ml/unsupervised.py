@@ -23,7 +23,10 @@ def _stable_numbers() -> Column:
 
 
 def with_segments(scaled: DataFrame, segments: int = SEGMENTS, seed: int = SEED) -> DataFrame:
-    """Add each account's k-means ``segment``."""
+    """Add each account's k-means ``segment``. There are fewer segments only if so few accounts differ."""
+    segments = min(segments, scaled.agg(F.approx_count_distinct(_stable_numbers())).first()[0])
+    if segments < 2:
+        return scaled.withColumn("segment", F.lit(0))
     rows, _ = fitting_rows(scaled, _stable_numbers())
     learner = KMeans(featuresCol=VECTOR, predictionCol="segment", k=segments, seed=seed, maxIter=20, tol=0.01)
     vectors = scaled.withColumn(VECTOR, array_to_vector(_stable_numbers()))

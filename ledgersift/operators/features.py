@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import cache
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ledgersift.functions.cleaning import UNKNOWN_CODE
@@ -50,6 +50,15 @@ _SHARES = {
     "is_toacct_unk": "is_toacct_unk",
 }
 
+# How each column of the partial totals combines across rows.
+_MERGED_BY = {
+    **dict.fromkeys(["txn_count", "total_amt", "squared_deviations"], "sum"),
+    **dict.fromkeys([f"{flag}_legs" for flag in _SHARES.values()], "sum"),
+    **dict.fromkeys(["min_amt", "first_txn", "first_load_day"], "min"),
+    **dict.fromkeys(["max_amt", "last_txn", "last_load_day"], "max"),
+    "channel_bits": "bit_or",
+}
+
 # Each usual channel has a bit of its own, so that an account's legs reduce to one row before the
 # shuffle rather than one per channel. Any other code is counted by name, just as exactly.
 USUAL_CHANNELS = (UNKNOWN_CODE, "01", "02", "03", "04", "05", "06", "07", "08")
@@ -134,16 +143,26 @@ def merge_totals(totals: DataFrame, keys: Sequence[str], *extra: Column) -> Data
     count, amount = F.col("txn_count"), F.col("total_amt")
     shift = amount / count - F.sum(amount).over(group) / F.sum(count).over(group)
     centred = totals.withColumn("squared_deviations", F.col("squared_deviations") + count * F.pow(shift, 2))
-    merged_by = {
-        "sum": ["txn_count", "total_amt", "squared_deviations", *(f"{flag}_legs" for flag in _SHARES.values())],
-        "min": ["min_amt", "first_txn", "first_load_day"],
-        "max": ["max_amt", "last_txn", "last_load_day"],
-        "bit_or": ["channel_bits"],
-    }
-    merged = [F.expr(f"{function}({name}) AS {name}") for function, names in merged_by.items() for name in names]
+    merged = [F.expr(f"{function}({name}) AS {name}") for name, function in _MERGED_BY.items()]
     return centred.groupBy(*keys).agg(*merged, *extra)
 
 
+def accumulate_totals(totals: DataFrame, so_far: WindowSpec) -> DataFrame:
+    """Replace each row of ``partial_totals`` with the merge of its running window.
+
+    Deviations are added up around the mean of the window's first row, which keeps their digits.
+    """
+    count, deviations = F.col("txn_count"), F.col("squared_deviations")
+    off_centre = count * F.pow(F.col("total_amt") / count - F.col("centre"), 2)
+    return (
+        totals.withColumn("centre", F.first(F.col("total_amt") / count).over(so_far))
+        .withColumn("squared_deviations", deviations + off_centre)
+        .withColumns({name: F.expr(f"{function}({name})").over(so_far) for name, function in _MERGED_BY.items()})
+        .withColumn("squared_deviations", F.greatest(deviations - off_centre, F.lit(0.0)))
+        .drop("centre")
+    )
+
+
 def features_from_partial_totals(totals: DataFrame) -> DataFrame:
     """Give each account's features, and the first and last delivery that brought one of its legs."""
     channels = F.count_distinct(F.nullif("unusual_channel", F.lit(""))).alias("unusual_channels")

@@ -67,7 +67,8 @@ def busiest_accounts(legs: DataFrame, share: float = 0.001) -> DataFrame:
         F.call_function("approx_top_k_accumulate", F.col("acct_id"), tracked).alias("sketch"),
         F.count("*").alias("legs"),
     )
-    merged = partial.agg(
+    # Spark cannot merge zero sketches, and grouping by a constant gives no row if there are no legs.
+    merged = partial.groupBy(F.lit(True)).agg(
         F.call_function("approx_top_k_combine", F.col("sketch"), tracked).alias("sketch"),
         F.sum("legs").alias("total_legs"),
     )

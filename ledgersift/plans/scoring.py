@@ -10,6 +10,7 @@ from ledgersift.ml import calibration, diagnostics, metrics, scoring
 from ledgersift.operators import roster
 from ledgersift.operators.labels import LABEL
 from ledgersift.plans.dataset import Dataset, output_path
+from ledgersift.sources.account_lists import parse_account_lists
 from ledgersift.sources.scratch import Staged, materialize
 from ledgersift.sources.tabular import write_csv
 
@@ -27,12 +28,23 @@ def score_roster(spark: SparkSession, data_dir: str, output: str | None = None)
     return stages.score_roster(spark, features, data.folder, data.path("roster"), output_path(spark, output))
 
 
+def score_branch_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every record of the lists that branches sent, so that each list can be answered line by line."""
+    data = Dataset(spark, data_dir)
+    parsed = materialize(parse_account_lists(data.table("list_files")))
+    records = parsed.where("status = 'ok'").select("file_id", "record_no", "kind", F.col("acct_id").alias("acct"))
+    return _scored(data, records)
+
+
+def _scored(data: Dataset, requests: DataFrame) -> DataFrame:
+    scores = scoring.score_requested(requests, materialize(data.features), data.newest_model)
+    return scoring.attach_scores(requests, scores)
+
+
 def label_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise the labels of the scored roster, to catch an all-zero or lopsided submission."""
     data = Dataset(spark, data_dir)
-    requests = data.table("roster")
-    scores = scoring.score_requested(requests, materialize(data.features), data.newest_model)
-    return metrics.label_distribution(scoring.attach_scores(requests, scores))
+    return metrics.label_distribution(_scored(data, data.table("roster")))
 
 
 def roster_features_imputed(spark: SparkSession, data_dir: str) -> DataFrame:

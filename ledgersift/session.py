@@ -16,6 +16,9 @@ _DEFAULTS = {
     MIN_SLICE_ROWS: 20_000,
 }
 
+# Streams hold state for every account, which is too much for the default store on the executors' heaps.
+_ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def setting(spark: SparkSession, name: str) -> int:
     """Return one of the library's settings, which any session may override."""
@@ -30,6 +33,8 @@ def build_session(master: str | None = None, options: Mapping[str, str] | None =
             "spark.ui.showConsoleProgress": "false",
             "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
             "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+            "spark.sql.streaming.stateStore.providerClass": _ROCKSDB_STATE_STORE,
+            "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
             **(options or {}),
         }

@@ -1,10 +1,10 @@
-"""Parquet tables that take their rows in batches, each batch exactly once."""
+"""Parquet tables that take their rows in numbered batches, each batch exactly once."""
 
 from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -14,77 +14,111 @@ from pyspark.sql.types import StructType
 from ledgersift.sources import files
 
 DELETED = "_deleted"
+MERGE_EVERY = 8
+
 _VERSION = "_version"
 
 
 @dataclass
 class _Manifest:
     version: int = 0
-    batches: list[int] = field(default_factory=list)
+    batch_runs: list[tuple[int, int]] = field(default_factory=list)
     folders: list[str] = field(default_factory=list)
     schema: dict = field(default_factory=dict)
 
+    @property
+    def batches(self) -> set[int]:
+        return {batch for first, last in self.batch_runs for batch in range(first, last + 1)}
+
+    @property
+    def file_name(self) -> str:
+        return f"{self.version:010d}.json"
+
+
+def _runs(numbers: set[int]) -> list[tuple[int, int]]:
+    """The first and last number of each run of consecutive numbers."""
+    firsts = sorted(number for number in numbers if number - 1 not in numbers)
+    lasts = sorted(number for number in numbers if number + 1 not in numbers)
+    return list(zip(firsts, lasts))
+
 
 class BatchedTable:
     """An append-only table with one writer.
 
-    A batch goes to a folder of its own and counts only once a new manifest names that folder. A
-    write that stops midway is therefore invisible and can be repeated, and a batch that the manifest
-    already lists is ignored.
+    A batch goes to a new folder and counts only once a new manifest names that folder. A write that
+    stops midway is therefore invisible and can be repeated, and a batch that the manifest already
+    lists is ignored.
+
+    To keep the folders few, every 8th write takes in the seven before it, every 64th also the seven
+    larger ones before those, and so on. A row is thus rewritten only a handful of times in its life.
     """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self.spark = spark
-        self.path = str(path)
+    def __init__(self, spark: SparkSession, path: str, merge_every: int = MERGE_EVERY) -> None:
+        self.spark, self.path = spark, str(path)
+        self._merge_every = merge_every
+        self._data, self._manifests = files.join(path, "data"), files.join(path, "manifests")
 
     def batches(self) -> set[int]:
         """The batches that the table holds."""
-        return set(self._manifest().batches)
+        return self._manifest().batches
 
-    def is_empty(self) -> bool:
-        """Tell whether nothing has been written yet."""
-        return not self._manifest().folders
+    def exists(self) -> bool:
+        """Tell whether anything has been written yet."""
+        return self._manifest().version > 0
 
     def read(self) -> DataFrame:
         """The table as it is now; later writes do not change the returned rows."""
-        return self._scan(self._manifest())
+        manifest = self._manifest()
+        return self._scan(manifest, manifest.folders)
 
     def write(self, rows: DataFrame, batches: Iterable[int]) -> None:
         """Add the rows that stem from the given batches, unless the table holds them already."""
         manifest, batches = self._manifest(), set(batches)
-        known = batches.intersection(manifest.batches)
-        if manifest.folders and known == batches:
+        known = batches & manifest.batches
+        if manifest.version and known == batches:
             return
         if known:
             raise ValueError(f"{self.path} already holds some of these batches: {sorted(known)}")
 
-        stored, kept_folders = self._prepare(rows, manifest)
         version = manifest.version + 1
+        kept = manifest.folders[: len(manifest.folders) - self._folders_to_take_in(version)]
+        stored = self._stamp(rows, version)
+        if taken_in := manifest.folders[len(kept) :]:
+            stored = self._compact(self._scan(manifest, taken_in).unionByName(stored), is_whole_table=not kept)
+
         folder = f"{version:010d}-{uuid.uuid4().hex[:8]}"
-        stored.write.parquet(files.join(self.path, "data", folder))
-        held = sorted(batches.union(manifest.batches))
-        updated = _Manifest(version, held, [*kept_folders, folder], stored.schema.jsonValue())
-        target = files.join(self.path, "manifests", f"{version:010d}.json")
-        files.publish_text(self.spark, target, json.dumps(asdict(updated)))
-
-    def unused_folders(self) -> list[str]:
-        """Folders of superseded or unfinished writes, which a retention job may clear between runs."""
-        data, used = files.join(self.path, "data"), set(self._manifest().folders)
-        names = [entry.name for entry in files.list_folder(self.spark, data)]
-        return [files.join(data, name) for name in names if name not in used]
-
-    def _prepare(self, rows: DataFrame, manifest: _Manifest) -> tuple[DataFrame, list[str]]:
-        """Return the rows to store, and the earlier folders that stay part of the table."""
-        return rows, manifest.folders
+        stored.write.parquet(files.join(self._data, folder))
+        updated = _Manifest(version, _runs(batches | manifest.batches), [*kept, folder], stored.schema.jsonValue())
+        files.publish_text(self.spark, files.join(self._manifests, updated.file_name), json.dumps(asdict(updated)))
+
+    def unused_paths(self) -> list[str]:
+        """What superseded or unfinished writes left behind, for a retention job to clear between runs."""
+        manifest = self._manifest()
+        return [
+            files.join(parent, name)
+            for parent in (self._data, self._manifests)
+            for name in files.list_folder(self.spark, parent)
+            if name not in (*manifest.folders, manifest.file_name)
+        ]
+
+    def _stamp(self, rows: DataFrame, version: int) -> DataFrame:
+        return rows
+
+    def _compact(self, rows: DataFrame, is_whole_table: bool) -> DataFrame:
+        return rows
+
+    def _folders_to_take_in(self, version: int) -> int:
+        larger_version, remainder = divmod(version, self._merge_every)
+        return 0 if remainder else self._merge_every - 1 + self._folders_to_take_in(larger_version)
 
     def _manifest(self) -> _Manifest:
-        newest = files.last_match(self.spark, files.join(self.path, "manifests", "*.json"))
+        newest = files.last_match(self.spark, files.join(self._manifests, "*.json"))
         return _Manifest(**json.loads(files.read_text(self.spark, newest))) if newest else _Manifest()
 
-    def _scan(self, manifest: _Manifest) -> DataFrame:
-        if not manifest.folders:
+    def _scan(self, manifest: _Manifest, folders: Sequence[str]) -> DataFrame:
+        if not folders:
             raise FileNotFoundError(f"nothing has been written to {self.path} yet")
-        paths = [files.join(self.path, "data", folder) for folder in manifest.folders]
+        paths = [files.join(self._data, folder) for folder in folders]
         return self.spark.read.schema(StructType.fromJson(manifest.schema)).parquet(*paths)
 
 
@@ -92,26 +126,30 @@ class UpsertTable(BatchedTable):
     """A table in which a written row replaces the earlier row with the same key.
 
     Only the changed rows are written, and reading picks the newest row per key. A row whose
-    ``_deleted`` column is true removes its key. After ``max_folders`` writes the next one stores the
-    whole table again, which keeps reading cheap.
+    ``_deleted`` column is true removes its key.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], max_folders: int = 16) -> None:
-        super().__init__(spark, path)
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], merge_every: int = MERGE_EVERY) -> None:
+        super().__init__(spark, path, merge_every)
         self.key = list(key)
-        self.max_folders = max_folders
 
-    def read(self) -> DataFrame:
-        """The current row of every key."""
-        return self._newest(super().read()).drop(_VERSION, DELETED)
+    def read(self, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """The current row of every key.
+
+        ``narrow`` filters the stored rows before they are shuffled to pick the newest. Whenever it
+        keeps a row, it must keep the newer rows of that key too.
+        """
+        manifest = self._manifest()
+        rows = narrow(self._scan(manifest, manifest.folders))
+        current = self._compact(rows, is_whole_table=False) if len(manifest.folders) > 1 else rows
+        return current.where(~F.col(DELETED)).drop(_VERSION, DELETED)
 
-    def _prepare(self, rows: DataFrame, manifest: _Manifest) -> tuple[DataFrame, list[str]]:
+    def _stamp(self, rows: DataFrame, version: int) -> DataFrame:
         deleted = F.col(DELETED) if DELETED in rows.columns else F.lit(False)
-        changes = rows.withColumns({DELETED: deleted, _VERSION: F.lit(manifest.version + 1)})
-        if len(manifest.folders) < self.max_folders:
-            return changes, manifest.folders
-        return self._newest(self._scan(manifest).unionByName(changes)), []
+        return rows.withColumns({DELETED: deleted, _VERSION: F.lit(version)})
 
-    def _newest(self, versions: DataFrame) -> DataFrame:
+    def _compact(self, rows: DataFrame, is_whole_table: bool) -> DataFrame:
+        """Keep the newest row per key. A deletion must stay for as long as older folders do."""
         age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc(_VERSION)))
-        return versions.withColumn("_age", age).where((F.col("_age") == 1) & ~F.col(DELETED)).drop("_age")
+        newest = rows.withColumn("_age", age).where("_age = 1").drop("_age")
+        return newest.where(~F.col(DELETED)) if is_whole_table else newest

@@ -6,21 +6,13 @@ import json
 import uuid
 from collections.abc import Iterator
 from contextlib import closing
-from typing import Any, NamedTuple
+from typing import Any
 
 from pyspark.sql import SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
 
 
-class FileInfo(NamedTuple):
-    """One entry of a folder."""
-
-    name: str
-    size: int
-    modified: int
-
-
 def join(folder: str, *names: str) -> str:
     """Append names to a path or URI."""
     return "/".join([str(folder).rstrip("/"), *names])
@@ -56,15 +48,10 @@ def require_finished(spark: SparkSession, path: str) -> str:
     return path
 
 
-def list_folder(spark: SparkSession, path: str) -> list[FileInfo]:
-    """List a folder by name. A file lists itself, and a missing path lists nothing."""
+def list_folder(spark: SparkSession, path: str) -> list[str]:
+    """The sorted names in a folder; none if it does not exist."""
     system, location = resolve(spark, path)
-    if not system.exists(location):
-        return []
-    return sorted(
-        FileInfo(entry.getPath().getName(), entry.getLen(), entry.getModificationTime())
-        for entry in system.listStatus(location)
-    )
+    return sorted(entry.getPath().getName() for entry in system.listStatus(location)) if system.exists(location) else []
 
 
 def last_match(spark: SparkSession, pattern: str) -> str | None:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgersift.functions.times import SECONDS_PER_DAY, day_number, seconds
-from ledgersift.operators.joins import lookup
+from ledgersift.operators.joins import can_broadcast, lookup
 from ledgersift.operators.labels import reported_accounts
 from ledgersift.operators.ledger import legs_of, timed_payments, typed_transfers
 from ledgersift.sources import files
@@ -22,16 +22,22 @@ from ledgersift.streaming.job import StreamJob
 
 def _stored_near(table: BatchedTable, arrived: Staged, day: str, reach: int = 0) -> DataFrame:
     """The stored rows within ``reach`` days of the ``days`` measured on a batch."""
-    if table.is_empty():
-        return arrived.rows.limit(0)
     days = {known + offset for known in arrived.metrics["days"] for offset in range(-reach, reach + 1)}
     return table.read().where(F.col(day).isin(days))
 
 
-def _not_among(rows: DataFrame, known: DataFrame) -> DataFrame:
-    """The rows that equal no known row, with null equal to null."""
-    same = [F.col(f"new.{name}").eqNullSafe(F.col(f"known.{name}")) for name in rows.columns]
-    return rows.alias("new").join(known.alias("known"), same, "left_anti")
+def _not_yet_stored(table: BatchedTable, arrived: Staged, day: str) -> DataFrame:
+    """The rows of a batch that equal no stored row, with null equal to null, in the order of their days."""
+    fresh = arrived.rows
+    if table.exists():
+        stored = _stored_near(table, arrived, day)
+        if can_broadcast(table.spark, arrived.count):
+            # A small batch's hashes thin out the history at the scan; the comparison below stays exact.
+            digest = F.xxhash64(*fresh.columns).alias("digest")
+            stored = stored.select("*", digest).join(F.broadcast(fresh.select(digest)), "digest", "left_semi")
+        same = [F.col(f"fresh.{name}").eqNullSafe(F.col(f"stored.{name}")) for name in fresh.columns]
+        fresh = fresh.alias("fresh").join(stored.alias("stored"), same, "left_anti")
+    return fresh.sortWithinPartitions(day)
 
 
 class DistinctTransferStream(StreamJob):
@@ -45,8 +51,7 @@ class DistinctTransferStream(StreamJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         with Staged(batch.distinct(), days=F.collect_set("txn_date")) as arrived:
-            fresh = _not_among(arrived.rows, _stored_near(self.table, arrived, "txn_date"))
-            self.table.write(fresh.sortWithinPartitions("txn_date"), [batch_id])
+            self.table.write(_not_yet_stored(self.table, arrived, "txn_date"), [batch_id])
 
 
 class AlertedLegStream(StreamJob):
@@ -79,8 +84,8 @@ class ReturnedTransferStream(StreamJob):
     def store(self, batch: DataFrame, batch_id: int) -> None:
         dated = batch.distinct().withColumn("day", day_number(F.col("txn_ts")))
         with Staged(dated, days=F.collect_set("day")) as arrived:
-            fresh = _not_among(arrived.rows, _stored_near(self._seen, arrived, "day"))
-            self._seen.write(fresh.withColumn("batch", F.lit(batch_id)).sortWithinPartitions("day"), [batch_id])
+            fresh = _not_yet_stored(self._seen, arrived, "day")
+            self._seen.write(fresh.withColumn("batch", F.lit(batch_id)), [batch_id])
             # Matches are read from the stored payments, so a stop between the two writes loses none.
             self.table.write(_new_matches(_stored_near(self._seen, arrived, "day", reach=1), batch_id), [batch_id])
 

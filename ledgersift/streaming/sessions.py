@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgersift.functions.numeric import sum_if
 from ledgersift.functions.times import period_start, seconds
+from ledgersift.operators.joins import can_broadcast
 from ledgersift.operators.ledger import legs_of
 from ledgersift.sources.batched_table import DELETED, UpsertTable
 from ledgersift.sources.scratch import Staged
@@ -34,8 +35,8 @@ class SessionStream(StreamJob):
     def store(self, batch: DataFrame, batch_id: int) -> None:
         with Staged(self._fragments(batch)) as arrived:
             pieces = arrived.rows.withColumn("is_new", F.lit(True))
-            if not self.table.is_empty():
-                pieces = pieces.unionByName(self._stored_around(arrived.rows).withColumn("is_new", F.lit(False)))
+            if self.table.exists():
+                pieces = pieces.unionByName(self._stored_around(arrived).withColumn("is_new", F.lit(False)))
             self.table.write(self._changes(pieces), [batch_id])
 
     def _fragments(self, legs: DataFrame) -> DataFrame:
@@ -57,14 +58,17 @@ class SessionStream(StreamJob):
             .drop("slot")
         )
 
-    def _stored_around(self, fragments: DataFrame) -> DataFrame:
+    def _stored_around(self, fragments: Staged) -> DataFrame:
         """The stored sessions that the fragments of their account could touch."""
         quiet = seconds(self._quiet_seconds)
-        spans = fragments.groupBy("acct_id").agg(
+        spans = fragments.rows.groupBy("acct_id").agg(
             (F.min("session_start") - quiet).alias("earliest"), (F.max("session_end") + quiet).alias("latest")
         )
-        overlaps = (F.col("session_end") >= F.col("earliest")) & (F.col("session_start") <= F.col("latest"))
-        return self.table.read().join(spans, "acct_id").where(overlaps).drop("earliest", "latest")
+        if can_broadcast(self.spark, fragments.count):
+            spans = F.broadcast(spans)
+        # A session only ever grows, so this filter never keeps an old version without the newer ones.
+        overlaps = "session_end >= earliest AND session_start <= latest"
+        return self.table.read(lambda rows: rows.join(spans, "acct_id").where(overlaps).drop("earliest", "latest"))
 
     def _changes(self, pieces: DataFrame) -> DataFrame:
         """The sessions that hold a new piece, and deletions for the stored sessions that they absorb."""

@@ -10,6 +10,7 @@ from ledgersift.operators.features import (
     features_from_partial_totals,
     partial_totals,
 )
+from ledgersift.operators.history import features_after_each_delivery
 from ledgersift.operators.ledger import legs_of
 from ledgersift.operators.roster import imputed_features
 from ledgersift.sources.tabular import local_table
@@ -77,6 +78,15 @@ def test_merged_totals_give_the_features_of_a_full_build(spark, rows):
     assert sum(full["txn_count"].to_pylist()) == sum(map(bool, keys))
 
 
+@given(st.lists(TRANSFERS, min_size=30, max_size=60))
+def test_running_totals_give_the_features_known_after_each_delivery(spark, rows):
+    legs = legs_of(raw_transfers(spark, rows))
+    known = legs.selectExpr("*", "explode(sequence(load_day, 4)) AS day")
+    touched = known.where("day = load_day").select("acct_id", "day")
+    rebuilt = account_features(known.join(touched, ["acct_id", "day"], "left_semi"), by=["day"])
+    assert_same_rows(features_after_each_delivery(legs), rebuilt.withColumnRenamed("day", "load_day"))
+
+
 def test_merging_keeps_the_small_deviation_of_large_amounts(spark):
     rows = [transfer("a", None, f"100000000{day}", day) for day in (1, 2, 3)]
     totals = partial_totals(legs_of(raw_transfers(spark, rows)), by=["txn_date"])

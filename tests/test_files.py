@@ -8,9 +8,11 @@ import pytest
 
 from ledgersift.jobs.layout import read_account_table
 from ledgersift.plans.dataset import SCHEMAS
+from ledgersift.plans.scoring import score_branch_lists
 from ledgersift.sources.account_lists import parse_account_lists
 from ledgersift.sources.inputs import read_alerts, read_roster, read_transfers
 from ledgersift.sources.tabular import local_table, read_table, write_csv
+from tests.comparison import defined
 from tests.samples import by_key
 
 MINIMAL_HEADER = "from_acct,to_acct,to_acct_type,txn_amt,txn_date,txn_time,channel_type"
@@ -109,6 +111,18 @@ def test_account_lists_are_read_as_a_csv_library_reads_them(spark, bank):
     assert sorted(map(tuple, parse_account_lists(list_files).collect())) == sorted(expected)
 
 
+def test_branch_lists_get_the_scores_of_their_accounts(spark, bank):
+    records = [row for file in bank.table("list_files").collect() for row in parsed_by_python(*file) if row[1]]
+    newest = defined("labelled_scores", bank.folder).to_pandas().query("is_newest").set_index("acct_id").probability
+    scored = {(row.file_id, row.record_no): row for row in score_branch_lists(spark, bank.folder).collect()}
+    assert len(scored) == len(records)
+    assert len({row.probability for row in scored.values() if row.is_imputed}) == 1
+    for file_id, record_no, _, _, key, _ in records:
+        row = scored[file_id, record_no]
+        assert row.is_imputed == (None if key is None else key not in newest)
+        assert row.is_imputed or row.probability == pytest.approx(newest.get(key, 0.0))
+
+
 def test_a_broken_list_does_not_stop_the_others(spark):
     rows = [(1, "alert", 'acct\n"open\nx,"\n"'), (2, "alert", '"'), (3, "alert", "acct\nfine")]
     parsed = by_key(parse_account_lists(local_table(spark, rows, SCHEMAS["list_files"])))

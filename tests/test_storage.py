@@ -26,10 +26,11 @@ def test_a_cluster_never_gets_a_machine_local_folder(master):
 
 
 def test_a_batch_counts_once(spark, tmp_path):
-    table = BatchedTable(spark, tmp_path)
-    for batch in (0, 1, 0):
+    table = BatchedTable(spark, tmp_path, merge_every=2)
+    for batch in (0, 5, 1, 0):
         table.write(pairs(spark, ("a", batch)), [batch])
-    assert sorted(table.read().collect()) == [("a", 0), ("a", 1)]
+    assert table.batches() == {0, 1, 5}
+    assert sorted(table.read().collect()) == [("a", 0), ("a", 1), ("a", 5)]
     with pytest.raises(ValueError, match="already holds"):
         table.write(pairs(spark), [1, 2])
 
@@ -46,13 +47,11 @@ def test_a_failed_write_is_invisible_and_can_be_repeated(spark, tmp_path):
     assert dict(table.read().collect()) == {"a": 2}
 
 
-def test_upserts_and_deletions_survive_compaction(spark, tmp_path):
-    table = UpsertTable(spark, tmp_path, ["key"], max_folders=2)
-    table.write(pairs(spark, ("a", 1), ("b", 1), ("c", 1)), [0])
-    table.write(pairs(spark, ("a", 2), ("b", 0)).withColumn("_deleted", F.col("key") == "b"), [1])
-    assert dict(table.read().collect()) == {"a": 2, "c": 1}
-
-    table.write(pairs(spark, ("d", 3)), [2])
-    table.write(pairs(spark, ("c", 4)), [3])
-    assert dict(UpsertTable(spark, tmp_path, ["key"]).read().collect()) == {"a": 2, "c": 4, "d": 3}
-    assert len(table.unused_folders()) == 2
+def test_upserts_and_deletions_survive_the_merging_of_folders(spark, tmp_path):
+    table, expected = UpsertTable(spark, tmp_path, ["key"], merge_every=2), {}
+    changes = [("a", 1), ("b", 1), ("c", 1), ("c", None), ("a", None), ("b", 2), ("c", 3), ("d", 4)]
+    for batch, (key, number) in enumerate(changes):
+        table.write(pairs(spark, (key, number)).withColumn("_deleted", F.lit(number is None)), [batch])
+        expected[key] = number
+        assert sorted(table.read().collect()) == sorted(pair for pair in expected.items() if pair[1])
+    assert len(table.unused_paths()) == 2 * (len(changes) - 1)
