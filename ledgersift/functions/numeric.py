@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -28,6 +30,17 @@ def sum_if(condition: Column, value: Column | str) -> Column:
     return total(F.when(condition, F.col(value) if isinstance(value, str) else value))
 
 
+def clip(number: Column, low: float, high: float) -> Column:
+    """Keep a non-null number within bounds."""
+    return F.least(F.greatest(number, F.lit(low)), F.lit(high))
+
+
+def index_pairs(count: int) -> Column:
+    """A constant array of all positions ``a`` < ``b`` in a short list, such as the features or the models."""
+    pairs = ", ".join(map(str, combinations(range(count), 2)))
+    return F.expr(f"array({pairs})").cast("array<struct<a: int, b: int>>")
+
+
 def signed_log(number: Column) -> Column:
     """Compress a heavy-tailed number while keeping its sign and order."""
     return F.signum(number) * F.log1p(F.abs(number))
@@ -40,7 +53,7 @@ def sigmoid(margin: Column) -> Column:
 
 def log_loss(probability: Column, actual: Column) -> Column:
     """The natural-log loss of one prediction, kept finite for probabilities of 0 and 1."""
-    clipped = F.least(F.greatest(probability, F.lit(_PROBABILITY_MARGIN)), F.lit(1 - _PROBABILITY_MARGIN))
+    clipped = clip(probability, _PROBABILITY_MARGIN, 1 - _PROBABILITY_MARGIN)
     return -F.log(F.when(actual == 1, clipped).otherwise(1 - clipped))
 
 

@@ -11,7 +11,7 @@ from ledgersift.functions.numeric import sum_if, total
 from ledgersift.functions.times import BASE_DATE, event_timestamp, midnight
 from ledgersift.graph.network import as_links, both_ways, spread_minimum
 from ledgersift.operators.joins import lookup, union_all
-from ledgersift.operators.labels import reported_accounts
+from ledgersift.operators.labels import reported_accounts, with_labels
 from ledgersift.operators.ledger import timed_payments, where_cleaned
 from ledgersift.sources.scratch import Checkpointed, Counted, materialize
 
@@ -69,7 +69,7 @@ def attribute_funds(
 
     passed = F.least(F.sum("share"), F.lit(1.0)).alias("passed")
     kept = 1 - F.when(F.col("hops") < len(waves), F.coalesce("passed", F.lit(0.0))).otherwise(0.0)
-    return (
+    holders = (
         union_all(waves)
         .join(shares.groupBy(F.col("src").alias("node"), _CURRENCY).agg(passed), ["node", _CURRENCY], "left")
         .groupBy(F.col("node").alias("acct_id"), _CURRENCY)
@@ -80,6 +80,7 @@ def attribute_funds(
             F.sum(F.col("amount") * kept).alias("resting_amt"),
         )
     )
+    return with_labels(holders, alerts).drop("alert_day")
 
 
 def _payments_with_alerts(transfers: DataFrame, alerts: DataFrame) -> DataFrame:

@@ -5,12 +5,11 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from fractions import Fraction
-from itertools import combinations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgersift.functions.numeric import margin_loss, sigmoid
+from ledgersift.functions.numeric import index_pairs, margin_loss, sigmoid
 from ledgersift.ml.metrics import confusion_counts, rates
 from ledgersift.ml.scoring import margin
 from ledgersift.ml.tree_model import TreeModel
@@ -40,8 +39,6 @@ def confusion_by_main_channel(scored: DataFrame, legs: DataFrame) -> DataFrame:
 def model_disagreement(labelled: DataFrame, models: Sequence[TreeModel]) -> DataFrame:
     """For every two models: the accounts that both, only one or neither of them flags."""
     models = sorted(models, key=lambda model: model.model_id)
-    places = ", ".join(f"({a}, {b})" for a, b in combinations(range(len(models)), 2))
-    pairs = F.expr(f"array({places})").cast("array<struct<a: int, b: int>>")
     probabilities = F.array(*(sigmoid(margin(labelled, model)) for model in models))
     thresholds = F.lit([model.threshold for model in models])
     ids = F.lit([model.model_id for model in models]).cast("array<bigint>")
@@ -51,7 +48,7 @@ def model_disagreement(labelled: DataFrame, models: Sequence[TreeModel]) -> Data
     is_alerted = F.col(LABEL) == 1
     return (
         labelled.select(LABEL, probabilities.alias("probabilities"))
-        .select("*", F.inline(pairs))
+        .select("*", F.inline(index_pairs(len(models))))
         .groupBy(F.get(ids, F.col("a")).alias("model_a"), F.get(ids, F.col("b")).alias("model_b"))
         .agg(
             F.count_if(by_a & by_b).alias("both_flag"),

@@ -24,7 +24,7 @@ def _stable_numbers() -> Column:
 
 def with_segments(scaled: DataFrame, segments: int = SEGMENTS, seed: int = SEED) -> DataFrame:
     """Add each account's k-means ``segment``. There are fewer segments only if so few accounts differ."""
-    segments = min(segments, scaled.agg(F.approx_count_distinct(_stable_numbers())).first()[0])
+    segments = scaled.select(F.xxhash64(_stable_numbers())).distinct().limit(segments).count()
     if segments < 2:
         return scaled.withColumn("segment", F.lit(0))
     rows, _ = fitting_rows(scaled, _stable_numbers())

@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-from itertools import combinations
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgersift.functions.numeric import sum_if
-from ledgersift.operators.features import NUMERIC_FEATURES, account_features, feature_values
+from ledgersift.functions.numeric import clip, index_pairs, sum_if
+from ledgersift.operators.features import NUMERIC_FEATURES, account_features, as_numbers, feature_values
 from ledgersift.operators.labels import LABEL
 from ledgersift.operators.quantiles import exact_quantiles, value_at, value_counts, with_positions
 from ledgersift.sources.scratch import materialize
@@ -39,25 +37,21 @@ def class_contrast(labelled: DataFrame) -> DataFrame:
 def correlations(labelled: DataFrame) -> DataFrame:
     """Pearson's coefficient for every two of the features and the label; null if one is constant."""
     names = sorted([*NUMERIC_FEATURES, LABEL])
-    pairs = F.expr(f"array({', '.join(f'({a}, {b})' for a, b in combinations(range(len(names)), 2))})")
-    vectors = labelled.select(F.array(*(F.col(name).cast("double") for name in names)).alias("vector"))
-    x, y = F.get("vector", F.col("a")), F.get("vector", F.col("b"))
+    vectors = labelled.select(F.array(*as_numbers(labelled, names)).alias("vector"))
+    x, y = F.col("x"), F.col("y")
     coefficient = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
+    both_vary = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
+    correlation = F.when(both_vary & (F.abs(coefficient) < float("inf")), clip(coefficient, -1.0, 1.0))
 
     # One null vector keeps every pair in the result even if there are no accounts.
     blank = labelled.sparkSession.range(1).select(F.lit(None).cast("array<double>").alias("vector"))
-    measured = (
+    return (
         vectors.union(blank)
-        .select("vector", F.inline(pairs).alias("a", "b"))
+        .select("vector", F.inline(index_pairs(len(names))))
+        .selectExpr("a", "b", "vector[a] AS x", "vector[b] AS y")
         .groupBy("a", "b")
-        .agg(coefficient.alias("raw"), F.count(x).alias("accounts"))
-    )
-    raw = F.col("raw")
-    return measured.select(
-        F.get(F.lit(names), F.col("a")).alias("feature_a"),
-        F.get(F.lit(names), F.col("b")).alias("feature_b"),
-        F.when(F.isnan(raw), None).when(F.abs(raw) > 1, F.signum(raw)).otherwise(raw).alias("correlation"),
-        "accounts",
+        .agg(correlation.alias("correlation"), F.count(x).alias("accounts"))
+        .select(*(F.get(F.lit(names), side).alias(f"feature_{side}") for side in "ab"), "correlation", "accounts")
     )
 
 

@@ -91,9 +91,11 @@ def leg_totals() -> tuple[Column, ...]:
 def _derivations() -> tuple[dict[str, Column], dict[str, Column]]:
     count = F.col("txn_count")
     offset_mean = F.col("avg_amt") + MEAN_OFFSET
+    variance = ratio_or_zero(F.col("squared_deviations"), count - 1)
     basics = {
         "avg_amt": F.col("total_amt") / count,
-        "std_amt": F.sqrt(ratio_or_zero(F.col("squared_deviations"), count - 1)),
+        # Equal amounts must give exactly 0, not the rounding noise of merging their means.
+        "std_amt": F.when(F.col("min_amt") < F.col("max_amt"), F.sqrt(variance)).otherwise(0.0),
         "active_days": F.coalesce(active_days(F.col("first_txn"), F.col("last_txn")), F.lit(0)),
         "channel_nunique": F.bit_count("channel_bits") + F.col("unusual_channels").cast("long"),
         **{share: F.col(f"{flag}_legs") / count for share, flag in _SHARES.items()},

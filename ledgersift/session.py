@@ -13,7 +13,7 @@ _DEFAULTS = {
     # The largest lookup table, in rows, that is sent to every executor.
     BROADCAST_ROWS: 500_000,
     # An ordered group of fewer rows than this is never divided between tasks.
-    MIN_SLICE_ROWS: 20_000,
+    MIN_SLICE_ROWS: 80_000,
 }
 
 # Streams hold state for every account, which is too much for the default store on the executors' heaps.

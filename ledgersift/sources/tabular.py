@@ -55,7 +55,7 @@ def read_table(
     conform: Callable[[DataFrame], DataFrame] = lambda frame: frame,
     multiline: bool = True,
 ) -> DataFrame:
-    """Read files named ``*.parquet`` as Parquet, and any others as headed CSV.
+    """Read files or a folder named ``*.parquet`` as Parquet, and any others as headed CSV.
 
     CSV values stay text, so ``007`` keeps its zeros. Spark binds the columns of all CSV files by
     position; to bind them by name, files are grouped by header and ``conform`` is applied to each
@@ -64,7 +64,7 @@ def read_table(
     A CSV file that may hold quoted line breaks cannot be divided between tasks. Pass
     ``multiline=False`` for very large files that are known to hold none.
     """
-    paths = data_files(spark, path)
+    paths = [str(path)] if str(path).endswith(".parquet") else data_files(spark, path)
     if paths and all(name.endswith(".parquet") for name in paths):
         return conform(spark.read.parquet(str(path)))
 

@@ -18,8 +18,6 @@ from ledgersift.sources.inputs import TRANSFER_SCHEMA, conform_transfers
 FILES_PER_BATCH = 10_000
 REPLAY_BATCHES = 3
 
-_REPLAY_FILES_PER_BATCH = 4
-
 
 class StreamJob(ABC):
     """A job that reads transfer files as they land in a folder and keeps ``table`` current.
@@ -61,14 +59,15 @@ class StreamJob(ABC):
     def replay(self, history: str, batches: int = REPLAY_BATCHES) -> DataFrame:
         """Run a stored Parquet table of transfers through the job in several batches; return the result.
 
-        A stream takes whole files, so a table that is a single file is first copied into smaller ones.
-        The copy is made once and kept beside the table, so that a repeated replay resumes.
+        A stream takes whole files, so a table with too few of them is first copied into smaller ones.
+        The copy is made once and kept beside the result, so that a repeated replay resumes.
         """
         reader, landing = self.spark.read.schema(TRANSFER_SCHEMA), str(history)
-        if not files.is_folder(self.spark, history):
-            transfers, landing = reader.parquet(landing), files.join(self.table.path, "replayed")
+        transfers = reader.parquet(landing)
+        if len(transfers.inputFiles()) < max(2, batches):
+            landing = files.join(self.table.path, "replayed")
             if not files.is_finished(self.spark, landing):
-                file_rows = math.ceil(transfers.count() / (batches * _REPLAY_FILES_PER_BATCH))
+                file_rows = math.ceil(transfers.count() / (batches * self.spark.sparkContext.defaultParallelism))
                 transfers.write.mode("overwrite").option("maxRecordsPerFile", file_rows).parquet(landing)
         files_per_batch = math.ceil(len(reader.parquet(landing).inputFiles()) / batches)
         self.start(landing, max(1, min(FILES_PER_BATCH, files_per_batch))).awaitTermination()

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from ledgersift.ml import lookalikes, unsupervised
 from ledgersift.ml.vectors import standardised
 from ledgersift.operators import sketches
+from ledgersift.operators.feature_stats import correlations
 from ledgersift.operators.features import NUMERIC_FEATURES
 from ledgersift.plans import population
 from ledgersift.sources.scratch import materialize
@@ -68,6 +69,22 @@ def test_standardising_makes_constant_features_zero(labelled):
     assert (rows.max_amt.mean(), rows.max_amt.std()) == pytest.approx((0, 1))
 
 
+def test_a_constant_feature_correlates_with_nothing(labelled):
+    pairs = correlations(labelled.withColumn("min_amt", F.lit(0.1)).repartition(7)).collect()
+    assert len(pairs) == 120
+    assert all((row.correlation is None) == ("min_amt" in (row.feature_a, row.feature_b)) for row in pairs)
+
+
+def test_no_legs_give_no_busiest_accounts(spark):
+    assert sketches.busiest_accounts(spark.range(0).selectExpr("string(id) AS acct_id")).collect() == []
+
+
+@pytest.mark.parametrize("accounts", [1, 5])
+def test_fewer_accounts_than_segments_get_one_each(scaled, accounts):
+    few = materialize(scaled.orderBy(F.desc("txn_count")).limit(accounts))
+    assert len({row.segment for row in unsupervised.with_segments(few).collect()}) == accounts
+
+
 def test_segments_are_tight_and_repeatable(scaled, vectors):
     described = unsupervised.describe_segments(unsupervised.with_segments(scaled)).toArrow()
     segments = described.to_pandas().set_index("acct_id").loc[vectors.index]
