@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ledgersift.functions.numeric import sum_if, total
 from ledgersift.functions.times import BASE_DATE, event_timestamp, midnight
 from ledgersift.graph.network import as_links, both_ways, spread_minimum
-from ledgersift.operators.joins import lookup, union_all
+from ledgersift.operators.joins import RepeatedLookup, lookup, union_all
 from ledgersift.operators.labels import reported_accounts, with_labels
 from ledgersift.operators.ledger import timed_payments, where_cleaned
 from ledgersift.sources.scratch import Checkpointed, Counted, materialize
@@ -120,14 +120,13 @@ def _waves(first_hop: DataFrame, shares: DataFrame, tolerance: float, max_hops:
     totals = first_hop.groupBy(_CURRENCY).agg(F.sum("amount").alias("traced"))
     moving = lookup(first_hop, totals, _CURRENCY).selectExpr("*", "amount / traced AS part", "1 AS hops").drop("traced")
     onward = [F.sum(F.col(name) * F.col("share")).alias(name) for name in ("amount", "part")]
-    waves = []
-    while True:
-        wave = Checkpointed(moving, part=total("part"))
-        waves.append(wave.rows)
-        if wave.metrics["part"] <= tolerance or len(waves) == max_hops:
-            return waves
-        moving = (
-            lookup(shares, wave.rows.withColumnRenamed("node", "src"), ["src", _CURRENCY], "inner", size=wave.count)
-            .groupBy(F.col("dst").alias("node"), _CURRENCY)
-            .agg(*onward, (F.max("hops") + 1).alias("hops"))
-        )
+    waves = [Checkpointed(moving, part=total("part"))]
+    with RepeatedLookup(shares, ["src", _CURRENCY]) as outgoing:
+        while waves[-1].metrics["part"] > tolerance and len(waves) < max_hops:
+            moving = (
+                outgoing.join(waves[-1].rows.withColumnRenamed("node", "src"), waves[-1].count)
+                .groupBy(F.col("dst").alias("node"), _CURRENCY)
+                .agg(*onward, (F.max("hops") + 1).alias("hops"))
+            )
+            waves.append(Checkpointed(moving, part=total("part")))
+    return [wave.rows for wave in waves]

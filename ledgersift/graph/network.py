@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgersift.operators.joins import lookup
+from ledgersift.operators.joins import RepeatedLookup, lookup
 from ledgersift.operators.ordered import ranked
 from ledgersift.sources.scratch import Checkpointed, Counted, Staged
 
@@ -76,16 +76,16 @@ def spread_minimum(links: DataFrame, start: DataFrame, offer: Column, layer: Seq
     lowest = F.min("value").alias("value")
     has_changed = (~F.min("value").eqNullSafe(F.min("held"))).alias("has_changed")
     state = Checkpointed(start.withColumn("has_changed", F.lit(True)), changed=F.count("*"))
-    while changed := state.metrics["changed"]:
-        senders = state.rows.where("has_changed").selectExpr("node AS src", *layer, "value")
-        offers = (
-            lookup(links, senders, ["src", *layer], "inner", size=changed)
-            .withColumn("value", offer)
-            .where("value IS NOT NULL")
-            .selectExpr("dst AS node", *layer, "value", "NULL AS held")
-        )
-        candidates = state.rows.selectExpr("node", *layer, "value", "value AS held").union(offers)
-        state = Checkpointed(
-            candidates.groupBy("node", *layer).agg(lowest, has_changed), changed=F.count_if("has_changed")
-        )
+    with RepeatedLookup(links, ["src", *layer]) as outgoing:
+        while changed := state.metrics["changed"]:
+            senders = state.rows.where("has_changed").selectExpr("node AS src", *layer, "value")
+            offers = (
+                outgoing.join(senders, changed)
+                .withColumn("value", offer)
+                .where("value IS NOT NULL")
+                .selectExpr("dst AS node", *layer, "value", "NULL AS held")
+            )
+            candidates = state.rows.selectExpr("node", *layer, "value", "value AS held").union(offers)
+            lowered = candidates.groupBy("node", *layer).agg(lowest, has_changed)
+            state = Checkpointed(lowered, changed=F.count_if("has_changed"))
     return state

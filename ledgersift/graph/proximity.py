@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgersift.functions.numeric import sum_if
 from ledgersift.graph.network import Network, both_ways
-from ledgersift.operators.joins import lookup, union_all
+from ledgersift.operators.joins import RepeatedLookup, lookup, union_all
 from ledgersift.operators.labels import LABEL, reported_accounts, with_labels
 from ledgersift.sources.scratch import Checkpointed
 
@@ -27,13 +27,14 @@ def hops_to_alert(network: Network, alerts: DataFrame) -> DataFrame:
 
     frontier = Checkpointed(sources.selectExpr("node", "node AS source", "0 AS hops"))
     layers = [frontier.rows]
-    while frontier.count:
-        onward = lookup(links, frontier.rows.withColumnRenamed("node", "src"), "src", "inner", size=frontier.count)
-        offers = onward.selectExpr("dst AS node", "source", "hops + 1 AS hops", "true AS is_new")
-        # Links work both ways, so a neighbour that was reached before lies in one of the last two layers.
-        recent = union_all(layers[-2:]).selectExpr("*", "false AS is_new")
-        frontier = Checkpointed(offers.union(recent).groupBy("node").agg(*least).where("is_new").drop("is_new"))
-        layers.append(frontier.rows)
+    with RepeatedLookup(links, ["src"]) as outgoing:
+        while frontier.count:
+            onward = outgoing.join(frontier.rows.withColumnRenamed("node", "src"), frontier.count)
+            offers = onward.selectExpr("dst AS node", "source", "hops + 1 AS hops", "true AS is_new")
+            # Links work both ways, so a neighbour that was reached before lies in one of the last two layers.
+            recent = union_all(layers[-2:]).selectExpr("*", "false AS is_new")
+            frontier = Checkpointed(offers.union(recent).groupBy("node").agg(*least).where("is_new").drop("is_new"))
+            layers.append(frontier.rows)
 
     names = network.nodes.rows.toDF("nearest_alert", "source")
     found = lookup(union_all(layers), names, "source", size=network.nodes.count)
@@ -49,20 +50,21 @@ def propagate_risk(
     always add up to 1.
     """
     links = network.links.rows
-    outgoing = links.groupBy(F.col("src").alias("node")).agg(F.sum("transfers").alias("sent"))
-    nodes = Checkpointed(with_labels(network.nodes.rows, alerts).join(outgoing, "node", "left"), alerted=F.sum(LABEL))
+    sent = links.groupBy(F.col("src").alias("node")).agg(F.sum("transfers").alias("sent"))
+    nodes = Checkpointed(with_labels(network.nodes.rows, alerts).join(sent, "node", "left"), alerted=F.sum(LABEL))
     seeded = nodes.rows.select("node", (F.col(LABEL) / (nodes.metrics["alerted"] or 1)).alias("seed"), "sent")
 
     gathered = [F.max("seed").alias("seed"), F.max("sent").alias("sent"), F.sum("inflow").alias("inflow")]
     stranded = sum_if(F.col("sent").isNull(), "risk")
     state = Checkpointed(seeded.withColumn("risk", F.col("seed")), stranded=stranded)
-    for _ in range(steps):
-        senders = state.rows.where("risk > 0 AND sent > 0").selectExpr("node AS src", "risk / sent AS per_transfer")
-        inflows = lookup(links, senders, "src", "inner", size=state.count).selectExpr(
-            "dst AS node", "NULL AS seed", "NULL AS sent", "per_transfer * transfers AS inflow"
-        )
-        received = seeded.withColumn("inflow", F.lit(0.0)).union(inflows).groupBy("node").agg(*gathered)
-        restart = 1 - damping + damping * state.metrics["stranded"]
-        risk = restart * F.col("seed") + damping * F.col("inflow")
-        state = Checkpointed(received.withColumn("risk", risk).drop("inflow"), stranded=stranded)
+    with RepeatedLookup(links, ["src"]) as outgoing:
+        for _ in range(steps):
+            senders = state.rows.where("risk > 0 AND sent > 0").selectExpr("node AS src", "risk / sent AS per_transfer")
+            inflows = outgoing.join(senders, state.count).selectExpr(
+                "dst AS node", "NULL AS seed", "NULL AS sent", "per_transfer * transfers AS inflow"
+            )
+            received = seeded.withColumn("inflow", F.lit(0.0)).union(inflows).groupBy("node").agg(*gathered)
+            restart = 1 - damping + damping * state.metrics["stranded"]
+            risk = restart * F.col("seed") + damping * F.col("inflow")
+            state = Checkpointed(received.withColumn("risk", risk).drop("inflow"), stranded=stranded)
     return nodes.rows.join(state.rows.select("node", "risk"), "node").select("acct_id", LABEL, "risk")

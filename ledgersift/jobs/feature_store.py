@@ -45,11 +45,14 @@ class FeatureStore:
         ``merge_action`` tells what the latest delivery did to the account.
         """
 
-        def of_touched_accounts(rows: DataFrame) -> DataFrame:
-            touched = rows.where(F.col("last_load_day") >= touched_since).select("acct_id")
-            return rows.join(touched, "acct_id", "left_semi")
-
-        totals = self._totals.read() if touched_since is None else self._totals.read(of_touched_accounts)
+        def by_account(rows: DataFrame) -> DataFrame:
+            if touched_since is not None:
+                touched = rows.where(F.col("last_load_day") >= touched_since).select("acct_id")
+                rows = rows.join(touched, "acct_id", "left_semi")
+            # One shuffle then serves both picking the newest rows and merging those of an account.
+            return rows.repartition("acct_id")
+
+        totals = self._totals.read(by_account)
         latest = max(self.deliveries(), default=None)
         action = (
             F.when(F.col("first_load_day") == latest, "inserted")
@@ -70,12 +73,16 @@ class ScoreStore:
     def refresh(self) -> None:
         """Score again the accounts touched by deliveries that were merged since the last refresh."""
         days = self._store.deliveries() - self._scores.batches()
-        if self._scores.exists():
-            old = self.scores().toDF("acct_id", "old_probability", "old_label")
-            accounts = self._store.features(touched_since=min(days, default=None)).join(old, "acct_id", "left")
-        else:
+        if not self._scores.exists():
             unscored = ("double(NULL) AS old_probability", "int(NULL) AS old_label")
             accounts = self._store.features().selectExpr("*", *unscored)
+        elif days:
+            touched = materialize(self._store.features(touched_since=min(days)))
+            stored = self._scores.read(lambda rows: rows.join(touched, "acct_id", "left_semi"))
+            old = stored.selectExpr("acct_id", "probability AS old_probability", "label AS old_label")
+            accounts = touched.join(old, "acct_id", "left")
+        else:
+            return
         delivery = F.lit(max(days, default=None)).cast("int").alias("delivery")
         scored = score(accounts, self._model).select(
             "acct_id", "probability", "label", "old_probability", "old_label", delivery

@@ -1,7 +1,7 @@
 """Applying tree models to feature tables.
 
-The trees run as Arrow functions over batches of rows. Compiled into CASE expressions, even a small
-model is too large for the JVM to optimise, and a large one takes minutes to plan.
+The trees run as Arrow functions over batches of rows. As CASE expressions they would make the plan grow
+with the model, and sixty small trees are already more than the JVM optimises in one generated method.
 """
 
 from __future__ import annotations

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgersift.session import BROADCAST_ROWS, setting
@@ -45,14 +46,59 @@ def lookup(
     if can_broadcast(rows.sparkSession, size):
         return rows.join(F.broadcast(table), keys, how)
 
+    is_hot = _hot_condition(rows if skewed_like is None else skewed_like, keys)
+    return _join_lanes(_with_lane(rows, is_hot), table, keys, is_hot, how)
+
+
+class RepeatedLookup:
+    """An inner ``lookup`` from the same rows into a changing table, as from links into a loop's state.
+
+    The first table that is too large to broadcast makes the rows be partitioned, sorted and cached,
+    so that from then on only the table is shuffled. A lost part of the cache is rebuilt from ``rows``.
+    """
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str]) -> None:
+        self._rows, self._keys = rows, list(keys)
+        self._laid_out: DataFrame | None = None
+
+    def __enter__(self) -> RepeatedLookup:
+        return self
+
+    def __exit__(self, *_) -> None:
+        if self._laid_out is not None:
+            self._laid_out.unpersist()
+
+    def join(self, table: DataFrame, size: int) -> DataFrame:
+        """Join the rows to a table of at most ``size`` rows."""
+        if can_broadcast(self._rows.sparkSession, size):
+            return self._rows.join(F.broadcast(table), self._keys)
+        if self._laid_out is None:
+            place = [*self._keys, "_lane"]
+            laid_out = _with_lane(self._rows, self._is_hot).repartition(*place).sortWithinPartitions(*place)
+            self._laid_out = laid_out.persist()
+            # The planner learns how a cache is partitioned only once it has been filled.
+            self._laid_out.count()
+        return _join_lanes(self._laid_out, table, self._keys, self._is_hot, "inner")
+
+    @cached_property
+    def _is_hot(self) -> Column:
+        return _hot_condition(self._rows, self._keys)
+
+
+def _hot_condition(rows: DataFrame, keys: Sequence[str]) -> Column:
     key_hash = F.xxhash64(*keys)
-    sample = (rows if skewed_like is None else skewed_like).sample(_SAMPLE_SHARE, seed=0)
-    hot_hashes = sample.select(key_hash.alias("key")).freqItems(["key"], _HOT_SHARE).first()[0]
-    is_hot = key_hash.isin(hot_hashes)
-    lane = F.when(is_hot, F.spark_partition_id() % _LANES).otherwise(0)
+    sample = rows.sample(_SAMPLE_SHARE, seed=0).select(key_hash.alias("key"))
+    return key_hash.isin(sample.freqItems(["key"], _HOT_SHARE).first()[0])
+
+
+def _with_lane(rows: DataFrame, is_hot: Column) -> DataFrame:
+    """Unlike a random salt, the number of the input partition is the same when a task is run again."""
+    return rows.withColumn("_lane", F.when(is_hot, F.spark_partition_id() % _LANES).otherwise(0))
+
+
+def _join_lanes(rows: DataFrame, table: DataFrame, keys: Sequence[str], is_hot: Column, how: str) -> DataFrame:
     lanes = F.sequence(F.lit(0), F.when(is_hot, _LANES - 1).otherwise(0))
-    spread = table.withColumn("_lane", F.explode(lanes))
-    return rows.withColumn("_lane", lane).join(spread, [*keys, "_lane"], how).drop("_lane")
+    return rows.join(table.withColumn("_lane", F.explode(lanes)), [*keys, "_lane"], how).drop("_lane")
 
 
 def union_all(frames: Sequence[DataFrame]) -> DataFrame:

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgersift.operators import ordered
-from ledgersift.operators.joins import lookup
+from ledgersift.operators.joins import RepeatedLookup, lookup
 from ledgersift.operators.ordered import Total, ranked, running_totals, totals_over_time
 from ledgersift.operators.quantiles import exact_quantiles, value_counts
 from ledgersift.sources.scratch import Staged
@@ -90,3 +90,13 @@ def test_a_salted_lookup_spreads_the_hot_key(spark, without_broadcasts, configur
     configure("spark.sql.adaptive.enabled", False)
     joined = lookup(hot_rows, spark.range(50).toDF("key"), "key")
     assert len({row.task for row in joined.withColumn("task", F.spark_partition_id()).collect() if row.key == 7}) > 2
+
+
+def test_a_repeated_lookup_shuffles_only_the_table(spark, without_broadcasts, hot_rows):
+    with RepeatedLookup(hot_rows, ["key"]) as repeated:
+        for size in (10, 50):
+            table = spark.range(size).selectExpr("id AS key", "id * 2 AS found")
+            joined = repeated.join(table, size)
+            plan = joined._jdf.queryExecution().executedPlan().toString()
+            assert plan.count("ENSURE_REQUIREMENTS") == 1
+            assert_same_rows(joined, hot_rows.join(table, "key"))

@@ -44,7 +44,12 @@ def test_exported_trees_predict_what_spark_ml_predicts(balanced, monkeypatch):
     vectors, _ = fitting_rows(balanced, F.array(*as_numbers(balanced, NUMERIC_FEATURES)), ["acct_id"])
     expected = {row.acct_id: row.probability[1] for row in fitted[0].transform(vectors).drop(VECTOR).collect()}
     assert dict(with_probability(balanced, model).select("acct_id", "probability").collect()) == pytest.approx(expected)
-    assert boosting.fit_trees(balanced.repartition(3), NUMERIC_FEATURES, QUICK) == model
+
+
+def test_a_longer_fit_repeats_a_shorter_one_whatever_the_layout(balanced):
+    shorter = boosting.fit_trees(balanced, NUMERIC_FEATURES, QUICK)
+    longer = boosting.fit_trees(balanced.repartition(3), NUMERIC_FEATURES, replace(QUICK, max_rounds=5))
+    assert longer.cut_after(QUICK.max_rounds).trees == shorter.trees
 
 
 def test_trees_keep_to_the_leaf_limit_and_take_null_inputs(labelled):
@@ -66,7 +71,8 @@ def test_the_budget_grows_until_patience_runs_out(spark, monkeypatch, max_rounds
 
     monkeypatch.setattr(boosting, "fit_trees", improves_for_seven_trees)
     rows = local_table(spark, [(1,)], "alert_flag int")
-    fit = boosting.fit_with_early_stopping(rows, rows, [], BoostingSettings(max_rounds=max_rounds, patience=3))
+    settings = BoostingSettings(max_rounds=max_rounds, patience=3, first_budget=6)
+    fit = boosting.fit_with_early_stopping(rows, rows, [], settings)
     assert (asked, len(fit.tried.trees), len(fit.model.trees)) == (budgets, tried, 7)
 
     curve = sorted(boosting.loss_curve(fit, rows, rows).collect())
