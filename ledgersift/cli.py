@@ -53,28 +53,28 @@ def run_stream(spark: SparkSession, kind: str, landing: str, output: str, interv
     STREAMS[kind](spark, output, **inputs).start(landing, interval=interval).awaitTermination()
 
 
-def _summary(function: Callable) -> str:
-    return inspect.getdoc(function).splitlines()[0].replace("``", "")
-
-
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="ledgersift", description=__doc__)
     parser.add_argument("--master", help="Spark master, such as local[8]; leave it out under spark-submit")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def command(name: str, job: Callable, *paths: str) -> argparse.ArgumentParser:
-        added = commands.add_parser(name, help=_summary(job), description=_summary(job))
+    def command(usage: str, job: Callable | None, summary: str) -> argparse.ArgumentParser:
+        name, *paths = usage.split()
+        added = commands.add_parser(name, help=summary, description=summary)
         added.set_defaults(job=job)
         for path in paths:
             added.add_argument(path)
         return added
 
-    run = command("run", run_all, "transfers", "alerts", "roster", "output")
-    ingest = command("ingest", stages.ingest_transfers, "transfers", "output")
-    features = command("features", stages.build_features, "transfers", "output")
-    trainset = command("trainset", stages.build_trainset, "features", "alerts", "output")
-    train = command("train", stages.train_model, "trainset", "output")
-    score = command("score", stages.score_roster, "features", "model", "roster", "output")
+    run = command("run transfers alerts roster output", run_all, "run the next four stages, or resume them")
+    features = command("features transfers output", stages.build_features, "build the account features")
+    trainset = command("trainset features alerts output", stages.build_trainset, "draw a balanced training set")
+    train = command("train trainset output", stages.train_model, "train the model and choose its threshold")
+    score = command("score features model roster output", stages.score_roster, "score a roster of accounts")
+    ingest = command("ingest transfers output", stages.ingest_transfers, "store the cleaned transfers as Parquet")
+    query = command("query", run_query, "run a named query on a data folder")
+    stream = command("stream", run_stream, "keep a table current while files of transfers land")
+    command("list", None, "list the named queries")
 
     for reader in (run, ingest, features):
         reader.add_argument(
@@ -93,21 +93,17 @@ def _parser() -> argparse.ArgumentParser:
     train.add_argument("--use-timestamps", action="store_true", help="also learn from first_txn and last_txn")
     score.add_argument("--threshold", help="a threshold file to use instead of the model's own threshold")
 
-    query = command("query", run_query)
     query.add_argument("name", choices=named_queries(), metavar="name")
     query.add_argument("data_dir")
     query.add_argument("--output", help="the folder for whatever the query stores")
     query.add_argument("--save", help="write the result to this new Parquet folder instead of showing it")
 
-    stream = command("stream", run_stream)
     stream.add_argument("kind", choices=STREAMS)
     stream.add_argument("landing")
     stream.add_argument("output")
     stream.add_argument("--interval", help="keep running with a batch every interval, such as '1 minute'")
     for name in _STREAM_INPUTS:
         stream.add_argument(f"--{name}")
-
-    commands.add_parser("list", help="List the named queries.").set_defaults(job=None)
     return parser
 
 
@@ -117,7 +113,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     job, master = arguments.pop("job"), arguments.pop("master")
     if job is None:
         for name, query in named_queries().items():
-            print(f"{name}: {_summary(query)}")
+            print(f"{name}: {inspect.getdoc(query).splitlines()[0]}")
         return
 
     if "settings" in inspect.signature(job).parameters:

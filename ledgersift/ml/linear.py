@@ -2,20 +2,26 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegression
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgersift.functions.numeric import sigmoid
-from ledgersift.ml.vectors import VECTOR, fitting_rows
 from ledgersift.operators.features import NUMERIC_FEATURES
 from ledgersift.operators.labels import LABEL, class_counts
 from ledgersift.sources.tabular import local_table
 
 PENALTY = 0.005
 
+_MAX_PASSES = 100
+# Each step squares the error, so after one this small the weights are right to about twelve digits.
+_FINAL_STEP = 1e-6
+_LOSS_NOISE = 1e-12
+
 
 @dataclass(frozen=True)
 class LogisticModel:
@@ -35,19 +41,51 @@ class LogisticModel:
 
 
 def fit_logistic(scaled: DataFrame, penalty: float = PENALTY) -> LogisticModel:
-    """Minimise the class-balanced log-loss plus ``penalty`` times the squared coefficients."""
+    """Minimise the class-balanced log-loss plus ``penalty`` times the squared coefficients.
+
+    With so few inputs Newton's method reaches the minimum in under ten passes over the accounts.
+    Spark ML's optimiser takes dozens, and stops while the sixth digit is still open.
+    """
     counts = class_counts(scaled)
     if not all(counts.values()):
         raise ValueError(f"a logistic model needs both alerted and normal accounts, but has {counts}")
-    weight = sum(counts.values()) / 2 / F.when(F.col(LABEL) == 1, counts[1]).otherwise(counts[0])
-    rows, _ = fitting_rows(scaled.withColumn("weight", weight), F.array(*NUMERIC_FEATURES), [LABEL, "weight"])
-    fitted = LogisticRegression(
-        featuresCol=VECTOR,
-        labelCol=LABEL,
-        weightCol="weight",
-        regParam=2 * penalty,
-        standardization=False,
-        tol=1e-12,
-        maxIter=500,
-    ).fit(rows)
-    return LogisticModel(fitted.intercept, dict(zip(NUMERIC_FEATURES, fitted.coefficients.toArray().tolist())))
+    say = 0.5 / F.when(F.col(LABEL) == 1, counts[1]).otherwise(counts[0])
+    rows = scaled.select(LABEL, say.alias("say"), F.lit(1.0).alias("intercept"), *NUMERIC_FEATURES)
+
+    ridge = np.diag([0.0] + [2 * penalty] * len(NUMERIC_FEATURES))
+    weights, step, least_loss = np.zeros(len(ridge)), np.zeros(len(ridge)), np.inf
+    for _ in range(_MAX_PASSES):
+        trial = weights + step
+        loss, gradient, curvature = _loss_and_derivatives(rows, trial)
+        loss += trial @ ridge @ trial / 2
+        if loss > least_loss + _LOSS_NOISE:
+            step /= 2
+            continue
+        weights, least_loss = trial, loss
+        step = -np.linalg.solve(curvature + ridge, gradient + ridge @ weights)
+        if np.abs(step).max() < _FINAL_STEP:
+            intercept, *coefficients = (weights + step).tolist()
+            return LogisticModel(intercept, dict(zip(NUMERIC_FEATURES, coefficients)))
+    raise RuntimeError(f"the logistic model did not converge in {_MAX_PASSES} passes")
+
+
+def _loss_and_derivatives(rows: DataFrame, weights: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+    """One pass over rows of label, say and inputs. Each task returns only its sums."""
+    size = len(weights)
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(1 + size + size * size)
+        for batch in batches:
+            actual, say, *columns = (column.to_numpy() for column in batch.columns)
+            inputs = np.array(columns)
+            margin = weights @ inputs
+            probability = np.exp(-np.logaddexp(0.0, -margin))
+            loss = say @ (np.logaddexp(0.0, margin) - actual * margin)
+            gradient = inputs @ (say * (probability - actual))
+            curvature = (inputs * (say * probability * (1 - probability))) @ inputs.T
+            sums += np.concatenate([[loss], gradient, curvature.ravel()])
+        yield pa.record_batch({"place": np.arange(len(sums), dtype=np.int32), "partial": sums})
+
+    per_place = rows.mapInArrow(add_up, "place int, partial double").groupBy("place").sum("partial")
+    totals = np.array([total for _, total in sorted(per_place.collect())])
+    return totals[0], totals[1 : 1 + size], totals[1 + size :].reshape(size, size)

@@ -24,8 +24,8 @@ def score_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_roster(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Score every roster row with the newest model, and store the full results and the submission."""
     data = Dataset(spark, data_dir)
-    features = Staged(data.features).path
-    return stages.score_roster(spark, features, data.folder, data.path("roster"), output_path(spark, output))
+    with Staged(data.features) as features:
+        return stages.score_roster(spark, features.path, data.folder, data.path("roster"), output_path(spark, output))
 
 
 def score_branch_lists(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,8 @@ from ledgersift.jobs import stages
 from ledgersift.jobs.end_to_end import run_all
 from ledgersift.jobs.layout import RunFolder
 from ledgersift.ml import boosting, experiments
+from ledgersift.ml.boosting import STANDARD_FIT, BoostingSettings
+from ledgersift.ml.experiments import SHORT_FIT, TUNING_FIT
 from ledgersift.ml.linear import fit_logistic
 from ledgersift.ml.model_store import load_newest_model, save_model
 from ledgersift.ml.scoring import score
@@ -43,84 +45,87 @@ def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_balanced_trainset(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store a shuffled training set of all alerted accounts and as many normal ones."""
     data = Dataset(spark, data_dir)
-    return stages.build_trainset(spark, Staged(data.features).path, data.path("alerts"), output_path(spark, output))
+    with Staged(data.features) as features:
+        return stages.build_trainset(spark, features.path, data.path("alerts"), output_path(spark, output))
 
 
-def _train(spark: SparkSession, data_dir: str, output: str) -> stages.Training:
-    build_balanced_trainset(spark, data_dir, output)
-    return stages.train_model(spark, RunFolder(output).trainset, output)
-
-
-def train_risk_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def train_risk_model(
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: BoostingSettings = STANDARD_FIT
+) -> DataFrame:
     """Train and store the classifier with its threshold, and score the training set with what was stored."""
     output = output_path(spark, output)
-    split = _train(spark, data_dir, output).split
+    split = _train(spark, data_dir, output, settings).split
     scores = score(split, load_newest_model(spark, RunFolder(output).model))
     return scores.select("acct_id", LABEL, "subset", "probability", "threshold", "label")
 
 
-def training_loss_curve(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def training_loss_curve(
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: BoostingSettings = STANDARD_FIT
+) -> DataFrame:
     """Train the classifier and show its losses per boosting round, marking the round that was kept."""
-    training = _train(spark, data_dir, output_path(spark, output))
+    training = _train(spark, data_dir, output_path(spark, output), settings)
     train, valid = (sampling.subset(training.split, name) for name in ("train", "valid"))
     return boosting.loss_curve(training.fit, train, valid)
 
 
-def trained_feature_importance(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Train the classifier and rank its features by the number of splits that use them."""
-    return boosting.split_importance(spark, _train(spark, data_dir, output_path(spark, output)).model)
+def trained_feature_importance(
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: BoostingSettings = STANDARD_FIT
+) -> DataFrame:
+    """Train the classifier, and store and rank its features by the number of splits that use them."""
+    return boosting.split_importance(spark, _train(spark, data_dir, output_path(spark, output), settings).model)
 
 
-def files_to_submission(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def files_to_submission(
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: BoostingSettings = STANDARD_FIT
+) -> DataFrame:
     """Go from the raw inputs to a scored roster with a newly trained model, resuming a stopped run."""
     data = Dataset(spark, data_dir)
     inputs = (data.path(table) for table in ("transfers", "alerts", "roster"))
-    return run_all(spark, *inputs, output_path(spark, output))
-
-
-def _balanced(data: Dataset) -> DataFrame:
-    return sampling.undersample(materialize(data.labelled_features))
-
-
-def _split_population(data: Dataset) -> DataFrame:
-    return sampling.stratified_split(materialize(data.labelled_features))
+    return run_all(spark, *inputs, output_path(spark, output), settings)
 
 
-def cross_validated_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def cross_validated_scores(spark: SparkSession, data_dir: str, settings: BoostingSettings = SHORT_FIT) -> DataFrame:
     """Judge the classifier on five folds, so that no account is scored by a model that saw it."""
-    return experiments.cross_validate(_balanced(Dataset(spark, data_dir)))
+    return experiments.cross_validate(_balanced(Dataset(spark, data_dir)), settings=settings)
 
 
-def tune_risk_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def tune_risk_model(
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: BoostingSettings = TUNING_FIT
+) -> DataFrame:
     """Compare tree sizes and learning rates on one validation set, and store the best model."""
-    tuning = experiments.tune(sampling.stratified_split(materialize(_balanced(Dataset(spark, data_dir)))))
+    split = sampling.stratified_split(materialize(_balanced(Dataset(spark, data_dir))))
+    tuning = experiments.tune(split, settings=settings)
     folder = output_path(spark, output, "tuned_model")
     save_model(spark, tuning.best_model, folder)
     files.write_json(spark, files.join(folder, "settings.json"), asdict(tuning.best_settings))
     return tuning.scores
 
 
-def train_weighted_all_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_weighted_all_accounts(
+    spark: SparkSession, data_dir: str, settings: BoostingSettings = SHORT_FIT
+) -> DataFrame:
     """Train on all accounts with class weights, instead of discarding most normal ones."""
-    return experiments.fit_class_weighted(_split_population(Dataset(spark, data_dir)))
+    return experiments.fit_class_weighted(_split_population(Dataset(spark, data_dir)), settings)
 
 
-def undersampled_ensemble(spark: SparkSession, data_dir: str) -> DataFrame:
+def undersampled_ensemble(spark: SparkSession, data_dir: str, settings: BoostingSettings = SHORT_FIT) -> DataFrame:
     """Average five models of different balanced samples, and show how far they differ per account."""
-    return experiments.fit_ensemble(_split_population(Dataset(spark, data_dir)))
+    return experiments.fit_ensemble(_split_population(Dataset(spark, data_dir)), settings=settings)
 
 
-def train_with_network_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_with_network_features(
+    spark: SparkSession, data_dir: str, settings: BoostingSettings = SHORT_FIT
+) -> DataFrame:
     """Train with counts of neighbours and of alerted neighbours, without leaking validation labels."""
     data = Dataset(spark, data_dir)
-    return experiments.fit_with_neighbours(_split_population(data), data.legs)
+    return experiments.fit_with_neighbours(_split_population(data), data.legs, settings)
 
 
-def out_of_time_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def out_of_time_model(spark: SparkSession, data_dir: str, settings: BoostingSettings = SHORT_FIT) -> DataFrame:
     """Train on what was known 30 days ago, and set its scores against the alerts that came since."""
     data = Dataset(spark, data_dir)
     cutoff_day = (data.latest_delivery("transfers") or 0) - OUT_OF_TIME_DAYS
-    return experiments.fit_out_of_time(data.table("transfers"), data.table("alerts"), cutoff_day)
+    return experiments.fit_out_of_time(data.table("transfers"), data.table("alerts"), cutoff_day, settings)
 
 
 def logistic_baseline(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -129,3 +134,16 @@ def logistic_baseline(spark: SparkSession, data_dir: str, output: str | None = N
     model = fit_logistic(scaled)
     write_csv(model.terms(spark), output_path(spark, output, "logistic_coefficients"))
     return scaled.select("acct_id", LABEL, model.probability().alias("probability"))
+
+
+def _train(spark: SparkSession, data_dir: str, output: str, settings: BoostingSettings) -> stages.Training:
+    build_balanced_trainset(spark, data_dir, output)
+    return stages.train_model(spark, RunFolder(output).trainset, output, settings)
+
+
+def _balanced(data: Dataset) -> DataFrame:
+    return sampling.undersample(materialize(data.labelled_features))
+
+
+def _split_population(data: Dataset) -> DataFrame:
+    return sampling.stratified_split(materialize(data.labelled_features))

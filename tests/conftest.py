@@ -75,9 +75,9 @@ def awkward_dir(data_root, tmp_path_factory) -> str:
 
 
 @pytest.fixture(scope="session")
-def bank(spark, data_root) -> Dataset:
-    """A data folder large enough to learn from."""
-    return Dataset(spark, str(data_root / "sf0.01"))
+def bank(spark, data_root, tmp_path_factory) -> Dataset:
+    """A data folder with the same edge cases that is large enough to learn from."""
+    return Dataset(spark, write_awkward_dataset(data_root / "sf0.01", tmp_path_factory.mktemp("bank")))
 
 
 @pytest.fixture(scope="session")

@@ -81,6 +81,7 @@ def _awkward_rows() -> dict[str, list]:
         "alerts": [("hub", 3, 4), (" ping", None, 40), ("pong", 9, 100), ("pong", 6, 150), ("MIXED", 1, 1), ("", 1, 1)],
         "roster": [("hub", 7, ""), (None, 7, "x"), (" ", None, None), ("MIXED", 1, 'a "b",\nc'), ("Mixed", 0, None)]
         + [("time7", 0, None)] * 40,
+        "list_files": [(10**9, "other", 'ACCT_ID,note\n,x\n" hub",y\nHUB\n')],
         "risk_models": [(0, "no trees", [], None, '{"best_threshold": "0.1"}'), (-1, "broken", ["x"], 3, "{")],
         "tree_nodes": [
             (-1, 1, 1, "first_txn", 1_580_000_000.0, 0.25),

@@ -14,6 +14,7 @@ from ledgersift.jobs.end_to_end import run_all
 from ledgersift.jobs.layout import RunFolder, read_account_table
 from ledgersift.ml.boosting import BoostingSettings
 from ledgersift.operators.features import NUMERIC_FEATURES
+from ledgersift.plans.training import files_to_submission
 from tests.comparison import assert_same_rows, defined, roc_auc
 
 SHORT = BoostingSettings(max_rounds=6, patience=3)
@@ -83,6 +84,10 @@ def test_every_roster_row_gets_a_useful_score(bank, folder, predictions):
     assert (scoring["unmatched_keys"], scoring["unmatched_examples"]) == (len(unseen), sorted(unseen)[:5])
 
 
+def test_parquet_inputs_give_the_same_predictions(spark, bank, predictions):
+    assert_same_rows(files_to_submission(spark, bank.folder, settings=SHORT), predictions)
+
+
 def test_a_restart_redoes_only_the_broken_stage_and_those_after_it(spark, inputs, folder, predictions):
     def written(path):
         return set(Path(path).glob("*.csv"))

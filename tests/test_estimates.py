@@ -29,8 +29,8 @@ def vectors(scaled):
     return scaled.toArrow().to_pandas().set_index("acct_id")
 
 
-def test_counterparty_estimates(bank, legs):
-    estimates = sketches.counterparty_estimates(bank.legs).toPandas().set_index("acct_id").sort_index()
+def test_counterparty_estimates(spark, bank, legs):
+    estimates = population.approx_counterparty_counts(spark, bank.folder).toPandas().set_index("acct_id").sort_index()
     np.testing.assert_array_equal(estimates.txn_count, legs.groupby("acct_id").size())
     exact = legs.groupby("acct_id").counterparty.nunique()
     np.testing.assert_allclose(estimates.counterparty_estimate, exact, rtol=0.05)
@@ -47,14 +47,20 @@ def test_active_account_estimates(spark, bank, legs):
             assert estimate == pytest.approx(active.nunique(), rel=0.05)
 
 
-def test_percentile_estimates(labelled):
-    features, estimates = labelled.toPandas(), sketches.feature_percentiles(labelled).collect()
+def test_percentile_estimates(spark, bank, labelled):
+    features, estimates = labelled.toPandas(), population.approx_feature_percentiles(spark, bank.folder).collect()
     assert len(estimates) == 99 * len(NUMERIC_FEATURES)
     for row in estimates:
         values = features[row.feature]
         assert (values < row.estimate).mean() - 0.002 <= row.pct / 100 <= (values <= row.estimate).mean() + 0.002
 
 
+def test_busiest_accounts(spark, bank, legs):
+    shares = legs.acct_id.value_counts(normalize=True)
+    found = {row.acct_id for row in population.approx_busiest_accounts(spark, bank.folder).collect()}
+    assert set(shares.index[shares > 0.001]) <= found <= set(shares.index[shares >= 0.0005])
+
+
 def test_busiest_accounts_are_found_among_more_keys_than_a_sketch_holds(spark):
     key = "if(id % 3 = 0, 'hub', if(id % 900 = 1, 'shop', if(id % 2100 = 2, 'kiosk', string(id))))"
     legs = spark.range(0, 378_000, numPartitions=5).selectExpr(f"{key} AS acct_id")
@@ -85,8 +91,8 @@ def test_fewer_accounts_than_segments_get_one_each(scaled, accounts):
     assert len({row.segment for row in unsupervised.with_segments(few).collect()}) == accounts
 
 
-def test_segments_are_tight_and_repeatable(scaled, vectors):
-    described = unsupervised.describe_segments(unsupervised.with_segments(scaled)).toArrow()
+def test_segments_are_tight_and_repeatable(spark, bank, scaled, vectors):
+    described = population.behaviour_segments(spark, bank.folder).toArrow()
     segments = described.to_pandas().set_index("acct_id").loc[vectors.index]
     points = vectors[NUMERIC_FEATURES]
     offsets = points - points.groupby(segments.segment).transform("mean")
@@ -96,15 +102,19 @@ def test_segments_are_tight_and_repeatable(scaled, vectors):
     assert_same_rows(unsupervised.describe_segments(unsupervised.with_segments(scaled.repartition(3))), described)
 
 
-def test_anomalies_find_alerted_accounts_without_labels(scaled):
-    scores = unsupervised.with_anomaly_scores(scaled).toPandas()
+def test_anomalies_find_alerted_accounts_without_labels(spark, bank):
+    scores = population.unsupervised_anomaly_scores(spark, bank.folder).toPandas()
     in_order = scores.sort_values(["anomaly_score", "acct_id"], ascending=[False, True])
     assert in_order.anomaly_rank.tolist() == list(range(1, len(scores) + 1))
     assert roc_auc(scores.anomaly_score, scores.alert_flag) >= 0.65
 
 
-def test_lookalikes_are_mostly_the_true_nearest(scaled, vectors):
-    found = lookalikes.nearest_normal_accounts(scaled, block_rows=25).toPandas()
+def test_lookalikes_are_mostly_the_true_nearest(spark, bank, scaled, vectors):
+    result = population.alert_lookalikes(spark, bank.folder).toArrow()
+    in_small_blocks = lookalikes.nearest_normal_accounts(scaled, block_rows=25)
+    assert_same_rows(in_small_blocks.drop("acct_id"), result.drop_columns("acct_id"))
+
+    found = result.to_pandas()
     normal = vectors.loc[vectors.alert_flag == 0, NUMERIC_FEATURES]
     assert set(found.alerted_id) == set(vectors.index[vectors.alert_flag == 1])
 

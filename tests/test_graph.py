@@ -7,12 +7,15 @@ import pytest
 from ledgersift.graph import communities, components, cycles, funds, proximity, similarity
 from ledgersift.graph.network import Network
 from ledgersift.operators.ledger import typed_transfers
+from ledgersift.plans.network import account_communities, attribute_alerted_funds, circular_flow_groups
 from ledgersift.sources.scratch import Checkpointed
-from tests.samples import alert_list, by_key, raw_transfers, transfer
+from tests.comparison import defined
+from tests.samples import alert_list, by_key, land, raw_transfers, transfer
 
 
-def network_of(spark, links) -> Network:
-    return Network.of(typed_transfers(raw_transfers(spark, [transfer(*link) for link in links])))
+def folder_of(links, folder) -> str:
+    land(folder, "transfers", [transfer(*link) for link in links])
+    return str(folder)
 
 
 def test_a_long_chain_is_one_component_after_few_steps(spark, monkeypatch):
@@ -24,7 +27,7 @@ def test_a_long_chain_is_one_component_after_few_steps(spark, monkeypatch):
     assert len(steps) < 15
 
 
-def test_circular_groups_are_those_that_reach_each_other(spark):
+def test_circular_groups_are_those_that_reach_each_other(spark, tmp_path):
     random = np.random.default_rng(3)
     pairs = [(a, a // 6 * 6 + int(random.integers(8))) for a in range(42) for _ in range(2)]
     reaches = np.eye(44, dtype=bool)
@@ -34,15 +37,15 @@ def test_circular_groups_are_those_that_reach_each_other(spark):
     assert len({group[0] for group in groups.values()}) > 3
 
     links = [(f"n{a:02d}", f"n{b:02d}") for a, b in pairs] + [("alone", "alone"), (None, "n00"), ("n43", None)]
-    found = components.circular_groups(network_of(spark, links)).collect()
+    found = circular_flow_groups(spark, folder_of(links, tmp_path)).collect()
     assert sorted(found) == [(name, f"n{group[0]:02d}", len(group)) for name, group in groups.items()]
 
 
-def test_communities_follow_tight_groups_and_report_their_modularity(spark):
+def test_communities_follow_tight_groups_and_report_their_modularity(spark, tmp_path):
     groups = [[f"{group}{member}" for member in range(6)] for group in "abcd"]
     inside = [link for group in groups for link in combinations(group, 2)]
     links = inside * 2 + list(pairwise(["a0", "b0", "c0"]))
-    found = by_key(communities.find_communities(network_of(spark, [*links, ("alone", "alone")])))
+    found = by_key(account_communities(spark, folder_of([*links, ("alone", " alone"), (None, "a1")], tmp_path)))
     community = {account: row.community_id for account, row in found.items()}
     assert community == {member: group[0] for group in groups for member in group} | {"alone": "alone"}
 
@@ -52,7 +55,8 @@ def test_communities_follow_tight_groups_and_report_their_modularity(spark):
 
 
 def test_a_network_without_links(spark):
-    network, alerts = network_of(spark, [("a", "a"), ("b", None)]), alert_list(spark, ["a"])
+    network = Network.of(typed_transfers(raw_transfers(spark, [transfer("a", "a"), transfer("b", None)])))
+    alerts = alert_list(spark, ["a"])
     assert sorted(components.connected_components(network).collect()) == [("a", "a", 1), ("b", "b", 1)]
     assert sorted(communities.find_communities(network).collect()) == [("a", "a", 1, 0.0), ("b", "b", 1, 0.0)]
     assert sorted(proximity.hops_to_alert(network, alerts).collect()) == [("a", 0, "a"), ("b", None, None)]
@@ -85,3 +89,14 @@ def test_traced_money_mixes_evenly_and_moves_only_forward_in_its_currency(spark,
 def test_no_money_is_lost_when_tracing_ends_early(spark, laundering):
     traced = by_key(funds.attribute_funds(laundering, alert_list(spark, ["fraud"]), max_hops=2))
     assert {name: row.resting_amt for name, row in traced.items()} == pytest.approx({"mule": 50, "shop": 50})
+
+
+def test_all_money_that_left_alerted_accounts_rests_somewhere(spark, awkward_dir):
+    flags = defined("label_accounts", awkward_dir).to_pandas().set_index("acct_id").alert_flag
+    paid = defined("ingest_transfers", awkward_dir).to_pandas()
+    left = paid[(paid.from_acct.map(flags) == 1) & (paid.to_acct.map(flags) == 0) & (paid.amount > 0)]
+
+    traced = attribute_alerted_funds(spark, awkward_dir).toPandas()
+    resting = traced.groupby("currency_type").resting_amt.sum()
+    assert resting.to_dict() == pytest.approx(left.groupby("currency_type").amount.sum().to_dict())
+    assert traced.resting_amt.between(0, traced.received_amt * (1 + 1e-12)).all()

@@ -1,19 +1,23 @@
 """Fitted models are judged on held-out accounts, or against a direct solution in NumPy."""
 
+import json
 from dataclasses import replace
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from ledgersift.ml import boosting, calibration, experiments
 from ledgersift.ml.boosting import BoostingSettings
 from ledgersift.ml.linear import fit_logistic
+from ledgersift.ml.model_store import load_newest_model
 from ledgersift.ml.scoring import with_probability
 from ledgersift.ml.tree_model import Node, TreeModel
 from ledgersift.ml.vectors import VECTOR, fitting_rows, standardised
 from ledgersift.operators.features import NUMERIC_FEATURES, as_numbers
-from ledgersift.operators.sampling import stratified_split, undersample
+from ledgersift.operators.sampling import undersample
+from ledgersift.plans import scoring, training
 from ledgersift.sources.scratch import materialize
 from ledgersift.sources.tabular import local_table
 from tests.comparison import assert_same_rows, defined, roc_auc
@@ -26,16 +30,15 @@ def balanced(labelled):
     return materialize(undersample(labelled))
 
 
-@pytest.fixture(scope="module")
-def split(labelled):
-    return materialize(stratified_split(labelled))
-
-
 def held_out_auc(scores) -> float:
     valid = scores[scores.subset == "valid"]
     return roc_auc(valid.probability, valid.alert_flag)
 
 
+def losses(scores) -> pd.Series:
+    return -np.log(scores.probability.where(scores.alert_flag == 1, 1 - scores.probability))
+
+
 def test_exported_trees_predict_what_spark_ml_predicts(balanced, monkeypatch):
     fitted, export = [], boosting._export_trees
     monkeypatch.setattr(boosting, "_export_trees", lambda *given: fitted.append(given[1]) or export(*given))
@@ -80,42 +83,69 @@ def test_the_budget_grows_until_patience_runs_out(spark, monkeypatch, max_rounds
     assert curve[0].valid_loss == pytest.approx(np.log1p(np.exp(-0.1)))
 
 
-def test_cross_validation(balanced):
-    scores = experiments.cross_validate(balanced, settings=QUICK).toPandas()
+def test_scores_loss_curve_and_importances_describe_one_model(spark, bank, balanced, tmp_path):
+    settings = replace(QUICK, learning_rate=0.6, max_rounds=12, patience=2)
+    scores = training.train_risk_model(spark, bank.folder, tmp_path, settings).toPandas()
+    valid = scores[scores.subset == "valid"]
+    assert (len(scores), len(valid)) == (balanced.count(), np.ceil(len(scores) / 5))
+    assert held_out_auc(scores) >= 0.75
+
+    def f1(threshold):
+        flagged = valid.probability >= threshold
+        return 2 * valid.alert_flag[flagged].sum() / (flagged.sum() + valid.alert_flag.sum())
+
+    assert set(scores.threshold) == {max((pct / 100 for pct in range(10, 91, 5)), key=f1)}
+
+    curve = training.training_loss_curve(spark, bank.folder, settings=settings).toPandas().sort_values("round_no")
+    (best,) = curve[curve.is_best].itertuples()
+    assert curve.round_no.tolist() == list(range(1, min(best.round_no + 2, 12) + 1))
+    assert best.valid_loss == curve.valid_loss.min() == pytest.approx(losses(valid).mean())
+
+    splits = load_newest_model(spark, tmp_path / "model").split_counts()
+    importance = training.trained_feature_importance(spark, bank.folder, settings=settings).collect()
+    assert {row.feature: row.importance for row in importance} == {name: splits[name] for name in NUMERIC_FEATURES}
+
+
+def test_cross_validation(spark, bank, balanced):
+    scores = training.cross_validated_scores(spark, bank.folder, QUICK).toPandas()
     assert scores.acct_id.nunique() == len(scores) == balanced.count()
     assert roc_auc(scores.probability, scores.alert_flag) >= 0.8
     for _, fold in scores.groupby("fold"):
         np.testing.assert_allclose(fold.fold_auc, roc_auc(fold.probability, fold.alert_flag))
 
 
-def test_tuning_picks_the_least_loss(balanced):
-    tuning = experiments.tune(stratified_split(balanced), settings=QUICK)
-    scores = tuning.scores.toPandas()
-    scores["loss"] = -np.log(np.where(scores.alert_flag == 1, scores.probability, 1 - scores.probability))
+def test_tuning_stores_the_model_with_the_least_loss(spark, bank, labelled, tmp_path):
+    scores = training.tune_risk_model(spark, bank.folder, tmp_path, QUICK).toPandas()
+    scores["loss"] = losses(scores)
     np.testing.assert_allclose(scores.groupby(["max_leaves", "rate_pct"]).loss.transform("mean"), scores.valid_loss)
 
     winner = scores.sort_values(["valid_loss", "max_leaves", "rate_pct"]).iloc[0]
     assert winner.is_best and scores.is_best.mean() == 0.25
-    assert tuning.best_settings == replace(QUICK, max_leaves=winner.max_leaves, learning_rate=winner.rate_pct / 100)
+    stored = json.loads((tmp_path / "tuned_model" / "settings.json").read_text())
+    assert (stored["max_leaves"], stored["learning_rate"]) == (winner.max_leaves, winner.rate_pct / 100)
+    rescored = with_probability(labelled, load_newest_model(spark, tmp_path / "tuned_model"))
+    assert rescored.where(F.col("acct_id") == winner.acct_id).first().probability == pytest.approx(winner.probability)
 
 
-def test_class_weights_give_each_class_half(split):
-    scores = experiments.fit_class_weighted(split, QUICK).toPandas()
+def test_class_weights_give_each_class_half(spark, bank):
+    scores = training.train_weighted_all_accounts(spark, bank.folder, QUICK).toPandas()
     train = scores[scores.subset == "train"]
     np.testing.assert_allclose(train.groupby("alert_flag").weight.sum(), len(train) / 2)
     assert scores.weight.count() == len(train)
+    split = training.stratified_split(spark, bank.folder).collect()
+    assert set(train.acct_id) == {row.acct_id for row in split if row.subset == "train"}
     assert held_out_auc(scores) >= 0.75
 
 
-def test_ensemble_members_differ(split):
-    scores = experiments.fit_ensemble(split, settings=QUICK).toPandas()
+def test_ensemble_members_differ(spark, bank):
+    scores = training.undersampled_ensemble(spark, bank.folder, QUICK).toPandas()
     assert (scores.min_probability < scores.max_probability).mean() > 0.5
     assert ((scores.votes == 5) == (scores.min_probability >= 0.5)).all()
     assert held_out_auc(scores) >= 0.75
 
 
-def test_validation_alerts_do_not_reach_neighbours(bank, split):
-    scores = experiments.fit_with_neighbours(split, bank.legs, QUICK).toPandas().set_index("acct_id")
+def test_validation_alerts_do_not_reach_neighbours(spark, bank):
+    scores = training.train_with_network_features(spark, bank.folder, QUICK).toPandas().set_index("acct_id")
     known = scores.index[(scores.subset == "train") & (scores.alert_flag == 1)]
     neighbours = defined("account_neighbours", bank.folder).to_pandas()
     expected = neighbours.dst.isin(known).groupby(neighbours.src).sum().reindex(scores.index, fill_value=0)
@@ -123,26 +153,32 @@ def test_validation_alerts_do_not_reach_neighbours(bank, split):
     assert held_out_auc(scores) >= 0.75
 
 
-def test_later_deliveries_do_not_change_an_out_of_time_model(bank):
+def test_later_deliveries_do_not_change_an_out_of_time_model(spark, bank):
     raw, alerts = bank.table("transfers"), bank.table("alerts")
-    scores = experiments.fit_out_of_time(raw, alerts, 90, QUICK).toArrow()
-    blind = experiments.fit_out_of_time(raw.where("load_day <= 90"), alerts.where("load_day <= 90"), 90, QUICK)
+    cutoff = bank.latest_delivery("transfers") - 30
+    known = F.col("load_day") <= cutoff
+    scores = training.out_of_time_model(spark, bank.folder, QUICK).toArrow()
+    blind = experiments.fit_out_of_time(raw.where(known), alerts.where(known), cutoff, QUICK)
     assert_same_rows(blind.drop("later_alert"), scores.drop_columns("later_alert"))
     assert roc_auc(scores["probability"], scores["later_alert"]) >= 0.62
 
-    untrained = experiments.fit_out_of_time(raw, alerts.limit(0), 90, QUICK)
+    untrained = experiments.fit_out_of_time(raw, alerts.limit(0), cutoff, QUICK)
     assert untrained.select("probability").distinct().collect() == [(0.0,)]
 
 
-def test_the_logistic_model_is_the_minimum_of_its_objective(labelled):
+def test_the_logistic_model_is_the_one_that_newtons_method_finds(spark, bank, labelled, tmp_path):
     scaled = standardised(labelled, keep=["alert_flag"])
-    model, rows = fit_logistic(scaled), scaled.toPandas()
-    weights = np.array([model.intercept, *model.coefficients.values()])
-    inputs = np.c_[np.ones(len(rows)), rows[NUMERIC_FEATURES]]
-    say = 0.5 / rows.groupby("alert_flag").alert_flag.transform("size")
-    errors = 1 / (1 + np.exp(-inputs @ weights)) - rows.alert_flag
-    gradient = inputs.T @ (say * errors) + 0.01 * np.r_[0, weights[1:]]
-    assert np.abs(gradient).max() < 1e-6
+    rows = scaled.join(training.logistic_baseline(spark, bank.folder, tmp_path), ["acct_id", "alert_flag"]).toPandas()
+    inputs, penalty = np.c_[np.ones(len(rows)), rows[NUMERIC_FEATURES]], np.diag([0] + [0.01] * 15)
+    say, weights = 0.5 / rows.groupby("alert_flag").alert_flag.transform("size").to_numpy(), np.zeros(16)
+    for _ in range(20):
+        exact = 1 / (1 + np.exp(-inputs @ weights))
+        gradient = inputs.T @ (say * (exact - rows.alert_flag)) + penalty @ weights
+        weights -= np.linalg.solve(inputs.T * (say * exact * (1 - exact)) @ inputs + penalty, gradient)
+
+    np.testing.assert_allclose(rows.probability, exact, rtol=1e-7)
+    written = pd.read_csv(next((tmp_path / "logistic_coefficients").glob("*.csv")))
+    np.testing.assert_allclose(written.coefficient, weights, atol=1e-7)
 
     with pytest.raises(ValueError, match="both alerted and normal"):
         fit_logistic(scaled.where("alert_flag = 0"))
@@ -164,3 +200,9 @@ def test_calibration_is_the_best_monotone_fit(spark, tmp_path):
     }
     calibrated = calibration.calibrate(scores, tmp_path / "map").select("probability", "calibrated")
     assert dict(calibrated.collect()) == pytest.approx(best)
+
+
+def test_calibrated_scores_keep_their_order_and_add_up_to_the_alerts(spark, bank):
+    scores = scoring.calibrate_scores(spark, bank.folder).toPandas().sort_values("probability")
+    assert scores.calibrated.is_monotonic_increasing
+    assert scores.calibrated.sum() == pytest.approx(scores.alert_flag.sum())
