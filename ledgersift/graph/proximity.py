@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,36 +11,47 @@ from ledgersift.functions.numeric import sum_if
 from ledgersift.graph.network import Network, both_ways
 from ledgersift.operators.joins import RepeatedLookup, lookup, union_all
 from ledgersift.operators.labels import LABEL, reported_accounts, with_labels
-from ledgersift.sources.scratch import Checkpointed
+from ledgersift.sources.scratch import Checkpointed, Counted, materialize
 
 DAMPING = 0.85
 PROPAGATION_STEPS = 20
 
+_PRUNE_WHEN_LEFT = 0.1
+
 
 def hops_to_alert(network: Network, alerts: DataFrame) -> DataFrame:
     """Each account's distance from the nearest alerted account, and that account; the least key on a tie.
 
     One breadth-first search starts from all alerted accounts at once and runs until nothing is left
-    to reach. Each step writes only the accounts that it reaches first.
+    to reach. Most accounts are reached within a few steps. Whenever few are left, the links into all
+    others are dropped, so that following a long chain does not rescan the whole network.
     """
-    links = both_ways(network.links.rows.select("src", "dst"))
+    links = both_ways(network.links.rows).select("src", "dst")
     sources = network.nodes.rows.join(reported_accounts(alerts), "acct_id", "left_semi")
-    least = [F.min(name).alias(name) for name in ("source", "hops", "is_new")]
+    layers = [Checkpointed(sources.selectExpr("node", "node AS source", "0 AS hops"))]
+    reached = layers[0].count
+    while True:
+        prune_at = network.nodes.count - (network.nodes.count - reached) * _PRUNE_WHEN_LEFT
+        with RepeatedLookup(links, ["src"]) as outgoing:
+            while layers[-1].count and reached <= prune_at:
+                layers.append(_next_layer(outgoing, layers))
+                reached += layers[-1].count
+        found = union_all([layer.rows for layer in layers])
+        if not layers[-1].count:
+            break
+        links = materialize(lookup(links, found.selectExpr("node AS dst"), "dst", "left_anti", size=reached))
 
-    frontier = Checkpointed(sources.selectExpr("node", "node AS source", "0 AS hops"))
-    layers = [frontier.rows]
-    with RepeatedLookup(links, ["src"]) as outgoing:
-        while frontier.count:
-            onward = outgoing.join(frontier.rows.withColumnRenamed("node", "src"), frontier.count)
-            offers = onward.selectExpr("dst AS node", "source", "hops + 1 AS hops", "true AS is_new")
-            # Links work both ways, so a neighbour that was reached before lies in one of the last two layers.
-            recent = union_all(layers[-2:]).selectExpr("*", "false AS is_new")
-            frontier = Checkpointed(offers.union(recent).groupBy("node").agg(*least).where("is_new").drop("is_new"))
-            layers.append(frontier.rows)
-
-    names = network.nodes.rows.toDF("nearest_alert", "source")
-    found = lookup(union_all(layers), names, "source", size=network.nodes.count)
-    return network.nodes.rows.join(found, "node", "left").select("acct_id", "hops", "nearest_alert")
+    named = lookup(found, network.nodes.rows.toDF("nearest_alert", "source"), "source", size=network.nodes.count)
+    return network.nodes.rows.join(named, "node", "left").select("acct_id", "hops", "nearest_alert")
+
+
+def _next_layer(outgoing: RepeatedLookup, layers: Sequence[Counted]) -> Counted:
+    """Links work both ways, so a neighbour that was reached before lies in one of the last two layers."""
+    onward = outgoing.join(layers[-1].rows.withColumnRenamed("node", "src"), layers[-1].count)
+    offers = onward.selectExpr("dst AS node", "source", "hops + 1 AS hops", "true AS is_new")
+    recent = [layer.rows.selectExpr("*", "false AS is_new") for layer in layers[-2:]]
+    least = (F.expr(f"min({name}) AS {name}") for name in ("source", "hops", "is_new"))
+    return Checkpointed(union_all([offers, *recent]).groupBy("node").agg(*least).where("is_new").drop("is_new"))
 
 
 def propagate_risk(

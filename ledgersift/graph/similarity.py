@@ -30,39 +30,48 @@ def similar_pairs(
     its rarest member, two sets can overlap enough only if they share a member so early that enough
     members follow it in both. Only those candidates have their overlap counted.
     """
+    sets = _neighbour_sets(network, hub_neighbours, min_shared)
+    candidates = _candidates(sets, min_shared, min_jaccard)
+    members, shared = sets.select("owner", "member"), F.col("shared")
+    overlaps = (
+        lookup(members.toDF("src", "member"), candidates.rows, "src", "inner", size=candidates.count)
+        .join(members.toDF("dst", "member"), ["dst", "member"])
+        .groupBy("src", "dst", "sizes")
+        .agg(F.count("*").alias("shared"))
+        .withColumn("jaccard", shared / (F.col("sizes") - shared))
+        .where((shared >= min_shared) & (F.col("jaccard") >= min_jaccard))
+    )
+    return at_both_ends(materialize(overlaps), network.nodes).select(
+        F.col("src_acct_id").alias("acct_a"), F.col("dst_acct_id").alias("acct_b"), shared, "jaccard"
+    )
+
+
+def _neighbour_sets(network: Network, hub_neighbours: int, min_size: int) -> DataFrame:
+    """Each ``owner`` with each ``member`` that others have too, its set's ``size``, and the members ``left``.
+
+    ``left`` counts this member and all that are less rare.
+    """
     neighbours = materialize(both_ways(network.links.rows).select("src", "dst").distinct())
     degrees = neighbours.groupBy("dst").agg(F.count("*").alias("degree"))
     ordinary = degrees.where(F.col("degree") <= hub_neighbours)
     memberships = lookup(neighbours, ordinary, "dst", "inner", size=network.nodes.count)
-    size, left = F.col("group_rows"), F.col("group_rows") - F.col("rank") + 1
-    sets = Staged(
+    return materialize(
         ranked(memberships, ["src"], [F.col("degree"), F.col("dst")])
-        .where((size >= min_shared) & (F.col("degree") > 1))
-        .select(F.col("src").alias("owner"), F.col("dst").alias("member"), size.alias("size"), left.alias("left"))
+        .where((F.col("group_rows") >= min_size) & (F.col("degree") > 1))
+        .selectExpr("src AS owner", "dst AS member", "group_rows AS size", "group_rows - rank + 1 AS left")
     )
 
+
+def _candidates(sets: DataFrame, min_shared: int, min_jaccard: float) -> Staged:
+    """Owners that share an early member. Hubs are gone, so no member has more owners than their limit."""
     least_overlap = F.greatest(F.lit(min_shared), min_jaccard * F.col("size") - _ROUNDING_SLACK)
-    prefixes = sets.rows.where(F.col("left") >= least_overlap)
+    prefixes = sets.where(F.col("left") >= least_overlap)
     sizes = F.col("src_size") + F.col("dst_size")
     needed = sizes * min_jaccard / (1 + min_jaccard) - _ROUNDING_SLACK
-    candidates = Staged(
+    return Staged(
         prefixes.toDF("src", "member", "src_size", "src_left")
         .join(prefixes.toDF("dst", "member", "dst_size", "dst_left"), "member")
         .where((F.col("src") < F.col("dst")) & (F.least("src_left", "dst_left") >= needed))
         .select("src", "dst", sizes.alias("sizes"))
         .distinct()
     )
-
-    members = sets.rows.select("owner", "member")
-    shared = F.col("shared")
-    overlaps = (
-        lookup(members.toDF("src", "member"), candidates.rows, "src", "inner", size=candidates.count)
-        .join(members.toDF("dst", "member"), ["dst", "member"])
-        .groupBy("src", "dst", "sizes")
-        .agg(F.count("*").alias("shared"))
-        .withColumn("jaccard", shared / (F.col("sizes") - shared))
-        .where((shared >= min_shared) & (F.col("jaccard") >= min_jaccard))
-    )
-    return at_both_ends(materialize(overlaps), network.nodes).select(
-        F.col("src_acct_id").alias("acct_a"), F.col("dst_acct_id").alias("acct_b"), shared, "jaccard"
-    )

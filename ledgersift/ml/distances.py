@@ -8,9 +8,9 @@ import pyarrow.compute as pc
 _MAX_DISTANCES_AT_ONCE = 4_000_000
 
 
-def to_matrix(vectors) -> np.ndarray:
-    """Turn a non-empty Arrow column of equally long lists into one row per list."""
-    return np.asarray(pc.list_flatten(vectors)).reshape(len(vectors), -1)
+def to_matrix(vectors, width: int) -> np.ndarray:
+    """Turn an Arrow column of lists of ``width`` numbers into one row per list."""
+    return np.asarray(pc.list_flatten(vectors)).reshape(-1, width)
 
 
 def between(left: np.ndarray, right: np.ndarray) -> np.ndarray:

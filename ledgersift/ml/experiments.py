@@ -1,4 +1,4 @@
-"""Other ways to train and judge the classifier than the standard balanced fit.
+"""Other ways to train and assess the classifier than the standard balanced fit.
 
 These compare many models, so by default each is a short fit of shallow trees at a higher learning rate.
 """

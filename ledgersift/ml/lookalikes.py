@@ -28,6 +28,7 @@ MATCHES = 5
 VISITED_CELLS = 12
 
 _MAX_PIVOTS = 100_000
+_WIDTH = len(NUMERIC_FEATURES)
 
 
 def nearest_normal_accounts(
@@ -56,7 +57,7 @@ def nearest_normal_accounts(
     def search(block: pa.Table) -> pa.Table:
         is_visitor = block[LABEL].to_numpy() == 1
         visitors, residents = block.filter(is_visitor), block.filter(~is_visitor)
-        asking, offered = distances.to_matrix(visitors["vector"]), distances.to_matrix(residents["vector"])
+        asking, offered = (distances.to_matrix(side["vector"], _WIDTH) for side in (visitors, residents))
         nearest = distances.nearest(asking, offered, matches)
         asker, match = np.repeat(np.arange(len(asking)), nearest.shape[1]), nearest.ravel()
         return pa.table(
@@ -87,7 +88,7 @@ def _draw_pivots(normal: Staged) -> np.ndarray:
 def _nearest_cells(pivots: np.ndarray, cells: int) -> Column:
     @F.arrow_udf("array<int>")
     def nearest_cells(vectors: pa.Array) -> pa.Array:
-        nearest = distances.nearest(distances.to_matrix(vectors), pivots, cells)
+        nearest = distances.nearest(distances.to_matrix(vectors, _WIDTH), pivots, cells)
         return pa.ListArray.from_arrays(np.arange(len(nearest) + 1) * nearest.shape[1], nearest.ravel())
 
     return nearest_cells("vector")

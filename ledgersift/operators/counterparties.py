@@ -59,9 +59,7 @@ def daily_fan_in_out(legs: DataFrame) -> DataFrame:
     is_out, paid_in, paid_out = F.col("direction") == "out", F.col("paid_in"), F.col("paid_out")
     first_date = F.min("txn_date").over(Window.partitionBy("acct_id", "counterparty"))
     # Two accounts share one history, so it is worked out for the lesser key and then mirrored.
-    mirrored = (
-        "stack(2, acct_id, paid_in, paid_out, counterparty, paid_out, paid_in) AS (acct_id, paid_in, paid_out)"
-    )
+    mirrored = "stack(2, acct_id, paid_in, paid_out, counterparty, paid_out, paid_in) AS (acct_id, paid_in, paid_out)"
     return (
         legs.where(F.col("acct_id") < F.col("counterparty"))
         .groupBy("acct_id", "counterparty", "txn_date")

@@ -76,9 +76,7 @@ def running_totals(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *
 
 
 def _windowed(totals: Mapping[str, Total], window: WindowSpec) -> dict[str, Column]:
-    return {
-        name: total.aggregate(total.column).over(_frame(window, total.span)) for name, total in totals.items()
-    }
+    return {name: total.aggregate(total.column).over(_frame(window, total.span)) for name, total in totals.items()}
 
 
 def _frame(window: WindowSpec, span: str) -> WindowSpec:
@@ -144,7 +142,7 @@ def by_group_size(rows: DataFrame, keys: Sequence[str], small: Method, large: Me
     """Apply ``small`` to the groups that one task can take, and ``large`` to the few others.
 
     Both must give the same result. Nearly all accounts are small, and this spares them the extra
-    passes that dividing a group costs.
+    passes that dividing a group costs. The broadcast list of large groups is bounded by ``_MAX_LARGE_GROUPS``.
     """
     staged = Staged(rows)
     sample = _sample(staged, _MAX_LARGE_GROUPS)
@@ -191,7 +189,5 @@ def ranked(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> Dat
     """
     sort_keys = {f"_order_{position}": column for position, column in enumerate(order)}
     counted = rows.withColumns({**sort_keys, "_one": F.lit(1)})
-    totals = running_totals(
-        counted, keys, list(sort_keys), rank=Total("_one"), group_rows=Total("_one", "group")
-    )
+    totals = running_totals(counted, keys, list(sort_keys), rank=Total("_one"), group_rows=Total("_one", "group"))
     return totals.drop(*sort_keys, "_one")

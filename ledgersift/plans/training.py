@@ -85,7 +85,7 @@ def files_to_submission(
 
 
 def cross_validated_scores(spark: SparkSession, data_dir: str, settings: BoostingSettings = SHORT_FIT) -> DataFrame:
-    """Judge the classifier on five folds, so that no account is scored by a model that saw it."""
+    """Assess the classifier on five folds, so that no account is scored by a model that saw it."""
     return experiments.cross_validate(_balanced(Dataset(spark, data_dir)), settings=settings)
 
 

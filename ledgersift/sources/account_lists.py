@@ -51,11 +51,16 @@ def parse_account_lists(list_files: DataFrame) -> DataFrame:
         .withColumn("key_column", F.try_element_at("header", position))
     )
     data_records = F.when(is_usable, F.slice(records, 2, F.size(records))).otherwise(F.array(F.lit("")))
-    return headed.select("*", F.posexplode(data_records).alias("index", "record")).select(
-        "file_id",
-        F.when(is_usable, F.col("index") + 1).otherwise(0).alias("record_no"),
-        "kind",
-        "key_column",
-        _unquote(F.try_element_at(_fields(F.col("record")), position)).alias("acct_id"),
-        F.when(is_usable, "ok").otherwise("rejected").alias("status"),
-    ).withColumn("acct_id", clean_key(F.col("acct_id")))
+    return (
+        headed.select("*", F.posexplode(data_records).alias("index", "record"))
+        .withColumn("field", F.try_element_at(_fields(F.col("record")), position))
+        .withColumn("key", _unquote(F.col("field")))
+        .select(
+            "file_id",
+            F.when(is_usable, F.col("index") + 1).otherwise(0).alias("record_no"),
+            "kind",
+            "key_column",
+            clean_key(F.col("key")).alias("acct_id"),
+            F.when(is_usable, "ok").otherwise("rejected").alias("status"),
+        )
+    )

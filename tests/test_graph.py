@@ -27,6 +27,14 @@ def test_a_long_chain_is_one_component_after_few_steps(spark, monkeypatch):
     assert len(steps) < 15
 
 
+def test_the_search_follows_a_chain_after_the_bulk_is_reached(spark):
+    chain = ["alerted", *(f"chain{step}" for step in range(1, 9))]
+    links = [*pairwise(chain), *(("alerted", f"client{number}") for number in range(200)), ("far", "away")]
+    network = Network.of(typed_transfers(raw_transfers(spark, [transfer(*link) for link in links])))
+    found = by_key(proximity.hops_to_alert(network, alert_list(spark, ["alerted"])))
+    assert [found[account].hops for account in (*chain, "client7", "far")] == [*range(9), 1, None]
+
+
 def test_circular_groups_are_those_that_reach_each_other(spark, tmp_path):
     random = np.random.default_rng(3)
     pairs = [(a, a // 6 * 6 + int(random.integers(8))) for a in range(42) for _ in range(2)]
