@@ -7,8 +7,6 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-SPACED_WORD = r"[^\x20\x09-\x0D]+"
-
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """Compute ``value`` once per row and pass it to ``body``.
@@ -25,7 +23,11 @@ def or_empty(text: str | Column) -> Column:
 
 def spaced_words(text: str | Column) -> Column:
     """The runs of characters between ASCII white space. A null text has none."""
-    return F.regexp_extract_all(or_empty(text), F.lit(SPACED_WORD), 0)
+    # Splitting at one plain character takes less than half the time of a regular expression.
+    spaced = or_empty(text)
+    for blank in "\t\n\v\f\r":
+        spaced = F.replace(spaced, F.lit(blank), F.lit(" "))
+    return F.array_remove(F.split(spaced, " "), "")
 
 
 def indexes(count: Column) -> Column:

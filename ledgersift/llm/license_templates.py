@@ -6,7 +6,7 @@ import re
 from dataclasses import dataclass
 
 # Words of lower-cased text: digits, letters and everything beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+WORD = "[0-9a-z\x80-\U0010ffff]+"
 
 
 def words_of(text: str) -> list[str]:

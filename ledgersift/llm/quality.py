@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgersift.llm.columns import SPACED_WORD, array_sum, indexes, let, or_empty, spaced_words
+from ledgersift.llm.columns import array_sum, let, or_empty, spaced_words
 from ledgersift.llm.tables import unwrap, wrap
 
 REPEAT_WINDOW = 5
@@ -36,7 +36,7 @@ COUNTS = (
     "n_bullet_lines",
     "n_ellipsis_lines",
     "n_stop_words",
-    "n_letters",
+    "n_digits",
     "n_capitals",
 )
 
@@ -75,8 +75,8 @@ RULES = (
     *BASE_RULES,
     Rule("word_length", "word_chars", "n_words", at_least=2.5, at_most=12),
     Rule("symbols", "n_symbols", "n_words", at_most=0.1),
-    Rule("few_letters", "n_letters", "word_chars", at_least=0.6),
-    Rule("shouting", "n_capitals", "n_letters", at_most=0.5),
+    Rule("digits", "n_digits", "word_chars", at_most=0.4, from_words=50),
+    Rule("shouting", "n_capitals", "word_chars", at_most=0.5),
     Rule("few_stop_words", "n_stop_words", "n_words", at_least=0.05, from_words=50),
     Rule("repeated_lines", "n_dup_lines", "n_lines", at_most=0.5),
     Rule("short_lines", "n_words", "n_lines", at_least=3, from_words=50),
@@ -110,7 +110,7 @@ def _verdict(text: Column, rules: Sequence[Rule], stop_words: Collection[str]) -
         return F.struct(*measured, broken.alias("broken_rules"), (F.size(broken) == 0).alias("kept"))
 
     text = or_empty(text)
-    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(SPACED_WORD))
+    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"\S"))
     parts = F.struct(spaced_words(text).alias("words"), lines.alias("lines"))
     return let(let(parts, lambda part: _counts(text, part["words"], part["lines"], stop_words)), judge)
 
@@ -120,10 +120,9 @@ def _counts(text: Column, words: Column, lines: Column, stop_words: Collection[s
         return F.size(F.filter(lines, lambda line: line.rlike(pattern)))
 
     spellings = sorted({spelling for word in stop_words for spelling in (word, word.capitalize())})
-    word_chars = F.length(F.concat_ws("", words))
     counts = {
         "n_words": F.size(words),
-        "word_chars": word_chars,
+        "word_chars": F.length(F.concat_ws("", words)),
         "n_symbols": F.regexp_count(text, F.lit("[#*$%&|<>]")),
         "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
         "n_repeat_words": _repeated_words(words),
@@ -131,7 +130,7 @@ def _counts(text: Column, words: Column, lines: Column, stop_words: Collection[s
         "n_bullet_lines": lines_like(r"^\s*[-*•]\s"),
         "n_ellipsis_lines": F.size(F.filter(lines, lambda line: line.endswith("...") | line.endswith("…"))),
         "n_stop_words": F.size(F.filter(words, lambda word: word.isin(spellings))),
-        "n_letters": word_chars - F.regexp_count(text, F.lit(r"[^a-z\x20\x09-\x0D\p{L}\p{M}]")),
+        "n_digits": F.regexp_count(text, F.lit("[0-9]")),
         "n_capitals": F.regexp_count(text, F.lit(r"\p{Lu}")),
     }
     return F.struct(*(counts[name].cast("long").alias(name) for name in COUNTS))
@@ -155,5 +154,9 @@ def _repeated_words(words: Column) -> Column:
         all_differ = F.size(F.array_distinct(hashes)) == F.size(hashes)
         return F.when(all_differ, 0).otherwise(let(let(ordered, repeated_starts), covered))
 
-    starts = indexes(F.size(words) - (REPEAT_WINDOW - 1))
-    return let(F.transform(starts, lambda at: F.xxhash64(*(words[at + k] for k in range(REPEAT_WINDOW)))), count)
+    def window_hashes(hashed: Column) -> Column:
+        windows = F.greatest(F.size(hashed) - (REPEAT_WINDOW - 1), F.lit(0))
+        shifted = (F.slice(hashed, shift + 1, windows) for shift in range(REPEAT_WINDOW))
+        return F.transform(F.arrays_zip(*shifted), lambda window: F.xxhash64(window))
+
+    return let(let(F.transform(words, lambda word: F.xxhash64(word)), window_hashes), count)
