@@ -38,14 +38,3 @@ def indexes(count: Column) -> Column:
 def array_sum(numbers: Column) -> Column:
     """The sum of an array of whole numbers; 0 if it is empty."""
     return F.aggregate(numbers, F.lit(0).cast("long"), lambda total, number: total + number)
-
-
-def shared_weight(left: Column, right: Column) -> Column:
-    """The weight that two weighted sets have in common.
-
-    Each set is an array of ``(token, weight)`` with distinct tokens. A common token counts with its lesser weight.
-    """
-    return let(
-        F.sort_array(F.concat(left, right)),
-        lambda both: array_sum(F.filter(both, lambda item, i: F.get(both, i + 1)["token"] == item["token"])["weight"]),
-    )

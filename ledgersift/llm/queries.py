@@ -6,9 +6,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgersift.llm import quality
+from ledgersift.llm.decontamination import Leaks
+from ledgersift.llm.jaccard import JaccardJoin
 from ledgersift.llm.license_templates import BASE_TEMPLATES
 from ledgersift.llm.licenses import scan_licenses
 from ledgersift.llm.mixing import Mix, cycled_weights
+from ledgersift.llm.passages import remove_repeats, repeated_passages
+from ledgersift.llm.secret_scan import fit_secret_scanner
+from ledgersift.llm.style_tree import SiteStyleTree
+from ledgersift.llm.toxicity import fit_toxicity
 from ledgersift.sources import files
 
 SOURCE_WEIGHTS = (1, 2, 3)
@@ -19,6 +25,26 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(files.join(data_dir, f"{name}.parquet"))
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each page, and its length in code points."""
+    extracted = SiteStyleTree(read_table(spark, data_dir, "pages").select("page_id", "url", "html")).main_texts()
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is toxic, by a model that never sees the labels of the fifth that is ``held_out``."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    model = fit_toxicity(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    return model.score(docs).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+        F.size("passages").cast("long").alias("n_passages"),
+    )
+
+
 def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's licence labels and best coverage, and where the three base phrases stand in it."""
 
@@ -54,6 +80,36 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of five-word shingles, and its class of texts that are at least 80% similar."""
+    return JaccardJoin(read_table(spark, data_dir, "documents")).classes()
+
+
+def redacted_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's candidates, how many of them and which kinds are secrets, and its text without them."""
+    docs = read_table(spark, data_dir, "documents")
+    return fit_secret_scanner(docs).scan(docs, path="source").select(
+        "doc_id",
+        "n_candidates",
+        F.size("findings").cast("long").alias("n_secrets"),
+        F.array_join(F.array_sort(F.array_distinct("findings.kind")), ",").alias("kinds"),
+        "text",
+    )
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether, how often and how closely each document repeats an item of the benchmark."""
+    leaks = Leaks(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    return leaks.marked().select("doc_id", "contaminated", "n_leaks", "similarity")
+
+
+def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text without the passages that an earlier one holds, and how many it shares."""
+    docs = read_table(spark, data_dir, "documents")
+    cut = remove_repeats(docs, repeated_passages(docs))
+    return cut.select("doc_id", "has_repeat", "n_passages", "removed_words", "text")
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document a mix takes in which the sources weigh 1, 2 and 3 in turn."""
     return Mix(read_table(spark, data_dir, "documents"), cycled_weights(SOURCE_WEIGHTS)).takings()
