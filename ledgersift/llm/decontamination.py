@@ -82,10 +82,10 @@ class Leaks:
         with indexed, settle(union_all(scans).withColumn("stretch", F.monotonically_increasing_id())) as stretches:
             candidates = _within_radius(stretches.rows, indexed, settings.radius)
             pairs = candidates.join(stretches.rows, "stretch").join(indexed.rows.drop("length"), "item")
-            self._matches = settle(_verified(pairs, weights, settings.min_similarity).distinct())
+            self._matches = settle(_verified(pairs, weights, settings.min_similarity))
 
     def passages(self) -> DataFrame:
-        """Each leak: ``doc_id``, ``item_id``, and the ``start_char``, ``end_char`` and ``similarity`` of its best window."""
+        """Per ``doc_id`` and ``item_id`` that it leaks, the place and ``similarity`` of the best window."""
         return self._matches.rows.select("doc_id", "item_id", "start_char", "end_char", "similarity")
 
     def marked(self) -> DataFrame:
@@ -204,7 +204,7 @@ def _within_radius(stretches: DataFrame, items: Staged, radius: int) -> DataFram
 
 
 def _verified(pairs: DataFrame, weights: _Weights, min_similarity: float) -> DataFrame:
-    """The most similar candidate window of each stretch and item, the first on a tie, if it is similar enough."""
+    """The most similar candidate window of each text and item, the first on a tie, if it is similar enough."""
     carried = ["doc_id", "text_key", "item", "item_id"]
 
     def verify(batch: pa.RecordBatch) -> list:
@@ -219,4 +219,6 @@ def _verified(pairs: DataFrame, weights: _Weights, min_similarity: float) -> Dat
 
     schema = f"{pairs.select(carried).schema.toNullable().toDDL()}, start_char bigint, end_char bigint, similarity double"
     needed = pairs.select(*carried, "shingles", "item_shingles", "windows", "start_chars", "end_chars")
-    return map_slices(needed, verify, schema).where(F.col("similarity") >= min_similarity)
+    best = F.expr("max_by(struct(start_char, end_char, similarity), struct(similarity, -start_char)) AS best")
+    similar = map_slices(needed, verify, schema).where(F.col("similarity") >= min_similarity)
+    return similar.groupBy(carried).agg(best).select(*carried, "best.*")

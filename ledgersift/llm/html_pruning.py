@@ -68,11 +68,12 @@ def important_nodes(nodes: Sequence[SiteNode], threshold: float, max_link_share:
     parts = {main} | {i for i, node in enumerate(nodes) if node.is_named and node[:2] == nodes[main][:2]}
     kept = [False] * len(nodes)
 
-    def spread(roots: set[int] | range) -> None:
+    def spread(roots: set[int]) -> None:
         for i, node in enumerate(nodes):
             is_menu = (node.is_box or node.is_list) and links[i] > max_link_share * chars[i]
             is_noise = i != main and (is_menu or (node.is_box and peak[i] < floor))
-            kept[i] |= is_open[i] and not is_noise and (kept[node.parent] if node.parent in roots or i not in roots else True)
+            is_reached = (i in roots and node.parent not in roots) or (i > 0 and kept[node.parent])
+            kept[i] |= is_reached and is_open[i] and not is_noise
 
     spread(parts)
     earlier = [i for i in titles if i < min(parts) and nodes[i].content >= floor]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from importlib.resources import files as package_files
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +27,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(files.join(data_dir, f"{name}.parquet"))
 
 
+def statement(name: str) -> str:
+    """One of the files in ``sql``, which restate results in plain DuckDB SQL."""
+    return (package_files(__package__) / "sql" / f"{name}.sql").read_text(encoding="utf-8")
+
+
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of each page, and its length in code points."""
     extracted = SiteStyleTree(read_table(spark, data_dir, "pages").select("page_id", "url", "html")).main_texts()
