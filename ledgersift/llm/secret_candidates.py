@@ -50,13 +50,13 @@ class Candidate(NamedTuple):
 
 
 def find_spans(text: str) -> list[tuple[int, int, str]]:
-    """The start, end and kind of all candidates in a text, in order. Candidates of different kinds may overlap."""
-    spans: dict[tuple[int, int], str] = {}
+    """The start, end and kind of all candidates in a text, in order. They may overlap, but not start together."""
+    spans: dict[int, tuple[int, int, str]] = {}
     for kind, pattern in _PATTERNS.items():
         for match in pattern.finditer(text):
             if not (kind == "token" and match[1].isalpha() and match[1][1:].islower()):
-                spans.setdefault(match.span(1), kind)
-    return sorted((*span, kind) for span, kind in spans.items())
+                spans.setdefault(match.start(1), (*match.span(1), kind))
+    return sorted(spans.values())
 
 
 def in_context(text: str, start: int, end: int, path: str) -> Candidate:

@@ -56,17 +56,18 @@ class ToxicitySettings:
 
 @dataclass(frozen=True)
 class ExtremeValues:
-    """A clean text of n words has ``rate * n * exp(-decay * s)`` segments that score s or more.
+    """A clean text of n words has ``rate * n * exp(-decay * (s - floor))`` segments that score s or more.
 
     This is the law of Karlin and Altschul (1990).
     """
 
+    floor: float
     decay: float
     rate: float
 
     def surprise(self, segment: Column) -> Column:
         """The negative logarithm of that number, for one of the ``segments`` of a row with ``n_words``."""
-        return self.decay * segment["log_odds"] - F.log(self.rate * F.col("n_words"))
+        return self.decay * (segment["log_odds"] - self.floor) - F.log(self.rate * F.col("n_words"))
 
     def evidence(self) -> Column:
         """The logarithm of one plus the summed surprise of all segments that chance does not explain."""
@@ -115,18 +116,21 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, settings: ToxicitySettings
             scans = [(part["toxic"], *_segmented(part["text"], own())) for part, own in zip(parts, shared) if len(part)]
             return [pa.concat_arrays(column) for column in zip(*scans)]
 
-        clean = F.expr("1 - toxic")
+        clean, floor = F.expr("1 - toxic"), settings.min_log_odds
+        excess = F.aggregate("segments.log_odds", F.lit(0.0), lambda total, log_odds: total + log_odds - floor)
         scanned = settle(
             map_slices(examples.rows, out_of_fold, f"toxic int, {_SEGMENTED}"),
             words=F.sum(clean * F.col("n_words")),
             segments=F.sum(clean * F.size("segments")),
-            log_odds=F.round(F.sum(clean * F.expr("aggregate(segments.log_odds, 0D, (a, b) -> a + b)")), 3),
+            excess=F.round(F.sum(clean * excess), 3),
         )
     with scanned:
-        words, segments, log_odds = (1 + (scanned.metrics[name] or 0) for name in ("words", "segments", "log_odds"))
-        chance = ExtremeValues(decay=segments / log_odds, rate=segments / words)
+        # No segment scores below the weakest telling token, so the tail is fitted to the excess over that.
+        words, segments, excess = (1 + (scanned.metrics[name] or 0) for name in ("words", "segments", "excess"))
+        chance = ExtremeValues(floor, decay=segments / excess, rate=segments / words)
         points = scanned.rows.groupBy(F.round(chance.evidence(), 2), "toxic").count().collect()
-    return ToxicityModel(lexicon, chance, *_logistic_curve(np.array([*sorted(points), *_CURVE_PRIOR])), settings.max_expected)
+    curve = _logistic_curve(np.array([*sorted(points), *_CURVE_PRIOR]))
+    return ToxicityModel(lexicon, chance, *curve, settings.max_expected)
 
 
 def _forms(words: Words) -> tuple[Hashes, Hashes]:
