@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import nullcontext
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +13,8 @@ from ledgersift.operators.joins import lookup, union_all
 from ledgersift.operators.labels import reported_accounts
 from ledgersift.sources.scratch import Checkpointed, Counted, Staged, materialize
 
+_TRIM_AGAIN_BELOW = 0.9
+
 
 def _lot(node: str, step: int) -> Column:
     """A fresh random order of the nodes for each step. No two node numbers draw the same lot."""
@@ -31,12 +35,15 @@ def component_labels(links: Counted) -> DataFrame:
         choices = links.rows.withColumn("label", winner).selectExpr("explode(array(src, dst)) AS node", "label")
         renaming = Checkpointed(choices.groupBy("node").agg(F.min_by("label", _lot("label", step)).alias("label")))
         renamings.append(renaming)
-        links = Staged(
-            at_both_ends(links.rows, renaming)
-            .where("src_label != dst_label")
-            .selectExpr("least(src_label, dst_label) AS src", "greatest(src_label, dst_label) AS dst")
-            .distinct()
-        )
+        # The first links belong to the caller.
+        with links if step else nullcontext():
+            links = Staged(
+                at_both_ends(links.rows, renaming)
+                .where("src_label != dst_label")
+                .selectExpr("least(src_label, dst_label) AS src", "greatest(src_label, dst_label) AS dst")
+                .distinct()
+            )
+    links.discard()
 
     # Following the renamings backwards keeps all joins but the last one small.
     final = renamings.pop()
@@ -61,25 +68,32 @@ def circular_groups(network: Network) -> DataFrame:
     disagree in either lies on no circle and is dropped. What remains draws new lots.
     """
     settled: list[DataFrame] = []
-    links = _without_dead_ends(network.links.rows)
+    links = _trimmed(network.links)
     while links.count or not settled:
-        reach = _lowest_lots(links.rows, step=len(settled))
-        on_circle = reach.rows.where("upstream = downstream")
-        settled.append(on_circle.select("node", F.concat_ws(":", F.lit(len(settled)), "upstream").alias("label")))
-        undecided = at_both_ends(links.rows, reach).where(
-            "src_upstream = dst_upstream AND src_downstream = dst_downstream AND src_upstream != src_downstream"
-        )
-        links = _without_dead_ends(Checkpointed(undecided.select("src", "dst")).rows)
+        with links, _lowest_lots(links.rows, step=len(settled)) as reach:
+            label = F.concat_ws(":", F.lit(len(settled)), "upstream").alias("label")
+            settled.append(materialize(reach.rows.where("upstream = downstream").select("node", label)))
+            undecided = at_both_ends(links.rows, reach).where(
+                "src_upstream = dst_upstream AND src_downstream = dst_downstream AND src_upstream != src_downstream"
+            )
+            with Staged(undecided.select("src", "dst")) as remaining:
+                links = _trimmed(remaining)
+    links.discard()
 
     members = union_all(settled).join(network.nodes.rows, "node")
     return name_groups(members, "group").where(F.col("group_size") > 1)
 
 
-def _without_dead_ends(links: DataFrame) -> Counted:
-    """Drop the links of nodes that only pay or are only paid: they lie on no circle."""
-    ends = both_ways(links).groupBy(F.col("src").alias("node"))
+def _trimmed(links: Counted) -> Counted:
+    """Drop the links of nodes that only pay or are only paid, again and again while that removes many."""
+    ends = both_ways(links.rows).groupBy(F.col("src").alias("node"))
     passable = ends.agg((F.min("is_reversed") != F.max("is_reversed")).alias("both")).where("both").drop("both")
-    return Staged(at_both_ends(links, Checkpointed(passable)).select("src", "dst"))
+    with Checkpointed(passable) as nodes:
+        rest = Staged(at_both_ends(links.rows, nodes).select("src", "dst"))
+    if 0 < rest.count < _TRIM_AGAIN_BELOW * links.count:
+        with rest:
+            return _trimmed(rest)
+    return rest
 
 
 def _lowest_lots(links: DataFrame, step: int) -> Counted:
@@ -87,13 +101,9 @@ def _lowest_lots(links: DataFrame, step: int) -> Counted:
     ways = both_ways(links)
     nodes = ways.selectExpr("src AS node").distinct().withColumn("value", _lot("node", step))
     start = nodes.selectExpr("*", "explode(array(false, true)) AS is_reversed")
-    value, is_reversed = F.col("value"), F.col("is_reversed")
-    lowest = spread_minimum(ways, start, value, layer=["is_reversed"]).rows
-    return Checkpointed(
-        lowest.groupBy("node").agg(
-            F.min(F.when(~is_reversed, value)).alias("upstream"), F.min(F.when(is_reversed, value)).alias("downstream")
-        )
-    )
+    upstream, downstream = (F.min(F.when(F.col("is_reversed") == way, F.col("value"))) for way in (False, True))
+    with spread_minimum(ways, start, F.col("value"), layer=["is_reversed"]) as lowest:
+        return Staged(lowest.rows.groupBy("node").agg(upstream.alias("upstream"), downstream.alias("downstream")))
 
 
 def alerted_rings(transfers: DataFrame, alerts: DataFrame) -> DataFrame:

@@ -3,15 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgersift.operators.joins import RepeatedLookup, lookup
+from ledgersift.operators.joins import RepeatedLookup, lookup, union_all
 from ledgersift.operators.ordered import ranked
 from ledgersift.sources.scratch import Checkpointed, Counted, Staged
 
+_PRUNING_RATIO = 10
+_FEWEST_ROWS_TO_PRUNE = 100
+
 
 def as_links(transfers: DataFrame) -> DataFrame:
     """Name the payer of each transfer ``src`` and its payee ``dst``."""
@@ -66,26 +70,64 @@ def name_groups(members: DataFrame, kind: str) -> DataFrame:
     return lookup(kept.rows, groups, "label", size=kept.count).drop("label")
 
 
-def spread_minimum(links: DataFrame, start: DataFrame, offer: Column, layer: Sequence[str] = ()) -> Counted:
+def spread_minimum(
+    links: DataFrame, start: DataFrame, offer: Column, layer: Sequence[str] = (), least_offer: Column | None = None
+) -> Counted:
     """Pass values along links until no node is offered less than it has. Returns ``node`` and ``value``.
 
-    ``offer`` computes what a link passes on from its columns and its source's ``value``; null passes
-    nothing. Values stay within one combination of the ``layer`` columns. Only nodes that have just
-    changed make offers, and offers are reduced before they are shuffled.
+    ``offer`` computes what a link passes on from its columns and its source's ``value``, never less than
+    that value; null passes nothing. ``least_offer`` is the least that a link could ever pass on. Values stay
+    within one combination of the ``layer`` columns.
+
+    Only nodes that have just changed make offers, and only recent changes are rewritten. Once most of
+    those have come to rest, they are set aside, and so are the links that can no longer improve their
+    target. Following a long chain therefore does not pay for the rest of the network at every step.
     """
-    lowest = F.min("value").alias("value")
-    has_changed = (~F.min("value").eqNullSafe(F.min("held"))).alias("has_changed")
-    state = Checkpointed(start.withColumn("has_changed", F.lit(True)), changed=F.count("*"))
-    with RepeatedLookup(links, ["src", *layer]) as outgoing:
-        while changed := state.metrics["changed"]:
-            senders = state.rows.where("has_changed").selectExpr("node AS src", *layer, "value")
-            offers = (
-                outgoing.join(senders, changed)
-                .withColumn("value", offer)
-                .where("value IS NOT NULL")
-                .selectExpr("dst AS node", *layer, "value", "NULL AS held")
-            )
-            candidates = state.rows.selectExpr("node", *layer, "value", "value AS held").union(offers)
-            lowered = candidates.groupBy("node", *layer).agg(lowest, has_changed)
-            state = Checkpointed(lowered, changed=F.count_if("has_changed"))
-    return state
+    value, node = F.col("value"), ["node", *layer]
+
+    def kept(state: DataFrame) -> Counted:
+        return Checkpointed(state, changed=F.count_if("has_changed"))
+
+    with ExitStack() as scratch:
+        recent = kept(start.select(*node, value, F.lit(True).alias("has_changed")))
+        links, at_rest = links.withColumn("to_beat", F.lit(None).cast(start.schema["value"].dataType)), []
+        while True:
+            with RepeatedLookup(links, ["src", *layer]) as outgoing:
+                while recent.metrics["changed"] and not _is_worth_pruning(recent, at_rest):
+                    with recent:
+                        recent = kept(_after_offers(recent, outgoing, offer, layer))
+            at_rest.append(scratch.enter_context(recent))
+            if not recent.metrics["changed"]:
+                values = union_all([part.rows for part in at_rest])
+                return Staged(values.groupBy(*node).agg(F.min(value).alias("value")))
+            recent = kept(recent.rows.where("has_changed"))
+            floor = recent.rows.agg(F.min(value)).scalar()
+            floor = floor if least_offer is None else F.greatest(floor, least_offer)
+            links = scratch.enter_context(Staged(_still_useful(links, at_rest[-1], floor, layer))).rows
+
+
+def _is_worth_pruning(recent: Counted, at_rest: Sequence[Counted]) -> bool:
+    """Pruning passes over all links, so it waits until few rows still change and many are new since the last time."""
+    set_aside = sum(part.count for part in at_rest)
+    needed = max(_FEWEST_ROWS_TO_PRUNE, _PRUNING_RATIO * recent.metrics["changed"], set_aside / _PRUNING_RATIO)
+    return recent.count >= needed
+
+
+def _after_offers(recent: Counted, outgoing: RepeatedLookup, offer: Column, layer: Sequence[str]) -> DataFrame:
+    senders = recent.rows.where("has_changed").selectExpr("node AS src", *layer, "value")
+    offers = (
+        outgoing.join(senders, recent.metrics["changed"])
+        .withColumn("value", offer)
+        .where("value IS NOT NULL AND (to_beat IS NULL OR value < to_beat)")
+        .selectExpr("dst AS node", *layer, "value", "NULL AS held")
+    )
+    candidates = recent.rows.selectExpr("node", *layer, "value", "value AS held").union(offers)
+    has_changed = ~F.min("value").eqNullSafe(F.min("held"))
+    return candidates.groupBy("node", *layer).agg(F.min("value").alias("value"), has_changed.alias("has_changed"))
+
+
+def _still_useful(links: DataFrame, values: Counted, floor: Column, layer: Sequence[str]) -> DataFrame:
+    """Note on each link the value that it has ``to_beat`` at its target, and drop it if it never can."""
+    held = values.rows.selectExpr("node AS dst", *layer, "value AS held")
+    noted = lookup(links, held, ["dst", *layer], size=values.count).withColumn("to_beat", F.least("to_beat", "held"))
+    return noted.where(F.isnull("to_beat") | (floor < F.col("to_beat"))).drop("held")

@@ -50,29 +50,21 @@ class Counted(ABC):
 
     ``rows`` reads it back and ``count`` is its number of rows. Each keyword is an aggregate that is
     measured on the way and kept in ``metrics``, which saves loops a job per convergence test.
+    At the end of a ``with`` block, the rows are discarded.
     """
 
     def __init__(self, frame: DataFrame, **metrics: Column) -> None:
         observation = Observation()
         measures = [measure.alias(name) for name, measure in metrics.items()]
-        self.rows = self._keep(frame.observe(observation, F.expr("count(*) AS _rows"), *measures))
+        self.rows, self._path = self._keep(frame.observe(observation, F.expr("count(*) AS _rows"), *measures))
         self.metrics = dict(observation.get)
         self.count: int = self.metrics.pop("_rows")
 
     @abstractmethod
-    def _keep(self, frame: DataFrame) -> DataFrame:
-        """Compute and store the rows, and return a DataFrame that reads them."""
+    def _keep(self, frame: DataFrame) -> tuple[DataFrame, str]:
+        """Compute the rows and store them in a new folder. Return a DataFrame that reads them, and the folder."""
 
-
-class Staged(Counted):
-    """Kept as Parquet: compact, readable by column, and with a size that the optimiser knows."""
-
-    def _keep(self, frame: DataFrame) -> DataFrame:
-        self._path = new_folder(frame.sparkSession, "staged")
-        frame.write.parquet(self._path)
-        return frame.sparkSession.read.schema(frame.schema).parquet(self._path)
-
-    def __enter__(self) -> Staged:
+    def __enter__(self) -> Counted:
         return self
 
     def __exit__(self, *_) -> None:
@@ -80,7 +72,7 @@ class Staged(Counted):
 
     @property
     def path(self) -> str:
-        """The folder that holds the table."""
+        """The folder that holds the rows."""
         return self._path
 
     def discard(self) -> None:
@@ -89,6 +81,15 @@ class Staged(Counted):
         system.delete(location, True)
 
 
+class Staged(Counted):
+    """Kept as Parquet: compact, readable by column, and with a size that the optimiser knows."""
+
+    def _keep(self, frame: DataFrame) -> tuple[DataFrame, str]:
+        path = new_folder(frame.sparkSession, "staged")
+        frame.write.parquet(path)
+        return frame.sparkSession.read.schema(frame.schema).parquet(path), path
+
+
 class Checkpointed(Counted):
     """Kept as a reliable checkpoint, which costs less to set up: for narrow rows, such as a loop's state.
 
@@ -96,9 +97,10 @@ class Checkpointed(Counted):
     state with itself must therefore also pass through ``Staged``, or planning grinds to a halt.
     """
 
-    def _keep(self, frame: DataFrame) -> DataFrame:
+    def _keep(self, frame: DataFrame) -> tuple[DataFrame, str]:
         shared_folder(frame.sparkSession)
-        return frame.checkpoint()
+        kept = frame.checkpoint()
+        return kept, kept._jdf.queryExecution().logical().rdd().getCheckpointFile().get()
 
 
 def materialize(frame: DataFrame) -> DataFrame:
