@@ -7,7 +7,7 @@ so a rerun gives the same division.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,36 +17,69 @@ from ledgersift.graph.network import Network, at_both_ends, both_ways, name_grou
 from ledgersift.operators.joins import lookup
 from ledgersift.sources.scratch import Checkpointed, Counted, Staged
 
-# How often every node gets to move on each level, from single accounts to the coarsest groups.
-SWEEPS = (2, 1, 1)
 
+def find_communities(network: Network, coarsen_below: float = 0.01) -> DataFrame:
+    """Each account's community, with the ``modularity`` of the whole division.
 
-def find_communities(network: Network, sweeps: Sequence[int] = SWEEPS) -> DataFrame:
-    """Each account's community, with the ``modularity`` of the whole division."""
+    A sweep lets every node move once. When one gains less than ``coarsen_below``, the search goes on
+    with whole communities as nodes. It ends only when their sweep does not raise modularity at all.
+    """
     ties = _summed(both_ways(network.links.rows.withColumnRenamed("transfers", "weight")))
-    members = network.nodes.rows.withColumnRenamed("node", "label")
     all_ends = ties.metrics["weight"]
-    if not all_ends:
-        return name_groups(members, "community").withColumn("modularity", F.lit(0.0))
-
-    nodes = ties.rows.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("degree"))
-    for level, count in enumerate(sweeps):
-        state = Checkpointed(nodes.withColumn("community", F.col("node")))
-        for sweep in range(count):
-            # If all nodes moved at once, neighbours would keep swapping places, so two seeded halves take turns.
-            goes_first = F.xxhash64(F.lit(level), F.lit(sweep), "node") < 0
-            state = Checkpointed(_move(goes_first, state, ties.rows, all_ends))
-            state = Staged(_move(~goes_first, state, ties.rows, all_ends))
-
-        moved = lookup(members, state.rows.selectExpr("node AS label", "community"), "label", size=state.count)
-        members = moved.selectExpr("acct_id", "coalesce(community, label) AS label")
-        nodes = state.rows.groupBy(F.col("community").alias("node")).agg(F.sum("degree").alias("degree"))
-        crossing = at_both_ends(ties.rows, state).where("src_community != dst_community")
-        ties = _summed(crossing.selectExpr("src_community AS src", "dst_community AS dst", "weight"))
+    degrees = ties.rows.groupBy(F.col("src").alias("community")).agg(F.sum("weight").alias("degree"))
+    divisions: list[Counted] = []
+    state = _each_alone(degrees)
+    modularity = _modularity(state, ties, all_ends) if all_ends else 0.0
+    while ties.count:
+        before = modularity
+        state, modularity = _swept(state, modularity, ties, all_ends, len(divisions), coarsen_below)
+        if modularity == before:
+            break
+        divisions.append(state)
+        with ties:
+            crossing = at_both_ends(ties.rows, state).where("src_community != dst_community")
+            ties = _summed(crossing.selectExpr("src_community AS src", "dst_community AS dst", "weight"))
+        state = _each_alone(state.rows.groupBy("community").agg(F.sum("degree").alias("degree")))
 
-    squared_degrees = nodes.agg(F.sum(F.col("degree").cast("decimal(18,0)") * F.col("degree"))).first()[0]
-    modularity = 1 - ties.metrics["weight"] / all_ends - int(squared_degrees) / all_ends**2
-    return name_groups(members, "community").withColumn("modularity", F.lit(modularity))
+    members = network.nodes.rows.withColumnRenamed("node", "label")
+    for division in divisions:
+        moved = lookup(members, division.rows.selectExpr("node AS label", "community"), "label", size=division.count)
+        members = moved.selectExpr("acct_id", "coalesce(community, label) AS label")
+    named = name_groups(members, "community")
+    for superseded in (ties, state, *divisions):
+        superseded.discard()
+    return named.withColumn("modularity", F.lit(modularity))
+
+
+def _each_alone(degrees: DataFrame) -> Counted:
+    return Staged(degrees.selectExpr("community AS node", "degree", "community"))
+
+
+def _swept(
+    state: Counted, modularity: float, ties: Counted, all_ends: int, level: int, least_gain: float
+) -> tuple[Counted, float]:
+    """Sweep while that gains enough. A sweep that gains nothing is taken back."""
+    for sweep in count():
+        # If all nodes moved at once, neighbours would keep swapping places, so two seeded halves take turns.
+        goes_first = F.xxhash64(F.lit(level), F.lit(sweep), "node") < 0
+        with Checkpointed(_move(goes_first, state, ties.rows, all_ends)) as halfway:
+            moved = Staged(_move(~goes_first, halfway, ties.rows, all_ends))
+        reached = _modularity(moved, ties, all_ends)
+        if reached <= modularity:
+            moved.discard()
+            return state, modularity
+        state.discard()
+        if reached - modularity < least_gain:
+            return moved, reached
+        state, modularity = moved, reached
+
+
+def _modularity(state: Counted, ties: Counted, all_ends: int) -> float:
+    """Computed from whole numbers, so equal divisions tie exactly."""
+    crossing = at_both_ends(ties.rows, state).where("src_community != dst_community").agg(total("weight"))
+    volumes = state.rows.groupBy("community").agg(F.sum("degree").cast("decimal(18,0)").alias("volume"))
+    squares, cut = volumes.agg(F.sum(F.col("volume") * F.col("volume"))).select("*", crossing.scalar()).first()
+    return ((all_ends - cut) * all_ends - int(squares)) / all_ends**2
 
 
 def _summed(ties: DataFrame) -> Counted:
@@ -63,10 +96,14 @@ def _move(has_turn: Column, state: Counted, ties: DataFrame, all_ends: int) -> D
         .groupBy("node", "community")
         .agg(F.sum("weight").alias("weight"))
     )
-    volumes = state.rows.groupBy("community").agg(F.sum("degree").alias("volume"))
+    volumes = state.rows.groupBy("community").agg(
+        F.sum("degree").alias("volume"), F.bool_and(has_turn).alias("may_empty")
+    )
     homes = movers.withColumnRenamed("community", "home")
     options = lookup(options, volumes, "community", size=state.count, skewed_like=neighbours)
     options = lookup(options, homes, "node", size=state.count, skewed_like=own_ties)
+    # Two communities that move into each other in the same turn would only trade names.
+    options = options.where("NOT may_empty OR community <= home")
 
     gain = f"weight - degree * ((volume - if(community = home, degree, 0)) / {all_ends})"
     chosen = F.expr(f"max(struct({gain}, community = home, community)).community AS community")
