@@ -2,39 +2,35 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgersift.functions.numeric import sum_if, total
+from ledgersift.functions.numeric import sum_if
 from ledgersift.functions.times import BASE_DATE, event_timestamp, midnight
 from ledgersift.graph.network import as_links, both_ways, spread_minimum
 from ledgersift.operators.joins import RepeatedLookup, lookup, union_all
 from ledgersift.operators.labels import reported_accounts, with_labels
 from ledgersift.operators.ledger import timed_payments, where_cleaned
-from ledgersift.sources.scratch import Checkpointed, Counted, materialize
+from ledgersift.operators.ordered import Total, running_totals
+from ledgersift.sources.scratch import Checkpointed, Counted, Staged, materialize
 
 LOOKBACK_DAYS = 30
 
-_CURRENCY = "currency_type"
-
-
-def _earliest_arrivals(payments: DataFrame, start: DataFrame, layer: Sequence[str] = ()) -> Counted:
-    """A payment carries money on if its payer was reached at or before its time."""
-    return spread_minimum(payments, start, F.when(F.col("txn_ts") >= F.col("value"), F.col("txn_ts")), layer)
+_ACCOUNT = ["src", "currency_type"]
+_HOPS_PER_MERGE = 16
 
 
 def trace_forward(transfers: DataFrame, labels: DataFrame, lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
     """The earliest time at which money from a source could have reached each account.
 
     Sources are the labelled accounts with an ``alert_day``, counted from ``lookback_days`` before it.
+    A payment carries money on if its payer was reached at or before its time.
     """
-    since = midnight(BASE_DATE) + F.make_dt_interval(F.col("alert_day") - lookback_days)
+    since, time = midnight(BASE_DATE) + F.make_dt_interval(F.col("alert_day") - lookback_days), F.col("txn_ts")
     dated = labels.where(F.col("alert_day").isNotNull())
-    sources = Checkpointed(dated.select(F.col("acct_id").alias("node"), since.alias("value"))).rows
-    payments = as_links(timed_payments(transfers)).select("src", "dst", "txn_ts")
-    reached = _earliest_arrivals(materialize(payments), sources).rows
+    sources = materialize(dated.select(F.col("acct_id").alias("node"), since.alias("value")))
+    with Staged(as_links(timed_payments(transfers)).select("src", "dst", time)) as payments:
+        reached = spread_minimum(payments.rows, sources, F.when(time >= F.col("value"), time), least_offer=time).rows
     return reached.join(sources.toDF("node", "since"), "node", "left").select(
         F.col("node").alias("acct_id"),
         F.col("value").alias("reached_at"),
@@ -42,91 +38,125 @@ def trace_forward(transfers: DataFrame, labels: DataFrame, lookback_days: int =
     )
 
 
-def attribute_funds(
-    transfers: DataFrame, alerts: DataFrame, tolerance: float = 0.001, max_hops: int = 100
-) -> DataFrame:
-    """Estimate, per account and currency, how much money from alerted accounts came to rest there.
+def attribute_funds(transfers: DataFrame, alerts: DataFrame) -> DataFrame:
+    """Per account and currency, how much money from alerted accounts came to rest there.
 
-    Every payment from an alerted account to a normal one is traced. From the moment traced money can
-    first reach an account, it mixes evenly with whatever else comes in, and each later payment takes
-    its proportional part along. Money that gets back to an alerted account stays there, since what
-    that account pays out is traced anyway.
+    Every payment from an alerted account to a normal one is traced, first in, first out: an account
+    spends what it has received in the order of receipt, and covers any excess from money of its own. At
+    one instant it pays before it receives. A payment thus carries only traced money that its payer held
+    at the time, every hop leads strictly forward, and tracing ends by itself, without a tolerance or a
+    limit. Money that gets back to an alerted account stays, since what that account pays is traced anyway.
 
     ``direct_amt`` came straight from alerted accounts, ``received_amt`` by any way, and ``resting_amt``
-    was not passed on; ``hops`` is the shortest way. Tracing ends when at most ``tolerance`` of the money
-    of each currency is still moving, or after ``max_hops``. That remainder rests where it is, so the
-    resting amounts of a currency always add up to all that left.
+    was not passed on; ``hops`` is the shortest way. Amounts are exact to six decimals, so the resting
+    amounts of a currency add up to all that left. One of more than 22 digits counts as unreadable.
     """
-    payments = _payments_with_alerts(transfers, alerts)
-    first_hop = Checkpointed(
-        payments.where("src_alerted AND NOT dst_alerted")
-        .groupBy(F.col("dst").alias("node"), _CURRENCY)
-        .agg(F.sum("amount").alias("amount"), F.min("txn_ts").alias("value"))
-    ).rows
-    arrivals = _earliest_arrivals(payments.where("NOT src_alerted"), first_hop.drop("amount"), [_CURRENCY])
-    shares = materialize(_onward_shares(payments, arrivals))
-    waves = _waves(first_hop.drop("value"), shares, tolerance, max_hops)
-
-    passed = F.least(F.sum("share"), F.lit(1.0)).alias("passed")
-    kept = 1 - F.when(F.col("hops") < len(waves), F.coalesce("passed", F.lit(0.0))).otherwise(0.0)
-    holders = (
-        union_all(waves)
-        .join(shares.groupBy(F.col("src").alias("node"), _CURRENCY).agg(passed), ["node", _CURRENCY], "left")
-        .groupBy(F.col("node").alias("acct_id"), _CURRENCY)
-        .agg(
-            F.min("hops").alias("hops"),
-            sum_if(F.col("hops") == 1, "amount").alias("direct_amt"),
-            F.sum("amount").alias("received_amt"),
-            F.sum(F.col("amount") * kept).alias("resting_amt"),
-        )
+    with _payments_with_alerts(transfers, alerts) as payments, _handovers(payments.rows) as handovers:
+        first_hop = payments.rows.where("src_alerted AND NOT dst_alerted")
+        parcels = first_hop.selectExpr("payment", "amount - amount AS low", "amount AS high", "1 AS hops")
+        with _followed(parcels, handovers) as followed:
+            traced = materialize(payments.rows.join(followed.rows, "payment"))
+
+    is_received, amount = F.col("is_reversed"), F.col("traced")
+    holders = both_ways(traced).groupBy(F.col("src").alias("acct_id"), "currency_type").agg(
+        F.min(F.when(is_received, F.col("hops"))).alias("hops"),
+        sum_if(is_received & F.col("src_alerted"), amount).cast("double").alias("direct_amt"),
+        sum_if(is_received, amount).cast("double").alias("received_amt"),
+        F.sum(F.when(is_received, amount).when(~F.col("src_alerted"), -amount)).cast("double").alias("resting_amt"),
     )
-    return with_labels(holders, alerts).drop("alert_day")
+    return with_labels(holders.where("hops IS NOT NULL"), alerts).drop("alert_day")
 
 
-def _payments_with_alerts(transfers: DataFrame, alerts: DataFrame) -> DataFrame:
-    """Positive payments to a known other account. One without a readable time counts as made at noon."""
-    noon = event_timestamp(F.col("txn_date"), F.lit("12:00:00"))
+def _payments_with_alerts(transfers: DataFrame, alerts: DataFrame) -> Counted:
+    """Numbered positive payments to a known other account, one per instant. An unreadable time counts as noon."""
+    time = F.coalesce("txn_ts", event_timestamp(F.col("txn_date"), F.lit("12:00:00")))
     positive = where_cleaned(as_links(transfers), "dst IS NOT NULL AND is_self = 0 AND amount > 0")
-    plain = positive.select("src", "dst", _CURRENCY, "amount", F.coalesce("txn_ts", noon).alias("txn_ts"))
-    reported, payments = Checkpointed(reported_accounts(alerts).select("acct_id", F.lit(True))), plain
-    for end in ("src", "dst"):
-        marks = reported.rows.toDF(end, f"{end}_alerted")
-        payments = lookup(payments, marks, end, size=reported.count, skewed_like=plain)
-    return materialize(payments.fillna(False))
+    summed = positive.groupBy("src", "dst", "currency_type", time.alias("txn_ts")).agg(
+        F.sum(F.col("amount").try_cast("decimal(28,6)")).alias("amount")
+    )
+    reported = Checkpointed(reported_accounts(alerts).select("acct_id", F.lit(True)))
+    with reported, Staged(summed.where("amount > 0 AND txn_ts IS NOT NULL")) as plain:
+        payments = plain.rows
+        for end in ("src", "dst"):
+            marks = reported.rows.toDF(end, f"{end}_alerted")
+            payments = lookup(payments, marks, end, size=reported.count, skewed_like=plain.rows)
+        identity = F.to_json(F.struct("src", "dst", "currency_type", F.col("txn_ts").cast("string")))
+        return Staged(payments.fillna(False).withColumn("payment", F.unhex(F.md5(identity))))
 
 
-def _onward_shares(payments: DataFrame, arrivals: Counted) -> DataFrame:
-    """The ``share`` of a normal account's traced money that goes to each of its payees.
+def _handovers(payments: DataFrame) -> Counted:
+    """Which range of each received ``payment`` leaves with which ``next_payment``, and its ``shift`` there.
 
-    The pool is all that the account received since it was first reached. If it paid out more than
-    that, it drew on an earlier balance, and the pool is what it paid.
+    All that an account receives lines up on one axis. A receipt covers a stretch of it, and so does
+    the part of a payment that receipts cover. The stretches are intersected in one ordered pass.
     """
-    account, is_received = ["src", _CURRENCY], F.col("is_reversed")
-    reached = arrivals.rows.selectExpr("node AS src", _CURRENCY, "value AS reached_at")
-    flows = materialize(
-        lookup(both_ways(payments), reached, account, "inner", size=arrivals.count)
-        .where("txn_ts >= reached_at AND (is_reversed OR NOT src_alerted)")
-        .groupBy(*account, F.when(~is_received, F.col("dst")).alias("dst"))
-        .agg(F.sum("amount").alias("amount"))
+    order, is_received = ["txn_ts", "is_reversed", "other"], F.col("is_reversed")
+    legs = both_ways(payments).where("src IS NOT NULL AND NOT if(is_reversed, dst_alerted, src_alerted)").select(
+        *_ACCOUNT,
+        "payment",
+        "amount",
+        "txn_ts",
+        is_received,
+        F.coalesce("dst", F.lit("")).alias("other"),
+        F.when(is_received, F.col("amount")).otherwise(0).alias("credit"),
+        F.when(is_received, 0).otherwise(F.col("amount")).alias("debit"),
+    )
+    summed = running_totals(legs, _ACCOUNT, order, received=Total("credit"), paid=Total("debit"))
+    shortfalls = running_totals(
+        summed.withColumn("gap", F.expr("greatest(paid - received, 0)")),
+        _ACCOUNT,
+        order,
+        own_before=Total("gap", "before", "max"),
+        own=Total("gap", "through", "max"),
     )
-    is_paid = F.col("dst").isNotNull()
-    pool = F.greatest(sum_if(is_paid, "amount"), sum_if(~is_paid, "amount")).alias("pool")
-    paid = lookup(flows.where(is_paid), flows.groupBy(*account).agg(pool), account, "inner", size=arrivals.count)
-    return paid.selectExpr(*account, "dst", "amount / pool AS share")
-
-
-def _waves(first_hop: DataFrame, shares: DataFrame, tolerance: float, max_hops: int) -> list[DataFrame]:
-    """The amounts that arrive after one hop, after two and so on, each also as a ``part`` of its currency."""
-    totals = first_hop.groupBy(_CURRENCY).agg(F.sum("amount").alias("traced"))
-    moving = lookup(first_hop, totals, _CURRENCY).selectExpr("*", "amount / traced AS part", "1 AS hops").drop("traced")
-    onward = [F.sum(F.col(name) * F.col("share")).alias(name) for name in ("amount", "part")]
-    waves = [Checkpointed(moving, part=total("part"))]
-    with RepeatedLookup(shares, ["src", _CURRENCY]) as outgoing:
-        while waves[-1].metrics["part"] > tolerance and len(waves) < max_hops:
-            moving = (
-                outgoing.join(waves[-1].rows.withColumnRenamed("node", "src"), waves[-1].count)
-                .groupBy(F.col("dst").alias("node"), _CURRENCY)
-                .agg(*onward, (F.max("hops") + 1).alias("hops"))
+    stretches = shortfalls.selectExpr(
+        *_ACCOUNT,
+        "payment",
+        "is_reversed",
+        "if(is_reversed, received, paid - coalesce(own_before, 0)) - amount AS start",
+        "if(is_reversed, received, paid - own) AS end",
+    ).where("start < end")
+    stretch = F.struct("start", "end", "payment")
+    current = running_totals(
+        stretches.withColumns({"coming": F.when(is_received, stretch), "going": F.when(~is_received, stretch)}),
+        _ACCOUNT,
+        ["start", "is_reversed"],
+        receipt=Total("coming", kind="max"),
+        onward=Total("going", kind="max"),
+    )
+    # Where a receipt and a payment start together, the payment comes first and still meets the receipt before.
+    return Staged(
+        current.where("start < receipt.end AND start < onward.end").selectExpr(
+            "receipt.payment",
+            "start - receipt.start AS lowest",
+            "least(receipt.end, onward.end) - receipt.start AS highest",
+            "onward.payment AS next_payment",
+            "receipt.start - onward.start AS shift",
+        )
+    )
+
+
+def _followed(parcels: DataFrame, handovers: Counted) -> Counted:
+    """Hand ranges of payments on until none moves. Per ``payment``: its ``traced`` amount and the fewest ``hops``."""
+    waves, merged = [Checkpointed(parcels)], []
+    with RepeatedLookup(handovers.rows, ["payment"]) as onward:
+        while (last := waves[-1]).count:
+            moved = onward.join(last.rows, last.count).selectExpr(
+                "next_payment AS payment",
+                "greatest(low, lowest) + shift AS low",
+                "least(high, highest) + shift AS high",
+                "hops + 1 AS hops",
             )
-            waves.append(Checkpointed(moving, part=total("part")))
-    return [wave.rows for wave in waves]
+            waves.append(Checkpointed(moved.where("low < high")))
+            if len(waves) > _HOPS_PER_MERGE:
+                merged, waves = [*merged, _merged(waves[:-1])], waves[-1:]
+    with _merged(merged + waves) as ranges:
+        totals = F.expr("sum(high - low) AS traced"), F.min("hops").alias("hops")
+        return Staged(ranges.rows.groupBy("payment").agg(*totals))
+
+
+def _merged(parts: list[Counted]) -> Counted:
+    whole = Staged(union_all([part.rows for part in parts]))
+    for part in parts:
+        part.discard()
+    return whole
