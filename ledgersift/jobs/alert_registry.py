@@ -27,7 +27,7 @@ class AlertRegistry:
         )
         if self._table.exists():
             named = reports.select("acct_id").distinct()
-            known = self._table.read(lambda rows: rows.join(named, "acct_id", "left_semi"))
+            known = self._table.read(narrow=lambda rows: rows.join(named, "acct_id", "left_semi"))
             earlier = known.withColumn("event_date", F.explode_outer("event_dates")).drop("event_dates")
             reports = reports.unionByName(earlier)
         accounts = reports.groupBy("acct_id").agg(

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -16,15 +17,25 @@ _DEFAULTS = {
     MIN_SLICE_ROWS: 80_000,
 }
 
-# Streams hold state for every account, which is too much for the default store on the executors' heaps.
-_ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
 
 def setting(spark: SparkSession, name: str) -> int:
     """Return one of the library's settings, which any session may override."""
     return int(spark.conf.get(name, str(_DEFAULTS[name])))
 
 
+@contextmanager
+def preferring(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """For the length of a block, apply those of the settings that the session has not made itself."""
+    open_names = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in open_names:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in open_names:
+            spark.conf.unset(name)
+
+
 def build_session(master: str | None = None, options: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Without ``master``, the cluster is left to ``spark-submit``."""
     builder = SparkSession.builder.appName("ledgersift").config(
@@ -33,8 +44,6 @@ def build_session(master: str | None = None, options: Mapping[str, str] | None =
             "spark.ui.showConsoleProgress": "false",
             "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
             "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-            "spark.sql.streaming.stateStore.providerClass": _ROCKSDB_STATE_STORE,
-            "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
             **(options or {}),
         }

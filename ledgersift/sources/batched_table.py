@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import asdict, dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -17,6 +17,7 @@ DELETED = "_deleted"
 MERGE_EVERY = 8
 
 _VERSION = "_version"
+_PART = "part"
 
 
 @dataclass
@@ -51,11 +52,16 @@ class BatchedTable:
 
     To keep the folders few, every 8th write takes in the seven before it, every 64th also the seven
     larger ones before those, and so on. A row is thus rewritten only a handful of times in its life.
+
+    ``part`` computes a whole number from a row, such as its day. The rows are partitioned by it, and
+    a read of some ``parts`` opens no file of the others.
     """
 
-    def __init__(self, spark: SparkSession, path: str, merge_every: int = MERGE_EVERY) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, merge_every: int = MERGE_EVERY, part: Column | None = None
+    ) -> None:
         self.spark, self.path = spark, str(path)
-        self._merge_every = merge_every
+        self._merge_every, self._part = merge_every, part
         self._data, self._manifests = files.join(path, "data"), files.join(path, "manifests")
 
     def batches(self) -> set[int]:
@@ -66,10 +72,10 @@ class BatchedTable:
         """Tell whether anything has been written yet."""
         return self._manifest().version > 0
 
-    def read(self) -> DataFrame:
+    def read(self, parts: Collection[int] | None = None) -> DataFrame:
         """The table as it is now; later writes do not change the returned rows."""
         manifest = self._manifest()
-        return self._scan(manifest, manifest.folders)
+        return self._scan(manifest, manifest.folders, parts)
 
     def write(self, rows: DataFrame, batches: Iterable[int]) -> None:
         """Add the rows that stem from the given batches, unless the table holds them already."""
@@ -87,7 +93,10 @@ class BatchedTable:
             stored = self._compact(self._scan(manifest, taken_in).unionByName(stored), is_whole_table=not kept)
 
         folder = f"{version:010d}-{uuid.uuid4().hex[:8]}"
-        stored.write.parquet(files.join(self._data, folder))
+        writer = stored.write
+        if self._part is not None:
+            writer = stored.withColumn(_PART, self._part).hint("rebalance", _PART).write.partitionBy(_PART)
+        writer.parquet(files.join(self._data, folder))
         updated = _Manifest(version, _runs(batches | manifest.batches), [*kept, folder], stored.schema.jsonValue())
         files.publish_text(self.spark, files.join(self._manifests, updated.file_name), json.dumps(asdict(updated)))
 
@@ -115,11 +124,16 @@ class BatchedTable:
         newest = files.last_match(self.spark, files.join(self._manifests, "*.json"))
         return _Manifest(**json.loads(files.read_text(self.spark, newest))) if newest else _Manifest()
 
-    def _scan(self, manifest: _Manifest, folders: Sequence[str]) -> DataFrame:
+    def _scan(self, manifest: _Manifest, folders: Sequence[str], parts: Collection[int] | None = None) -> DataFrame:
         if not folders:
             raise FileNotFoundError(f"nothing has been written to {self.path} yet")
         paths = [files.join(self._data, folder) for folder in folders]
-        return self.spark.read.schema(StructType.fromJson(manifest.schema)).parquet(*paths)
+        if parts is not None:
+            wanted = {f"{_PART}={part}" for part in parts}
+            listed = ((path, name) for path in paths for name in files.list_folder(self.spark, path))
+            paths = [files.join(path, name) for path, name in listed if name in wanted]
+        reader = self.spark.read.schema(StructType.fromJson(manifest.schema))
+        return reader.option("recursiveFileLookup", True).parquet(*paths)
 
 
 class UpsertTable(BatchedTable):
@@ -129,18 +143,27 @@ class UpsertTable(BatchedTable):
     ``_deleted`` column is true removes its key.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], merge_every: int = MERGE_EVERY) -> None:
-        super().__init__(spark, path, merge_every)
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        key: Sequence[str],
+        merge_every: int = MERGE_EVERY,
+        part: Column | None = None,
+    ) -> None:
+        super().__init__(spark, path, merge_every, part)
         self.key = list(key)
 
-    def read(self, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+    def read(
+        self, parts: Collection[int] | None = None, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> DataFrame:
         """The current row of every key.
 
         ``narrow`` filters the stored rows before they are shuffled to pick the newest. Whenever it
-        keeps a row, it must keep the newer rows of that key too.
+        and ``parts`` keep a row, they must keep the newer rows of that key too.
         """
         manifest = self._manifest()
-        rows = narrow(self._scan(manifest, manifest.folders))
+        rows = narrow(self._scan(manifest, manifest.folders, parts))
         current = self._compact(rows, is_whole_table=False) if len(manifest.folders) > 1 else rows
         return current.where(~F.col(DELETED)).drop(_VERSION, DELETED)
 

@@ -10,11 +10,10 @@ from ledgersift.functions.times import SECONDS_PER_HOUR, period_start
 from ledgersift.ml.scoring import score
 from ledgersift.ml.tree_model import TreeModel
 from ledgersift.operators.features import features_from_totals, leg_totals, unusual_channel
-from ledgersift.operators.joins import can_broadcast
 from ledgersift.operators.ledger import legs_of, typed_transfers
 from ledgersift.operators.roster import roster_keys
 from ledgersift.sources.batched_table import UpsertTable
-from ledgersift.sources.scratch import Staged
+from ledgersift.sources.scratch import materialize
 from ledgersift.streaming.job import StreamJob
 
 
@@ -38,23 +37,21 @@ class AccountFeatureStream(StreamJob):
 
 
 class RosterScoreStream(StreamJob):
-    """Scores a watched account again whenever one of its transfers arrives."""
+    """Scores a watched account again whenever one of its transfers arrives.
+
+    The state covers all accounts, so one that joins the roster at a restart is scored on its whole history.
+    """
 
     def __init__(self, spark: SparkSession, path: str, roster: DataFrame, model: TreeModel) -> None:
         super().__init__(UpsertTable(spark, path, key=["acct_id"]))
-        self._watched = Staged(roster_keys(roster).select("acct_id"))
-        self._filters_legs = can_broadcast(spark, self._watched.count)
+        self._watched = materialize(roster_keys(roster).select("acct_id"))
         self._model = model
 
     def transform(self, raw: DataFrame) -> DataFrame:
-        # A roster too large to broadcast is applied after aggregating, when no account is hot any more.
-        legs = legs_of(raw)
-        if self._filters_legs:
-            legs = legs.join(F.broadcast(self._watched.rows), "acct_id", "left_semi")
-        return _running_features(legs)
+        return _running_features(legs_of(raw))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        watched = batch if self._filters_legs else batch.join(self._watched.rows, "acct_id", "left_semi")
+        watched = batch.join(self._watched, "acct_id", "left_semi")
         scores = score(watched, self._model).select("acct_id", "txn_count", "probability", "label")
         self.table.write(scores, [batch_id])
 

@@ -11,6 +11,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from ledgersift.session import preferring
 from ledgersift.sources import files
 from ledgersift.sources.batched_table import BatchedTable
 from ledgersift.sources.inputs import TRANSFER_SCHEMA, conform_transfers
@@ -18,6 +19,13 @@ from ledgersift.sources.inputs import TRANSFER_SCHEMA, conform_transfers
 FILES_PER_BATCH = 10_000
 REPLAY_BATCHES = 3
 
+# Streams hold state for every account, which is too much for the default store on the executors' heaps.
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 class StreamJob(ABC):
     """A job that reads transfer files as they land in a folder and keeps ``table`` current.
@@ -47,14 +55,15 @@ class StreamJob(ABC):
     ) -> StreamingQuery:
         """Start or resume. Without an ``interval`` such as ``"1 minute"``, stop after the present files."""
         reader = self.spark.readStream.schema(TRANSFER_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
-        return (
+        writer = (
             self.transform(conform_transfers(reader.parquet(str(landing))))
             .writeStream.outputMode("update")
             .foreachBatch(self._take_batch)
             .option("checkpointLocation", files.join(self.table.path, "checkpoint"))
             .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
-            .start()
         )
+        with preferring(self.spark, _STATE_ON_DISK):
+            return writer.start()
 
     def replay(self, history: str, batches: int = REPLAY_BATCHES) -> DataFrame:
         """Run a stored Parquet table of transfers through the job in several batches; return the result.

@@ -1,16 +1,19 @@
 """Jobs that append rows: distinct transfers, notices on reported accounts, and returned payments.
 
 What these jobs must remember grows with the whole history, which is too much for a state store. They
-look it up in their own Parquet tables instead, reading only the days that a batch can match.
+look it up in their own Parquet tables instead, opening only the days that a batch can match.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgersift.functions.times import SECONDS_PER_DAY, day_number, seconds
-from ledgersift.operators.joins import can_broadcast, lookup
+from ledgersift.operators.joins import lookup
 from ledgersift.operators.labels import reported_accounts
 from ledgersift.operators.ledger import legs_of, timed_payments, typed_transfers
 from ledgersift.sources import files
@@ -20,38 +23,44 @@ from ledgersift.sources.scratch import Staged
 from ledgersift.streaming.job import StreamJob
 
 
-def _stored_near(table: BatchedTable, arrived: Staged, day: str, reach: int = 0) -> DataFrame:
+def _stored_near(table: BatchedTable, arrived: Staged, reach: int = 0) -> DataFrame:
     """The stored rows within ``reach`` days of the ``days`` measured on a batch."""
-    days = {known + offset for known in arrived.metrics["days"] for offset in range(-reach, reach + 1)}
-    return table.read().where(F.col(day).isin(days))
+    return table.read({day + offset for day in arrived.metrics["days"] for offset in range(-reach, reach + 1)})
+
+
+@contextmanager
+def _not_yet_stored(table: BatchedTable, arrived: Staged) -> Iterator[DataFrame]:
+    """The rows of a batch that equal no stored row, with null equal to null.
 
+    Hashes are compared first, and whole rows only where the hashes agree.
+    """
+    rows = arrived.rows
+    if not table.exists():
+        yield rows
+        return
+    digest = F.xxhash64(*rows.columns).alias("digest")
+    stored = _stored_near(table, arrived).select(rows.columns)
+    with Staged(rows.select(digest).join(stored.select(digest), "digest").distinct()) as hits:
 
-def _not_yet_stored(table: BatchedTable, arrived: Staged, day: str) -> DataFrame:
-    """The rows of a batch that equal no stored row, with null equal to null, in the order of their days."""
-    fresh = arrived.rows
-    if table.exists():
-        stored = _stored_near(table, arrived, day)
-        if can_broadcast(table.spark, arrived.count):
-            # A small batch's hashes thin out the history at the scan; the comparison below stays exact.
-            digest = F.xxhash64(*fresh.columns).alias("digest")
-            stored = stored.select("*", digest).join(F.broadcast(fresh.select(digest)), "digest", "left_semi")
-        same = [F.col(f"fresh.{name}").eqNullSafe(F.col(f"stored.{name}")) for name in fresh.columns]
-        fresh = fresh.alias("fresh").join(stored.alias("stored"), same, "left_anti")
-    return fresh.sortWithinPartitions(day)
+        def among_hits(side: DataFrame, how: str = "left_semi") -> DataFrame:
+            return lookup(side.select("*", digest), hits.rows, "digest", how, size=hits.count).select(rows.columns)
+
+        yield among_hits(rows, "left_anti").union(among_hits(rows).subtract(among_hits(stored))) if hits.count else rows
 
 
 class DistinctTransferStream(StreamJob):
     """Lands each transfer once, however often and however much later the source sends it again."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        super().__init__(BatchedTable(spark, path))
+        super().__init__(BatchedTable(spark, path, part=F.col("txn_date")))
 
     def transform(self, raw: DataFrame) -> DataFrame:
         return raw.select(*TRANSFER_IDENTITY)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         with Staged(batch.distinct(), days=F.collect_set("txn_date")) as arrived:
-            self.table.write(_not_yet_stored(self.table, arrived, "txn_date"), [batch_id])
+            with _not_yet_stored(self.table, arrived) as fresh:
+                self.table.write(fresh, [batch_id])
 
 
 class AlertedLegStream(StreamJob):
@@ -76,7 +85,7 @@ class ReturnedTransferStream(StreamJob):
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         super().__init__(BatchedTable(spark, path))
-        self._seen = BatchedTable(spark, files.join(path, "seen"))
+        self._seen = BatchedTable(spark, files.join(path, "seen"), part=F.col("day"))
 
     def transform(self, raw: DataFrame) -> DataFrame:
         return timed_payments(typed_transfers(raw)).select("from_acct", "to_acct", "currency_type", "amount", "txn_ts")
@@ -84,10 +93,10 @@ class ReturnedTransferStream(StreamJob):
     def store(self, batch: DataFrame, batch_id: int) -> None:
         dated = batch.distinct().withColumn("day", day_number(F.col("txn_ts")))
         with Staged(dated, days=F.collect_set("day")) as arrived:
-            fresh = _not_yet_stored(self._seen, arrived, "day")
-            self._seen.write(fresh.withColumn("batch", F.lit(batch_id)), [batch_id])
+            with _not_yet_stored(self._seen, arrived) as fresh:
+                self._seen.write(fresh.withColumn("batch", F.lit(batch_id)), [batch_id])
             # Matches are read from the stored payments, so a stop between the two writes loses none.
-            self.table.write(_new_matches(_stored_near(self._seen, arrived, "day", reach=1), batch_id), [batch_id])
+            self.table.write(_new_matches(_stored_near(self._seen, arrived, reach=1), batch_id), [batch_id])
 
 
 def _new_matches(payments: DataFrame, batch_id: int) -> DataFrame:

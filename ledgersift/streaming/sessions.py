@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgersift.functions.numeric import sum_if
-from ledgersift.functions.times import period_start, seconds
+from ledgersift.functions.times import day_number, period_start, seconds
 from ledgersift.operators.joins import can_broadcast
 from ledgersift.operators.ledger import legs_of
 from ledgersift.sources.batched_table import DELETED, UpsertTable
@@ -17,23 +17,31 @@ QUIET_SECONDS = 1_800
 
 _MEASURES = ("legs", "in_amt", "out_amt")
 
+# The partition of the few sessions that last through two midnights. No day has this number.
+_LONG_SESSIONS = -(2**31)
+
 
 class SessionStream(StreamJob):
     """Keeps each account's sessions: runs of legs with at most ``quiet_seconds`` between them.
 
     Spark's own session windows report a session only after a watermark has closed it for good, so
-    this job merges each batch into the stored sessions instead.
+    this job merges each batch into the stored sessions instead. They are partitioned by the day on
+    which they start, and a batch opens only the days around its own, and the long sessions.
     """
 
     def __init__(self, spark: SparkSession, path: str, quiet_seconds: int = QUIET_SECONDS) -> None:
-        super().__init__(UpsertTable(spark, path, key=["acct_id", "session_start"]))
+        first_day, last_day = day_number(F.col("session_start")), day_number(F.col("session_end"))
+        part = F.when(last_day - first_day <= 1, first_day).otherwise(_LONG_SESSIONS)
+        super().__init__(UpsertTable(spark, path, key=["acct_id", "session_start"], part=part))
         self._quiet_seconds = quiet_seconds
 
     def transform(self, raw: DataFrame) -> DataFrame:
         return legs_of(raw).select("acct_id", "direction", "amount", "txn_ts")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        with Staged(self._fragments(batch)) as arrived:
+        quiet = seconds(self._quiet_seconds)
+        reach = F.array(day_number(F.col("session_start") - quiet), day_number(F.col("session_end") + quiet))
+        with Staged(self._fragments(batch), reaches=F.collect_set(reach)) as arrived:
             pieces = arrived.rows.withColumn("is_new", F.lit(True))
             if self.table.exists():
                 pieces = pieces.unionByName(self._stored_around(arrived).withColumn("is_new", F.lit(False)))
@@ -66,9 +74,12 @@ class SessionStream(StreamJob):
         )
         if can_broadcast(self.spark, fragments.count):
             spans = F.broadcast(spans)
-        # A session only ever grows, so this filter never keeps an old version without the newer ones.
+        # A session only ever grows, so these filters never keep an old version without the newer ones.
+        days = {day for first, last in fragments.metrics["reaches"] for day in range(first - 1, last + 1)}
         overlaps = "session_end >= earliest AND session_start <= latest"
-        return self.table.read(lambda rows: rows.join(spans, "acct_id").where(overlaps).drop("earliest", "latest"))
+        return self.table.read(
+            days | {_LONG_SESSIONS}, lambda rows: rows.join(spans, "acct_id").where(overlaps).drop("earliest", "latest")
+        )
 
     def _changes(self, pieces: DataFrame) -> DataFrame:
         """The sessions that hold a new piece, and deletions for the stored sessions that they absorb."""

@@ -1,10 +1,17 @@
 """Streams are stopped at the worst moment: after a batch is stored, before Spark has noted that."""
 
+import shutil
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from ledgersift.streaming.aggregates import AccountFeatureStream, HourlyChannelStream
-from ledgersift.streaming.landing import DistinctTransferStream, ReturnedTransferStream
+from ledgersift.ml.tree_model import TreeModel
+from ledgersift.plans.dataset import SCHEMAS, Dataset
+from ledgersift.session import BROADCAST_ROWS
+from ledgersift.sources.tabular import local_table
+from ledgersift.streaming.aggregates import AccountFeatureStream, HourlyChannelStream, RosterScoreStream
+from ledgersift.streaming.landing import AlertedLegStream, DistinctTransferStream, ReturnedTransferStream
 from ledgersift.streaming.sessions import SessionStream
 from tests.comparison import assert_same_rows, defined
 from tests.samples import land, transfer
@@ -20,38 +27,88 @@ DELIVERIES = [
 ]
 
 
+def stream_inputs(job, bank) -> list:
+    needs = {RosterScoreStream: [bank.table("roster"), bank.newest_model], AlertedLegStream: [bank.table("alerts")]}
+    return needs.get(job, [])
+
+
+@pytest.fixture
+def small_bank(spark, data_root, tmp_path) -> Dataset:
+    """All deliveries as one table, with a roster, alerts and models."""
+    land(tmp_path, "transfers", [row for rows in DELIVERIES for row in rows])
+    for name in ("risk_models", "tree_nodes"):
+        shutil.copy(data_root / "sf0.001" / f"{name}.parquet", tmp_path)
+    for name, rows in {"roster": [("a", 0, None), ("c", 0, None)], "alerts": [("a", 50, 1), ("d", None, 1)]}.items():
+        pq.write_table(local_table(spark, rows, SCHEMAS[name]).toArrow(), tmp_path / f"{name}.parquet")
+    return Dataset(spark, tmp_path)
+
+
 @pytest.mark.parametrize(
     ("job", "definition"),
     [
         (DistinctTransferStream, "stream_ingest_distinct_transfers"),
         (AccountFeatureStream, "stream_account_features"),
+        (RosterScoreStream, "stream_roster_scores"),
         (HourlyChannelStream, "stream_hourly_channel_totals"),
+        (AlertedLegStream, "stream_alerted_account_legs"),
         (SessionStream, "stream_account_sessions"),
         (ReturnedTransferStream, "stream_returned_transfers"),
     ],
 )
-def test_a_restart_neither_loses_nor_doubles_rows(spark, tmp_path, job, definition):
+def test_a_restart_neither_loses_nor_doubles_rows(spark, small_bank, tmp_path, job, definition):
     class Stopping(job):
         def store(self, batch, batch_id):
             super().store(batch, batch_id)
             if batch_id == 1:
                 raise RuntimeError("power cut")
 
-    landing, output = tmp_path / "landing", tmp_path / "output"
+    landing, output, inputs = tmp_path / "landing", tmp_path / "output", stream_inputs(job, small_bank)
     for number, rows in enumerate(DELIVERIES[:2]):
         land(landing, f"delivery{number}", rows)
     with pytest.raises(StreamingQueryException, match="power cut"):
-        Stopping(spark, output).start(landing, files_per_batch=1).awaitTermination()
+        Stopping(spark, output, *inputs).start(landing, files_per_batch=1).awaitTermination()
 
     land(landing, "delivery2", DELIVERIES[2])
-    resumed = job(spark, output)
+    resumed = job(spark, output, *inputs)
     resumed.start(landing, files_per_batch=1).awaitTermination()
-
-    land(tmp_path, "transfers", [row for rows in DELIVERIES for row in rows])
     assert resumed.table.batches() == {0, 1, 2}
     assert_same_rows(resumed.result(), defined(definition, tmp_path))
 
 
+@pytest.mark.parametrize("broadcast_rows", [10, -1])
+def test_an_account_that_joins_the_roster_is_scored_on_its_whole_history(spark, tmp_path, configure, broadcast_rows):
+    configure(BROADCAST_ROWS, broadcast_rows)
+    for number, watched in enumerate(["b", "ab"]):
+        land(tmp_path / "landing", f"delivery{number}", DELIVERIES[number])
+        roster = local_table(spark, watched, "acct string")
+        job = RosterScoreStream(spark, tmp_path / "output", roster, TreeModel([], {}))
+        query = job.start(tmp_path / "landing")
+        query.awaitTermination()
+    assert dict(job.result().select("acct_id", "txn_count").collect()) == {"a": 4, "b": 3}
+    assert "rocksdbGetCount" in query.lastProgress.stateOperators[0].customMetrics
+
+
+@pytest.mark.parametrize("job", [DistinctTransferStream, SessionStream, ReturnedTransferStream])
+def test_a_batch_opens_no_file_of_unrelated_days(spark, tmp_path, job):
+    land(tmp_path / "landing", "first", [transfer("a", "b", day=10), transfer("a", "b", day=50)])
+    job(spark, tmp_path / "output").start(tmp_path / "landing").awaitTermination()
+    (unrelated,) = (tmp_path / "output").rglob("part=10/*.parquet")
+    unrelated.write_text("deliberately corrupted for the test")
+
+    land(tmp_path / "landing", "second", [transfer("a", "b", day=50), transfer("b", "a", day=50, time="12:10:00")])
+    resumed = job(spark, tmp_path / "output")
+    resumed.start(tmp_path / "landing").awaitTermination()
+    assert resumed.table.batches() == {0, 1}
+
+
+def test_a_session_of_many_days_is_still_extended(spark, tmp_path):
+    job = SessionStream(spark, tmp_path / "output", quiet_seconds=86_400)
+    for number, days in enumerate([(1, 2), range(3, 9), (9,)]):
+        land(tmp_path / "landing", f"delivery{number}", [transfer("a", None, day=day) for day in days])
+        job.start(tmp_path / "landing").awaitTermination()
+    assert [row.legs for row in job.result().collect()] == [9]
+
+
 def test_replaying_again_changes_nothing(spark, tmp_path):
     land(tmp_path, "transfers", [row for rows in DELIVERIES for row in rows])
     job = HourlyChannelStream(spark, tmp_path / "output")
