@@ -35,7 +35,7 @@ class FeatureStore:
         totals = partial_totals(legs_of(raw.where(F.col("load_day").isin(days))))
         if days and self._totals.exists():
             fresh = materialize(totals)
-            earlier = self._totals.read(lambda rows: rows.join(fresh, self._totals.key, "left_semi"))
+            earlier = self._totals.read(narrow=lambda rows: rows.join(fresh, self._totals.key, "left_semi"))
             totals = merge_totals(earlier.unionByName(fresh), self._totals.key)
         self._totals.write(totals, days)
 
@@ -52,7 +52,7 @@ class FeatureStore:
             # One shuffle then serves both picking the newest rows and merging those of an account.
             return rows.repartition("acct_id")
 
-        totals = self._totals.read(by_account)
+        totals = self._totals.read(narrow=by_account)
         latest = max(self.deliveries(), default=None)
         action = (
             F.when(F.col("first_load_day") == latest, "inserted")
@@ -78,13 +78,13 @@ class ScoreStore:
             accounts = self._store.features().selectExpr("*", *unscored)
         elif days:
             touched = materialize(self._store.features(touched_since=min(days)))
-            stored = self._scores.read(lambda rows: rows.join(touched, "acct_id", "left_semi"))
+            stored = self._scores.read(narrow=lambda rows: rows.join(touched, "acct_id", "left_semi"))
             old = stored.selectExpr("acct_id", "probability AS old_probability", "label AS old_label")
             accounts = touched.join(old, "acct_id", "left")
         else:
             return
         delivery = F.lit(max(days, default=None)).cast("int").alias("delivery")
-        scored = score(accounts, self._model).select(
+        scored = score(accounts, self._model.aligned_to(ALL_FEATURES)).select(
             "acct_id", "probability", "label", "old_probability", "old_label", delivery
         )
         self._scores.write(scored, days)

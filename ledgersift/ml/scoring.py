@@ -21,30 +21,35 @@ from ledgersift.ml.tree_model import TreeModel
 from ledgersift.operators.features import as_numbers
 from ledgersift.operators.joins import lookup
 from ledgersift.operators.labels import LABEL
-from ledgersift.operators.roster import imputed_features
+from ledgersift.operators.roster import imputed_inputs
 from ledgersift.sources.tabular import named
 
 cloudpickle.register_pickle_by_value(tree_walk)
 
 
-def _inputs(features: DataFrame, names: Sequence[str]) -> list[Column]:
+def _at_least_one(inputs: Sequence[Column]) -> Sequence[Column]:
     """A model without splits needs no input, but its function still has to learn the batch's length."""
-    return as_numbers(features, names) or [F.lit(0.0)]
+    return inputs or [F.lit(0.0)]
 
 
 def margin(features: DataFrame, model: TreeModel, fixed: Mapping[str, float] | None = None) -> Column:
     """The model's log-odds for the rows of ``features``. ``fixed`` gives features one value for all rows."""
-    names = model.tested_features()
-    trees, inputs = model.walkable_trees(names), _inputs(features, names)
+    inputs = as_numbers(features, model.input_columns())
     for name, value in (fixed or {}).items():
-        inputs[names.index(name)] = F.lit(value).cast("double")
+        inputs[model.tested_features().index(name)] = F.lit(value).cast("double")
+    return _margin_of(inputs, model)
+
+
+def _margin_of(inputs: Sequence[Column], model: TreeModel) -> Column:
+    """Inputs go by position, since Spark cannot tell apart names that differ only in case."""
+    trees = model.walkable_trees(model.tested_features())
 
     @F.arrow_udf("double")
     def tree_margin(*arrays: pa.Array) -> pa.Array:
         return pa.array(tree_walk.margins(trees, tree_walk.to_columns(arrays)))
 
     # The flag stops the optimiser from copying the call into filters, which would score rows twice.
-    return tree_margin.asNondeterministic()(*inputs)
+    return tree_margin.asNondeterministic()(*_at_least_one(inputs))
 
 
 def with_probability(features: DataFrame, model: TreeModel) -> DataFrame:
@@ -80,8 +85,11 @@ def score_with_each(features: DataFrame, models: Sequence[TreeModel], keep: Sequ
 
 def score_requested(roster: DataFrame, features: DataFrame, model: TreeModel) -> DataFrame:
     """Score each distinct account of a roster; an unseen one ``is_imputed`` and scored on the means of all."""
-    inputs = imputed_features(roster, features, model.tested_features())
-    return score(inputs, model).select("acct_id", "probability", "label", "is_imputed")
+    names = model.input_columns()
+    log_odds = _margin_of([F.get("inputs", place) for place in range(len(names))], model)
+    margins = imputed_inputs(roster, features, names).withColumn("margin", log_odds)
+    scores = with_decision(margins.withColumn("probability", sigmoid(F.col("margin"))), model.threshold)
+    return scores.select("acct_id", "probability", "label", "is_imputed")
 
 
 def attach_scores(roster: DataFrame, scores: DataFrame, size: int | None = None) -> DataFrame:
@@ -110,14 +118,14 @@ def attach_scores(roster: DataFrame, scores: DataFrame, size: int | None = None)
 def top_reasons(scored: DataFrame, model: TreeModel, top: int = 3) -> DataFrame:
     """For each scored account, the features whose splits raised its log-odds most, ties by name."""
     names = model.tested_features()
-    trees = model.walkable_trees(names)
+    trees = model.walkable_trees(names, with_credits=True)
 
     @F.arrow_udf("array<double>")
     def tree_contributions(*arrays: pa.Array) -> pa.Array:
         matrix = tree_walk.contributions(trees if names else [], tree_walk.to_columns(arrays))
         return pa.ListArray.from_arrays(np.arange(len(matrix) + 1) * matrix.shape[1], matrix.ravel())
 
-    credited = tree_contributions(*_inputs(scored, names))
+    credited = tree_contributions(*_at_least_one(as_numbers(scored, model.input_columns())))
     keyed = F.transform("credits", lambda credit, place: F.struct((-credit).alias("cost"), place.alias("place")))
     strongest = F.slice(F.sort_array(keyed), 1, top)
     return (
@@ -159,7 +167,9 @@ def loss_by_tree(labelled: DataFrame, models: Sequence[TreeModel]) -> DataFrame:
                 }
             )
 
-    inputs = labelled.select(F.col(LABEL).alias("_actual"), *as_numbers(labelled, names))
+    offered = {column for model in models for column in model.input_columns()}
+    numbers = as_numbers(labelled, [name if name in offered else None for name in names])
+    inputs = labelled.select(LABEL, *(number.alias(f"input_{place}") for place, number in enumerate(numbers)))
     sums = inputs.mapInArrow(sum_losses, "model_id bigint, tree_no int, loss double, rows bigint")
     # Decimals add up alike in any order, so a tree that changes no score ties exactly with the one before.
     total = F.sum(F.col("loss").cast("decimal(36,14)")).cast("double")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
@@ -29,7 +29,10 @@ Tree = Mapping[int, Node]
 
 @dataclass(frozen=True)
 class TreeModel:
-    """Trees by number, whose log-odds add up. Trees after ``best_iteration`` are stored but not used."""
+    """Trees by number, whose log-odds add up. Trees after ``best_iteration`` are stored but not used.
+
+    ``offered`` names the columns that the model may read. Without it, it reads any column of the rows it scores.
+    """
 
     feature_names: Sequence[str]
     trees: Mapping[int, Tree]
@@ -37,6 +40,15 @@ class TreeModel:
     threshold: float = DEFAULT_THRESHOLD
     model_id: int = 1
     name: str | None = None
+    offered: frozenset[str] | None = None
+
+    def aligned_to(self, feature_columns: Iterable[str]) -> TreeModel:
+        """The model for one feature table. Its other inputs are 0, even if labels of that name are joined on."""
+        return replace(self, offered=frozenset(feature_columns))
+
+    def input_columns(self) -> list[str | None]:
+        """The column behind each of the ``tested_features``, or None if none is offered."""
+        return [name if self.offered is None or name in self.offered else None for name in self.tested_features()]
 
     def scoring_trees(self) -> dict[int, Tree]:
         """The trees that a score adds up, in order."""
@@ -57,9 +69,10 @@ class TreeModel:
         """The features that a score can depend on, by name."""
         return sorted(self.split_counts())
 
-    def walkable_trees(self, inputs: Sequence[str]) -> list[WalkableTree]:
-        """Prepare the scoring trees for rows whose columns are ``inputs``."""
-        return [_walkable(tree, inputs) for tree in self.scoring_trees().values()]
+    def walkable_trees(self, inputs: Sequence[str], with_credits: bool = False) -> list[WalkableTree]:
+        """Prepare the scoring trees for rows whose columns are ``inputs``. Only explanations need the credits."""
+        trees = [_walkable(tree, inputs) for tree in self.scoring_trees().values()]
+        return trees if with_credits else [tree._replace(credits=None) for tree in trees]
 
 
 def _walkable(tree: Tree, inputs: Sequence[str]) -> WalkableTree:

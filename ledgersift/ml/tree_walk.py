@@ -26,7 +26,7 @@ class WalkableTree(NamedTuple):
 
     root: Split | int
     values: np.ndarray
-    credits: np.ndarray
+    credits: np.ndarray | None
 
     def exits(self, columns: Sequence[np.ndarray]) -> np.ndarray:
         """The exit that each row reaches. A NaN input takes the low side."""

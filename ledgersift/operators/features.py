@@ -171,19 +171,19 @@ def features_from_partial_totals(totals: DataFrame) -> DataFrame:
     return features_from_totals(merge_totals(totals, ["acct_id"], channels), keep=["first_load_day", "last_load_day"])
 
 
-def as_numbers(features: DataFrame, names: Sequence[str]) -> list[Column]:
+def as_numbers(features: DataFrame, names: Sequence[str | None]) -> list[Column]:
     """Align a table to a list of model inputs: timestamps become epoch seconds, and absent names 0."""
     types = dict(features.dtypes)
     return [_as_number(name, types.get(name)) for name in names]
 
 
 @cache
-def _as_number(name: str, kind: str | None) -> Column:
+def _as_number(name: str | None, kind: str | None) -> Column:
     column = F.lit(0) if kind in (None, "string") else named(name)
-    return (epoch_seconds(column) if kind == "timestamp_ntz" else column).cast("double").alias(name)
+    return (epoch_seconds(column) if kind == "timestamp_ntz" else column).cast("double")
 
 
-def feature_means(features: DataFrame, names: Sequence[str]) -> dict[str, float | None]:
+def feature_means(features: DataFrame, names: Sequence[str | None]) -> dict[str | None, float | None]:
     """The mean of each named feature over all accounts, nulls skipped."""
     return dict(zip(names, features.agg(*map(F.avg, as_numbers(features, names))).first())) if names else {}
 

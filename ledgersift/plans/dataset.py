@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgersift.ml.model_store import load_models, load_newest_model
 from ledgersift.ml.tree_model import TreeModel
-from ledgersift.operators.features import account_features
+from ledgersift.operators.features import ALL_FEATURES, account_features
 from ledgersift.operators.labels import with_labels
 from ledgersift.operators.ledger import account_legs, typed_transfers
 from ledgersift.sources import files
@@ -21,6 +21,7 @@ SCHEMAS = {
     "alerts": "acct string, event_date int, load_day int",
     "roster": "acct string, label int, note string",
     "list_files": "file_id bigint, kind string, body string",
+    "opening_balances": "deposit_id bigint, acct string, currency_type string, balance string",
 }
 
 
@@ -74,13 +75,13 @@ class Dataset:
 
     @cached_property
     def models(self) -> list[TreeModel]:
-        """The stored models, oldest first."""
-        return load_models(self.spark, self.folder)
+        """The stored models, oldest first. They read the standard features and never a label."""
+        return [model.aligned_to(ALL_FEATURES) for model in load_models(self.spark, self.folder)]
 
     @cached_property
     def newest_model(self) -> TreeModel:
         """The stored model with the greatest ``model_id``."""
-        return load_newest_model(self.spark, self.folder)
+        return load_newest_model(self.spark, self.folder).aligned_to(ALL_FEATURES)
 
 
 def output_path(spark: SparkSession, output: str | None, *names: str) -> str:
