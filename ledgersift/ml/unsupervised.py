@@ -22,13 +22,20 @@ def _stable_numbers() -> Column:
     return F.array(*NUMERIC_FEATURES).cast("array<float>").cast("array<double>")
 
 
-def with_segments(scaled: DataFrame, segments: int = SEGMENTS, seed: int = SEED) -> DataFrame:
-    """Add each account's k-means ``segment``. There are fewer segments only if so few accounts differ."""
+def with_segments(
+    scaled: DataFrame, segments: int = SEGMENTS, seed: int = SEED, tolerance: float = 0.01, max_steps: int = 300
+) -> DataFrame:
+    """Add each account's k-means ``segment``. There are fewer segments only if so few accounts differ.
+
+    The search ends when no centre moves by more than ``tolerance`` deviations, or after ``max_steps``.
+    """
     segments = scaled.select(F.xxhash64(_stable_numbers())).distinct().limit(segments).count()
     if segments < 2:
         return scaled.withColumn("segment", F.lit(0))
     rows, _ = fitting_rows(scaled, _stable_numbers())
-    learner = KMeans(featuresCol=VECTOR, predictionCol="segment", k=segments, seed=seed, maxIter=20, tol=0.01)
+    learner = KMeans(
+        featuresCol=VECTOR, predictionCol="segment", k=segments, seed=seed, maxIter=max_steps, tol=tolerance
+    )
     vectors = scaled.withColumn(VECTOR, array_to_vector(_stable_numbers()))
     return learner.fit(rows).transform(vectors).drop(VECTOR)
 
