@@ -37,6 +37,8 @@ def run_query(spark: SparkSession, name: str, data_dir: str, output: str | None,
     """Run a named query on a data folder, and show or save its result."""
     query = named_queries()[name]
     stores_results = "output" in inspect.signature(query).parameters
+    if stores_results and output is None:
+        raise SystemExit(f"{name} stores results; name a folder for them with --output")
     result = query(spark, data_dir, output) if stores_results else query(spark, data_dir)
     if save:
         result.write.parquet(save)
@@ -76,12 +78,12 @@ def _parser() -> argparse.ArgumentParser:
     stream = command("stream", run_stream, "keep a table current while files of transfers land")
     command("list", None, "list the named queries")
 
-    for reader in (run, ingest, features):
+    for reader in (run, ingest, features, trainset, score):
         reader.add_argument(
             "--single-line",
             dest="multiline",
             action="store_false",
-            help="no transfer field holds a line break, so large CSV files can be read in parallel",
+            help="no field holds a line break, so large CSV files can be read in parallel",
         )
     for builder in (run, features):
         builder.add_argument("--legacy-self-ratio", action="store_true", help="set self_txn_ratio to 0")

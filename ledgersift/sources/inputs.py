@@ -74,14 +74,14 @@ def select_typed(frame: DataFrame, types: dict[str, str]) -> DataFrame:
 
 def read_transfers(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
     """Read raw transfers from headed CSV or Parquet, ignoring extra columns."""
-    return read_table(spark, path, conform_transfers, multiline)
+    return read_table(spark, path, conform_transfers, multiline, spread=True)
 
 
-def read_alerts(spark: SparkSession, path: str) -> DataFrame:
+def read_alerts(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
     """Read an alert list from headed CSV or Parquet."""
-    return read_table(spark, path, conform_alerts)
+    return read_table(spark, path, conform_alerts, multiline)
 
 
-def read_roster(spark: SparkSession, path: str) -> DataFrame:
+def read_roster(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
     """Read a roster from headed CSV or Parquet."""
-    return read_table(spark, path, conform_roster)
+    return read_table(spark, path, conform_roster, multiline)

@@ -54,6 +54,7 @@ def read_table(
     path: str,
     conform: Callable[[DataFrame], DataFrame] = lambda frame: frame,
     multiline: bool = True,
+    spread: bool = False,
 ) -> DataFrame:
     """Read files or a folder named ``*.parquet`` as Parquet, and any others as headed CSV.
 
@@ -62,7 +63,8 @@ def read_table(
     group before the groups are united.
 
     A CSV file that may hold quoted line breaks cannot be divided between tasks. Pass
-    ``multiline=False`` for very large files that are known to hold none.
+    ``multiline=False`` for very large files that are known to hold none. With ``spread``, the parsed
+    rows of fewer such files than cores are dealt to all cores, for work that costs more than parsing.
     """
     paths = [str(path)] if str(path).endswith(".parquet") else data_files(spark, path)
     if paths and all(name.endswith(".parquet") for name in paths):
@@ -82,7 +84,9 @@ def read_table(
         reader = spark.read.schema(schema).options(**CSV_OPTIONS, multiLine=multiline)
         frame = reader.csv(str(path) if len(by_header) == 1 else group)
         parts.append(conform(frame))
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
+    rows = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
+    cores = spark.sparkContext.defaultParallelism
+    return rows.repartition(cores) if spread and multiline and len(paths) < cores else rows
 
 
 def _read_header(spark: SparkSession, path: str) -> tuple[str, ...]:
