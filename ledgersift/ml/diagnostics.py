@@ -11,10 +11,16 @@ from pyspark.sql import functions as F
 
 from ledgersift.functions.numeric import index_pairs, margin_loss, sigmoid
 from ledgersift.ml.metrics import confusion_counts, rates
-from ledgersift.ml.scoring import margin
+from ledgersift.ml.scoring import margin, score
 from ledgersift.ml.tree_model import TreeModel
-from ledgersift.operators.features import NUMERIC_FEATURES, feature_means
-from ledgersift.operators.labels import LABEL
+from ledgersift.operators.features import (
+    ALL_FEATURES,
+    NUMERIC_FEATURES,
+    feature_means,
+    features_from_partial_totals,
+    partial_totals,
+)
+from ledgersift.operators.labels import LABEL, with_labels
 from ledgersift.operators.ordered import ranked
 from ledgersift.sources.scratch import Staged, materialize
 
@@ -24,14 +30,15 @@ REVIEW_FEATURES = ("txn_count", "total_amt", "night_txn_ratio", "last_txn")
 _QUANTILE_ERROR = 0.001
 
 
-def confusion_by_main_channel(scored: DataFrame, legs: DataFrame) -> DataFrame:
-    """The confusion matrix of scored, labelled accounts by the channel that each uses most."""
-    main_channels = (
-        legs.groupBy("acct_id", "channel_type")
-        .count()
-        .groupBy("acct_id")
-        .agg(F.min(F.struct(-F.col("count"), "channel_type"))["channel_type"].alias("main_channel"))
-    )
+def confusion_by_main_channel(legs: DataFrame, alerts: DataFrame, model: TreeModel) -> DataFrame:
+    """A model's confusion matrix by the channel that each account uses most.
+
+    The legs are read once, into totals per account and channel, which give both features and main channel.
+    """
+    totals = materialize(partial_totals(legs, by=["channel_type"]))
+    scored = score(with_labels(features_from_partial_totals(totals), alerts), model.aligned_to(ALL_FEATURES))
+    busiest = F.min(F.struct(-F.col("txn_count"), "channel_type"))["channel_type"]
+    main_channels = totals.groupBy("acct_id").agg(busiest.alias("main_channel"))
     counts = scored.join(main_channels, "acct_id").groupBy("main_channel").agg(*confusion_counts())
     return counts.select("*", *rates("precision", "recall", "false_positive_rate"))
 

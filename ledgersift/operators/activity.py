@@ -25,19 +25,20 @@ def active_period_profile(legs: DataFrame) -> DataFrame:
     hour = F.col("txn_hour")
     parts = {name: hour.between(first, last) for name, (first, last) in DAY_PARTS.items()}
     parts |= {"night": night_flag(hour) == 1, "no_hour": hour.isNull()}
-    by_hour = (
-        legs.groupBy("acct_id", "txn_hour")
-        .agg(F.count("*").alias("legs"))
+    # Each leg is counted once under its hour, and once under its date with a weight of 0, in one scan.
+    return (
+        legs.selectExpr("acct_id", "stack(2, txn_hour, NULL, 1, NULL, txn_date, 0) AS (txn_hour, txn_date, legs)")
+        .groupBy("acct_id", "txn_hour", "txn_date")
+        .agg(F.sum("legs").alias("legs"))
         .groupBy("acct_id")
         .agg(
             *((sum_if(within, "legs") / F.sum("legs")).alias(f"{name}_ratio") for name, within in parts.items()),
             # One number orders the hours by their legs, and equally busy ones from the earliest.
             F.max_by(hour, F.col("legs") * 24 - hour).alias("peak_hour"),
             F.count(hour).alias("active_hours"),
+            F.count("txn_date").alias("active_dates"),
         )
     )
-    by_date = legs.groupBy("acct_id").agg(F.count_distinct("txn_date").alias("active_dates"))
-    return by_hour.join(by_date, "acct_id")
 
 
 def rolling_activity(legs: DataFrame) -> DataFrame:
