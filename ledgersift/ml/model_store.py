@@ -9,6 +9,7 @@ from __future__ import annotations
 import json
 import math
 from collections import defaultdict
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -78,6 +79,13 @@ def save_model(spark: SparkSession, model: TreeModel, folder: str) -> None:
     write(MODELS_TABLE, [description], MODELS_SCHEMA)
 
 
+def copy_models(spark: SparkSession, folders: Sequence[str], target: str) -> None:
+    """Write the rows of several model folders, unchanged, into a new one."""
+    for table, schema in ((NODES_TABLE, NODES_SCHEMA), (MODELS_TABLE, MODELS_SCHEMA)):
+        rows = spark.read.schema(schema).parquet(*(files.join(folder, table) for folder in folders))
+        rows.write.parquet(files.join(target, table))
+
+
 def load_models(spark: SparkSession, folder: str) -> list[TreeModel]:
     """Load every model of a folder, oldest first."""
     return _with_trees(spark, folder, _read(spark, folder, MODELS_TABLE, MODELS_SCHEMA))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgersift.jobs import stages
-from ledgersift.operators import activity, amounts, counterparties, history
+from ledgersift.operators import activity, amounts, balances, counterparties, history
 from ledgersift.plans.dataset import Dataset, output_path
 
 
@@ -20,6 +20,12 @@ def features_before_alert(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.features_before_alert(data.legs, data.table("alerts"))
 
 
+def account_balance_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Roll opening balances forward through all transfers, to show how much money each account holds."""
+    data = Dataset(spark, data_dir)
+    return balances.balance_profile(data.transfers, data.table("opening_balances"))
+
+
 def active_period_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe at which times of day, and on how many dates, each account is active."""
     return activity.active_period_profile(Dataset(spark, data_dir).legs)

@@ -4,10 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgersift.graph import communities, components, cycles, funds, proximity, similarity
+from ledgersift.graph import communities, components, cycles, funds, proximity, relays, similarity
 from ledgersift.graph.network import Network
+from ledgersift.graph.ring_growth import ring_growth
+from ledgersift.jobs.snapshots import snapshot_days
 from ledgersift.operators.counterparties import exposure_to
 from ledgersift.operators.labels import LABEL, reported_accounts, with_labels
+from ledgersift.operators.ledger import delivery_days
 from ledgersift.plans.dataset import Dataset
 
 
@@ -50,6 +53,17 @@ def alerted_rings(spark: SparkSession, data_dir: str) -> DataFrame:
     return components.alerted_rings(data.transfers, data.table("alerts"))
 
 
+def alerted_ring_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show per snapshot day which cases of alerted accounts are new, have grown or have merged."""
+    data = Dataset(spark, data_dir)
+    return ring_growth(data.transfers, data.table("alerts"), snapshot_days(delivery_days(data.table("transfers"))))
+
+
+def relay_chains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the chains along which one sum is handed on nearly whole, whether or not any account is alerted."""
+    return relays.relay_chains(Dataset(spark, data_dir).transfers)
+
+
 def hops_to_alert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the nearest alerted account of every account, and the number of steps to it."""
     data = Dataset(spark, data_dir)

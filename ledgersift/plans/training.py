@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgersift.jobs import stages
 from ledgersift.jobs.end_to_end import run_all
 from ledgersift.jobs.layout import RunFolder
+from ledgersift.jobs.promotion import retrain_and_promote
 from ledgersift.ml import boosting, experiments
 from ledgersift.ml.boosting import STANDARD_FIT, BoostingSettings
 from ledgersift.ml.experiments import SHORT_FIT, TUNING_FIT
@@ -84,6 +85,15 @@ def files_to_submission(
     return run_all(spark, *inputs, output_path(spark, output), settings)
 
 
+def retrain_and_promote_model(
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: BoostingSettings = STANDARD_FIT
+) -> DataFrame:
+    """Retrain, and publish the new model only if it ranks held-out accounts better than the one in service."""
+    data = Dataset(spark, data_dir)
+    output = output_path(spark, output)
+    return retrain_and_promote(spark, data.features, data.path("alerts"), data.folder, output, settings)
+
+
 def cross_validated_scores(spark: SparkSession, data_dir: str, settings: BoostingSettings = SHORT_FIT) -> DataFrame:
     """Assess the classifier on five folds, so that no account is scored by a model that saw it."""
     return experiments.cross_validate(_balanced(Dataset(spark, data_dir)), settings=settings)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Iterator
-from contextlib import closing
+from contextlib import closing, contextmanager
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -90,10 +90,17 @@ def write_json(spark: SparkSession, path: str, content: Any) -> None:
     write_text(spark, path, json.dumps(content, indent=2) + "\n")
 
 
-def publish_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a new text file that readers see either whole or not at all."""
+@contextmanager
+def published(spark: SparkSession, path: str) -> Iterator[str]:
+    """Name a draft to write, and then rename it: readers see the new file or folder either whole or not at all."""
     draft = f"{path}.{uuid.uuid4().hex}.draft"
-    write_text(spark, draft, text)
+    yield draft
     system, location = resolve(spark, path)
     if system.exists(location) or not system.rename(resolve(spark, draft)[1], location):
         raise FileExistsError(f"{path} was created by another writer")
+
+
+def publish_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a new text file that readers see either whole or not at all."""
+    with published(spark, path) as draft:
+        write_text(spark, draft, text)
