@@ -21,13 +21,13 @@ def defined(name: str, data_dir: str | Path) -> pa.Table:
         return connection.sql(definitions.statement(name)).to_arrow_table()
 
 
-def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
+def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table, tolerance: float = 1e-9) -> None:
     """Require equal columns, types and rows in any order, allowing for the rounding of doubles."""
     actual, expected = (rows.toArrow() if isinstance(rows, DataFrame) else rows for rows in (actual, expected))
     assert [(field.name, field.type) for field in actual.schema] == [
         (field.name, field.type) for field in expected.schema
     ]
-    pd.testing.assert_frame_equal(_in_order(actual), _in_order(expected), rtol=1e-9, atol=1e-9)
+    pd.testing.assert_frame_equal(_in_order(actual), _in_order(expected), rtol=1e-9, atol=tolerance)
 
 
 def _in_order(table: pa.Table) -> pd.DataFrame:

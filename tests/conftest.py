@@ -13,6 +13,9 @@ from ledgersift.session import BROADCAST_ROWS, MIN_SLICE_ROWS, build_session
 from ledgersift.sources.scratch import materialize
 from tests.samples import write_awkward_dataset
 
+# The tests run thousands of tiny jobs, for which the optimising compiler costs more than it saves.
+QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 settings.register_profile(
     "spark", max_examples=4, deadline=None, database=None, derandomize=True, suppress_health_check=list(HealthCheck)
 )
@@ -29,7 +32,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
             # A zone with daylight saving time shows up any result that depends on the session's zone.
             "spark.sql.session.timeZone": "America/New_York",
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+            "spark.driver.extraJavaOptions": f"-XX:+UseParallelGC {QUICK_COMPILER}",
         },
     )
     session.sparkContext.setLogLevel("OFF")
@@ -66,6 +69,8 @@ def small_slices(configure) -> None:
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

@@ -82,6 +82,7 @@ def _awkward_rows() -> dict[str, list]:
         "roster": [("hub", 7, ""), (None, 7, "x"), (" ", None, None), ("MIXED", 1, 'a "b",\nc'), ("Mixed", 0, None)]
         + [("time7", 0, None)] * 40,
         "list_files": [(10**9, "other", 'ACCT_ID,note\n,x\n" hub",y\nHUB\n')],
+        "opening_balances": [(-1, " hub", "TWD", "9e4"), (-2, "hub", "TWD", "12d"), (-3, "saver", None, "-5")],
         "risk_models": [(0, "no trees", [], None, '{"best_threshold": "0.1"}'), (-1, "broken", ["x"], 3, "{")],
         "tree_nodes": [
             (-1, 1, 1, "first_txn", 1_580_000_000.0, 0.25),

@@ -3,13 +3,17 @@ from itertools import combinations, pairwise
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from ledgersift.graph import communities, components, cycles, funds, proximity, similarity
+from ledgersift.graph import network as loops
 from ledgersift.graph.network import Network
+from ledgersift.graph.ring_growth import ring_growth
 from ledgersift.operators.ledger import typed_transfers
-from ledgersift.plans.network import account_communities, attribute_alerted_funds, circular_flow_groups
+from ledgersift.plans.network import account_communities, attribute_alerted_funds, circular_flow_groups, relay_chains
+from ledgersift.sources import files
 from ledgersift.sources.scratch import Checkpointed
-from tests.comparison import defined
+from tests.comparison import assert_same_rows, defined
 from tests.samples import alert_list, by_key, land, raw_transfers, transfer
 
 
@@ -62,6 +66,15 @@ def test_communities_follow_tight_groups_and_report_their_modularity(spark, tmp_
     assert found["a0"].modularity == pytest.approx(expected)
 
 
+def test_no_two_communities_would_gain_by_merging(spark, tmp_path):
+    links = [(f"n{node}", f"n{(node + 1) % 120}") for node in range(120)]
+    found = account_communities(spark, folder_of(links, tmp_path))
+    community = dict(found.select("acct_id", "community_id").collect())
+    ends = Counter(community[account] for link in links for account in link)
+    neighbours = [(community[a], community[b]) for a, b in links if community[a] != community[b]]
+    assert neighbours and all(ends[a] * ends[b] >= 2 * len(links) for a, b in neighbours)
+
+
 def test_a_network_without_links(spark):
     network = Network.of(typed_transfers(raw_transfers(spark, [transfer("a", "a"), transfer("b", None)])))
     alerts = alert_list(spark, ["a"])
@@ -74,32 +87,88 @@ def test_a_network_without_links(spark):
         assert analysis(network).collect() == []
 
 
-@pytest.fixture(scope="module")
-def laundering(spark):
-    rows = [
+def resting(spark, rows) -> dict[str, tuple]:
+    traced = funds.attribute_funds(typed_transfers(raw_transfers(spark, rows)), alert_list(spark, ["fraud"]))
+    return {row.acct_id: (row.hops, row.resting_amt) for row in traced.collect()}
+
+
+def test_traced_money_leaves_in_the_order_of_receipt_and_never_before_it_came(spark):
+    in_order = [
         transfer("mule", "landlord", "500", day=1),
-        transfer("fraud", "mule", "100", day=2),
-        transfer("employer", "mule", "300", day=3),
+        transfer("employer", "mule", "150", day=2),
+        transfer("fraud", "mule", "100", day=3),
         transfer("mule", "shop", "200", day=4, time="unreadable"),
-        transfer("shop", "fraud", "40", day=5),
+        transfer("shop", "fraud", "160", day=5),
         transfer("mule", "abroad", "999", day=6, currency_type="USD"),
     ]
-    return typed_transfers(raw_transfers(spark, rows))
-
-
-def test_traced_money_mixes_evenly_and_moves_only_forward_in_its_currency(spark, laundering):
-    traced = by_key(funds.attribute_funds(laundering, alert_list(spark, ["fraud"])))
-    assert {name: row.hops for name, row in traced.items()} == {"mule": 1, "shop": 2, "fraud": 3}
-    resting = {name: row.resting_amt for name, row in traced.items()}
-    assert resting == pytest.approx({"mule": 50, "shop": 40, "fraud": 10})
-
-
-def test_no_money_is_lost_when_tracing_ends_early(spark, laundering):
-    traced = by_key(funds.attribute_funds(laundering, alert_list(spark, ["fraud"]), max_hops=2))
-    assert {name: row.resting_amt for name, row in traced.items()} == pytest.approx({"mule": 50, "shop": 50})
+    late = [transfer("fraud", "m", "1", 1), transfer("m", "store", "1000", 2), transfer("fraud", "m", "1000", 50)]
+    at_once = [transfer("fraud", "quick", "7"), transfer("quick", "too-soon", "7")]
+    assert resting(spark, in_order + late + at_once) == {
+        "mule": (1, 50),
+        "shop": (2, 40),
+        "fraud": (3, 10),
+        "m": (1, 1000),
+        "store": (2, 1),
+        "quick": (1, 7),
+    }
+
+
+def test_a_long_chain_is_followed_to_its_end_beside_a_huge_payment(spark):
+    chain = ["fraud", *(f"mule{step}" for step in range(1, 106))]
+    rows = [transfer(*link, "0.01", day=day) for day, link in enumerate(pairwise(chain), 1)]
+    passed_on = {name: (hops, 0) for hops, name in enumerate(chain) if hops}
+    expected = passed_on | {"mule105": (105, 0.01), "rich": (1, 1e12)}
+    assert resting(spark, [*rows, transfer("fraud", "rich", "1e12")]) == expected
+
+
+def test_a_chain_beside_a_large_network_rewrites_only_what_changes(spark, monkeypatch):
+    written, keep = [], loops.Checkpointed
+
+    def noting(frame, **metrics):
+        written.append(keep(frame, **metrics))
+        return written[-1]
+
+    monkeypatch.setattr(loops, "Checkpointed", noting)
+    bulk = spark.range(1, 2_000).selectExpr("0L AS src", "id AS dst")
+    chain = spark.range(12).selectExpr("-id AS src", "-id - 1 AS dst")
+    start = spark.range(1).selectExpr("id AS node", "7 AS value")
+    reached = loops.spread_minimum(bulk.union(chain), start, F.col("value"))
+    assert Counter(row.value for row in reached.rows.collect()) == {7: 2_012}
+    assert sum(state.count for state in written) < 3 * 2_000
+    assert not [state for state in written if files.exists(spark, state.path)]
+
+
+def test_relay_chains_pass_through_a_busy_account(spark, tmp_path, small_slices):
+    random = np.random.default_rng(5)
+
+    def payment():
+        ends = random.permutation(["hub", f"client{random.integers(6)}"]).tolist()
+        return transfer(*ends, str(random.integers(56, 81)), int(random.integers(1, 9)), f"{random.integers(24)}:00:00")
+
+    relay = [transfer(f"r{day}", f"r{day + 1}", str(4096 * 0.875**day), day) for day in range(4)]
+    land(tmp_path, "transfers", [*(payment() for _ in range(500)), *relay, *relay])
+    expected = defined("relay_chains", tmp_path)
+    assert len(expected) > 100 and expected["origin_acct"].to_pylist().count("r0") == 4
+    assert_same_rows(relay_chains(spark, tmp_path), expected)
+
+
+def test_rings_are_new_grow_and_merge_as_their_parts_are_delivered(spark):
+    days = {"ab": 30, "cd": 1, "de": 60, "eb": 61, "xy": 5, ("y", "late"): 5, ("a", "ok"): 1}
+    transfers = typed_transfers(raw_transfers(spark, [transfer(*link, load_day=day) for link, day in days.items()]))
+    alerts = alert_list(spark, "abcdexy").union(alert_list(spark, ["late"], day=90))
+    rings = ring_growth(transfers, alerts, [30, 60, 90])
+    assert sorted(rings.where("snapshot_day > 30 OR ring_id = 'a'").collect()) == [
+        (30, "a", 2, 0, None, 2, "new"),
+        (60, "a", 2, 1, "a", 0, "unchanged"),
+        (60, "c", 3, 1, "c", 1, "grown"),
+        (60, "x", 2, 1, "x", 0, "unchanged"),
+        (90, "a", 5, 2, "c", 0, "merged"),
+        (90, "late", 3, 1, "x", 1, "grown"),
+    ]
+    assert ring_growth(transfers, alerts, []).collect() == []
 
 
-def test_all_money_that_left_alerted_accounts_rests_somewhere(spark, awkward_dir):
+def test_all_money_that_left_alerted_accounts_rests_somewhere(spark, awkward_dir, small_slices):
     flags = defined("label_accounts", awkward_dir).to_pandas().set_index("acct_id").alert_flag
     paid = defined("ingest_transfers", awkward_dir).to_pandas()
     left = paid[(paid.from_acct.map(flags) == 1) & (paid.to_acct.map(flags) == 0) & (paid.amount > 0)]

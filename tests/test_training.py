@@ -1,17 +1,19 @@
 """Fitted models are judged on held-out accounts, or against a direct solution in NumPy."""
 
 import json
-from dataclasses import replace
+from dataclasses import asdict, replace
 
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from ledgersift.jobs import promotion
+from ledgersift.jobs.layout import read_account_table
 from ledgersift.ml import boosting, calibration, experiments
-from ledgersift.ml.boosting import BoostingSettings
+from ledgersift.ml.boosting import STANDARD_FIT, BoostingSettings
 from ledgersift.ml.linear import fit_logistic
-from ledgersift.ml.model_store import load_newest_model
+from ledgersift.ml.model_store import load_models, load_newest_model, save_model
 from ledgersift.ml.scoring import with_probability
 from ledgersift.ml.tree_model import Node, TreeModel
 from ledgersift.ml.vectors import VECTOR, fitting_rows, standardised
@@ -63,7 +65,7 @@ def test_trees_keep_to_the_leaf_limit_and_take_null_inputs(labelled):
     assert sum(row.importance for row in importance) == importance[0].total_splits == 8
 
 
-@pytest.mark.parametrize(("max_rounds", "budgets", "tried"), [(50, [6, 12], 10), (8, [6, 8], 8)])
+@pytest.mark.parametrize(("max_rounds", "budgets", "tried"), [(50, [5, 16], 10), (9, [9], 9)])
 def test_the_budget_grows_until_patience_runs_out(spark, monkeypatch, max_rounds, budgets, tried):
     asked = []
 
@@ -74,7 +76,7 @@ def test_the_budget_grows_until_patience_runs_out(spark, monkeypatch, max_rounds
 
     monkeypatch.setattr(boosting, "fit_trees", improves_for_seven_trees)
     rows = local_table(spark, [(1,)], "alert_flag int")
-    settings = BoostingSettings(max_rounds=max_rounds, patience=3, first_budget=6)
+    settings = BoostingSettings(max_rounds=max_rounds, patience=3)
     fit = boosting.fit_with_early_stopping(rows, rows, [], settings)
     assert (asked, len(fit.tried.trees), len(fit.model.trees)) == (budgets, tried, 7)
 
@@ -83,6 +85,82 @@ def test_the_budget_grows_until_patience_runs_out(spark, monkeypatch, max_rounds
     assert curve[0].valid_loss == pytest.approx(np.log1p(np.exp(-0.1)))
 
 
+def test_the_longest_run_fits_less_than_half_its_trees_again():
+    assert boosting._budgets(STANDARD_FIT) == [222, 666, 2_000]
+
+
+def test_the_learner_gets_the_same_settings_for_any_number_of_rows(spark, monkeypatch):
+    given, learner = [], boosting.GBTClassifier
+    monkeypatch.setattr(boosting, "GBTClassifier", lambda **options: given.append(options) or learner(**options))
+    for count in (200, 20_000):
+        rows = spark.range(count).selectExpr("string(id) AS acct_id", "id % 7 AS size", "int(id % 7 > 3) AS alert_flag")
+        model = boosting.fit_trees(rows, ["size"], replace(STANDARD_FIT, max_rounds=2))
+    assert given[0] == given[1]
+    assert [given[0][name] for name in ("maxDepth", "minInstancesPerNode", "maxBins")] == [6, 20, 255]
+
+    # Spark ML starts from a whole first tree, and applies the learning rate from the second on.
+    steps = [max(node.node_value for node in tree.values()) for tree in model.trees.values()]
+    assert steps == pytest.approx([2, 0.05 * 8 / (1 + np.exp(2))])
+
+
+def test_the_standard_settings_store_a_model_that_stopped_in_time(spark, data_root, tmp_path):
+    scores = training.train_risk_model(spark, data_root / "sf0.01", tmp_path).toPandas()
+    valid, report = scores[scores.subset == "valid"], json.loads((tmp_path / "reports" / "training.json").read_text())
+    assert scores.acct_id.is_unique and scores.alert_flag.mean() == 0.5 and len(valid) == np.ceil(len(scores) / 5)
+    assert held_out_auc(scores) >= 0.75
+    assert report["settings"] == asdict(STANDARD_FIT) and report["features"] == NUMERIC_FEATURES
+
+    model = load_newest_model(spark, tmp_path / "model")
+    assert len(model.trees) == report["best_round"] == report["rounds_tried"] - 100
+    assert max(sum(node.feature is None for node in tree.values()) for tree in model.trees.values()) <= 63
+
+    def f1(threshold):
+        flagged = valid.probability >= threshold
+        return 2 * valid.alert_flag[flagged].sum() / (flagged.sum() + valid.alert_flag.sum())
+
+    best = max((pct / 100 for pct in range(10, 91, 5)), key=f1)
+    assert set(scores.threshold) == {best}
+    assert json.loads((tmp_path / "best_threshold.json").read_text()) == {"best_threshold": best}
+    assert (scores.label == (scores.probability >= best)).all()
+    assert report["validation"]["f1"] == pytest.approx(f1(best))
+    cells = pd.crosstab(valid.alert_flag, valid.label).to_numpy().ravel().tolist()
+    assert [report["validation"][name] for name in ("tn", "fp", "fn", "tp")] == cells
+    importance = pd.read_csv(next((tmp_path / "feature_importance").glob("*.csv")))
+    assert importance.importance.is_monotonic_decreasing
+    assert importance.importance.tolist() == [model.split_counts()[name] for name in importance.feature]
+
+
+@pytest.mark.parametrize("is_useful", [True, False])
+def test_a_challenger_is_published_once_and_only_if_it_is_better(spark, bank, tmp_path, monkeypatch, is_useful):
+    service, output = tmp_path / "service", tmp_path / "run"
+    save_model(spark, TreeModel([], {}, model_id=7), service)
+    settings = QUICK if is_useful else replace(QUICK, min_leaf_rows=10**6)
+
+    def run():
+        return promotion.retrain_and_promote(spark, bank.features, bank.path("alerts"), service, output, settings)
+
+    def power_cut(spark, folders, draft):
+        spark.range(1).write.parquet(f"{draft}/tree_nodes.parquet")
+        raise RuntimeError("power cut")
+
+    with monkeypatch.context() as patched, pytest.raises(RuntimeError, match="power cut"):
+        patched.setattr(promotion, "copy_models", power_cut)
+        run()
+    assert not (output / "models").exists()
+
+    scores = run().toPandas()
+    assert [model.model_id for model in load_models(spark, output / "models")] == [7, 8][: 1 + is_useful]
+    assert set(scores.role[scores.is_chosen]) == {"challenger" if is_useful else "champion"}
+    for _, rows in scores.groupby("role"):
+        np.testing.assert_allclose(rows.roc_auc, roc_auc(rows.probability, rows.alert_flag))
+    if is_useful:
+        split = training.stratified_split(spark, bank.folder).collect()
+        held_out = {row.acct_id for row in split if row.subset == "valid"}
+        trained_on = {row.acct_id for row in read_account_table(spark, output / "trainset").collect()}
+        assert set(scores.acct_id) == held_out and not held_out & trained_on
+        assert run().count() == len(scores) and len(load_models(spark, output / "models")) == 2
+
+
 def test_scores_loss_curve_and_importances_describe_one_model(spark, bank, balanced, tmp_path):
     settings = replace(QUICK, learning_rate=0.6, max_rounds=12, patience=2)
     scores = training.train_risk_model(spark, bank.folder, tmp_path, settings).toPandas()
@@ -107,7 +185,7 @@ def test_scores_loss_curve_and_importances_describe_one_model(spark, bank, balan
 
 
 def test_cross_validation(spark, bank, balanced):
-    scores = training.cross_validated_scores(spark, bank.folder, QUICK).toPandas()
+    scores = training.cross_validated_scores(spark, bank.folder).toPandas()
     assert scores.acct_id.nunique() == len(scores) == balanced.count()
     assert roc_auc(scores.probability, scores.alert_flag) >= 0.8
     for _, fold in scores.groupby("fold"):
@@ -115,7 +193,7 @@ def test_cross_validation(spark, bank, balanced):
 
 
 def test_tuning_stores_the_model_with_the_least_loss(spark, bank, labelled, tmp_path):
-    scores = training.tune_risk_model(spark, bank.folder, tmp_path, QUICK).toPandas()
+    scores = training.tune_risk_model(spark, bank.folder, tmp_path).toPandas()
     scores["loss"] = losses(scores)
     np.testing.assert_allclose(scores.groupby(["max_leaves", "rate_pct"]).loss.transform("mean"), scores.valid_loss)
 
