@@ -90,7 +90,8 @@ class Leaks:
 
     def marked(self) -> DataFrame:
         """All rows, with ``contaminated``, ``n_leaks`` and the best ``similarity`` (else 0) replacing such columns."""
-        found = self._matches.rows.groupBy("text_key").agg(F.count("*").alias("leaks"), F.max("similarity").alias("best"))
+        summary = F.count("*").alias("leaks"), F.max("similarity").alias("best")
+        found = self._matches.rows.groupBy("text_key").agg(*summary)
         return unwrap(
             lookup(wrap(self._docs, _text_key()), found, "text_key", size=self._matches.count),
             contaminated=F.col("leaks").isNotNull(),
@@ -163,7 +164,8 @@ def _stretches(texts: DataFrame, items: DataFrame, weights: _Weights, settings:
         widths, windows = np.minimum(lengths, shingles.counts()[rows]), last - first + 1
         sizes = windows + widths - 1
         held = shingles.values[ranges(first, sizes)]
-        starts, start_words = ranges(offsets(sizes)[:-1], windows), ranges(words.hashes.bounds[rows] + first_word, windows)
+        starts = ranges(offsets(sizes)[:-1], windows)
+        start_words = ranges(words.hashes.bounds[rows] + first_word, windows)
         widths = np.repeat(widths, windows)
         per_window = (
             fingerprints(held, weights().of(held), starts, starts + widths),
@@ -217,7 +219,8 @@ def _verified(pairs: DataFrame, weights: _Weights, min_similarity: float) -> Dat
         places = (from_lists(batch[name]) for name in ("start_chars", "end_chars"))
         return [*batch.select(carried).columns, *(chars[bounds[:-1] + chosen] for chars, bounds in places), best]
 
-    schema = f"{pairs.select(carried).schema.toNullable().toDDL()}, start_char bigint, end_char bigint, similarity double"
+    carried_schema = pairs.select(carried).schema.toNullable().toDDL()
+    schema = f"{carried_schema}, start_char bigint, end_char bigint, similarity double"
     needed = pairs.select(*carried, "shingles", "item_shingles", "windows", "start_chars", "end_chars")
     best = F.expr("max_by(struct(start_char, end_char, similarity), struct(similarity, -start_char)) AS best")
     similar = map_slices(needed, verify, schema).where(F.col("similarity") >= min_similarity)

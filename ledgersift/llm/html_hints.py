@@ -10,7 +10,9 @@ PLAIN, FURNITURE, HEADER, MAIN, ARTICLE, TITLE = range(6)
 # The HTML elements by the part that they play. All others, except custom ones, are inline.
 BOXES = frozenset("address article aside center dialog div fieldset footer form header main menu nav section".split())
 STRUCTURES = frozenset("blockquote details dl figure h1 ol table td th ul".split())
-PARAGRAPHS = frozenset("caption dd dt figcaption h2 h3 h4 h5 h6 hgroup legend li p pre summary tbody tfoot thead tr".split())
+PARAGRAPHS = frozenset(
+    "caption dd dt figcaption h2 h3 h4 h5 h6 hgroup legend li p pre summary tbody tfoot thead tr".split()
+)
 VOID = frozenset("area base body br col embed head hr html img input link meta param source track wbr".split())
 
 _FURNITURE_TAGS = frozenset("aside audio button canvas dialog footer form label menu nav object select video".split())
@@ -52,7 +54,8 @@ def kind_of(tag: str, written: str) -> Kind:
     is_container = tag in BOXES or "-" in tag
     is_block = is_container or tag in STRUCTURES or tag in PARAGRAPHS
     # The id of a heading or an anchor repeats its text, which may well be about cookies or sharing.
-    mark = _mark(tag, attributes, names if is_container or tag in ("ul", "ol", "table", "td", "p") else " ".join(classes))
+    id_is_telling = is_container or tag in ("ul", "ol", "table", "td", "p")
+    mark = _mark(tag, attributes, names if id_is_telling else " ".join(classes))
     signature = f"{tag} {'0'.join(re.split('[0-9]{3,}', names))}".strip()
     is_box = is_container or (is_block and bool(classes) and mark != TITLE)
     return Kind(signature, mark, is_box, is_block, is_box or tag in STRUCTURES or mark == FURNITURE)

@@ -21,6 +21,9 @@ _MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 
+# Python refuses to read such a number, and it names no character.
+_ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
+
 # The open elements that a start tag ends without an end tag, besides a paragraph.
 _ENDED_BY = {
     "li": ("li",),
@@ -63,7 +66,7 @@ class Outline:
         self._pieces: list[str] = []
         self._link_chars = self._link_depth = 0
 
-        parts = iter(_MARKUP.split(html.lstrip("﻿")))
+        parts = iter(_MARKUP.split(_ENDLESS_REFERENCE.sub("\ufffd", html.lstrip("\ufeff"))))
         self._pieces.append(unescape(next(parts)))
         for _, is_end, tag, written, text in zip(*[parts] * 5):
             if is_end:

@@ -38,15 +38,21 @@ class SiteNode(NamedTuple):
     chars: float
     link_chars: float
 
+    @property
+    def prose_chars(self) -> float:
+        """The node's own text outside links."""
+        return self.chars - self.link_chars
+
 
 def important_nodes(nodes: Sequence[SiteNode], threshold: float, max_link_share: float) -> list[bool]:
     """Whether the text of each node stays. Parents come before their children.
 
-    The main branch is the one with the most important text. Everything outside goes, except from its title on.
-    Inside, a box goes if it is mostly links, or if nothing in it has ``threshold`` of the main branch's importance.
+    The main branch is the one with the most important text, with its siblings of the same name. Everything
+    outside goes, except from its title on. Inside, a box goes if it is mostly links, or if nothing in it has
+    ``threshold`` of the main branch's importance.
     """
     is_open, is_claimed = _read_marks(nodes)
-    own = [ok * (node.chars - node.link_chars) * max(node.content, _LEAST_IMPORTANCE) for node, ok in zip(nodes, is_open)]
+    own = [ok * node.prose_chars * max(node.content, _LEAST_IMPORTANCE) for node, ok in zip(nodes, is_open)]
     weight, varied = list(own), [node.content * node.chars for node in nodes]
     chars, links = [node.chars for node in nodes], [node.link_chars for node in nodes]
     peak, below = [node.content * bool(node.chars) for node in nodes], list(varied)
@@ -63,9 +69,11 @@ def important_nodes(nodes: Sequence[SiteNode], threshold: float, max_link_share:
                 total[parent] += total[i]
 
     titles = [i for i, node in enumerate(nodes) if node.mark == TITLE and is_open[i]]
-    main = _main_branch(nodes, own, weight, is_claimed, {nodes[i].parent for i in titles if nodes[i].content >= threshold})
+    titled = {nodes[i].parent for i in titles if nodes[i].content >= threshold}
+    main = _main_branch(nodes, own, weight, is_claimed, titled)
     floor = threshold * varied[main] / (chars[main] or 1)
-    parts = {main} | {i for i, node in enumerate(nodes) if node.is_named and node[:2] == nodes[main][:2]}
+    like_main = (nodes[main].parent, nodes[main].signature)
+    parts = {main} | {i for i, node in enumerate(nodes) if node.is_named and (node.parent, node.signature) == like_main}
     kept = [False] * len(nodes)
 
     def spread(roots: set[int]) -> None:
@@ -89,15 +97,17 @@ def _ancestors(nodes: Sequence[SiteNode], i: int) -> Iterator[int]:
 
 def _read_marks(nodes: Sequence[SiteNode]) -> tuple[list[bool], list[bool]]:
     """Which nodes lie in no furniture, and which of those lie in a main or article element."""
-    prose, holds = [node.chars - node.link_chars for node in nodes], [{node.mark} for node in nodes]
+    prose, holds = [node.prose_chars for node in nodes], [{node.mark} for node in nodes]
     for i in range(len(nodes) - 1, 0, -1):
         prose[nodes[i].parent] += prose[i]
         holds[nodes[i].parent] |= holds[i]
+    essentials = {TITLE} | (holds[0] & {ARTICLE, MAIN})
     is_open, is_claimed = [True], [False]
     for i, node in enumerate(nodes[1:], 1):
         # Some sites wrap the whole page in a form, or in a box that is named after its sidebar.
-        is_wrapper = MAIN in holds[i] or (holds[0] & {ARTICLE, MAIN} | {TITLE} <= holds[i] and 2 * prose[i] > prose[0])
-        is_furniture = node.mark == FURNITURE or (node.mark == HEADER and not is_claimed[node.parent])
+        is_wrapper = MAIN in holds[i] or (essentials <= holds[i] and 2 * prose[i] > prose[0])
+        heads_a_text = is_claimed[node.parent] or (node.parent > 0 and nodes[node.parent].prose_chars > 0)
+        is_furniture = node.mark == FURNITURE or (node.mark == HEADER and not heads_a_text)
         is_open.append(is_open[node.parent] and (is_wrapper or not is_furniture))
         is_claimed.append(is_open[i] and (is_claimed[node.parent] or node.mark in (MAIN, ARTICLE)))
     return is_open, is_claimed

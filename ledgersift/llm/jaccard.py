@@ -134,13 +134,13 @@ class JaccardJoin:
         variants = self._variants
         with self._central_links() as links:
             known = variants.join(component_labels(links).toDF("member", "known"), "member", "left")
-            members = settle(known.withColumn("label", F.coalesce("known", "member"))).rows
+            members = settle(known.withColumn("label", F.coalesce("known", "member")))
 
-        with settle(_contested(_groups(members, "group", "label"))) as entries:
-            pairs = _expanded(self._cell_pairs(entries.rows), members)
+        with members, settle(_contested(_groups(members.rows, "group", "label"))) as entries:
+            pairs = _expanded(self._cell_pairs(entries.rows), members.rows)
             bridges = self._verified(pairs.withColumns({"src": F.col("a.label"), "dst": F.col("b.label")}))
             with settle(bridges.select("src", "dst").distinct()) as links:
-                merged = members.join(component_labels(links).toDF("label", "merged"), "label", "left")
+                merged = members.rows.join(component_labels(links).toDF("label", "merged"), "label", "left")
                 linked = merged.where(F.coalesce("known", "merged").isNotNull() | self._is_clique())
                 final = settle(linked.selectExpr("variant", "member", "coalesce(merged, label) AS label")).rows
 

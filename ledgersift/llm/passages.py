@@ -31,7 +31,8 @@ from ledgersift.llm.words import Words
 _BLOCK_WORDS = 64
 _BYTES_PER_WORD = 6
 
-_CHAINS = "doc_id bigint, source_id bigint, first_block int, last_block int, anchors array<struct<x:int,y:int,length:int>>"
+_CHAINS = """doc_id bigint, source_id bigint, first_block int, last_block int,
+    anchors array<struct<x:int, y:int, length:int>>"""
 _PASSAGES = """doc_id bigint, start_word bigint, end_word bigint, source_id bigint, source_start_word bigint,
     source_end_word bigint, edits bigint, start_char bigint, end_char bigint"""
 
@@ -134,7 +135,10 @@ def _anchors(matches: DataFrame) -> DataFrame:
         .groupBy(*line, "anchor")
         .agg(F.min("start").alias("x"), F.max("end").alias("end"))
         .groupBy("doc_id", "source_id")
-        .agg(F.expr("collect_list(struct(x, x - diagonal AS y, end - x AS length)) AS anchors"), F.expr("sum(end - x) AS words"))
+        .agg(
+            F.expr("collect_list(struct(x, x - diagonal AS y, end - x AS length)) AS anchors"),
+            F.expr("sum(end - x) AS words"),
+        )
     )
 
 
@@ -189,7 +193,8 @@ def _aligned(texts: DataFrame, chained: DataFrame, blocks: DataFrame, settings:
         for row, (hashes, own) in enumerate(zip(copies, batch["chains"])):
             source_ids, first_blocks, anchors, excerpts = own.values.flatten()
             copy, origins = hashes.tolist(), (first_blocks.to_numpy() * _BLOCK_WORDS).tolist()
-            for source_id, origin, chain, excerpt in zip(source_ids.to_pylist(), origins, tuple_lists(anchors), excerpts):
+            described = zip(source_ids.to_pylist(), origins, tuple_lists(anchors), excerpts)
+            for source_id, origin, chain, excerpt in described:
                 source = excerpt.values.to_numpy().tolist()
                 found.update((row, source_id, *passage) for passage in passages_of(copy, source, origin, chain))
         if not found:
@@ -198,7 +203,8 @@ def _aligned(texts: DataFrame, chained: DataFrame, blocks: DataFrame, settings:
         first, counts = words.hashes.bounds[rows], words.hashes.counts()[rows]
         next_chars = words.start_chars(first + np.minimum(ends, counts - 1))
         end_chars = np.where(ends < counts, next_chars, pc.utf8_length(batch["text"]).to_numpy()[rows])
-        return [batch["doc_id"].take(rows), starts, ends, source_ids, *rest, words.start_chars(first + starts), end_chars]
+        start_chars = words.start_chars(first + starts)
+        return [batch["doc_id"].take(rows), starts, ends, source_ids, *rest, start_chars, end_chars]
 
     spans = ["doc_id", "source_id", "first_block", "last_block"]
     excerpts = (

@@ -12,7 +12,9 @@ CONTEXT_CHARS = 60
 
 # What is worth a look, by kind. The candidate is the first group. These are generous on purpose.
 _PATTERNS = {
-    "private_key": re.compile(r"(-----BEGIN [A-Z ]*PRIVATE KEY-----[\w+/=\s\\]{32,}(?:-----END [A-Z ]*-----)?)", re.ASCII),
+    "private_key": re.compile(
+        r"(-----BEGIN [A-Z ]*PRIVATE KEY-----(?:\s+[\w-]+: \S+)*[\w+/=\s\\]{32,}(?:-----END [A-Z ]*-----)?)", re.ASCII
+    ),
     "url_password": re.compile(r"://[^\s/:@]+:([^\s/@]+)@"),
     "assigned_value": re.compile(r"""[=:][ \t]*["'`]?(?!//)([^\s"'`,;&=]{6,}={0,2})"""),
     "token": re.compile(r"(?<![\w+/-])([\w+/-]{16,}(?:\.[\w-]{8,})*={0,2})", re.ASCII),
@@ -85,11 +87,11 @@ class Knowledge(NamedTuple):
     def features(self, found: Candidate) -> list[float]:
         """The ``FEATURES`` of a candidate that is not empty."""
         value, length = found.candidate, len(found.candidate)
-        classes = ["d" if char.isdigit() else "u" if char.isupper() else "l" if char.isalpha() else "s" for char in value]
+        classes = [_class_of(char) for char in value]
         odds = {place: [self.log_odds.get(cue, 0.0) for cue in own] or [0.0] for place, own in cues(found).items()}
         return [
             float(length),
-            *(classes.count(kind) / length for kind in "duls"),
+            *(classes.count(kind) / length for kind in ("digit", "upper", "lower", "symbol")),
             sum(char in "0123456789abcdefABCDEF" for char in value) / length,
             -sum(count / length * math.log2(count / length) for count in Counter(value).values()),
             sum(left != right for left, right in zip(classes, classes[1:])) / length,
@@ -113,5 +115,9 @@ class Knowledge(NamedTuple):
             at += size or 1
 
 
+def _class_of(char: str) -> str:
+    return "digit" if char.isdigit() else "upper" if char.isupper() else "lower" if char.isalpha() else "symbol"
+
+
 def _words(text: str) -> list[str]:
     return [word.lower() for word in _LETTERS.findall(text)]

@@ -29,6 +29,9 @@ from ledgersift.sources.tabular import local_table
 REDACTION = "[REDACTED]"
 LABELLED_FINDINGS = "candidate string, before string, after string, path string, is_secret boolean"
 
+# Every cue starts out as if it had been seen this often without telling anything.
+_IMAGINED_FINDINGS = 4
+
 _SCANNED = """n_candidates bigint, redacted string,
     findings array<struct<start_char:bigint, end_char:bigint, kind:string, probability:double>>"""
 
@@ -157,12 +160,13 @@ def _cue_log_odds(examples: DataFrame, balance: float, settings: ScanSettings) -
     def listed(batch: pa.RecordBatch) -> tuple:
         return batch["label"], [sorted(set().union(*cues(found).values())) for found in _candidates(batch)]
 
-    secrets, others = F.count_if(F.col("label") == 1), F.count_if(F.col("label") == 0)
+    secrets = F.count_if(F.col("label") == 1) / balance + _IMAGINED_FINDINGS
+    others = F.count_if(F.col("label") == 0) / (1 - balance) + _IMAGINED_FINDINGS
     counted = (
         map_slices(examples, listed, "label int, cues array<string>")
         .select("label", F.explode("cues").alias("cue"))
         .groupBy("cue")
-        .agg(F.count("*").alias("seen"), F.log((secrets / balance + 4) / (others / (1 - balance) + 4)).alias("log_odds"))
+        .agg(F.count("*").alias("seen"), F.log(secrets / others).alias("log_odds"))
     )
     return dict(counted.where(F.col("seen") >= settings.min_cue_findings).select("cue", "log_odds").collect())
 
@@ -176,7 +180,8 @@ def _fit_forest(examples: DataFrame, knowledge: Knowledge, settings: ScanSetting
 
     with settle(map_slices(examples, measure, "lot bigint, label int, features array<double>")) as sample:
         # Spark ML draws its samples per partition, so the bounded sample is laid out alike on any cluster.
-        laid_out = sample.rows.coalesce(1).sortWithinPartitions("lot").withColumn("features", array_to_vector("features"))
+        vectors = sample.rows.withColumn("features", array_to_vector("features"))
+        laid_out = vectors.coalesce(1).sortWithinPartitions("lot")
         learner = RandomForestClassifier(numTrees=settings.trees, maxDepth=settings.max_depth, seed=settings.seed)
         folder = new_folder(spark, "forest")
         learner.fit(laid_out).write().save(folder)

@@ -26,7 +26,8 @@ _TOKEN_SHAPES = (
 )
 
 # Names under which credentials are kept, and names of values that only look like them.
-_SECRET_NAMES = "access_key api_key apikey auth_token authorization bearer client_secret credential key secret token".split()
+_SECRET_NAMES = """access_key api_key apikey auth_token authorization bearer client_secret credential key secret
+    token""".split()
 _PASSWORD_NAMES = "db_password passphrase passwd password pwd".split()
 _HARMLESS_NAMES = """account build card checksum commit digest etag hash id integrity md5 name order revision serial
     sha256 trace_id url uuid version""".split()
@@ -39,7 +40,7 @@ _HASH_PATHS = ("CHANGELOG.md", "checksums.txt", "package-lock.json")
 _OTHER_PATHS = ("", "", "", "notes.txt", "src/main.py", "web/page.html")
 
 STARTER_WORDS = frozenset(
-    word for name in (*_SECRET_NAMES, *_PASSWORD_NAMES, *_HARMLESS_NAMES, *_PLACEHOLDER_WORDS) for word in name.split("_")
+    "_".join([*_SECRET_NAMES, *_PASSWORD_NAMES, *_HARMLESS_NAMES, *_PLACEHOLDER_WORDS]).split("_")
 )
 
 
@@ -90,8 +91,8 @@ def _credential(random: Random, words: Sequence[str]) -> tuple[str, str, Sequenc
     else:
         memorable = f"{random.choice(words).capitalize()}{random.randrange(10, 10_000)}{random.choice(['', '!', '#'])}"
         value = random.choice([memorable, _drawn(random, _ALPHANUMERIC + "!#$%*", *range(8, 21))])
-        address = f"{random.choice(['postgres', 'mysql', 'redis', 'https'])}://{random.choice(['admin', 'root', 'user'])}"
-        line = f"{address}:{value}@host.invalid" if sort == "url" else _assigned(random, _PASSWORD_NAMES, value)
+        scheme, user = random.choice(["postgres", "mysql", "redis", "https"]), random.choice(["admin", "root", "user"])
+        line = f"{scheme}://{user}:{value}@host.invalid" if sort == "url" else _assigned(random, _PASSWORD_NAMES, value)
     return value, line, _CONFIG_PATHS
 
 
@@ -109,6 +110,7 @@ def _look_alike(random: Random, words: Sequence[str]) -> tuple[str, str, Sequenc
         value = random.choice(["", "-"]).join(_drawn(random, string.digits, 4) for _ in range(random.randint(2, 6)))
     else:
         parts = random.choices(words, k=random.randint(1, 4)) + random.choice([[], [], [str(random.randrange(3000))]])
-        value = random.choice(["", "", "_", "-", "/"]).join(map(random.choice([str.lower, str.upper, str.title]), parts))
+        joint, case = random.choice(["", "", "_", "-", "/"]), random.choice([str.lower, str.upper, str.title])
+        value = joint.join(map(case, parts))
     lines = [value, _assigned(random, _HARMLESS_NAMES, value), _assigned(random, words, value)]
     return value, random.choice(lines), _HASH_PATHS if sort == "hash" else _OTHER_PATHS

@@ -33,8 +33,10 @@ class _FirstOccurrence(KeySummary):
         return sources, first_places, np.maximum.reduceat(doc_ids, starts)
 
     def of_rows(self, occurrences: DataFrame) -> DataFrame:
-        ends = occurrences.groupBy("key").agg(F.min(F.struct("doc_id", "place")).alias("first"), F.max("doc_id").alias("last"))
-        return ends.selectExpr("key", "first.doc_id AS source_id", "first.place AS source_place", "last AS last_id")
+        first = F.min(F.struct("doc_id", "place"))
+        return occurrences.groupBy("key").agg(
+            first["doc_id"].alias("source_id"), first["place"].alias("source_place"), F.max("doc_id").alias("last_id")
+        )
 
 
 def shared_minimizers(texts: DataFrame, length: int, window: int, expected_words: int) -> DataFrame:

@@ -30,7 +30,8 @@ class _Holders(KeySummary):
         return np.diff(starts, append=len(doc_ids)), np.add.reduceat(scramble(doc_ids), starts)
 
     def of_rows(self, occurrences: DataFrame) -> DataFrame:
-        return occurrences.groupBy("key").agg(F.count("*").alias("frequency"), F.bit_xor(F.xxhash64("doc_id")).alias("token"))
+        token = F.bit_xor(F.xxhash64("doc_id"))
+        return occurrences.groupBy("key").agg(F.count("*").alias("frequency"), token.alias("token"))
 
 
 def set_sizes(texts: DataFrame, shingle_words: int) -> DataFrame:

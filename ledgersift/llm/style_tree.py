@@ -119,7 +119,8 @@ def _describe(batch: pa.RecordBatch) -> list:
         nodes, features = [], {(paths[node], _hash(text), len(text), links) for node, text, links in outline.blocks}
         for path, node in zip(paths, outline.nodes):
             name, mark, is_box, *_ = node.kind
-            nodes.append((path, node.parent, _hash(name), mark, is_box, name in ("ul", "ol"), name not in ("div", "td")))
+            is_list, is_named = name in ("ul", "ol"), name not in ("div", "td")
+            nodes.append((path, node.parent, _hash(name), mark, is_box, is_list, is_named))
             features.add((path, _hash("/".join(node.style)), 0, 0))
         rows.append((layout, nodes, list(features)))
     return list(zip(*rows))
@@ -159,9 +160,11 @@ def _pruned(nodes: DataFrame, settings: PruningSettings) -> DataFrame:
 
     def prune(batch: pa.RecordBatch) -> tuple:
         layouts = ([SiteNode(*node[1:]) for node in layout] for layout in tuple_lists(batch["nodes"]))
-        return batch["layout"], [important_nodes(layout, settings.threshold, settings.max_link_share) for layout in layouts]
+        verdicts = [important_nodes(layout, settings.threshold, settings.max_link_share) for layout in layouts]
+        return batch["layout"], verdicts
 
     if not settings.trust_markup:
         nodes = nodes.withColumn("mark", F.when(F.col("mark") == TITLE, TITLE).otherwise(PLAIN))
-    gathered = nodes.groupBy("layout").agg(F.sort_array(F.collect_list(F.struct("pos", *SiteNode._fields))).alias("nodes"))
+    in_order = F.sort_array(F.collect_list(F.struct("pos", *SiteNode._fields)))
+    gathered = nodes.groupBy("layout").agg(in_order.alias("nodes"))
     return map_slices(gathered, prune, "layout bigint, is_kept array<boolean>")

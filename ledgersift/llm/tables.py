@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgersift.operators.joins import lookup
+from ledgersift.session import preferring
 from ledgersift.sources.scratch import Staged
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -16,13 +17,8 @@ def settle(frame: DataFrame, **metrics: Column) -> Staged:
 
     Those files are as large as the corpus, and Spark would keep them until its next garbage collection.
     """
-    settings = frame.sparkSession.conf
-    before = settings.get(_FREE_SHUFFLES)
-    settings.set(_FREE_SHUFFLES, "true")
-    try:
+    with preferring(frame.sparkSession, {_FREE_SHUFFLES: "true"}):
         return Staged(frame, **metrics)
-    finally:
-        settings.set(_FREE_SHUFFLES, before)
 
 
 def wrap(rows: DataFrame, *columns: str | Column) -> DataFrame:

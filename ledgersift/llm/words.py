@@ -18,6 +18,7 @@ _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 # The constants of the SplitMix64 generator.
 _STEP, _FIRST_FACTOR, _SECOND_FACTOR = 0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB
+_INVERSE_STEP = pow(_STEP, -1, 1 << 64)
 
 
 def scramble(numbers: np.ndarray) -> np.ndarray:
@@ -64,7 +65,7 @@ class Hashes(NamedTuple):
         starts = ranges(self.bounds[:-1], counts)
         ends = np.minimum(starts + length, np.repeat(self.bounds[1:], counts))
         # A polynomial hash modulo 2 ** 64: prefix sums give any run, and inverse powers shift it to the origin.
-        powers, inverses = (np.full(len(self.values), pow(_STEP, sign, 1 << 64), np.uint64).cumprod() for sign in (1, -1))
+        powers, inverses = (np.full(len(self.values), base, np.uint64).cumprod() for base in (_STEP, _INVERSE_STEP))
         sums = np.zeros(len(powers) + 1, np.uint64)
         np.cumsum(self.values.view(np.uint64) * powers, out=sums[1:])
         return Hashes(scramble((sums[ends] - sums[starts]) * inverses[starts]), offsets(counts))
@@ -93,7 +94,8 @@ class Words:
 
     def stems(self, size: int) -> Hashes:
         """Hashes of the first ``size`` bytes of each word, eight at most. They differ from those of whole words."""
-        return Hashes(scramble(self._read(self._starts, np.minimum(self._ends - self._starts, size))), self.hashes.bounds)
+        openings = self._read(self._starts, np.minimum(self._ends - self._starts, size))
+        return Hashes(scramble(openings), self.hashes.bounds)
 
     def start_chars(self, indexes: np.ndarray) -> np.ndarray:
         """Where some words start in their texts, in code points."""

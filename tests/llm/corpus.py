@@ -25,7 +25,7 @@ ODD_TEXTS = [
     "ONE",
     "É one",
     "é one",
-    "two words　or\x1cone",
+    "two\u00a0words\u3000or\x1cone",
     "\x00 nul \x00\x00 bytes \x00",
     "😀 beyond the 😀 basic plane 😀",
     "x" * 300_000,

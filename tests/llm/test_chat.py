@@ -13,13 +13,14 @@ from tests.llm.corpus import prose
 from tests.samples import by_key
 
 SCHEMA = "conv_id bigint, turn int, role string, text string"
-FRAGMENTS = ["</s>", "<\\/s>", "[INST]", "[\\\\/INST]", "<|turn|>", "<|text|>", "<", "/s>", "\\", "$1", "\n", "😀", " ok"]
+FRAGMENTS = [*r"</s> <\/s> [INST] [\\/INST] <|turn|> <|text|> < /s> \ $1 😀".split(), "\n", " ok"]
 
 
 def window_texts(spark, turns, settings) -> list[tuple]:
     """Each window's texts, its repeated turns, its targets and whether it is over budget, at a token per letter."""
     rows = local_table(spark, [(1, number, *turn) for number, turn in enumerate(turns)], SCHEMA)
-    windows = chat_windows(rows, settings, count_tokens=F.length).withColumn("turns", ChatTemplate().parse(F.col("text")))
+    windows = chat_windows(rows, settings, count_tokens=F.length)
+    parsed = windows.withColumn("turns", ChatTemplate().parse(F.col("text")))
     return [
         (
             " ".join(turn.text for turn in window.turns),
@@ -27,7 +28,7 @@ def window_texts(spark, turns, settings) -> list[tuple]:
             " ".join(window.text[span.start : span.end] for span in window.loss_spans),
             window.over_budget,
         )
-        for window in windows.orderBy("first_turn").collect()
+        for window in parsed.orderBy("first_turn").collect()
     ]
 
 
@@ -62,7 +63,7 @@ def test_odd_and_huge_conversations_are_read_back_exactly(spark, small_slices):
     roles = ["user", "assistant", "assistant", "system", "</s>\ntool"]
     conversations = {
         1: [(0, "system", "be <s>brief"), *((turn, random.choice(roles), forged()) for turn in range(1, 900))],
-        2: [(0, "assistant", "x"), (0, "user", "a"), (0, "user", "a"), (0, "user", "b"), (5, None, None), (None, "user", "")],
+        2: [(0, "assistant", "x"), *[(0, "user", "a")] * 2, (0, "user", "b"), (5, None, None), (None, "user", "")],
         3: [(7, "system", "alone")],
         4: [(0, "system", prose(1, 200)), (1, "assistant", None), (2, "assistant", prose(2, 40_000))],
         5: [(0, "assistant", "again")] * 200,
@@ -82,7 +83,8 @@ def test_odd_and_huge_conversations_are_read_back_exactly(spark, small_slices):
         assert digests[conv_id][1:5] == expected
 
     long_one = windows.where("conv_id = 1").collect()
-    assert all(row.n_tokens <= 100 and row.text.startswith("<|turn|>system<|text|>be <\\s>brief</s>") for row in long_one)
+    assert all(row.n_tokens <= 100 for row in long_one)
+    assert all(row.text.startswith("<|turn|>system<|text|>be <\\s>brief</s>") for row in long_one)
     assert not any("[INST]" in row.text for row in long_one)
     windows.unpersist()
 

@@ -25,7 +25,8 @@ def leaks_by_brute_force(texts: list[list[str]], settings: LeakSettings) -> dict
         return Words(pa.array([" ".join(text)])).hashes.ngrams(3).values.tolist()
 
     def weighted(own):
-        return Counter({value: n * (len(items) // (holders[value] or 1)).bit_length() for value, n in Counter(own).items()})
+        weights = {value: (len(items) // (holders[value] or 1)).bit_length() for value in own}
+        return Counter({value: count * weights[value] for value, count in Counter(own).items()})
 
     def bits(own):
         return list(own.values()) @ ((np.array(list(own))[:, None] >> np.arange(64) & 1) * 2 - 1) > 0
@@ -44,7 +45,7 @@ def leaks_by_brute_force(texts: list[list[str]], settings: LeakSettings) -> dict
 
 @pytest.mark.parametrize("settings", [LeakSettings(), LeakSettings(min_similarity=0.5, radius=11, shard_shingles=100)])
 def test_the_index_finds_every_window_within_the_radius(spark, settings):
-    texts = [words(seed, seed % 7) + edited(ITEMS[seed % 8], seed, seed % 5) + words(-seed, seed % 3) for seed in range(80)]
+    texts = [words(n, n % 7) + edited(ITEMS[n % 8], n, n % 5) + words(-n, n % 3) for n in range(80)]
     expected = leaks_by_brute_force(texts, settings)
     leaks = Leaks(documents(spark, texts), benchmark_of(spark, map(" ".join, ITEMS)), settings)
     assert {(row.doc_id, row.item_id): row.similarity for row in leaks.passages().collect()} == pytest.approx(expected)

@@ -34,7 +34,8 @@ def crowd() -> list[list[str]]:
 
 def test_classes_match_their_definition(spark, data_root, tmp_path, crowd):
     very_long = words("book", 60_000)
-    folder = folder_with(data_root, tmp_path, [" ".join(text) for text in (*crowd, very_long, edited(very_long, 0, 900))])
+    texts = [*crowd, very_long, edited(very_long, 0, 900)]
+    folder = folder_with(data_root, tmp_path, [" ".join(text) for text in texts])
     assert_same_rows(near_duplicate_classes(spark, folder), in_sql("near_duplicate_classes", folder))
 
 
@@ -60,7 +61,12 @@ def test_hot_shingles_and_tiles_lose_no_link(spark, crowd, small_slices, without
 
 def test_a_crowd_of_near_copies_is_not_verified_pair_by_pair(spark, monkeypatch):
     verified, verify = [], JaccardJoin._verified
-    monkeypatch.setattr(JaccardJoin, "_verified", lambda self, pairs: verified.append(pairs.count()) or verify(self, pairs))
+
+    def counting(join, pairs):
+        verified.append(pairs.count())
+        return verify(join, pairs)
+
+    monkeypatch.setattr(JaccardJoin, "_verified", counting)
     copies = [edited(words("base", 200), seed, 2) for seed in range(1_000)]
     assert JaccardJoin(documents(spark, copies)).deduplicated().select("doc_id").collect() == [(0,)]
     assert sum(verified) < 40 * len(copies)

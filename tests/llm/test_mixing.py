@@ -31,7 +31,8 @@ def test_sources_meet_their_water_filled_targets(docs):
     takings = mix.takings().collect()
     rows = {source: [row for row in takings if row.source == source] for source in SOURCE_DOCS}
     sizes = {source: sum(row.size for row in own) for source, own in rows.items()}
-    targets = redistributed(sizes, {source: 1 + place % 3 for place, source in enumerate(sizes)}, sum(sizes.values()), 3)
+    weights = {source: 1 + place % 3 for place, source in enumerate(sizes)}
+    targets = redistributed(sizes, weights, sum(sizes.values()), 3)
     assert len(takings) == sum(SOURCE_DOCS.values())
     assert 2 < sum(targets[source] == 3 * sizes[source] for source in sizes) < len(sizes) - 1
 

@@ -35,7 +35,7 @@ def patchwork() -> list[list[str]]:
     random, pool, notice = Random(0), words("pool", 400), words("notice", 50)
     pieces = [pool[start : start + 45] for start in range(0, 400, 15)]
     cuts = [(random.randrange(340), random.randrange(40, 60)) for _ in range(120)]
-    quilts = [words(number, 30) + pool[start : start + size] + words(-number - 1, 30) for number, (start, size) in enumerate(cuts)]
+    quilts = [words(n, 30) + pool[start : start + size] + words(-n - 1, 30) for n, (start, size) in enumerate(cuts)]
     return [*pieces, *quilts, *(words(f"own {n}", n) + notice for n in range(40)), ["la"] * 70, ["la"] * 300]
 
 

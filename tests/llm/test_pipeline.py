@@ -42,6 +42,10 @@ def odd_table(spark, rows):
     return local_table(spark, rows, SCHEMA).withColumns(dict.fromkeys(CLASHING, F.lit("own")))
 
 
+def score_toxicity(docs):
+    return fit_toxicity(docs, docs.selectExpr("doc_id", "doc_id % 2 AS toxic")).score(docs)
+
+
 @pytest.fixture(scope="module")
 def folder(tmp_path_factory):
     target = tmp_path_factory.mktemp("corpus")
@@ -53,7 +57,8 @@ def test_every_decision_reaches_the_mix(spark, folder):
     texts = {number: prose(number, 100) for number in range(12)}
     texts[12] = f'{prose(12, 100)} token = "{TOKEN}"'
     dropped = [prose(0, 100), prose(1, 99) + " changed", "buy $$$ now " * 30, f"{prose(20, 70)} {ITEM}", None]
-    rows = [(n, text, "en", "rare" if n > 11 else "common", len(text or "")) for n, text in enumerate([*texts.values(), *dropped])]
+    numbered = enumerate([*texts.values(), *dropped])
+    rows = [(n, text, "en", "rare" if n > 11 else "common", len(text or "")) for n, text in numbered]
     local_table(spark, rows, SCHEMA).write.parquet(f"{folder}/documents.parquet")
 
     mixed = corpus_pipeline.run(spark, folder).collect()
@@ -98,7 +103,7 @@ def test_a_stage_passes_on_an_empty_table(spark, folder, name):
     [
         (assess, "kept", ALL_IDS),
         (scan_licenses, "matches", ALL_IDS),
-        (lambda docs: fit_toxicity(docs, docs.selectExpr("doc_id", "doc_id % 2 AS toxic")).score(docs), "score", ALL_IDS),
+        (score_toxicity, "score", ALL_IDS),
         (lambda docs: remove_repeats(docs, repeated_passages(docs)), None, DISTINCT_IDS),
     ],
     ids=["quality", "licenses", "toxicity", "passages"],

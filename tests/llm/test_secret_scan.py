@@ -61,7 +61,8 @@ def test_reviewed_findings_teach_the_forest_which_paths_are_harmless(spark):
 
 def test_features_of_a_candidate():
     knowledge = Knowledge(frozenset({"open", "sesame"}), {"before pass": 2.0, "path test": -1.0})
-    features = dict(zip(FEATURES, knowledge.features(Candidate("Opensesame12", "db_pass = ", "", "test/a")), strict=True))
+    measured = knowledge.features(Candidate("Opensesame12", "db_pass = ", "", "test/a"))
+    features = dict(zip(FEATURES, measured, strict=True))
     assert features["dictionary_coverage"] == 10 / 12
     assert (features["length"], features["class_changes"], features["neighbouring_codes"]) == (12, 2 / 12, 1 / 12)
     assert (features["previous_word"], features["path"]) == (2, -1)

@@ -24,9 +24,11 @@ TELLING_LAYOUTS = [
 ]
 SILENT_LAYOUTS = [
     "<div class=a1><h1>Site</h1><ul>{menu}</ul></div><div class=b2>{notice}</div><div class=c3>{title}{body}"
-    "<div class=d4>{advert}</div><p class=e5>{notice}</p></div><div class=f6>{comments}</div><div class=g7>{teaser}</div>",
+    "<div class=d4>{advert}</div><p class=e5>{notice}</p></div>"
+    "<div class=f6>{comments}</div><div class=g7>{teaser}</div>",
     "<table><tr><td><ul>{menu}</ul><td>{title}{body}<td>{teaser}<tr><td>{notice}</table>",
-    "{sometimes}<div>{menu}</div><div><div>{title}</div><div>{body}</div></div><div>{comments}</div><div>{notice}</div>",
+    "{sometimes}<div>{menu}</div><div><div>{title}</div><div>{body}</div></div>"
+    "<div>{comments}</div><div>{notice}</div>",
 ]
 
 
@@ -84,6 +86,8 @@ def test_odd_markup(spark):
         '<P title="a > b">one<script>"</p>"</script><!-- <p>no -->two<span hidden>no</span></p></div>': "onetwo",
         "<article><p>a<ul><li>b<li>c</ul><table><tr><td>d<td><a href=x>e</a></table>f</article>g": "a b c d e f",
         '<pre>x = 1 <span class="comment"># kept</span></pre>': "x = 1 # kept",
+        f"&#{'9' * 5_000};": "\ufffd",
+        "<div><header><h1>Title</h1></header><p>and its text</div>": "Title and its text",
         "<p>cut<script>never closed": "cut",
         "<p>cut" + "<a " * 50_000: "cut",
         "<div>" * 5_000 + "deep": "deep",
