@@ -73,11 +73,11 @@ def repeated_passages(docs: DataFrame, settings: PassageSettings = PassageSettin
     texts = one_row_per_id(docs).select(F.col("doc_id").cast("long"), readable()).where("doc_id IS NOT NULL")
     words = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // _BYTES_PER_WORD
     k, window = settings.seed_words, settings.seed_window
-    with settle(shared_minimizers(texts, k, window, words)) as short:
+    with settle(shared_minimizers(texts, k, window, settings.min_words, words)) as short:
         seeded = short.rows.groupBy("doc_id").agg(F.collect_list("place").alias("places"))
         fewest = min(math.ceil(settings.min_chain_words / k), (settings.min_words - k + 1) // window)
         involved = settle(texts.join(seeded.where(F.size("places") >= fewest), "doc_id"))
-        long = shared_long_seeds(involved.rows, settings.min_words, k, window, short.count * (window + 1) // 2)
+        long = shared_long_seeds(involved.rows, k, window, settings.min_words, short.count * (window + 1) // 2)
         chained = settle(_chained(_anchors(short.rows.unionByName(long)), settings))
     with involved, chained, settle(_source_blocks(involved.rows, chained.rows)) as blocks:
         return settle(_aligned(involved.rows, chained.rows, blocks.rows, settings)).rows

@@ -11,12 +11,13 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgersift.llm.batches import BatchFunction, from_lists, offsets, ranges
+from ledgersift.llm.batches import BatchFunction, from_lists, offsets, ranges, run_starts
 from ledgersift.llm.postings import KeySummary, repeated_keys
-from ledgersift.llm.words import Hashes, Words
+from ledgersift.llm.words import Hashes, Words, scramble
 
 
 class _FirstOccurrence(KeySummary):
@@ -39,37 +40,37 @@ class _FirstOccurrence(KeySummary):
         )
 
 
-def shared_minimizers(texts: DataFrame, length: int, window: int, expected_words: int) -> DataFrame:
-    """Match the k-mers whose hash is the lowest of ``window`` neighbours, so equal passages choose the same."""
+def shared_minimizers(texts: DataFrame, short: int, window: int, long: int, expected_words: int) -> DataFrame:
+    """Match the ``short`` k-mers whose hash is the lowest of ``window`` neighbours. Equal passages choose the same."""
 
     def occurrences(batch: pa.RecordBatch) -> Sequence[np.ndarray]:
-        kmers = Words(batch["text"]).hashes.ngrams(length)
+        kmers = Words(batch["text"]).hashes.ngrams(short)
         starts = ranges(kmers.bounds[:-1], np.maximum(kmers.counts() - window + 1, 0))
         floor = np.iinfo(np.int64).min
         lowest = np.full(len(kmers.values) + window - 1, floor)
         lowest[starts + window - 1] = _sliding(np.minimum, kmers.values, window)[starts]
-        return _chosen(batch, kmers, np.flatnonzero(_sliding(np.maximum, lowest, window) == kmers.values))
+        return _chosen(batch, kmers, _sliding(np.maximum, lowest, window) == kmers.values, long)
 
-    return _shared(texts, occurrences, 2 * expected_words // (window + 1), length)
+    return _shared(texts, occurrences, 2 * expected_words // (window + 1), short)
 
 
-def shared_long_seeds(texts: DataFrame, length: int, short: int, window: int, expected: int) -> DataFrame:
-    """Match every k-mer of ``length`` words that could be shared, given the ``places`` of shared minimizers.
+def shared_long_seeds(texts: DataFrame, short: int, window: int, long: int, expected: int) -> DataFrame:
+    """Match every ``long`` k-mer that could be shared, given ``places`` at which its text has shared minimizers.
 
-    Such a k-mer spans several windows of ``short`` k-mers, and each of them has a shared minimizer.
+    Such a k-mer spans several windows of ``short`` k-mers, and each of them holds a shared minimizer.
     """
-    reach = length - short + 1
+    reach = long - short + 1
 
     def occurrences(batch: pa.RecordBatch) -> Sequence[np.ndarray]:
         words = Words(batch["text"]).hashes
+        seeds, kmers = words.ngrams(short), words.ngrams(long)
         places, bounds = from_lists(batch["places"])
-        is_shared = np.zeros(len(words.values), bool)
-        is_shared[places + np.repeat(words.bounds[:-1], np.diff(bounds))] = True
-        kmers, so_far = words.ngrams(length), offsets(is_shared)
-        starts = ranges(words.bounds[:-1], kmers.counts())
-        return _chosen(batch, kmers, np.flatnonzero(so_far[starts + reach] - so_far[starts] >= reach // window))
+        shared = pa.array(seeds.values[places + np.repeat(seeds.bounds[:-1], np.diff(bounds))])
+        so_far = offsets(pc.is_in(seeds.values, shared).to_numpy(zero_copy_only=False))
+        starts = ranges(seeds.bounds[:-1], kmers.counts())
+        return _chosen(batch, kmers, so_far[starts + reach] - so_far[starts] >= reach // window, long)
 
-    return _shared(texts, occurrences, expected, length)
+    return _shared(texts, occurrences, expected, long)
 
 
 def _sliding(combine: np.ufunc, values: np.ndarray, window: int) -> np.ndarray:
@@ -77,9 +78,19 @@ def _sliding(combine: np.ufunc, values: np.ndarray, window: int) -> np.ndarray:
     return reduce(combine, (values[shift : shift + count] for shift in range(window)))
 
 
-def _chosen(batch: pa.RecordBatch, kmers: Hashes, indexes: np.ndarray) -> Sequence[np.ndarray]:
-    rows, places = kmers.locate(indexes)
-    return kmers.values[indexes], batch["doc_id"].to_numpy()[rows], places.astype(np.int32)
+def _chosen(batch: pa.RecordBatch, kmers: Hashes, is_seed: np.ndarray, stretch: int) -> Sequence[np.ndarray]:
+    """Key, document and place of the seeds.
+
+    Periodic text repeats a seed at nearly every word. Its first and last place in each ``stretch`` of
+    words span all the others, so only those two are listed.
+    """
+    indexes = np.flatnonzero(is_seed)
+    keys, (rows, places) = kmers.values[indexes], kmers.locate(indexes)
+    local_keys = keys + scramble(indexes - places % stretch)
+    order = np.argsort(local_keys, kind="stable")
+    starts, is_listed = run_starts(local_keys[order]), np.zeros(len(keys), bool)
+    is_listed[order[starts]] = is_listed[order[starts - 1]] = True
+    return keys[is_listed], batch["doc_id"].to_numpy()[rows[is_listed]], places[is_listed].astype(np.int32)
 
 
 def _shared(texts: DataFrame, occurrences: BatchFunction, expected: int, length: int) -> DataFrame:

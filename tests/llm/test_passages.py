@@ -36,7 +36,8 @@ def patchwork() -> list[list[str]]:
     pieces = [pool[start : start + 45] for start in range(0, 400, 15)]
     cuts = [(random.randrange(340), random.randrange(40, 60)) for _ in range(120)]
     quilts = [words(n, 30) + pool[start : start + size] + words(-n - 1, 30) for n, (start, size) in enumerate(cuts)]
-    return [*pieces, *quilts, *(words(f"own {n}", n) + notice for n in range(40)), ["la"] * 70, ["la"] * 300]
+    periodic = [["la"] * 70, ["la"] * 300, *(words(f"intro {n}", n) + ["ha", "ho"] * (25 + 7 * n) for n in range(20))]
+    return [*pieces, *quilts, *(words(f"own {n}", n) + notice for n in range(40)), *periodic]
 
 
 def test_every_verbatim_repeat_is_covered_and_every_passage_is_real(spark, patchwork, request):
