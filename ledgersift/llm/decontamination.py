@@ -80,7 +80,7 @@ class Leaks:
             for shard in range(shards)
         ]
         with indexed, settle(union_all(scans).withColumn("stretch", F.monotonically_increasing_id())) as stretches:
-            candidates = _within_radius(stretches.rows, indexed, settings.radius)
+            candidates = _within_radius(stretches.rows, indexed.rows, settings.radius)
             pairs = candidates.join(stretches.rows, "stretch").join(indexed.rows.drop("length"), "item")
             self._matches = settle(_verified(pairs, weights, settings.min_similarity))
 
@@ -178,7 +178,7 @@ def _stretches(texts: DataFrame, items: DataFrame, weights: _Weights, settings:
     return map_slices(texts, scan, _STRETCHES)
 
 
-def _within_radius(stretches: DataFrame, items: Staged, radius: int) -> DataFrame:
+def _within_radius(stretches: DataFrame, items: DataFrame, radius: int) -> DataFrame:
     """Per stretch and item of its length, the ``windows`` whose fingerprint is within the radius of the item's."""
 
     def blocks(fingerprint: str) -> Column:
@@ -191,18 +191,22 @@ def _within_radius(stretches: DataFrame, items: Staged, radius: int) -> DataFram
         for bits in combinations(range(_BLOCK_BITS), count)
     ]
     index = (
-        items.rows.select("item", "length", "fingerprint", blocks("fingerprint"))
+        items.select("item", "length", "fingerprint", blocks("fingerprint"))
         .withColumn("flip", F.expr(f"explode(array({', '.join(map(str, flips))}))"))
         .withColumn("value", F.expr("value ^ flip"))
     )
     windows = stretches.select("stretch", "length", F.posexplode("fingerprints").alias("window", "own"))
-    probes = windows.select("*", blocks("own"))
-    return (
-        lookup(probes, index, ["length", "block", "value"], "inner", size=items.count * _BLOCKS * len(flips))
+    # A passage in very many documents asks once. The hint is needed because Spark takes the index, which has
+    # thousands of rows per item, to be as small as the items, and would broadcast it.
+    probes = windows.select("length", "own").distinct().select("*", blocks("own"))
+    near = (
+        probes.join(index.hint("merge"), ["length", "block", "value"])
         .where(F.expr("bit_count(own ^ fingerprint)") <= radius)
-        .groupBy("stretch", "item")
-        .agg(F.sort_array(F.collect_set("window")).alias("windows"))
+        .select("length", "own", "item")
+        .distinct()
     )
+    candidates = lookup(windows, near, ["length", "own"], "inner")
+    return candidates.groupBy("stretch", "item").agg(F.sort_array(F.collect_list("window")).alias("windows"))
 
 
 def _verified(pairs: DataFrame, weights: _Weights, min_similarity: float) -> DataFrame:
