@@ -124,7 +124,7 @@ def _handovers(payments: DataFrame) -> Counted:
         receipt=Total("coming", kind="max"),
         onward=Total("going", kind="max"),
     )
-    # Where a receipt and a payment start together, the payment comes first and still meets the receipt before.
+    # An overlap begins wherever either stretch does. If both begin together, only the receipt's row sees both.
     return Staged(
         current.where("start < receipt.end AND start < onward.end").selectExpr(
             "receipt.payment",
