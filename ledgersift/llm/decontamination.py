@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgersift.llm.batches import from_lists, map_slices, offsets, ranges, readable, share, to_lists
+from ledgersift.llm.batches import from_lists, map_slices, offsets, per_slice, ranges, readable, share, to_lists
 from ledgersift.llm.simhash import ShingleWeights, Vocabulary, fingerprints, similarities
 from ledgersift.llm.tables import settle, unwrap, wrap
 from ledgersift.llm.words import Words
@@ -44,8 +44,8 @@ class LeakSettings:
     """A window leaks an item if their fingerprints differ in at most ``radius`` bits and they are similar enough.
 
     A verbatim copy always does. With these values, one changed word in about twenty is similar enough;
-    such a window lies within the radius five times in six, and at a similarity of 0.8, 97 times in 100.
-    Executors hold about ``shard_shingles`` of the benchmark at once; a larger one takes several scans.
+    in theory such a window lies within the radius five times in six, and at a similarity of 0.8, 97 times
+    in 100. Executors hold about ``shard_shingles`` of the benchmark at once; a larger one takes several scans.
     """
 
     shingle_words: int = 3
@@ -110,12 +110,12 @@ def _text_key() -> Column:
 
 
 def _distinct_items(benchmark: DataFrame, shingle_words: int) -> DataFrame:
-    @F.arrow_udf("array<bigint>")
-    def shingles(texts: pa.Array) -> pa.Array:
-        return to_lists(*Words(texts).hashes.ngrams(shingle_words))
+    def hashed(batch: pa.RecordBatch) -> list:
+        return [to_lists(*Words(batch["text"]).hashes.ngrams(shingle_words))]
 
+    shingles = per_slice(hashed, "shingles array<bigint>")(readable())["shingles"]
     return (
-        benchmark.select("item_id", shingles(readable()).alias("item_shingles"))
+        benchmark.select("item_id", shingles.alias("item_shingles"))
         .groupBy("item_shingles")
         .agg(F.min("item_id").alias("item_id"), F.max(F.size("item_shingles")).alias("length"))
         .where("length > 0")

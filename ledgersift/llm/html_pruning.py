@@ -24,14 +24,17 @@ _FLOW_SHARE = 0.2
 
 
 class SiteNode(NamedTuple):
-    """A node of a layout, with what the site's style tree knows about it. Lengths are means per page."""
+    """A node of a layout, with what the site's style tree knows about it. Lengths are means per page.
+
+    ``is_part`` tells whether siblings with the same signature continue the same text.
+    """
 
     parent: int
     signature: int
     mark: int
     is_box: bool
     is_list: bool
-    is_named: bool
+    is_part: bool
     styles: int
     presentation: float
     content: float
@@ -73,7 +76,7 @@ def important_nodes(nodes: Sequence[SiteNode], threshold: float, max_link_share:
     main = _main_branch(nodes, own, weight, is_claimed, titled)
     floor = threshold * varied[main] / (chars[main] or 1)
     like_main = (nodes[main].parent, nodes[main].signature)
-    parts = {main} | {i for i, node in enumerate(nodes) if node.is_named and (node.parent, node.signature) == like_main}
+    parts = {main} | {i for i, node in enumerate(nodes) if node.is_part and (node.parent, node.signature) == like_main}
     kept = [False] * len(nodes)
 
     def spread(roots: set[int]) -> None:

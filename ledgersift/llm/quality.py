@@ -103,7 +103,7 @@ def keep_good(docs: DataFrame, rules: Sequence[Rule] = RULES, stop_words: Collec
 
 
 def _verdict(text: Column, rules: Sequence[Rule], stop_words: Collection[str]) -> Column:
-    def judge(counts: Column) -> Column:
+    def apply_rules(counts: Column) -> Column:
         names = F.array(*(F.when(rule.is_broken(counts), rule.name) for rule in rules)).cast("array<string>")
         broken = F.array_compact(names)
         measured = (counts[name].alias(name) for name in COUNTS)
@@ -112,7 +112,7 @@ def _verdict(text: Column, rules: Sequence[Rule], stop_words: Collection[str]) -
     text = or_empty(text)
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"\S"))
     parts = F.struct(spaced_words(text).alias("words"), lines.alias("lines"))
-    return let(let(parts, lambda part: _counts(text, part["words"], part["lines"], stop_words)), judge)
+    return let(let(parts, lambda part: _counts(text, part["words"], part["lines"], stop_words)), apply_rules)
 
 
 def _counts(text: Column, words: Column, lines: Column, stop_words: Collection[str]) -> Column:

@@ -27,7 +27,7 @@ from ledgersift.operators.joins import lookup
 
 _DESCRIBED = """layout bigint,
     nodes array<struct<
-        path:bigint, parent:int, signature:bigint, mark:int, is_box:boolean, is_list:boolean, is_named:boolean>>,
+        path:bigint, parent:int, signature:bigint, mark:int, is_box:boolean, is_list:boolean, is_part:boolean>>,
     features array<struct<path:bigint, feature:bigint, chars:int, link_chars:int>>"""
 
 
@@ -119,8 +119,9 @@ def _describe(batch: pa.RecordBatch) -> list:
         nodes, features = [], {(paths[node], _hash(text), len(text), links) for node, text, links in outline.blocks}
         for path, node in zip(paths, outline.nodes):
             name, mark, is_box, *_ = node.kind
-            is_list, is_named = name in ("ul", "ol"), name not in ("div", "td")
-            nodes.append((path, node.parent, _hash(name), mark, is_box, is_list, is_named))
+            # Bare cells and divisions lay out a page, unless a division holds only text and so is a paragraph.
+            is_part = name not in ("div", "td") or (name == "div" and node.parent > 0 and not node.style)
+            nodes.append((path, node.parent, _hash(name), mark, is_box, name in ("ul", "ol"), is_part))
             features.add((path, _hash("/".join(node.style)), 0, 0))
         rows.append((layout, nodes, list(features)))
     return list(zip(*rows))

@@ -88,6 +88,9 @@ def test_odd_markup(spark):
         '<pre>x = 1 <span class="comment"># kept</span></pre>': "x = 1 # kept",
         f"&#{'9' * 5_000};": "\ufffd",
         "<div><header><h1>Title</h1></header><p>and its text</div>": "Title and its text",
+        "<div><div>first</div><div>by far the longest paragraph</div><div>last</div></div>": (
+            "first by far the longest paragraph last"
+        ),
         "<p>cut<script>never closed": "cut",
         "<p>cut" + "<a " * 50_000: "cut",
         "<div>" * 5_000 + "deep": "deep",
