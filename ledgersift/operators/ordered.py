@@ -62,11 +62,11 @@ def running_totals(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *
     staged = Staged(rows)
     cuts = _sample_cuts(staged, keys, order)
     if cuts is None:
-        return staged.rows.withColumns(_windowed(totals, Window.partitionBy(*keys).orderBy(*order)))
+        return staged.rows.withColumns(window_totals(totals, Window.partitionBy(*keys).orderBy(*order)))
 
     slice_keys = [*keys, "_slice"]
     local = _with_slice(staged.rows, cuts, keys, order, "left").withColumns(
-        _windowed(totals, Window.partitionBy(*slice_keys).orderBy(*order))
+        window_totals(totals, Window.partitionBy(*slice_keys).orderBy(*order))
     )
     carried = _carried_totals(_with_slice(staged.rows, cuts, keys, order, "inner"), keys, totals)
     combined = {name: total.combine(F.col(name), F.col(f"_carried_{name}")) for name, total in totals.items()}
@@ -75,7 +75,8 @@ def running_totals(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *
     return joined.withColumns(combined).select(*rows.columns, *totals)
 
 
-def _windowed(totals: Mapping[str, Total], window: WindowSpec) -> dict[str, Column]:
+def window_totals(totals: Mapping[str, Total], window: WindowSpec) -> dict[str, Column]:
+    """The same totals as plain window functions, for groups that are known to fit in one task."""
     return {name: total.aggregate(total.column).over(_frame(window, total.span)) for name, total in totals.items()}
 
 
