@@ -3,6 +3,9 @@
 Prefix sums give every turn its place in its conversation, in tokens and in characters. The turns
 are then gathered by sections of a few budgets, so a conversation of any length is spread over
 tasks, and each section is cut greedily into windows.
+
+The text of an ordinary conversation is shuffled once, and all these steps reuse that partitioning.
+Only conversations that are too long for one task pay for being divided. Both ways give the same windows.
 """
 
 from __future__ import annotations
@@ -10,12 +13,15 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgersift.llm.chat_template import ChatTemplate
 from ledgersift.llm.columns import let, or_empty
-from ledgersift.operators.ordered import Total, running_totals
+from ledgersift.llm.tables import settle
+from ledgersift.operators.joins import lookup, union_all
+from ledgersift.operators.ordered import Total, running_totals, window_totals
+from ledgersift.session import MIN_SLICE_ROWS, setting
 
 SYSTEM, ASSISTANT = "system", "assistant"
 
@@ -25,6 +31,16 @@ _PIECE = r" ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+"
 # The three markers of a turn and its role.
 _TOKENS_AROUND_TEXT = 4
 
+# A conversation with more text than this is divided between tasks, however few its turns.
+_UNDIVIDED_BYTES = 16 << 20
+
+_PREFIX_SUMS = {
+    "number": Total("one"),
+    "token_end": Total("tokens"),
+    "char_end": Total("chars"),
+    "all_tokens": Total("tokens", "group"),
+}
+
 
 def count_pieces(text: Column) -> Column:
     """Estimate tokens as words, numbers and runs of punctuation or white space."""
@@ -67,14 +83,18 @@ def chat_windows(
     by role and text (long texts that begin alike, by their hash). Rows without a ``conv_id`` form one
     conversation. Other columns are ignored, and an empty table gives no windows.
     """
-    sections = _sections(_placed_turns(conversations, template, count_tokens), settings)
-    turns, system = F.col("turns"), F.col("system")
-    windows = let(
-        _openings(turns, settings.budget - F.coalesce(system["tokens"], F.lit(0)), settings.history),
-        lambda openings: F.transform(openings, lambda at, i: _window(turns, system, at, F.get(openings, i + 1))),
-    )
-    formatted = sections.select("conv_id", F.inline(windows))
-    return formatted.withColumn("over_budget", F.col("n_tokens") > settings.budget)
+    return union_all([_windows(placed, settings) for placed in _placed_turns(conversations, template, count_tokens)])
+
+
+def round_trip_digests(
+    conversations: DataFrame,
+    settings: WindowSettings = WindowSettings(),
+    template: ChatTemplate = ChatTemplate(),
+    count_tokens: Callable[[Column], Column] = count_pieces,
+) -> DataFrame:
+    """The ``conversation_digests`` of ``chat_windows``, with undivided conversations read back where they are made."""
+    parts = _placed_turns(conversations, template, count_tokens)
+    return union_all([conversation_digests(_windows(placed, settings), template) for placed in parts])
 
 
 def conversation_digests(windows: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
@@ -107,23 +127,56 @@ def conversation_digests(windows: DataFrame, template: ChatTemplate = ChatTempla
     )
 
 
-def _placed_turns(rows: DataFrame, template: ChatTemplate, count_tokens: Callable[[Column], Column]) -> DataFrame:
-    """Render the turns, and add up their number, tokens and characters within each conversation."""
-    role, text = or_empty("role"), or_empty("text")
-    measured = rows.select(
-        "conv_id",
-        or_empty(F.concat(F.lit("="), F.col("conv_id").cast("string"))).alias("conversation"),
-        F.struct(F.isnull("turn"), "turn", role, F.left(text, F.lit(64)), F.xxhash64(text)).alias("order"),
+def _placed_turns(rows: DataFrame, template: ChatTemplate, count_tokens: Callable[[Column], Column]) -> list[DataFrame]:
+    """The rendered turns with their prefix sums: those of ordinary conversations, then those of any long ones."""
+    turns = rows.select("conv_id", "turn", or_empty("role").alias("role"), or_empty("text").alias("text"))
+
+    def undivided(ordinary: DataFrame) -> DataFrame:
+        # Rendering after the shuffle keeps markers, sort keys and counts out of it.
+        rendered = _rendered(ordinary.select(*turns.columns).repartition("conv_id"), template, count_tokens)
+        return rendered.withColumns(window_totals(_PREFIX_SUMS, Window.partitionBy("conv_id").orderBy("order")))
+
+    def divided(long: DataFrame) -> DataFrame:
         # This orders only rows that are equal, so the result does not depend on it.
-        F.monotonically_increasing_id().alias("copy"),
-        role.alias("role"),
-        template.render(role, text).alias("rendered"),
-        F.length(template.header(role)).alias("header_chars"),
-        F.length(template.escape(text)).alias("text_chars"),
-        (count_tokens(template.escape(text)) + _TOKENS_AROUND_TEXT).cast("long").alias("tokens"),
-    ).withColumns({"chars": F.length("rendered"), "one": F.lit(1)})
-    sums = {"number": Total("one"), "token_end": Total("tokens"), "char_end": Total("chars")}
-    return running_totals(measured, ["conversation"], ["order", "copy"], **sums)
+        rendered = _rendered(long, template, count_tokens).withColumn("copy", F.monotonically_increasing_id())
+        return running_totals(rendered, ["conversation"], ["order", "copy"], **_PREFIX_SUMS)
+
+    keyed = turns.withColumn("conversation", or_empty(F.concat(F.lit("="), F.col("conv_id").cast("string"))))
+    has_many_turns = F.count("*") > setting(rows.sparkSession, MIN_SLICE_ROWS)
+    is_long = has_many_turns | (F.sum(F.octet_length("text")) > _UNDIVIDED_BYTES)
+    long_ids = settle(keyed.groupBy("conversation").agg(is_long.alias("is_long")).where("is_long").drop("is_long"))
+    if not long_ids.count:
+        long_ids.discard()
+        return [undivided(turns)]
+    return [
+        place(lookup(keyed, long_ids.rows, "conversation", how, size=long_ids.count))
+        for place, how in ((undivided, "left_anti"), (divided, "left_semi"))
+    ]
+
+
+def _rendered(turns: DataFrame, template: ChatTemplate, count_tokens: Callable[[Column], Column]) -> DataFrame:
+    """Replace each text by its rendered turn, its sizes, and the ``order`` that it has in its conversation."""
+    role, text = F.col("role"), F.col("text")
+    measured = turns.withColumns(
+        {
+            "order": F.struct(F.isnull("turn"), "turn", role, F.left(text, F.lit(64)), F.xxhash64(text)),
+            "rendered": template.render(role, text),
+            "header_chars": F.length(template.header(role)),
+            "text_chars": F.length(template.escape(text)),
+            "tokens": (count_tokens(template.escape(text)) + _TOKENS_AROUND_TEXT).cast("long"),
+        }
+    )
+    return measured.withColumns({"chars": F.length("rendered"), "one": F.lit(1)}).drop("turn", "text")
+
+
+def _windows(placed: DataFrame, settings: WindowSettings) -> DataFrame:
+    turns, system = F.col("turns"), F.col("system")
+    windows = let(
+        _openings(turns, settings.budget - F.coalesce(system["tokens"], F.lit(0)), settings.history),
+        lambda openings: F.transform(openings, lambda at, i: _window(turns, system, at, F.get(openings, i + 1))),
+    )
+    formatted = _sections(placed, settings).select("conv_id", F.inline(windows))
+    return formatted.withColumn("over_budget", F.col("n_tokens") > settings.budget)
 
 
 def _sections(placed: DataFrame, settings: WindowSettings) -> DataFrame:
@@ -144,13 +197,16 @@ def _sections(placed: DataFrame, settings: WindowSettings) -> DataFrame:
         (F.col("role") == ASSISTANT).alias("is_target"),
         (F.col("section") == own).alias("is_own"),
     )
-    sections = (
-        placed.withColumn("section", F.explode(F.sequence(own, reached)))
-        .groupBy("conversation", "conv_id", "section")
-        .agg(F.sort_array(F.collect_list(turn)).alias("turns"))
+    # The system turn is sent to every section, which spares a join on the conversation.
+    last = F.when(is_system, F.floor(F.col("all_tokens") / length)).otherwise(reached)
+    return (
+        placed.withColumn("section", F.explode(F.sequence(own, last)))
+        .groupBy("conv_id", "section")
+        .agg(
+            F.sort_array(F.collect_list(F.when(F.col("section") <= reached, turn))).alias("turns"),
+            F.first(F.when(is_system, F.struct("rendered", "tokens")), ignorenulls=True).alias("system"),
+        )
     )
-    systems = placed.where(is_system).select("conversation", F.struct("rendered", "tokens").alias("system"))
-    return sections.join(systems, "conversation", "left")
 
 
 def _openings(turns: Column, room: Column, history: int) -> Column:

@@ -6,8 +6,9 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from ledgersift.llm.chat import WindowSettings, chat_windows, conversation_digests
+from ledgersift.llm.chat import WindowSettings, chat_windows, conversation_digests, round_trip_digests
 from ledgersift.llm.chat_template import ChatTemplate
+from ledgersift.session import MIN_SLICE_ROWS
 from ledgersift.sources.tabular import local_table
 from tests.llm.corpus import prose
 from tests.samples import by_key
@@ -89,6 +90,29 @@ def test_odd_and_huge_conversations_are_read_back_exactly(spark, small_slices):
     windows.unpersist()
 
 
+def test_dividing_long_conversations_changes_no_window(spark, configure):
+    roles = ["system", *["user", "assistant"] * 60]
+    rows = [
+        (conv_id, turn, roles[turn], prose(turn, 150 if turn == 30 else turn % 9))
+        for conv_id, turns in ((1, range(120)), (2, range(5)), (3, range(1, 60)), (None, range(40)))
+        for turn in turns
+    ]
+    table, settings = local_table(spark, rows, SCHEMA), WindowSettings(budget=40, history=15, section_budgets=2)
+    whole = chat_windows(table, settings)
+    windows, digests = sorted(whole.collect(), key=str), by_key(conversation_digests(whole))
+
+    configure(MIN_SLICE_ROWS, 20)
+    assert sorted(chat_windows(table, settings).collect(), key=str) == windows
+    assert by_key(round_trip_digests(table, settings)) == digests
+
+
+def test_ordinary_conversations_are_formatted_and_read_back_in_one_shuffle(spark, data_root):
+    digests = round_trip_digests(spark.read.parquet(str(data_root / "sf0.001" / "conversations.parquet")))
+    plan = digests._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
+    assert "Join" not in plan and "Python" not in plan
+
+
 def test_no_conversations_give_no_windows(spark):
     assert conversation_digests(chat_windows(local_table(spark, [], SCHEMA))).collect() == []
 
