@@ -1,6 +1,6 @@
 """Finding benchmark items inside documents by SimHash, with a multi-index search (Norouzi et al., 2012).
 
-1. Every item, and every document window as long as an item, gets a 64-bit SimHash of its weighted shingles.
+1. Every item, and every document window as long as an item, gets 64-bit SimHashes of its weighted shingles.
 2. Fingerprints are cut into blocks. Two that lie within the radius must nearly agree in one block, so an
    equi-join on the blocks, with the near values listed on the items' side, finds all such pairs.
 3. The exact weighted Jaccard similarity of the shingles decides.
@@ -43,19 +43,23 @@ _Weights = Callable[[], ShingleWeights]
 class LeakSettings:
     """A window leaks an item if their fingerprints differ in at most ``radius`` bits and they are similar enough.
 
-    A verbatim copy always does. With these values, one changed word in about twenty is similar enough;
-    in theory such a window lies within the radius five times in six, and at a similarity of 0.8, 97 times
-    in 100. Executors hold about ``shard_shingles`` of the benchmark at once; a larger one takes several scans.
+    A verbatim copy always does. With these values, one changed word in about twenty is similar enough.
+    One fingerprint misses such a window once in six times, so there are ``draws`` independent ones, of which
+    any may be near. In theory two find it 97 times in 100, and at a similarity of 0.8, 999 times in 1,000.
+    Executors hold about ``shard_shingles`` of the benchmark at once; a larger one takes several scans.
     """
 
     shingle_words: int = 3
     min_similarity: float = 0.7
     radius: int = 15
+    draws: int = 2
     shard_shingles: int = 2_000_000
 
     def __post_init__(self) -> None:
         if self.shingle_words < 1 or self.radius < 0 or not 0 < self.min_similarity <= 1:
             raise ValueError("shingles need a word, the radius cannot be negative, and similarities lie in (0, 1]")
+        if self.draws < 1:
+            raise ValueError("a window needs at least one fingerprint")
 
 
 class Leaks:
@@ -74,13 +78,13 @@ class Leaks:
         with settle(_distinct_items(benchmark, settings.shingle_words), shingles=F.sum("length")) as items:
             weights = share(docs.sparkSession, _shingle_weights(items))
             shards = math.ceil((items.metrics["shingles"] or 1) / settings.shard_shingles)
-            indexed = settle(_fingerprinted(items.rows, weights))
+            indexed = settle(_fingerprinted(items.rows, weights, settings.draws))
         scans = [
             _stretches(texts, indexed.rows.where(F.pmod("item", F.lit(shards)) == shard), weights, settings)
             for shard in range(shards)
         ]
         with indexed, settle(union_all(scans).withColumn("stretch", F.monotonically_increasing_id())) as stretches:
-            candidates = _within_radius(stretches.rows, indexed.rows, settings.radius)
+            candidates = _within_radius(stretches.rows, indexed.rows, settings)
             pairs = candidates.join(stretches.rows, "stretch").join(indexed.rows.drop("length"), "item")
             self._matches = settle(_verified(pairs, weights, settings.min_similarity))
 
@@ -137,19 +141,19 @@ def _shingle_weights(items: Staged) -> ShingleWeights:
     return ShingleWeights(common["shingle"].to_numpy(), common["weight"].to_numpy(), full)
 
 
-def _fingerprinted(items: DataFrame, weights: _Weights) -> DataFrame:
-    @F.arrow_udf("fingerprint bigint, weight bigint")
+def _fingerprinted(items: DataFrame, weights: _Weights, draws: int) -> DataFrame:
+    @F.arrow_udf("item_fingerprints array<bigint>, weight bigint")
     def measure(column: pa.Array) -> pa.Array:
         shingles, bounds = from_lists(column)
         own = weights().of(shingles)
-        measures = [fingerprints(shingles, own, bounds[:-1], bounds[1:]), np.diff(offsets(own)[bounds])]
-        return pa.StructArray.from_arrays(measures, ["fingerprint", "weight"])
+        drawn = to_lists(fingerprints(shingles, own, bounds[:-1], bounds[1:], draws), np.arange(len(bounds)) * draws)
+        return pa.StructArray.from_arrays([drawn, np.diff(offsets(own)[bounds])], ["item_fingerprints", "weight"])
 
     return items.withColumn("measures", measure("item_shingles")).select(*items.columns, "measures.*")
 
 
 def _stretches(texts: DataFrame, items: DataFrame, weights: _Weights, settings: LeakSettings) -> DataFrame:
-    """Runs of neighbouring windows of one length, with their shingles and one fingerprint per window."""
+    """Runs of neighbouring windows of one length, with their shingles and the fingerprints of each window."""
     needed = F.greatest(F.floor(F.min("weight") * settings.min_similarity), F.lit(1))
     known = items.select("length", F.explode("item_shingles").alias("shingle")).distinct()
     entries = known.join(items.groupBy("length").agg(needed.alias("needed")), "length")
@@ -167,19 +171,21 @@ def _stretches(texts: DataFrame, items: DataFrame, weights: _Weights, settings:
         starts = ranges(offsets(sizes)[:-1], windows)
         start_words = ranges(words.hashes.bounds[rows] + first_word, windows)
         widths = np.repeat(widths, windows)
+        drawn = fingerprints(held, weights().of(held), starts, starts + widths, settings.draws)
         per_window = (
-            fingerprints(held, weights().of(held), starts, starts + widths),
-            words.start_chars(start_words),
-            words.end_chars(start_words + widths + settings.shingle_words - 2),
+            to_lists(drawn, offsets(windows * settings.draws)),
+            to_lists(words.start_chars(start_words), offsets(windows)),
+            to_lists(words.end_chars(start_words + widths + settings.shingle_words - 2), offsets(windows)),
         )
         per_stretch = (batch["doc_id"].take(rows), batch["text_key"].take(rows), lengths)
-        return [*per_stretch, to_lists(held, offsets(sizes)), *(to_lists(c, offsets(windows)) for c in per_window)]
+        return [*per_stretch, to_lists(held, offsets(sizes)), *per_window]
 
     return map_slices(texts, scan, _STRETCHES)
 
 
-def _within_radius(stretches: DataFrame, items: DataFrame, radius: int) -> DataFrame:
-    """Per stretch and item of its length, the ``windows`` whose fingerprint is within the radius of the item's."""
+def _within_radius(stretches: DataFrame, items: DataFrame, settings: LeakSettings) -> DataFrame:
+    """Per stretch and item of its length, the ``windows`` with a fingerprint within the radius of the item's."""
+    radius, draws = settings.radius, settings.draws
 
     def blocks(fingerprint: str) -> Column:
         values = (F.pmod(F.shiftright(fingerprint, b * _BLOCK_BITS), F.lit(1 << _BLOCK_BITS)) for b in range(_BLOCKS))
@@ -191,22 +197,25 @@ def _within_radius(stretches: DataFrame, items: DataFrame, radius: int) -> DataF
         for bits in combinations(range(_BLOCK_BITS), count)
     ]
     index = (
-        items.select("item", "length", "fingerprint", blocks("fingerprint"))
+        items.select("item", "length", F.posexplode("item_fingerprints").alias("draw", "fingerprint"))
+        .select("*", blocks("fingerprint"))
         .withColumn("flip", F.expr(f"explode(array({', '.join(map(str, flips))}))"))
         .withColumn("value", F.expr("value ^ flip"))
     )
-    windows = stretches.select("stretch", "length", F.posexplode("fingerprints").alias("window", "own"))
+    windows = stretches.select("stretch", "length", F.posexplode("fingerprints").alias("place", "own")).selectExpr(
+        "stretch", "length", "own", f"place div {draws} AS window", f"place % {draws} AS draw"
+    )
     # A passage in very many documents asks once. The hint is needed because Spark takes the index, which has
     # thousands of rows per item, to be as small as the items, and would broadcast it.
-    probes = windows.select("length", "own").distinct().select("*", blocks("own"))
+    probes = windows.select("length", "draw", "own").distinct().select("*", blocks("own"))
     near = (
-        probes.join(index.hint("merge"), ["length", "block", "value"])
+        probes.join(index.hint("merge"), ["length", "draw", "block", "value"])
         .where(F.expr("bit_count(own ^ fingerprint)") <= radius)
-        .select("length", "own", "item")
+        .select("length", "draw", "own", "item")
         .distinct()
     )
-    candidates = lookup(windows, near, ["length", "own"], "inner")
-    return candidates.groupBy("stretch", "item").agg(F.sort_array(F.collect_list("window")).alias("windows"))
+    candidates = lookup(windows, near, ["length", "draw", "own"], "inner")
+    return candidates.groupBy("stretch", "item").agg(F.sort_array(F.collect_set("window")).alias("windows"))
 
 
 def _verified(pairs: DataFrame, weights: _Weights, min_similarity: float) -> DataFrame:

@@ -7,7 +7,7 @@ from typing import NamedTuple
 import numpy as np
 
 from ledgersift.llm.batches import offsets, ranges, run_starts
-from ledgersift.llm.words import Hashes
+from ledgersift.llm.words import Hashes, scramble
 
 
 class ShingleWeights(NamedTuple):
@@ -69,13 +69,17 @@ class Vocabulary(NamedTuple):
         return lengths[starts], lowest[starts], highest[np.roll(starts, -1) - 1]
 
 
-def fingerprints(shingles: np.ndarray, weights: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """The SimHash of each range of shingles: per bit, the side that has more weight."""
-    result = np.zeros(len(starts), np.int64)
-    for bit in range(64):
-        balance = offsets(np.where(shingles >> bit & 1, weights, -weights))
-        result |= (balance[ends] > balance[starts]).astype(np.int64) << bit
-    return result
+def fingerprints(
+    shingles: np.ndarray, weights: np.ndarray, starts: np.ndarray, ends: np.ndarray, draws: int
+) -> np.ndarray:
+    """Range after range of shingles, ``draws`` independent SimHashes: per bit, the side that has more weight."""
+    result = np.zeros((len(starts), draws), np.int64)
+    for draw in range(draws):
+        for bit in range(64):
+            balance = offsets(np.where(shingles >> bit & 1, weights, -weights))
+            result[:, draw] |= (balance[ends] > balance[starts]).astype(np.int64) << bit
+        shingles = scramble(shingles)
+    return result.ravel()
 
 
 def similarities(stretch: np.ndarray, item: np.ndarray, weights: ShingleWeights) -> np.ndarray:

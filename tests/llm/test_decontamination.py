@@ -6,7 +6,7 @@ import pytest
 
 from ledgersift.llm.decontamination import Leaks, LeakSettings
 from ledgersift.llm.queries import benchmark_leaks, read_table
-from ledgersift.llm.words import Words
+from ledgersift.llm.words import Words, scramble
 from ledgersift.sources.tabular import local_table
 from tests.llm.corpus import ODD_TEXTS, documents, edited, plain_words, words
 
@@ -29,7 +29,13 @@ def leaks_by_brute_force(texts: list[list[str]], settings: LeakSettings) -> dict
         return Counter({value: count * weights[value] for value, count in Counter(own).items()})
 
     def bits(own):
-        return list(own.values()) @ ((np.array(list(own))[:, None] >> np.arange(64) & 1) * 2 - 1) > 0
+        hashes = [np.array(list(own))]
+        while len(hashes) < settings.draws:
+            hashes.append(scramble(hashes[-1]))
+        return list(own.values()) @ ((np.array(hashes)[:, :, None] >> np.arange(64) & 1) * 2 - 1) > 0
+
+    def is_near(window, item):
+        return (bits(window) != bits(item)).sum(axis=1).min() <= settings.radius
 
     items, found = [shingles(item) for item in ITEMS], {}
     holders = Counter(value for item in items for value in set(item))
@@ -38,12 +44,14 @@ def leaks_by_brute_force(texts: list[list[str]], settings: LeakSettings) -> dict
             wanted = weighted(item)
             for window in (weighted(text[at : at + len(item)]) for at in range(max(1, len(text) - len(item) + 1))):
                 similarity = (window & wanted).total() / (window | wanted).total()
-                if similarity >= settings.min_similarity and (bits(window) != bits(wanted)).sum() <= settings.radius:
+                if similarity >= settings.min_similarity and is_near(window, wanted):
                     found[doc_id, item_id] = max(similarity, found.get((doc_id, item_id), 0))
     return found
 
 
-@pytest.mark.parametrize("settings", [LeakSettings(), LeakSettings(min_similarity=0.5, radius=11, shard_shingles=100)])
+@pytest.mark.parametrize(
+    "settings", [LeakSettings(), LeakSettings(min_similarity=0.5, radius=11, draws=1, shard_shingles=100)]
+)
 def test_the_index_finds_every_window_within_the_radius(spark, settings):
     texts = [words(n, n % 7) + edited(ITEMS[n % 8], n, n % 5) + words(-n, n % 3) for n in range(80)]
     expected = leaks_by_brute_force(texts, settings)
@@ -52,6 +60,15 @@ def test_the_index_finds_every_window_within_the_radius(spark, settings):
     assert sum(similarity < 1 for similarity in expected.values()) > 15
 
 
+def test_nearly_all_items_that_are_barely_similar_enough_are_found(spark):
+    items = [words(f"long item {number}", 60) for number in range(300)]
+    # Three changed words leave 49 of 58 shingles, which is a similarity of 0.73.
+    texts = [[f"other{at}" if at in (10, 30, 50) else word for at, word in enumerate(item)] for item in items]
+    found = Leaks(documents(spark, texts), benchmark_of(spark, map(" ".join, items))).passages().collect()
+    assert all(row.doc_id == row.item_id and row.similarity < 0.75 for row in found)
+    assert len(found) >= 0.97 * len(items)
+
+
 def test_leaks_are_located_anywhere_in_any_spelling_and_shared_wording_is_none(spark):
     shouted = ",\n“".join(ITEMS[3]).upper()
     texts = [f"😀 {' '.join(words(1, 50_000))} {shouted}.", QUESTION * 3, ITEMS[0] + ITEMS[1], *ODD_TEXTS]
