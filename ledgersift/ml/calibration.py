@@ -2,26 +2,65 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgersift.operators.labels import LABEL
+from ledgersift.sources.scratch import Staged
+
+MAX_STEPS = 1_000_000
 
+_STEP_SCHEMA = "low double, high double, alerts bigint, accounts bigint"
 
-def fit_calibration(scores: DataFrame) -> IsotonicRegressionModel:
+
+def fit_calibration(scores: DataFrame, max_steps: int = MAX_STEPS) -> IsotonicRegressionModel:
     """Fit the non-decreasing map from ``probability`` to ``calibrated`` with the least squared error.
 
     Tied scores are pooled first, so one very common score cannot overload a task. Spark ML then
-    pools each range of scores in parallel and merges only the resulting steps.
+    gathers its steps in one place, so more than ``max_steps`` are first pooled within ranges of scores.
+    That changes no result. A mapping that has more steps even then is refused.
     """
-    levels = scores.groupBy("probability").agg(
-        F.avg(LABEL).alias("alert_rate"), F.count("*").cast("double").alias("accounts")
+    levels = scores.groupBy("probability").agg(F.sum(LABEL).alias("alerts"), F.count("*").alias("accounts"))
+    steps = Staged(levels.selectExpr("probability AS low", "probability AS high", "alerts", "accounts"))
+    ranges = math.ceil(steps.count / max_steps)
+    while steps.count > max_steps:
+        with steps as finer:
+            if not ranges:
+                raise ValueError(f"the calibration has {finer.count} steps, but at most {max_steps} are allowed")
+            steps = Staged(_pooled(finer.rows, ranges))
+        ranges = min(ranges // 2, math.ceil(steps.count / max_steps))
+
+    ends = steps.rows.selectExpr(
+        "explode(array(low, high)) AS probability", "alerts / accounts AS alert_rate", "accounts / 2 AS accounts"
     )
     learner = IsotonicRegression(
         featuresCol="probability", labelCol="alert_rate", weightCol="accounts", predictionCol="calibrated"
     )
-    return learner.fit(levels)
+    with steps:
+        return learner.fit(ends)
+
+
+def _pooled(steps: DataFrame, ranges: int) -> DataFrame:
+    """Within each range of scores, unite neighbouring steps until their alert rates rise."""
+    names = steps.columns
+
+    def pool(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rising = []
+        for batch in batches:
+            for low, high, alerts, accounts in zip(*batch.to_pydict().values()):
+                while rising and rising[-1][2] * accounts >= alerts * rising[-1][3]:
+                    low, _, earlier_alerts, earlier_accounts = rising.pop()
+                    alerts, accounts = alerts + earlier_alerts, accounts + earlier_accounts
+                rising.append((low, high, alerts, accounts))
+        if rising:
+            yield pa.record_batch(list(map(pa.array, zip(*rising))), names)
+
+    return steps.repartitionByRange(ranges, "low").sortWithinPartitions("low").mapInArrow(pool, _STEP_SCHEMA)
 
 
 def save_calibration(calibration: IsotonicRegressionModel, folder: str) -> None:

@@ -262,12 +262,13 @@ def test_the_logistic_model_is_the_one_that_newtons_method_finds(spark, bank, la
         fit_logistic(scaled.where("alert_flag = 0"))
 
 
-def test_calibration_is_the_best_monotone_fit(spark, tmp_path):
+@pytest.mark.parametrize("max_steps", [calibration.MAX_STEPS, 20])
+def test_calibration_is_the_best_monotone_fit(spark, tmp_path, max_steps):
     random = np.random.default_rng(2)
     levels = random.integers(0, 60, 900)
     flags = (random.random(900) < levels / 90).astype(int)
     scores = local_table(spark, zip((levels / 60).tolist(), flags.tolist()), "probability double, alert_flag int")
-    calibration.save_calibration(calibration.fit_calibration(scores.repartition(4)), tmp_path / "map")
+    calibration.save_calibration(calibration.fit_calibration(scores.repartition(4), max_steps), tmp_path / "map")
 
     def rate(low, high):
         return flags[(levels >= low) & (levels <= high)].mean()
@@ -280,6 +281,12 @@ def test_calibration_is_the_best_monotone_fit(spark, tmp_path):
     assert dict(calibrated.collect()) == pytest.approx(best)
 
 
+def test_a_calibration_of_too_many_steps_is_refused(spark):
+    scores = local_table(spark, [(0.1, 0), (0.5, 0), (0.5, 1), (0.9, 1)], "probability double, alert_flag int")
+    with pytest.raises(ValueError, match="has 3 steps"):
+        calibration.fit_calibration(scores, max_steps=2)
+
+
 def test_calibrated_scores_keep_their_order_and_add_up_to_the_alerts(spark, bank):
     scores = scoring.calibrate_scores(spark, bank.folder).toPandas().sort_values("probability")
     assert scores.calibrated.is_monotonic_increasing
