@@ -82,7 +82,7 @@ def exposure_to(legs: DataFrame, alerted: DataFrame) -> DataFrame:
     is_neighbour = F.col("counterparty") != F.col("acct_id")
     is_exposed = is_neighbour & F.col("is_alerted")
     return (
-        lookup(dealings(legs), marked, "counterparty")
+        lookup(dealings(legs), marked, "counterparty", skewed_like=legs)
         .groupBy("acct_id")
         .agg(
             F.count_if(is_neighbour).alias("neighbours"),
