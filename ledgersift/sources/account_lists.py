@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgersift.functions.cleaning import clean_key, folded_key
 from ledgersift.sources.inputs import ALERT_KEY_NAMES, ROSTER_KEY_NAMES
-from ledgersift.sources.tabular import BYTE_ORDER_MARK
+from ledgersift.sources.headers import BYTE_ORDER_MARK
 
 # A record runs to the next line end outside quotes, and a field to the next comma outside quotes.
 # The quantifiers never backtrack, and a stray quote is ordinary text, so no file can raise an error.

@@ -2,12 +2,9 @@
 
 from __future__ import annotations
 
-import csv
 import re
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Sequence
-from concurrent.futures import ThreadPoolExecutor
-from contextlib import closing
 from functools import reduce
 from urllib.parse import unquote
 
@@ -17,9 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType
 
-from ledgersift.sources import files
-
-BYTE_ORDER_MARK = "\ufeff"
+from ledgersift.sources.headers import read_headers
 
 # RFC 4180: quotes are doubled rather than escaped, and spaces belong to the value.
 CSV_OPTIONS = {
@@ -29,8 +24,6 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
-_HEADER_READERS = 16
-
 
 def named(name: str) -> Column:
     """Refer to a column by its exact name, which may hold dots or spaces."""
@@ -71,10 +64,9 @@ def read_table(
         return conform(spark.read.parquet(str(path)))
 
     by_header = defaultdict(list)
-    with ThreadPoolExecutor(_HEADER_READERS) as pool:
-        for name, header in zip(paths, pool.map(lambda name: _read_header(spark, name), paths)):
-            if header:
-                by_header[header].append(name)
+    for name, header in read_headers(spark, path, paths).items():
+        if header:
+            by_header[header].append(name)
     if not by_header:
         raise ValueError(f"{path} holds no file with a header")
 
@@ -89,12 +81,6 @@ def read_table(
     return rows.repartition(cores) if spread and multiline and len(paths) < cores else rows
 
 
-def _read_header(spark: SparkSession, path: str) -> tuple[str, ...]:
-    with closing(files.read_lines(spark, path)) as lines:
-        records = csv.reader(line.removeprefix(BYTE_ORDER_MARK) for line in lines)
-        return tuple(next(filter(None, records), ()))
-
-
 def _distinct_names(header: Sequence[str]) -> list[str]:
     """Add the position to names that Spark, which ignores case, could not tell from an earlier one."""
     folded = [name.lower() for name in header]

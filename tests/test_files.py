@@ -9,9 +9,10 @@ import pytest
 from ledgersift.jobs.layout import read_account_table
 from ledgersift.plans.dataset import SCHEMAS
 from ledgersift.plans.scoring import score_branch_lists
+from ledgersift.sources import files, headers
 from ledgersift.sources.account_lists import parse_account_lists
 from ledgersift.sources.inputs import read_alerts, read_roster, read_transfers
-from ledgersift.sources.tabular import local_table, read_table, write_csv
+from ledgersift.sources.tabular import data_files, local_table, read_table, write_csv
 from tests.comparison import defined
 from tests.samples import by_key
 
@@ -39,6 +40,25 @@ def test_files_with_different_headers_are_read_by_name(spark, tmp_path):
     assert sorted(map(tuple, rows.collect())) == [("007", 3, "02", None), ("c", 4, "03", None)]
 
 
+@pytest.mark.parametrize("is_packed", [False, True])
+def test_the_headers_of_many_files_are_read_in_tasks(spark, tmp_path, monkeypatch, configure, is_packed):
+    written(tmp_path, '\ufeff\r\n"two\r\nlines","a,b"\r\n1,2\r\n', "a file.csv")
+    written(tmp_path, "\n\n", "blank.csv")
+    (tmp_path / "compressed.csv.gz").write_bytes(gzip.compress(b"x,y\n\xff,2\n"))
+    written(tmp_path, "acct,note\n" + "k,many rows\n" * 300_000, "long.csv")
+    if is_packed:
+        configure("spark.sql.files.openCostInBytes", 0)
+        configure("spark.sql.files.maxPartitionBytes", "1m")
+    opened, read_lines = [], files.read_lines
+    monkeypatch.setattr(files, "read_lines", lambda spark, name: opened.append(name) or read_lines(spark, name))
+    monkeypatch.setattr(headers, "_FEW_FILES", 0)
+
+    names = data_files(spark, tmp_path)
+    expected = [("two\nlines", "a,b"), (), ("x", "y"), ("acct", "note")]
+    assert headers.read_headers(spark, tmp_path, names) == dict(zip(names, expected))
+    assert is_packed or opened == [names[1]]
+
+
 def test_a_missing_column_is_named(spark, tmp_path):
     with pytest.raises(ValueError, match="lacks the required columns \\['channel_type'\\]"):
         read_transfers(spark, written(tmp_path, MINIMAL_HEADER.removesuffix(",channel_type")))
