@@ -65,7 +65,8 @@ def repeated_passages(docs: DataFrame, settings: PassageSettings = PassageSettin
     """One row per passage that a document shares with one of a lower ``doc_id``, its ``source_id``.
 
     Every verbatim repeat of ``min_words`` words is covered; an edited one if enough of its seeds survive.
-    Case, spacing and punctuation play no part. Ranges count from 0 and exclude their end, and
+    Case, spacing and the punctuation on a word play no part. Symbols that stand alone count as words,
+    so no passage is shorter than a count by white space makes it. Ranges count from 0 and exclude their end, and
     ``end_char`` lies at the next word. Passages of one document may overlap. What a text repeats only
     from itself is no passage. Null texts, empty texts and rows without a ``doc_id`` have none. Rows that
     share a ``doc_id`` are one document, with the greatest of their texts. Other columns play no part.
@@ -167,7 +168,7 @@ def _source_blocks(texts: DataFrame, chained: DataFrame) -> DataFrame:
     """The word hashes of every block that some chain touches. A block beyond the text is empty."""
 
     def cut(batch: pa.RecordBatch) -> tuple:
-        words = Words(batch["text"]).hashes
+        words = Words(batch["text"], symbols=True).hashes
         blocks, bounds = from_lists(batch["blocks"])
         rows = np.repeat(np.arange(len(batch)), np.diff(bounds))
         starts = words.bounds[rows] + blocks * _BLOCK_WORDS
@@ -188,7 +189,7 @@ def _aligned(texts: DataFrame, chained: DataFrame, blocks: DataFrame, settings:
                 yield found.start, found.end, found.source_start + origin, found.source_end + origin, found.edits
 
     def run(batch: pa.RecordBatch) -> list:
-        words, found = Words(batch["text"]), set()
+        words, found = Words(batch["text"], symbols=True), set()
         copies = np.split(words.hashes.values.astype(np.int32), words.hashes.bounds[1:-1])
         for row, (hashes, own) in enumerate(zip(copies, batch["chains"])):
             source_ids, first_blocks, anchors, excerpts = own.values.flatten()

@@ -44,7 +44,7 @@ def shared_minimizers(texts: DataFrame, short: int, window: int, long: int, expe
     """Match the ``short`` k-mers whose hash is the lowest of ``window`` neighbours. Equal passages choose the same."""
 
     def occurrences(batch: pa.RecordBatch) -> Sequence[np.ndarray]:
-        kmers = Words(batch["text"]).hashes.ngrams(short)
+        kmers = Words(batch["text"], symbols=True).hashes.ngrams(short)
         starts = ranges(kmers.bounds[:-1], np.maximum(kmers.counts() - window + 1, 0))
         floor = np.iinfo(np.int64).min
         lowest = np.full(len(kmers.values) + window - 1, floor)
@@ -62,7 +62,7 @@ def shared_long_seeds(texts: DataFrame, short: int, window: int, long: int, expe
     reach = long - short + 1
 
     def occurrences(batch: pa.RecordBatch) -> Sequence[np.ndarray]:
-        words = Words(batch["text"]).hashes
+        words = Words(batch["text"], symbols=True).hashes
         seeds, kmers = words.ngrams(short), words.ngrams(long)
         places, bounds = from_lists(batch["places"])
         shared = pa.array(seeds.values[places + np.repeat(seeds.bounds[:-1], np.diff(bounds))])

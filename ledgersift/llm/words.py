@@ -74,21 +74,25 @@ class Hashes(NamedTuple):
 class Words:
     """The words of non-null texts, as ``hashes``.
 
-    Words are runs of letters and digits, in any case. With ``spaced`` they are instead whatever lies
+    Words are runs of letters and digits, in any case. With ``symbols``, so are other signs that stand
+    alone between white space, like the bars of a menu. With ``spaced`` words are instead whatever lies
     between ASCII white space, and only A to Z are lower-cased.
     """
 
-    def __init__(self, texts: pa.Array, spaced: bool = False) -> None:
+    def __init__(self, texts: pa.Array, spaced: bool = False, symbols: bool = False) -> None:
         if spaced:
             folded = pc.ascii_lower(texts)
         else:
-            folded = pc.replace_substring_regex(pc.utf8_lower(texts), _OTHER_PUNCTUATION, " ")
+            folded = pc.replace_substring_regex(pc.utf8_lower(texts), _OTHER_PUNCTUATION, ".")
         encoded = folded.cast(pa.large_binary()).to_pylist()
         # A blank keeps the texts apart, and the last word can be read eight bytes at a time.
         self._bytes = b" ".join([*encoded, b" " * 8])
         self._text_starts = offsets(np.array([len(text) + 1 for text in encoded]))
         in_word = np.frombuffer(self._bytes.translate(_IS_NOT_BLANK if spaced else _IS_ALPHANUMERIC), bool)
         edges = np.flatnonzero(np.diff(in_word, prepend=False))
+        if symbols:
+            alone = self._lone_symbols(in_word)
+            edges = np.insert(edges, np.searchsorted(edges, alone), alone)
         self._starts, self._ends = edges[::2], edges[1::2]
         self.hashes = Hashes(self._hash(), np.searchsorted(self._starts, self._text_starts))
 
@@ -105,6 +109,12 @@ class Words:
         """Where some words end in their texts, in code points."""
         return self._chars(self._ends[indexes])
 
+    def _lone_symbols(self, in_word: np.ndarray) -> np.ndarray:
+        """Start and end, in turn, of each run between white space that holds no word."""
+        is_visible = np.frombuffer(self._bytes.translate(_IS_NOT_BLANK), bool)
+        runs = np.flatnonzero(np.diff(is_visible, prepend=False)).reshape(-1, 2)
+        return runs[~np.logical_or.reduceat(in_word, runs[:, 0])].ravel()
+
     def _chars(self, places: np.ndarray) -> np.ndarray:
         origins = self._text_starts[np.searchsorted(self._text_starts, places, "right") - 1]
         continuations = np.flatnonzero(np.frombuffer(self._bytes, np.uint8) >> 6 == 2)

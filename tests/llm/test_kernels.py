@@ -39,6 +39,16 @@ def test_hashes_are_equal_exactly_for_equal_ngrams(batch, spaced, length):
     assert len(set(ngrams)) == len(set(hashes.values)) == len(set(zip(ngrams, hashes.values)))
 
 
+@thorough
+@given(texts)
+def test_symbols_are_words_only_where_they_stand_alone(batch):
+    words = Words(pa.array(batch), symbols=True)
+    every = np.arange(len(words.hashes.values))
+    spans = zip(words.hashes.rows(), words.start_chars(every), words.end_chars(every))
+    expected = [word for run in " ".join(batch).split() for word in plain_words(run) or [run]]
+    assert [batch[row][start:end].lower() for row, start, end in spans] == expected
+
+
 @thorough
 @given(texts)
 def test_words_know_their_code_points(batch):

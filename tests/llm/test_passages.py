@@ -76,6 +76,14 @@ def test_only_the_first_occurrence_of_an_edited_passage_stays(spark):
     assert {number for number, row in after.items() if row.has_repeat} == {0, 1, 2, 4, 5}
 
 
+def test_the_separators_of_a_menu_count_towards_its_length(spark):
+    bars, bullets, short = " | ".join(words(1, 26)), " • ".join(words(2, 26)), " | ".join(words(3, 25))
+    docs = documents(spark, [bars, f"before {bars} after", bullets, bullets, short, short])
+    after = sorted(remove_repeats(docs, repeated_passages(docs)).collect())
+    assert [row.text for row in after] == [bars, "before after", bullets, "", short, short]
+    assert [row.removed_words for row in after] == [0, 51, 0, 51, 0, 0]
+
+
 def test_no_repeat_is_left_in_the_given_documents(spark, data_root):
     def repeats(docs):
         return verbatim_repeats([plain_words(row.text) for row in docs.orderBy("doc_id").collect()])
