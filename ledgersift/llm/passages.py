@@ -5,16 +5,18 @@
    documents that hold only pieces of it.
 2. *Chain.* The matches of two documents are merged along their diagonals and chained in order, with gap costs.
 3. *Align.* Each chain is aligned word by word with the blocks of its source that it touches.
+4. *Search on.* The first holder of a seed may have only a piece of an edited passage. So each seed that no
+   passage covers is tried with its other holders, and the new matches are chained and aligned in turn.
 
-All grouping is by the later document, which bounds a group by one text. A source that very many
-documents copy is split into words once, and its blocks are joined to them.
+Chains and alignments are grouped by the later document, which bounds a group by one text. A source that very
+many documents copy is split into words once, and its blocks are joined to them.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -24,9 +26,12 @@ from pyspark.sql import functions as F
 
 from ledgersift.llm.batches import from_lists, map_slices, offsets, ranges, readable, to_lists, tuple_lists
 from ledgersift.llm.chaining import Anchor, align, chains, least_cover
+from ledgersift.llm.partners import Search, further_matches
 from ledgersift.llm.seeds import shared_long_seeds, shared_minimizers
 from ledgersift.llm.tables import one_row_per_id, settle, unwrap, wrap
 from ledgersift.llm.words import Words
+from ledgersift.operators.joins import lookup
+from ledgersift.sources.scratch import Staged
 
 _BLOCK_WORDS = 64
 _BYTES_PER_WORD = 6
@@ -60,6 +65,11 @@ class PassageSettings:
         if min(self.seed_words, self.seed_window) < 1 or self.edit_cost <= 1 or self.gap_cost <= 0:
             raise ValueError("seeds need a size, gaps a cost, and an edit must cost more than a word gains")
 
+    @property
+    def drop(self) -> float:
+        """How far the score of an alignment may fall below its best."""
+        return self.burst_edits * (self.edit_cost - 1)
+
 
 def repeated_passages(docs: DataFrame, settings: PassageSettings = PassageSettings()) -> DataFrame:
     """One row per passage that a document shares with one of a lower ``doc_id``, its ``source_id``.
@@ -79,9 +89,17 @@ def repeated_passages(docs: DataFrame, settings: PassageSettings = PassageSettin
         fewest = min(math.ceil(settings.min_chain_words / k), (settings.min_words - k + 1) // window)
         involved = settle(texts.join(seeded.where(F.size("places") >= fewest), "doc_id"))
         long = shared_long_seeds(involved.rows, k, window, settings.min_words, short.count * (window + 1) // 2)
-        chained = settle(_chained(_anchors(short.rows.unionByName(long)), settings))
-    with involved, chained, settle(_source_blocks(involved.rows, chained.rows)) as blocks:
-        return settle(_aligned(involved.rows, chained.rows, blocks.rows, settings)).rows
+        search = Search(k, settings.min_words, settings.min_words, settings.edit_cost, settings.drop)
+        with (
+            involved,
+            _passages(involved.rows, short.rows.unionByName(long), settings) as first,
+            further_matches(involved.rows, short.rows, first.rows, search) as further,
+        ):
+            ids = further.rows.select(F.explode(F.array("doc_id", "source_id")).alias("doc_id")).distinct()
+            concerned = lookup(involved.rows, ids, "doc_id", "left_semi", size=2 * further.count)
+            # Each of these matches is known to lie in a passage, so even a chain of one is aligned.
+            with _passages(concerned, further.rows, replace(settings, min_chain_words=k)) as second:
+                return settle(first.rows.union(second.rows).distinct()).rows
 
 
 def remove_repeats(docs: DataFrame, passages: DataFrame) -> DataFrame:
@@ -117,6 +135,12 @@ def remove_repeats(docs: DataFrame, passages: DataFrame) -> DataFrame:
     )
 
 
+def _passages(texts: DataFrame, matches: DataFrame, settings: PassageSettings) -> Staged:
+    chained = settle(_chained(_anchors(matches), settings))
+    with chained, settle(_source_blocks(texts, chained.rows)) as blocks:
+        return settle(_aligned(texts, chained.rows, blocks.rows, settings))
+
+
 def _anchors(matches: DataFrame) -> DataFrame:
     """Merge the matches that touch on one diagonal, and gather those anchors per pair of documents."""
     line = ["doc_id", "source_id", "diagonal"]
@@ -184,7 +208,7 @@ def _source_blocks(texts: DataFrame, chained: DataFrame) -> DataFrame:
 def _aligned(texts: DataFrame, chained: DataFrame, blocks: DataFrame, settings: PassageSettings) -> DataFrame:
     def passages_of(copy: list[int], source: list[int], origin: int, chain: list[Anchor]) -> Iterator[tuple]:
         shifted = [(x, y - origin, length) for x, y, length in chain]
-        for found in align(shifted, copy, source, settings.edit_cost, settings.burst_edits * (settings.edit_cost - 1)):
+        for found in align(shifted, copy, source, settings.edit_cost, settings.drop):
             if found.end - found.start >= settings.min_words:
                 yield found.start, found.end, found.source_start + origin, found.source_end + origin, found.edits
 

@@ -2,6 +2,7 @@ from random import Random
 
 import pytest
 
+from ledgersift.llm.chaining import align
 from ledgersift.llm.passages import remove_repeats, repeated_passages
 from ledgersift.llm.queries import deduplicated_passages, read_table
 from tests.llm.corpus import ODD_TEXTS, documents, edited, plain_words, words
@@ -20,6 +21,26 @@ def verbatim_repeats(texts: list[list[str]]) -> set[tuple[int, int]]:
     }
 
 
+def aligned_repeats(texts: list[list[str]], number: int) -> set[int]:
+    """The places in a text's passages, aligning from every run of six words that it shares with any earlier text."""
+    copy = texts[number]
+    return {
+        place
+        for source in texts[:number]
+        for y in range(len(source) - 5)
+        for x in range(len(copy) - 5)
+        if copy[x] == source[y] and copy[x : x + 6] == source[y : y + 6]
+        for found in align([(x, y, 6)], copy, source, 5, 24)
+        if found.end - found.start >= 50
+        for place in range(found.start, found.end)
+    }
+
+
+def changed_every(step: int, text: list[str], mark: str = "x") -> list[str]:
+    """A made-up corruption of a text, with one word in ``step`` replaced."""
+    return [f"{mark}{place}" if place % step == step - 1 else word for place, word in enumerate(text)]
+
+
 def edit_distance(left: list[str], right: list[str]) -> int:
     row = list(range(len(right) + 1))
     for i, word in enumerate(left, 1):
@@ -55,6 +76,21 @@ def test_every_verbatim_repeat_is_covered_and_every_passage_is_real(spark, patch
     assert sorted(repeated_passages(documents(spark, patchwork)).collect()) == sorted(passages)
 
 
+def test_edited_copies_are_found_behind_earlier_pieces_of_their_source(spark, patchwork, request):
+    source = words("quoted", 180)
+    quotes = [source[at : at + 45] + words(f"quote {at} {n}", 9 * n) for n in range(8) for at in range(0, 150, 15)]
+    copies = [changed_every(25, source), changed_every(18, source, "y"), edited(source, 1, 9)]
+    texts = [*patchwork, *quotes, source, *copies]
+    passages = repeated_passages(documents(spark, texts)).collect()
+    for number in range(len(texts) - len(copies), len(texts)):
+        covered = {place for row in passages if row.doc_id == number for place in range(row.start_word, row.end_word)}
+        assert covered == aligned_repeats(texts, number) and len(covered) > 160
+
+    request.getfixturevalue("small_slices")
+    request.getfixturevalue("without_broadcasts")
+    assert sorted(repeated_passages(documents(spark, texts)).collect()) == sorted(passages)
+
+
 def test_only_the_first_occurrence_of_an_edited_passage_stays(spark):
     passage, other, book = words("passage", 150), words("other", 60), words("book", 40_000)
     fuzzy = [f"x{place}" if place % 25 == 12 else word for place, word in enumerate(passage)]
