@@ -45,7 +45,7 @@ def further_matches(texts: DataFrame, matches: DataFrame, passages: DataFrame, s
     """Match each seed outside the ``passages`` anew: to the first holder with which it aligns to a passage."""
     spans = passages.groupBy("doc_id").agg(F.collect_list(F.struct("start_word", "end_word")).alias("spans"))
     is_covered = "coalesce(exists(spans, span -> span.start_word <= place AND place + length <= span.end_word), false)"
-    occurrences = matches.where("doc_id != source_id").join(spans, "doc_id", "left").selectExpr(
+    occurrences = matches.join(spans, "doc_id", "left").selectExpr(
         "doc_id",
         "place",
         "xxhash64(source_id, source_place) AS seed",

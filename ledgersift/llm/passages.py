@@ -6,7 +6,7 @@
 2. *Chain.* The matches of two documents are merged along their diagonals and chained in order, with gap costs.
 3. *Align.* Each chain is aligned word by word with the blocks of its source that it touches.
 4. *Search on.* The first holder of a seed may have only a piece of an edited passage. So each seed that no
-   passage covers is tried with its other holders, and the new matches are chained and aligned in turn.
+   passage covers is tried with all its holders, and the new matches are chained and aligned in turn.
 
 Chains and alignments are grouped by the later document, which bounds a group by one text. A source that very
 many documents copy is split into words once, and its blocks are joined to them.
@@ -14,7 +14,6 @@ many documents copy is split into words once, and its blocks are joined to them.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
@@ -47,7 +46,8 @@ class PassageSettings:
     """A passage has at least ``min_words`` words and fewer than one edit in ``edit_cost`` words.
 
     Seeds are k-mers of ``seed_words``, one from every ``seed_window`` neighbours. A chain pays
-    ``gap_cost`` per skipped word and is aligned if its seeds cover ``min_chain_words``. An alignment
+    ``gap_cost`` per skipped word and is aligned at once if its seeds cover ``min_chain_words``; the
+    seeds of a shorter one are tried singly, within ``min_words`` on either side. An alignment
     ends where ``burst_edits`` more edits have come than the matches between them make up for.
     """
 
@@ -74,7 +74,7 @@ class PassageSettings:
 def repeated_passages(docs: DataFrame, settings: PassageSettings = PassageSettings()) -> DataFrame:
     """One row per passage that a document shares with one of a lower ``doc_id``, its ``source_id``.
 
-    Every verbatim repeat of ``min_words`` words is covered; an edited one if enough of its seeds survive.
+    Every verbatim repeat of ``min_words`` words is covered; an edited one needs one seed that both texts chose.
     Case, spacing and the punctuation on a word play no part. Symbols that stand alone count as words,
     so no passage is shorter than a count by white space makes it. Ranges count from 0 and exclude their end, and
     ``end_char`` lies at the next word. Passages of one document may overlap. What a text repeats only
@@ -86,8 +86,7 @@ def repeated_passages(docs: DataFrame, settings: PassageSettings = PassageSettin
     k, window = settings.seed_words, settings.seed_window
     with settle(shared_minimizers(texts, k, window, settings.min_words, words)) as short:
         seeded = short.rows.groupBy("doc_id").agg(F.collect_list("place").alias("places"))
-        fewest = min(math.ceil(settings.min_chain_words / k), (settings.min_words - k + 1) // window)
-        involved = settle(texts.join(seeded.where(F.size("places") >= fewest), "doc_id"))
+        involved = settle(texts.join(seeded, "doc_id"))
         long = shared_long_seeds(involved.rows, k, window, settings.min_words, short.count * (window + 1) // 2)
         search = Search(k, settings.min_words, settings.min_words, settings.edit_cost, settings.drop)
         with (

@@ -1,10 +1,12 @@
 from random import Random
 
+import pyarrow as pa
 import pytest
 
 from ledgersift.llm.chaining import align
 from ledgersift.llm.passages import remove_repeats, repeated_passages
 from ledgersift.llm.queries import deduplicated_passages, read_table
+from ledgersift.llm.words import Words
 from tests.llm.corpus import ODD_TEXTS, documents, edited, plain_words, words
 from tests.samples import by_key
 
@@ -91,6 +93,20 @@ def test_edited_copies_are_found_behind_earlier_pieces_of_their_source(spark, pa
     assert sorted(repeated_passages(documents(spark, texts)).collect()) == sorted(passages)
 
 
+def test_one_shared_seed_is_enough_for_a_heavily_edited_passage(spark):
+    def seeds(text: list[str]) -> set[int]:
+        kmers = Words(pa.array([" ".join(text)])).hashes.ngrams(6).values
+        return {kmers[at : at + 8].min() for at in range(len(kmers) - 7)}
+
+    sources = [words(f"short {number}", 60) for number in range(100)]
+    copies = [changed_every(7, source) for source in sources]
+    shared = [len(seeds(source) & seeds(copy)) for source, copy in zip(sources, copies)]
+    passages = repeated_passages(documents(spark, sources + copies)).collect()
+    assert shared.count(1) > 10
+    found = sorted((row.source_id, row.doc_id, row.start_word, row.end_word) for row in passages)
+    assert found == [(number, 100 + number, 0, 55) for number, count in enumerate(shared) if count]
+
+
 def test_only_the_first_occurrence_of_an_edited_passage_stays(spark):
     passage, other, book = words("passage", 150), words("other", 60), words("book", 40_000)
     fuzzy = [f"x{place}" if place % 25 == 12 else word for place, word in enumerate(passage)]
