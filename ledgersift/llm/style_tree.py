@@ -25,7 +25,7 @@ from ledgersift.llm.html_pruning import SiteNode, important_nodes
 from ledgersift.llm.tables import settle, unwrap, wrap
 from ledgersift.operators.joins import lookup
 
-_DESCRIBED = """layout bigint,
+_DESCRIBED = """page bigint, layout bigint,
     nodes array<struct<
         path:bigint, parent:int, signature:bigint, mark:int, is_box:boolean, is_list:boolean, is_part:boolean>>,
     features array<struct<path:bigint, feature:bigint, chars:int, link_chars:int>>"""
@@ -52,12 +52,14 @@ class SiteStyleTree:
 
     A page without a readable host is a site by itself. Null, empty or malformed html is read as far as
     it goes, and may give an empty text. Repeated rows stay repeated, and an empty table stays empty.
+    Pages of a host with the same layout and texts count as one, so copies do not make an article a template.
     """
 
     def __init__(self, pages: DataFrame, settings: PruningSettings = PruningSettings()) -> None:
         self._pages = pages
         self._outlined = settle(map_slices(pages.select(*_inputs()), _describe, _DESCRIBED)).rows
-        self._nodes = settle(_merged(self._outlined.select(F.inline("features")), settings.template_pages))
+        distinct = self._outlined.groupBy("page").agg(F.first("features").alias("features"))
+        self._nodes = settle(_merged(distinct.select(F.inline("features")), settings.template_pages))
         layouts = self._outlined.groupBy("layout").agg(F.first("nodes").alias("nodes"))
         placed = layouts.select("layout", F.posexplode("nodes")).select("layout", "pos", "col.*")
         informed = lookup(placed, self._nodes.rows, "path", "inner", size=self._nodes.count)
@@ -113,7 +115,7 @@ def _outlines(batch: pa.RecordBatch) -> Iterator[tuple[int, list[int], Outline]]
 
 
 def _describe(batch: pa.RecordBatch) -> list:
-    """Per page: its layout, its nodes, and as features each node's style (without length) and distinct blocks."""
+    """Per page: its hash, layout and nodes, and as features each node's style (without length) and distinct blocks."""
     rows = []
     for layout, paths, outline in _outlines(batch):
         nodes, features = [], {(paths[node], _hash(text), len(text), links) for node, text, links in outline.blocks}
@@ -123,7 +125,7 @@ def _describe(batch: pa.RecordBatch) -> list:
             is_part = name not in ("div", "td") or (name == "div" and node.parent > 0 and not node.style)
             nodes.append((path, node.parent, _hash(name), mark, is_box, name in ("ul", "ol"), is_part))
             features.add((path, _hash("/".join(node.style)), 0, 0))
-        rows.append((layout, nodes, list(features)))
+        rows.append((_hash(str(sorted(features))), layout, nodes, list(features)))
     return list(zip(*rows))
 
 

@@ -75,6 +75,18 @@ def test_markup_decides_on_sites_of_one_page_or_of_copies(spark):
     assert extracted(spark, [own[:2] for own in pages]) == [own[2] for own in pages]
 
 
+def test_copies_of_an_article_do_not_make_its_sections_a_template(spark):
+    def article(site: int, block: str, number: int, count: int) -> tuple[str, str, str]:
+        title, *texts = (prose(f"{number} {n}", 60 if n else 6) for n in range(count + 1))
+        html = f"<nav>{MENU}</nav><article><h1>{title}</h1>{''.join(map(block.format, texts))}</article>"
+        return f"https://site{site}.invalid/{number}", html, " ".join([title, *texts])
+
+    pages = []
+    for site, (block, copies) in enumerate([("<section>{}</section>", 2), ("<p class=text>{}</p>", 9)]):
+        pages += [article(site, block, number, 2) for number in range(20)] + [article(site, block, 20, 3)] * copies
+    assert extracted(spark, [own[:2] for own in pages]) == [own[2] for own in pages]
+
+
 def test_odd_markup(spark):
     long = prose(1, 200_000)
     cases = {
