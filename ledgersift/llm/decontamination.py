@@ -3,7 +3,7 @@
 1. Every item, and every document window as long as an item, gets 64-bit SimHashes of its weighted shingles.
 2. Fingerprints are cut into blocks. Two that lie within the radius must nearly agree in one block, so an
    equi-join on the blocks, with the near values listed on the items' side, finds all such pairs.
-3. The exact weighted Jaccard similarity of the shingles decides.
+3. The exact weighted Jaccard similarity of the shingles decides, or the share of the item that a window holds.
 
 There is a window for every word and every item length, which is far too many to fingerprint. Step 1
 skips those that hold too few shingles of the benchmark to pass step 3. That changes no result.
@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgersift.llm.batches import from_lists, map_slices, offsets, per_slice, ranges, readable, share, to_lists
-from ledgersift.llm.simhash import ShingleWeights, Vocabulary, fingerprints, similarities
+from ledgersift.llm.simhash import ShingleWeights, Vocabulary, containments, fingerprints, similarities
 from ledgersift.llm.tables import settle, unwrap, wrap
 from ledgersift.llm.words import Words
 from ledgersift.operators.joins import lookup, union_all
@@ -43,21 +43,26 @@ _Weights = Callable[[], ShingleWeights]
 class LeakSettings:
     """A window leaks an item if their fingerprints differ in at most ``radius`` bits and they are similar enough.
 
-    A verbatim copy always does. With these values, one changed word in about twenty is similar enough.
-    One fingerprint misses such a window once in six times, so there are ``draws`` independent ones, of which
-    any may be near. In theory two find it 97 times in 100, and at a similarity of 0.8, 999 times in 1,000.
+    That takes a similarity of ``min_similarity``, or ``min_containment`` of the item's weight in the window,
+    whatever else it holds. A verbatim copy always leaks. With these values, one changed word in about eleven
+    is similar enough, as is an excerpt of three quarters. With equal weights, one fingerprint misses such a window
+    once in six times, so there are ``draws`` independent ones, of which any may be near. In theory two find it
+    97 times in 100, and at a containment of 0.8, 999 times in 1,000.
     Executors hold about ``shard_shingles`` of the benchmark at once; a larger one takes several scans.
     """
 
     shingle_words: int = 3
     min_similarity: float = 0.7
-    radius: int = 15
+    radius: int = 19
     draws: int = 2
     shard_shingles: int = 2_000_000
+    min_containment: float = 0.7
 
     def __post_init__(self) -> None:
         if self.shingle_words < 1 or self.radius < 0 or not 0 < self.min_similarity <= 1:
             raise ValueError("shingles need a word, the radius cannot be negative, and similarities lie in (0, 1]")
+        if not 0 < self.min_containment <= 1:
+            raise ValueError("the share of an item that a window must hold lies in (0, 1]")
         if self.draws < 1:
             raise ValueError("a window needs at least one fingerprint")
 
@@ -86,7 +91,7 @@ class Leaks:
         with indexed, settle(union_all(scans).withColumn("stretch", F.monotonically_increasing_id())) as stretches:
             candidates = _within_radius(stretches.rows, indexed.rows, settings)
             pairs = candidates.join(stretches.rows, "stretch").join(indexed.rows.drop("length"), "item")
-            self._matches = settle(_verified(pairs, weights, settings.min_similarity))
+            self._matches = settle(_verified(pairs, weights, settings))
 
     def passages(self) -> DataFrame:
         """Per ``doc_id`` and ``item_id`` that it leaks, the place and ``similarity`` of the best window."""
@@ -154,7 +159,7 @@ def _fingerprinted(items: DataFrame, weights: _Weights, draws: int) -> DataFrame
 
 def _stretches(texts: DataFrame, items: DataFrame, weights: _Weights, settings: LeakSettings) -> DataFrame:
     """Runs of neighbouring windows of one length, with their shingles and the fingerprints of each window."""
-    needed = F.greatest(F.floor(F.min("weight") * settings.min_similarity), F.lit(1))
+    needed = F.greatest(F.floor(F.min("weight") * min(settings.min_similarity, settings.min_containment)), F.lit(1))
     known = items.select("length", F.explode("item_shingles").alias("shingle")).distinct()
     entries = known.join(items.groupBy("length").agg(needed.alias("needed")), "length")
     table = entries.select("shingle", "length", "needed").toArrow()
@@ -218,8 +223,8 @@ def _within_radius(stretches: DataFrame, items: DataFrame, settings: LeakSetting
     return candidates.groupBy("stretch", "item").agg(F.sort_array(F.collect_set("window")).alias("windows"))
 
 
-def _verified(pairs: DataFrame, weights: _Weights, min_similarity: float) -> DataFrame:
-    """The most similar candidate window of each text and item, the first on a tie, if it is similar enough."""
+def _verified(pairs: DataFrame, weights: _Weights, settings: LeakSettings) -> DataFrame:
+    """Of the candidate windows in which a text leaks an item, the most similar one, and the first on a tie."""
     carried = ["doc_id", "text_key", "item", "item_id"]
 
     def verify(batch: pa.RecordBatch) -> list:
@@ -227,6 +232,8 @@ def _verified(pairs: DataFrame, weights: _Weights, min_similarity: float) -> Dat
         for lists in zip(batch["shingles"], batch["item_shingles"], batch["windows"]):
             stretch, item, windows = (entry.values.to_numpy() for entry in lists)
             measured = similarities(stretch, item, weights())[windows]
+            if measured.max() < settings.min_similarity:
+                measured *= containments(stretch, item, weights())[windows] >= settings.min_containment
             chosen.append(windows[measured.argmax()])
             best.append(measured.max())
         places = (from_lists(batch[name]) for name in ("start_chars", "end_chars"))
@@ -236,5 +243,5 @@ def _verified(pairs: DataFrame, weights: _Weights, min_similarity: float) -> Dat
     schema = f"{carried_schema}, start_char bigint, end_char bigint, similarity double"
     needed = pairs.select(*carried, "shingles", "item_shingles", "windows", "start_chars", "end_chars")
     best = F.expr("max_by(struct(start_char, end_char, similarity), struct(similarity, -start_char)) AS best")
-    similar = map_slices(needed, verify, schema).where(F.col("similarity") >= min_similarity)
+    similar = map_slices(needed, verify, schema).where("similarity > 0")
     return similar.groupBy(carried).agg(best).select(*carried, "best.*")

@@ -83,7 +83,19 @@ def fingerprints(
 
 
 def similarities(stretch: np.ndarray, item: np.ndarray, weights: ShingleWeights) -> np.ndarray:
-    """The weighted Jaccard similarity of an item with each item-sized window of a stretch, repeats counted.
+    """The weighted Jaccard similarity of an item with each item-sized window of a stretch, repeats counted."""
+    length, totals = min(len(item), len(stretch)), offsets(weights.of(stretch))
+    overlaps = _overlaps(stretch, item, weights)
+    return overlaps / (totals[length:] - totals[:-length] + weights.of(item).sum() - overlaps)
+
+
+def containments(stretch: np.ndarray, item: np.ndarray, weights: ShingleWeights) -> np.ndarray:
+    """The share of an item's weight that each item-sized window of a stretch holds."""
+    return _overlaps(stretch, item, weights) / weights.of(item).sum()
+
+
+def _overlaps(stretch: np.ndarray, item: np.ndarray, weights: ShingleWeights) -> np.ndarray:
+    """The weight that an item has in common with each window.
 
     A shingle that the item holds ``c`` times adds to the overlap of the windows in which it is among
     the first ``c`` of its kind. Those windows are consecutive, so all overlaps take one running sum.
@@ -97,6 +109,4 @@ def similarities(stretch: np.ndarray, item: np.ndarray, weights: ShingleWeights)
 
     own = weights.of(stretch)
     changes = np.bincount(earliest, own[order], len(own) + 1) - np.append(0, own)
-    overlaps = np.cumsum(changes)[: len(own) - length + 1]
-    totals = offsets(own)
-    return overlaps / (totals[length:] - totals[:-length] + weights.of(item).sum() - overlaps)
+    return np.cumsum(changes)[: len(own) - length + 1]

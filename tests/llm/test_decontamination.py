@@ -44,7 +44,8 @@ def leaks_by_brute_force(texts: list[list[str]], settings: LeakSettings) -> dict
             wanted = weighted(item)
             for window in (weighted(text[at : at + len(item)]) for at in range(max(1, len(text) - len(item) + 1))):
                 similarity = (window & wanted).total() / (window | wanted).total()
-                if similarity >= settings.min_similarity and is_near(window, wanted):
+                is_contained = (window & wanted).total() / wanted.total() >= settings.min_containment
+                if (similarity >= settings.min_similarity or is_contained) and is_near(window, wanted):
                     found[doc_id, item_id] = max(similarity, found.get((doc_id, item_id), 0))
     return found
 
@@ -69,6 +70,19 @@ def test_nearly_all_items_that_are_barely_similar_enough_are_found(spark):
     assert len(found) >= 0.97 * len(items)
 
 
+def test_a_window_that_holds_most_of_an_item_is_a_leak(spark):
+    def changed(item: list[str], *places: int) -> list[str]:
+        return [f"other{at}" if at in places else word for at, word in enumerate(item)]
+
+    # The items and their corruptions are made up for this test.
+    items = [words(f"held item {size}", size) for size in (59, 15, 30)]
+    parts = [items[0][:48], changed(items[1], 7), changed(items[2], 8, 20), items[0][:30]]
+    texts = [words("before", 40) + part + words("after", 40) for part in parts]
+    found = sorted(Leaks(documents(spark, texts), benchmark_of(spark, map(" ".join, items))).passages().collect())
+    assert [(row.doc_id, row.item_id) for row in found] == [(0, 0), (1, 1), (2, 2)]
+    assert [row.similarity for row in found] == pytest.approx([46 / 68, 10 / 16, 22 / 34])
+
+
 def test_leaks_are_located_anywhere_in_any_spelling_and_shared_wording_is_none(spark):
     shouted = ",\n“".join(ITEMS[3]).upper()
     texts = [f"😀 {' '.join(words(1, 50_000))} {shouted}.", QUESTION * 3, ITEMS[0] + ITEMS[1], *ODD_TEXTS]
