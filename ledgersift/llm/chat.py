@@ -10,11 +10,16 @@ Only conversations that are too long for one task pay for being divided. Both wa
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from hashlib import sha256
+from itertools import groupby
+from operator import itemgetter
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from ledgersift.llm.chat_template import ChatTemplate
 from ledgersift.llm.columns import let, or_empty
@@ -34,6 +39,8 @@ _TOKENS_AROUND_TEXT = 4
 # A conversation with more text than this is divided between tasks, however few its turns.
 _UNDIVIDED_BYTES = 16 << 20
 
+_WINDOW_ORDER = ("first_turn", "turns", "loss")
+
 _PREFIX_SUMS = {
     "number": Total("one"),
     "token_end": Total("tokens"),
@@ -94,7 +101,7 @@ def round_trip_digests(
 ) -> DataFrame:
     """The ``conversation_digests`` of ``chat_windows``, with undivided conversations read back where they are made."""
     parts = _placed_turns(conversations, template, count_tokens)
-    return union_all([conversation_digests(_windows(placed, settings), template) for placed in parts])
+    return _digests([_windows(placed, settings) for placed in parts], template)
 
 
 def conversation_digests(windows: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
@@ -102,18 +109,57 @@ def conversation_digests(windows: DataFrame, template: ChatTemplate = ChatTempla
 
     Per conversation: its turns and the SHA-256 of their roles and texts, each followed by a line
     feed; the length and SHA-256 of all text under the loss mask; and the length of its windows. Such a
-    digest cannot be built from parts, so this audit, unlike the formatting, holds a conversation in one task.
+    digest cannot be built from parts, and Spark SQL cannot feed one bit by bit. So the sorted windows
+    of a long conversation stream through one Python task, which holds only a batch of them.
     """
+    return _digests(_by_length(windows), template)
+
+
+def _digests(parts: list[DataFrame], template: ChatTemplate) -> DataFrame:
+    """The digests of the windows of ordinary conversations, and of those of any long ones."""
+    ways = (_gathered_digests, _streamed_digests)
+    return union_all([digest(_read_back(windows, template)) for digest, windows in zip(ways, parts)])
+
+
+def _read_back(windows: DataFrame, template: ChatTemplate) -> DataFrame:
+    """Each window's new ``turns``, its text under the ``loss`` mask, and its length."""
     text = F.col("text")
     new_turns = F.filter(template.parse(text), lambda _, i: i >= F.col("n_repeated_turns"))
     targets = F.transform("loss_spans", lambda span: text.substr(span["start"] + 1, span["end"] - span["start"]))
-    read = F.struct(
+    return windows.select(
+        "conv_id",
         "first_turn",
         F.transform(new_turns, lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit(""))).alias("turns"),
         F.array_join(F.transform(targets, lambda target: template.unescape(target)), "").alias("loss"),
+        F.length(text).alias("chars"),
     )
-    gathered = windows.groupBy("conv_id").agg(
-        F.sort_array(F.collect_list(read)).alias("read"), F.sum(F.length(text)).alias("formatted_chars")
+
+
+def _streamed_digests(read: DataFrame) -> DataFrame:
+    schema = _gathered_digests(read).schema.toNullable()
+    fields = to_arrow_schema(schema)
+
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in batch.to_pylist())
+        for conv_id, windows in groupby(rows, itemgetter("conv_id")):
+            turns, loss = sha256(), sha256()
+            n_turns = loss_chars = chars = n_windows = 0
+            for window in windows:
+                turns.update("".join(window["turns"]).encode())
+                loss.update(window["loss"].encode())
+                n_turns += len(window["turns"])
+                loss_chars += len(window["loss"])
+                chars += window["chars"]
+                n_windows += 1
+            values = (conv_id, n_turns, turns.hexdigest(), loss_chars, loss.hexdigest(), chars, n_windows)
+            yield pa.RecordBatch.from_pylist([dict(zip(fields.names, values))], fields)
+
+    return read.repartition("conv_id").sortWithinPartitions("conv_id", *_WINDOW_ORDER).mapInArrow(digest, schema)
+
+
+def _gathered_digests(read: DataFrame) -> DataFrame:
+    gathered = read.groupBy("conv_id").agg(
+        F.sort_array(F.collect_list(F.struct(*_WINDOW_ORDER))).alias("read"), F.sum("chars").alias("formatted_chars")
     )
     turns, loss = F.flatten("read.turns"), F.array_join("read.loss", "")
     return gathered.select(
@@ -141,17 +187,19 @@ def _placed_turns(rows: DataFrame, template: ChatTemplate, count_tokens: Callabl
         rendered = _rendered(long, template, count_tokens).withColumn("copy", F.monotonically_increasing_id())
         return running_totals(rendered, ["conversation"], ["order", "copy"], **_PREFIX_SUMS)
 
-    keyed = turns.withColumn("conversation", or_empty(F.concat(F.lit("="), F.col("conv_id").cast("string"))))
-    has_many_turns = F.count("*") > setting(rows.sparkSession, MIN_SLICE_ROWS)
-    is_long = has_many_turns | (F.sum(F.octet_length("text")) > _UNDIVIDED_BYTES)
+    return [place(part) for place, part in zip((undivided, divided), _by_length(turns))]
+
+
+def _by_length(rows: DataFrame) -> list[DataFrame]:
+    """The rows of ordinary conversations, then those of any long ones, with a ``conversation`` key that is not null."""
+    keyed = rows.withColumn("conversation", or_empty(F.concat(F.lit("="), F.col("conv_id").cast("string"))))
+    has_many_rows = F.count("*") > setting(rows.sparkSession, MIN_SLICE_ROWS)
+    is_long = has_many_rows | (F.sum(F.octet_length("text")) > _UNDIVIDED_BYTES)
     long_ids = settle(keyed.groupBy("conversation").agg(is_long.alias("is_long")).where("is_long").drop("is_long"))
     if not long_ids.count:
         long_ids.discard()
-        return [undivided(turns)]
-    return [
-        place(lookup(keyed, long_ids.rows, "conversation", how, size=long_ids.count))
-        for place, how in ((undivided, "left_anti"), (divided, "left_semi"))
-    ]
+        return [rows]
+    return [lookup(keyed, long_ids.rows, "conversation", how, size=long_ids.count) for how in ("anti", "semi")]
 
 
 def _rendered(turns: DataFrame, template: ChatTemplate, count_tokens: Callable[[Column], Column]) -> DataFrame:

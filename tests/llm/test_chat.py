@@ -106,6 +106,18 @@ def test_dividing_long_conversations_changes_no_window(spark, configure):
     assert by_key(round_trip_digests(table, settings)) == digests
 
 
+def test_a_divided_conversation_is_read_back_batch_by_batch(spark, configure):
+    rows = [(1, turn, ("user", "assistant")[turn % 2], f"😀 {prose(turn, 9)}") for turn in range(60)]
+    table, settings = local_table(spark, rows, SCHEMA), WindowSettings(budget=40, history=15)
+    gathered = round_trip_digests(table, settings).collect()
+
+    configure(MIN_SLICE_ROWS, 20)
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    streamed = round_trip_digests(table, settings)
+    assert "MapInArrow" in streamed._jdf.queryExecution().executedPlan().toString()
+    assert streamed.collect() == gathered and gathered[0].n_windows > 7
+
+
 def test_ordinary_conversations_are_formatted_and_read_back_in_one_shuffle(spark, data_root):
     digests = round_trip_digests(spark.read.parquet(str(data_root / "sf0.001" / "conversations.parquet")))
     plan = digests._jdf.queryExecution().executedPlan().toString()
