@@ -291,3 +291,17 @@ def test_calibrated_scores_keep_their_order_and_add_up_to_the_alerts(spark, bank
     scores = scoring.calibrate_scores(spark, bank.folder).toPandas().sort_values("probability")
     assert scores.calibrated.is_monotonic_increasing
     assert scores.calibrated.sum() == pytest.approx(scores.alert_flag.sum())
+
+
+def test_a_large_training_set_skips_the_shortest_budget(spark, monkeypatch):
+    asked = []
+
+    def improves_for_seven_trees(train, names, settings):
+        asked.append(settings.max_rounds)
+        steps = range(1, settings.max_rounds + 1)
+        return TreeModel(names, {step: {1: Node(None, None, 0.1 if step <= 7 else -0.1)} for step in steps})
+
+    monkeypatch.setattr(boosting, "fit_trees", improves_for_seven_trees)
+    train, valid = (spark.range(count).selectExpr("1 AS alert_flag") for count in (100_000, 1))
+    fit = boosting.fit_with_early_stopping(train, valid, [], BoostingSettings(max_rounds=50, patience=3))
+    assert (asked, len(fit.tried.trees), fit.best_round) == ([16], 10, 7)
