@@ -305,3 +305,31 @@ def test_a_large_training_set_skips_the_shortest_budget(spark, monkeypatch):
     train, valid = (spark.range(count).selectExpr("1 AS alert_flag") for count in (100_000, 1))
     fit = boosting.fit_with_early_stopping(train, valid, [], BoostingSettings(max_rounds=50, patience=3))
     assert (asked, len(fit.tried.trees), fit.best_round) == ([16], 10, 7)
+
+
+def test_a_fit_that_has_levelled_off_is_finished_without_starting_again(spark, monkeypatch):
+    asked = []
+
+    def barely_improves_for_four_trees(train, names, settings):
+        asked.append(settings.max_rounds)
+        steps = range(1, settings.max_rounds + 1)
+        return TreeModel(names, {step: {1: Node(None, None, 1e-4 if step <= 4 else -1e-4)} for step in steps})
+
+    monkeypatch.setattr(boosting, "fit_trees", barely_improves_for_four_trees)
+    accounts = spark.range(40).selectExpr("string(id) AS acct_id", "id AS size")
+    train, valid = (accounts.withColumn("alert_flag", F.lit(flag)) for flag in (0, 1))
+    fit = boosting.fit_with_early_stopping(train, valid, ["size"], BoostingSettings(max_rounds=50, patience=3))
+    assert (asked, list(fit.tried.trees), fit.best_round) == ([5], list(range(1, 8)), 4)
+
+
+def test_rounds_added_singly_are_those_of_one_longer_fit(spark):
+    rows = spark.range(600).selectExpr(
+        "string(id) AS acct_id", "id % 23 AS a", "id % 17 AS b", "int(a * b > pmod(hash(id), 200)) AS alert_flag"
+    )
+    settings = replace(QUICK, row_share=1.0, feature_share=1, max_rounds=4)
+    longer = boosting.fit_trees(rows, ["a", "b"], settings)
+    extended = boosting._extended(replace(longer.cut_after(2), best_iteration=None), rows, settings)
+    assert extended.trees == {
+        number: {place: node._replace(node_value=pytest.approx(node.node_value)) for place, node in tree.items()}
+        for number, tree in longer.trees.items()
+    }
