@@ -14,9 +14,12 @@ from pyspark.sql import functions as F
 
 from ledgersift.functions.numeric import total
 from ledgersift.graph.network import Network, at_both_ends, both_ways, name_groups
-from ledgersift.operators.joins import lookup
+from ledgersift.operators.joins import RepeatedLookup, hot_condition, lookup
+from ledgersift.operators.partitions import tasks_for_rows
 from ledgersift.sources.scratch import Checkpointed, Counted, Staged
 
+_HUB_LANES = 64
+
 
 def find_communities(network: Network, coarsen_below: float = 0.01) -> DataFrame:
     """Each account's community, with the ``modularity`` of the whole division.
@@ -29,7 +32,7 @@ def find_communities(network: Network, coarsen_below: float = 0.01) -> DataFrame
     degrees = ties.rows.groupBy(F.col("src").alias("community")).agg(F.sum("weight").alias("degree"))
     divisions: list[Counted] = []
     state = _each_alone(degrees)
-    modularity = _modularity(state, ties, all_ends) if all_ends else 0.0
+    modularity = _modularity(state, F.lit(all_ends), all_ends) if all_ends else 0.0
     while ties.count:
         before = modularity
         state, modularity = _swept(state, modularity, ties, all_ends, len(divisions), coarsen_below)
@@ -59,26 +62,37 @@ def _swept(
     state: Counted, modularity: float, ties: Counted, all_ends: int, level: int, least_gain: float
 ) -> tuple[Counted, float]:
     """Sweep while that gains enough. A sweep that gains nothing is taken back."""
-    for sweep in count():
-        # If all nodes moved at once, neighbours would keep swapping places, so two seeded halves take turns.
-        goes_first = F.xxhash64(F.lit(level), F.lit(sweep), "node") < 0
-        with Checkpointed(_move(goes_first, state, ties.rows, all_ends)) as halfway:
-            moved = Staged(_move(~goes_first, halfway, ties.rows, all_ends))
-        reached = _modularity(moved, ties, all_ends)
-        if reached <= modularity:
-            moved.discard()
-            return state, modularity
-        state.discard()
-        if reached - modularity < least_gain:
-            return moved, reached
-        state, modularity = moved, reached
-
-
-def _modularity(state: Counted, ties: Counted, all_ends: int) -> float:
+    is_hub = hot_condition(ties.rows.selectExpr("src AS node"), ["node"])
+    tasks = tasks_for_rows(ties.rows.sparkSession, ties.count // 2)
+    with RepeatedLookup(ties.rows, ["dst"]) as neighbours:
+        for sweep in count():
+            # If all nodes moved at once, neighbours would keep swapping places, so two seeded halves take turns.
+            goes_first = F.xxhash64(F.lit(level), F.lit(sweep), "node") < 0
+            with Checkpointed(_move(goes_first, state, neighbours, all_ends, is_hub, tasks)) as halfway:
+                moved = Staged(_move(~goes_first, halfway, neighbours, all_ends, is_hub, tasks))
+            reached = _modularity(moved, ties.metrics["weight"] - _weight_inside(moved, neighbours), all_ends)
+            if reached <= modularity:
+                moved.discard()
+                return state, modularity
+            state.discard()
+            if reached - modularity < least_gain:
+                return moved, reached
+            state, modularity = moved, reached
+
+
+def _weight_inside(state: Counted, neighbours: RepeatedLookup) -> Column:
+    """The weight of the ties within communities. Each has a mirror image, so only one of the two is looked up."""
+    halves = neighbours.join(state.rows.selectExpr("node AS dst", "community"), state.count).where("src < dst")
+    homes = state.rows.selectExpr("node AS src", "community", "0 AS weight", "true AS is_home")
+    options = halves.selectExpr("src", "community", "weight", "false AS is_home").union(homes)
+    inside = options.groupBy("src", "community").agg(F.expr("if(bool_or(is_home), sum(weight), 0) AS weight"))
+    return inside.agg(2 * total("weight")).scalar()
+
+
+def _modularity(state: Counted, crossing: Column, all_ends: int) -> float:
     """Computed from whole numbers, so equal divisions tie exactly."""
-    crossing = at_both_ends(ties.rows, state).where("src_community != dst_community").agg(total("weight"))
     volumes = state.rows.groupBy("community").agg(F.sum("degree").cast("decimal(18,0)").alias("volume"))
-    squares, cut = volumes.agg(F.sum(F.col("volume") * F.col("volume"))).select("*", crossing.scalar()).first()
+    squares, cut = volumes.agg(F.sum(F.col("volume") * F.col("volume"))).select("*", crossing).first()
     return ((all_ends - cut) * all_ends - int(squares)) / all_ends**2
 
 
@@ -86,22 +100,30 @@ def _summed(ties: DataFrame) -> Counted:
     return Staged(ties.groupBy("src", "dst").agg(F.sum("weight").alias("weight")), weight=total("weight"))
 
 
-def _move(has_turn: Column, state: Counted, ties: DataFrame, all_ends: int) -> DataFrame:
-    """Let the nodes that have their turn choose between their own community and their neighbours'."""
-    movers, own_ties = state.rows.where(has_turn), ties.withColumnRenamed("src", "node").where(has_turn)
-    neighbours = lookup(own_ties, state.rows.selectExpr("node AS dst", "community"), "dst", size=state.count)
-    options = (
-        neighbours.select("node", "community", "weight")
-        .union(movers.selectExpr("node", "community", "0 AS weight"))
-        .groupBy("node", "community")
-        .agg(F.sum("weight").alias("weight"))
-    )
+def _move(
+    has_turn: Column, state: Counted, neighbours: RepeatedLookup, all_ends: int, is_hub: Column, tasks: int
+) -> DataFrame:
+    """Let the nodes that have their turn choose between their own community and their neighbours'.
+
+    The ties stay where they are. What they offer is shuffled once, by node; a hub's offers go by community too.
+    """
     volumes = state.rows.groupBy("community").agg(
         F.sum("degree").alias("volume"), F.bool_and(has_turn).alias("may_empty")
     )
-    homes = movers.withColumnRenamed("community", "home")
-    options = lookup(options, volumes, "community", size=state.count, skewed_like=neighbours)
-    options = lookup(options, homes, "node", size=state.count, skewed_like=own_ties)
+    members, described = lookup(state.rows, volumes, "community", size=state.count), volumes.columns
+    offers = neighbours.join(members.selectExpr("node AS dst", *described), state.count)
+    options = (
+        offers.selectExpr("src AS node", *described, "weight")
+        .union(members.selectExpr("node", *described, "0 AS weight"))
+        .where(has_turn)
+        .withColumn("lane", F.when(is_hub, F.pmod(F.hash("community"), F.lit(_HUB_LANES))).otherwise(0))
+        .repartition(tasks, "node", "lane")
+        .groupBy("node", "lane", *described)
+        .agg(F.sum("weight").alias("weight"))
+    )
+    lanes = F.explode(F.sequence(F.lit(0), F.when(is_hub, _HUB_LANES - 1).otherwise(0)))
+    homes = state.rows.where(has_turn).withColumnRenamed("community", "home").withColumn("lane", lanes)
+    options = options.join(homes.repartition(tasks, "node", "lane").hint("shuffle_hash"), ["node", "lane"])
     # Two communities that move into each other in the same turn would only trade names.
     options = options.where("NOT may_empty OR community <= home")
 

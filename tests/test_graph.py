@@ -177,3 +177,17 @@ def test_all_money_that_left_alerted_accounts_rests_somewhere(spark, awkward_dir
     resting = traced.groupby("currency_type").resting_amt.sum()
     assert resting.to_dict() == pytest.approx(left.groupby("currency_type").amount.sum().to_dict())
     assert traced.resting_amt.between(0, traced.received_amt * (1 + 1e-12)).all()
+
+
+def test_moving_nodes_does_not_join_their_ties_anew(spark, monkeypatch, without_broadcasts):
+    joined, lookup = [], communities.lookup
+
+    def noting(rows, *others, **options):
+        joined.extend(rows.columns)
+        return lookup(rows, *others, **options)
+
+    monkeypatch.setattr(communities, "lookup", noting)
+    links = [transfer(*link) for group in ("abc", "xyz") for link in combinations(group, 2)]
+    found = communities.find_communities(Network.of(typed_transfers(raw_transfers(spark, links))))
+    assert sorted(found.collect()) == [(name, group[0], 3, 0.5) for group in ("abc", "xyz") for name in group]
+    assert "weight" not in joined

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgersift.operators import ordered
-from ledgersift.operators.joins import RepeatedLookup, lookup
+from ledgersift.operators.joins import RepeatedLookup, hot_condition, lookup
 from ledgersift.operators.ordered import Total, ranked, running_totals, totals_over_time
 from ledgersift.operators.quantiles import exact_quantiles, value_counts
 from ledgersift.sources.scratch import Staged
@@ -100,3 +100,9 @@ def test_a_repeated_lookup_shuffles_only_the_table(spark, without_broadcasts, ho
             plan = joined._jdf.queryExecution().executedPlan().toString()
             assert plan.count("ENSURE_REQUIREMENTS") == 1
             assert_same_rows(joined, hot_rows.join(table, "key"))
+
+
+def test_rare_keys_are_not_taken_for_hot_ones(spark):
+    rows = spark.range(30_000).selectExpr("if(id % 3 = 0, -1, id) AS key")
+    assert rows.where(hot_condition(rows, ["key"])).distinct().collect() == [(-1,)]
+    assert rows.where(~hot_condition(rows.limit(0), ["key"])).count() == 30_000
