@@ -333,3 +333,14 @@ def test_rounds_added_singly_are_those_of_one_longer_fit(spark):
         number: {place: node._replace(node_value=pytest.approx(node.node_value)) for place, node in tree.items()}
         for number, tree in longer.trees.items()
     }
+
+
+@pytest.mark.parametrize("query", ["training_loss_curve"])
+def test_the_tasks_of_a_fit_grow_slower_than_the_rows(spark, data_root, monkeypatch, query):
+    def count_tasks(learner, rows):
+        raise RuntimeError(f"{rows.count()} rows in {rows.rdd.getNumPartitions()} tasks")
+
+    monkeypatch.setattr("ledgersift.ml.vectors._ROWS_PER_FITTING_TASK", 1)
+    monkeypatch.setattr(boosting.GBTClassifier, "fit", count_tasks)
+    with pytest.raises(RuntimeError, match=r"\d\d rows in 3 tasks"):
+        getattr(training, query)(spark, data_root / "sf0.001")
