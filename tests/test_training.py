@@ -335,7 +335,7 @@ def test_rounds_added_singly_are_those_of_one_longer_fit(spark):
     }
 
 
-@pytest.mark.parametrize("query", ["training_loss_curve", "trained_feature_importance"])
+@pytest.mark.parametrize("query", ["training_loss_curve", "trained_feature_importance", "train_risk_model"])
 def test_the_tasks_of_a_fit_grow_slower_than_the_rows(spark, data_root, monkeypatch, query):
     def count_tasks(learner, rows):
         raise RuntimeError(f"{rows.count()} rows in {rows.rdd.getNumPartitions()} tasks")
