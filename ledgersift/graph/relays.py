@@ -2,22 +2,31 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import math
+from functools import partial
+
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgersift.functions.times import SECONDS_PER_DAY, seconds
+from ledgersift.functions.times import BASE_DATE, SECONDS_PER_DAY, midnight
+from ledgersift.graph import nearest_fit
 from ledgersift.graph.components import component_labels
-from ledgersift.operators.joins import lookup
+from ledgersift.operators.joins import hot_condition, lookup, sifted
 from ledgersift.operators.ledger import timed_payments
-from ledgersift.operators.ordered import Total, ranked, running_totals
-from ledgersift.sources.scratch import Staged, materialize
+from ledgersift.operators.ordered import ranked
+from ledgersift.operators.partitions import tasks_for_files, tasks_for_rows
+from ledgersift.sources.scratch import Counted, Staged
 
 LEAST_SHARE = 0.875
 SHORTEST_CHAIN = 3
 
 _PAYMENT = ("from_acct", "to_acct", "currency_type", "txn_ts", "amount")
 _ORDER = ("txn_ts", "from_acct", "to_acct", "amount", "currency_type")
-_ACCOUNT = ["acct_id", "currency_type"]
+_CELL = ["acct_id", "currency_type", "period", "band"]
+_NARROWEST_BAND = 1e-9
+
+cloudpickle.register_pickle_by_value(nearest_fit)
 
 
 def relay_chains(
@@ -32,10 +41,12 @@ def relay_chains(
     time allowed, and for ``least_share`` to all of the amount. The two are linked if each is the nearest
     such payment to the other, so chains neither fork nor join. They may have any length.
     """
-    distinct = timed_payments(transfers).select(*_PAYMENT).distinct()
-    numbered = ranked(distinct, [], [F.col(name) for name in _ORDER]).selectExpr(*_PAYMENT, "rank AS node")
-    with Staged(numbered) as payments, Staged(_links(payments.rows, least_share, within_seconds)) as links:
-        chained = Staged(payments.rows.join(component_labels(links), "node"))
+    # Ranges keep the order between tasks, so the numbers of the payments sort as the payments do.
+    dealt = timed_payments(transfers).select(*_PAYMENT).repartitionByRange(tasks_for_files(transfers), *_ORDER[:3])
+    numbered = dealt.distinct().sortWithinPartitions(*_ORDER).withColumn("node", F.monotonically_increasing_id())
+    with Staged(numbered) as payments, Staged(_links(payments, least_share, within_seconds)) as links:
+        linked = sifted(payments.rows, links.rows.selectExpr("explode(array(src, dst)) AS node"), ["node"])
+        chained = Staged(linked.join(component_labels(links), "node"))
 
     ends = chained.rows.groupBy("label").agg(
         F.count("*").alias("chain_length"),
@@ -48,62 +59,50 @@ def relay_chains(
     return steps.selectExpr(*_PAYMENT, "rank AS step_no", *ends.columns[1:])
 
 
-def _links(payments: DataFrame, least_share: float, within_seconds: int) -> DataFrame:
+def _links(payments: Counted, least_share: float, within_seconds: int) -> DataFrame:
     """The receipts ``src`` and payments ``dst`` that are each other's nearest in time, over all their cells."""
-    own, is_receipt, cell = F.struct("node", "txn_ts"), F.col("is_receipt"), [*_ACCOUNT, "level", "cell"]
+    within = within_seconds * 1_000_000
     # At one instant, payments come before receipts, so a payment follows only strictly earlier ones.
-    forward = running_totals(
-        _cells(payments, least_share).withColumns({"receipt": F.when(is_receipt, own), "one": F.lit(1)}),
-        cell,
-        ["txn_ts", "is_receipt", "node"],
-        last_receipt=Total("receipt", kind="max"),
-        place=Total("one"),
+    opens = F.row_number().over(Window.partitionBy(*_CELL).orderBy("micros", "is_receipt", "node")) == 1
+    columns = opens.alias("opens"), "node", "is_receipt", "micros", "amount", "is_own_band"
+    search = partial(nearest_fit.proposals, least_share=least_share, within=within)
+    ordinary, hot = (
+        cells.select(*columns).mapInArrow(search, "node bigint, is_receipt boolean, partner bigint")
+        for cells in _cells(payments, least_share, within)
     )
-    negated = {"from_the_end": -F.col("place"), "negated_payment": F.when(~is_receipt, -F.col("node"))}
-    ahead = Total("negated_payment", kind="max")
-    both = running_totals(forward.withColumns(negated), cell, ["from_the_end"], ahead=ahead)
-    nearest = both.groupBy("node", "txn_ts", is_receipt).agg(
-        F.max("last_receipt").alias("behind"), (-F.max("ahead")).alias("ahead")
-    )
-    in_time = F.col("txn_ts") <= F.col("behind.txn_ts") + seconds(within_seconds)
-    proposals = nearest.where(is_receipt | in_time).selectExpr(
-        "if(is_receipt, node, behind.node) AS src", "if(is_receipt, ahead, node) AS dst"
+    nearest = (
+        ordinary.union(hot)
+        .groupBy("node", "is_receipt")
+        .agg(F.expr("if(is_receipt, min(partner), max(partner)) AS partner"))
     )
+    proposals = nearest.selectExpr("least(node, partner) AS src", "greatest(node, partner) AS dst")
     return proposals.groupBy("src", "dst").count().where("count = 2").drop("count")
 
 
-def _cells(payments: DataFrame, least_share: float) -> DataFrame:
-    """File receipts and payments so that two share a cell exactly if their amounts fit, without pairing them.
+def _cells(payments: Counted, least_share: float, within: int) -> tuple[DataFrame, DataFrame]:
+    """File receipts and payments so that two share a cell if one can follow the other, without pairing them.
 
-    An account's payments are numbered by amount, so those that fit a receipt are a range. The cells
-    are the nodes of a segment tree over these numbers: a range is covered by at most two per level,
-    and a payment lies in one per level. Only the levels that the account's widest range needs are used.
+    A cell is one account's period of time and band of amounts. A payment lies in one, and what can follow a
+    receipt spans at most two periods and two bands. Returns the rows of ordinary accounts, dealt to tasks by
+    account, and those of the busiest ones, dealt by cell.
     """
-    marks = payments.selectExpr(
-        "node",
-        "txn_ts",
-        "currency_type",
-        f"stack(3, to_acct, amount * {least_share!r}D, 0, from_acct, amount, 1, to_acct, amount, 2) "
-        "AS (acct_id, value, side)",
-    ).withColumn("is_payment", F.col("side") % 2)
-    ranges = materialize(
-        running_totals(marks, _ACCOUNT, ["value", "side", "node"], passed=Total("is_payment"))
-        .groupBy(*_ACCOUNT, "node", "txn_ts", (F.col("is_payment") == 0).alias("is_receipt"))
-        .agg(F.expr("min(passed - is_payment) AS low"), F.max("passed").alias("high"))
-        .where("low < high")
-    )
-    receipts, width = ranges.where("is_receipt"), F.col("high") - F.col("low")
-
-    def levels(widest: Column) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.length(F.bin(widest)) - 1))
-
-    first, after = F.expr("shiftright(low - 1, level) + 1"), F.expr("shiftright(high, level)")
-    covering = F.array_compact(F.array(F.when(first % 2 == 1, first), F.when(after % 2 == 1, after - 1)))
-    asking = receipts.withColumn("level", levels(width)).where(first < after).withColumn("cell", F.explode(covering))
-    widths = receipts.groupBy(_ACCOUNT).agg(F.max(width).alias("widest"))
-    offered = (
-        lookup(ranges.where("NOT is_receipt"), widths, _ACCOUNT, "inner")
-        .withColumn("level", levels(F.col("widest")))
-        .withColumn("cell", F.expr("shiftright(low, level)"))
+    period = max(1, within)
+    width = abs(math.log(least_share)) + _NARROWEST_BAND if least_share > 0 else math.inf
+    legs = payments.rows.select(
+        F.expr("stack(2, from_acct, false, to_acct, true) AS (acct_id, is_receipt)"),
+        *("currency_type", "node", "amount"),
+        F.timestamp_diff("MICROSECOND", midnight(BASE_DATE), F.col("txn_ts")).alias("micros"),
     )
-    return asking.unionByName(offered.drop("widest")).drop("low", "high")
+    is_receipt, amount = F.col("is_receipt"), F.col("amount")
+    least = F.when(is_receipt, F.greatest(amount * min(1.0, least_share), F.lit(math.ulp(0)))).otherwise(amount)
+    lowest_band, own_band = (F.floor(F.ln(value) / width) for value in (least, amount))
+    own_period = F.expr(f"(micros - pmod(micros, {period})) div {period}")
+
+    def filed(rows: DataFrame) -> DataFrame:
+        banded = rows.select("*", F.posexplode(F.sequence(own_band, lowest_band)).alias("below", "band"))
+        periods = F.explode(F.sequence(own_period, own_period + is_receipt.cast("int")))
+        return banded.withColumn("is_own_band", F.col("below") == 0).withColumn("period", periods)
+
+    is_hot, tasks = hot_condition(legs, ["acct_id"]), tasks_for_rows(legs.sparkSession, 2 * payments.count)
+    ordinary = filed(legs.where(~is_hot).repartition(tasks, "acct_id"))
+    return ordinary, filed(legs.where(is_hot)).repartition(tasks, *_CELL)

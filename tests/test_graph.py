@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ledgersift.graph import communities, components, cycles, funds, proximity, similarity
+from ledgersift.graph import communities, components, cycles, funds, proximity, relays, similarity
 from ledgersift.graph import network as loops
 from ledgersift.graph.network import Network
 from ledgersift.graph.ring_growth import ring_growth
@@ -191,3 +191,30 @@ def test_moving_nodes_does_not_join_their_ties_anew(spark, monkeypatch, without_
     found = communities.find_communities(Network.of(typed_transfers(raw_transfers(spark, links))))
     assert sorted(found.collect()) == [(name, group[0], 3, 0.5) for group in ("abc", "xyz") for name in group]
     assert "weight" not in joined
+
+
+def test_a_payment_of_a_busy_account_is_filed_in_few_cells(spark):
+    payments = spark.range(4_000).selectExpr(
+        "id AS node",
+        "if(id % 2 = 0, 'hub', string(id)) AS from_acct",
+        "if(id % 2 = 0, string(id), 'hub') AS to_acct",
+        "'TWD' AS currency_type",
+        "TIMESTAMP_NTZ '2020-01-01 00:00:00' + id * INTERVAL '1' MINUTE AS txn_ts",
+        "10000D + id AS amount",
+    )
+    ordinary, hot = relays._cells(Checkpointed(payments), relays.LEAST_SHARE, 86_400_000_000)
+    assert ordinary.count() + hot.count() <= 5 * 4_000
+
+
+def test_relay_links_survive_cells_that_span_batches(spark, tmp_path, configure):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 3)
+    random = np.random.default_rng(8)
+
+    def payment():
+        amount, day = random.choice(["49", "56", "57", "63", "64", "65"]), int(random.integers(-3, 3))
+        return transfer(*random.permutation(list("abcd"))[:2].tolist(), amount, day, f"{random.integers(4) * 6}:00:00")
+
+    land(tmp_path, "transfers", [payment() for _ in range(400)])
+    expected = defined("relay_chains", tmp_path)
+    assert len(expected) > 20
+    assert_same_rows(relay_chains(spark, tmp_path), expected)

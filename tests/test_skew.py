@@ -6,9 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgersift.operators import ordered
-from ledgersift.operators.joins import RepeatedLookup, hot_condition, lookup
+from ledgersift.operators.joins import RepeatedLookup, hot_condition, lookup, sifted
 from ledgersift.operators.ordered import Total, ranked, running_totals, totals_over_time
 from ledgersift.operators.quantiles import exact_quantiles, value_counts
+from ledgersift.session import BROADCAST_ROWS
 from ledgersift.sources.scratch import Staged
 from tests.comparison import assert_same_rows
 
@@ -106,3 +107,10 @@ def test_rare_keys_are_not_taken_for_hot_ones(spark):
     rows = spark.range(30_000).selectExpr("if(id % 3 = 0, -1, id) AS key")
     assert rows.where(hot_condition(rows, ["key"])).distinct().collect() == [(-1,)]
     assert rows.where(~hot_condition(rows.limit(0), ["key"])).count() == 30_000
+
+
+@pytest.mark.parametrize(("words", "most_kept"), [(200, 1_200), (-1, 5_000)])
+def test_sifting_keeps_every_wanted_row(spark, configure, words, most_kept):
+    configure(BROADCAST_ROWS, words)
+    kept = [row.id for row in sifted(spark.range(5_000), spark.range(1_000), ["id"]).collect()]
+    assert set(kept) >= set(range(1_000)) and len(set(kept)) == len(kept) <= most_kept
