@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgersift.functions.numeric import sum_if
 from ledgersift.functions.times import BASE_DATE, event_timestamp, midnight
 from ledgersift.graph.network import as_links, both_ways, spread_minimum
-from ledgersift.operators.joins import RepeatedLookup, lookup, union_all
+from ledgersift.operators.joins import RepeatedLookup, lookup, sifted, union_all
 from ledgersift.operators.labels import reported_accounts, with_labels
 from ledgersift.operators.ledger import timed_payments, where_cleaned
-from ledgersift.operators.ordered import Total, running_totals
+from ledgersift.operators.ordered import Total, running_totals, window_totals
+from ledgersift.operators.partitions import ordinary_and_hot, tasks_for_files
 from ledgersift.sources.scratch import Checkpointed, Counted, Staged, materialize
 
 LOOKBACK_DAYS = 30
@@ -54,8 +57,9 @@ def attribute_funds(transfers: DataFrame, alerts: DataFrame) -> DataFrame:
     with _payments_with_alerts(transfers, alerts) as payments, _handovers(payments.rows) as handovers:
         first_hop = payments.rows.where("src_alerted AND NOT dst_alerted")
         parcels = first_hop.selectExpr("payment", "amount - amount AS low", "amount AS high", "1 AS hops")
+        ends = payments.rows.select("payment", "src", "dst", "currency_type", "src_alerted")
         with _followed(parcels, handovers) as followed:
-            traced = materialize(payments.rows.join(followed.rows, "payment"))
+            traced = materialize(sifted(ends, followed.rows, ["payment"]).join(followed.rows, "payment"))
 
     is_received, amount = F.col("is_reversed"), F.col("traced")
     holders = both_ways(traced).groupBy(F.col("src").alias("acct_id"), "currency_type").agg(
@@ -68,20 +72,28 @@ def attribute_funds(transfers: DataFrame, alerts: DataFrame) -> DataFrame:
 
 
 def _payments_with_alerts(transfers: DataFrame, alerts: DataFrame) -> Counted:
-    """Numbered positive payments to a known other account, one per instant. An unreadable time counts as noon."""
+    """Positive payments to a known other account, one per instant, numbered in the order of time, payer and payee.
+
+    An unreadable time counts as noon.
+    """
     time = F.coalesce("txn_ts", event_timestamp(F.col("txn_date"), F.lit("12:00:00")))
     positive = where_cleaned(as_links(transfers), "dst IS NOT NULL AND is_self = 0 AND amount > 0")
-    summed = positive.groupBy("src", "dst", "currency_type", time.alias("txn_ts")).agg(
-        F.sum(F.col("amount").try_cast("decimal(28,6)")).alias("amount")
+    instant = ["txn_ts", "src", "dst", "currency_type"]
+    payments = (
+        positive.withColumn("txn_ts", time)
+        .repartitionByRange(tasks_for_files(transfers), *instant)
+        .groupBy(instant)
+        .agg(F.sum(F.col("amount").try_cast("decimal(28,6)")).alias("amount"))
+        .where("amount > 0 AND txn_ts IS NOT NULL")
+        .sortWithinPartitions(instant)
+        .withColumn("payment", F.monotonically_increasing_id())
     )
     reported = Checkpointed(reported_accounts(alerts).select("acct_id", F.lit(True)))
-    with reported, Staged(summed.where("amount > 0 AND txn_ts IS NOT NULL")) as plain:
-        payments = plain.rows
+    with reported:
         for end in ("src", "dst"):
             marks = reported.rows.toDF(end, f"{end}_alerted")
-            payments = lookup(payments, marks, end, size=reported.count, skewed_like=plain.rows)
-        identity = F.to_json(F.struct("src", "dst", "currency_type", F.col("txn_ts").cast("string")))
-        return Staged(payments.fillna(False).withColumn("payment", F.unhex(F.md5(identity))))
+            payments = lookup(payments, marks, end, size=reported.count, skewed_like=as_links(transfers))
+        return Staged(payments.fillna(False))
 
 
 def _handovers(payments: DataFrame) -> Counted:
@@ -90,19 +102,25 @@ def _handovers(payments: DataFrame) -> Counted:
     All that an account receives lines up on one axis. A receipt covers a stretch of it, and so does
     the part of a payment that receipts cover. The stretches are intersected in one ordered pass.
     """
-    order, is_received = ["txn_ts", "is_reversed", "other"], F.col("is_reversed")
     legs = both_ways(payments).where("src IS NOT NULL AND NOT if(is_reversed, dst_alerted, src_alerted)").select(
-        *_ACCOUNT,
-        "payment",
-        "amount",
-        "txn_ts",
-        is_received,
-        F.coalesce("dst", F.lit("")).alias("other"),
-        F.when(is_received, F.col("amount")).otherwise(0).alias("credit"),
-        F.when(is_received, 0).otherwise(F.col("amount")).alias("debit"),
+        *_ACCOUNT, "payment", "amount", "txn_ts", "is_reversed"
     )
-    summed = running_totals(legs, _ACCOUNT, order, received=Total("credit"), paid=Total("debit"))
-    shortfalls = running_totals(
+    ordinary, hot = ordinary_and_hot(legs, _ACCOUNT)
+    return Staged(_overlaps(ordinary, _totals_in_place).union(_overlaps(hot, running_totals)))
+
+
+def _totals_in_place(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **totals: Total) -> DataFrame:
+    return rows.withColumns(window_totals(totals, Window.partitionBy(*keys).orderBy(*order)))
+
+
+def _overlaps(legs: DataFrame, with_totals: Callable[..., DataFrame]) -> DataFrame:
+    order, is_received = ["txn_ts", "is_reversed", "payment"], F.col("is_reversed")
+    sides = {
+        "credit": F.when(is_received, F.col("amount")).otherwise(0),
+        "debit": F.when(is_received, 0).otherwise(F.col("amount")),
+    }
+    summed = with_totals(legs.withColumns(sides), _ACCOUNT, order, received=Total("credit"), paid=Total("debit"))
+    shortfalls = with_totals(
         summed.withColumn("gap", F.expr("greatest(paid - received, 0)")),
         _ACCOUNT,
         order,
@@ -117,7 +135,7 @@ def _handovers(payments: DataFrame) -> Counted:
         "if(is_reversed, received, paid - own) AS end",
     ).where("start < end")
     stretch = F.struct("start", "end", "payment")
-    current = running_totals(
+    current = with_totals(
         stretches.withColumns({"coming": F.when(is_received, stretch), "going": F.when(~is_received, stretch)}),
         _ACCOUNT,
         ["start", "is_reversed"],
@@ -125,14 +143,12 @@ def _handovers(payments: DataFrame) -> Counted:
         onward=Total("going", kind="max"),
     )
     # An overlap begins wherever either stretch does. If both begin together, only the receipt's row sees both.
-    return Staged(
-        current.where("start < receipt.end AND start < onward.end").selectExpr(
-            "receipt.payment",
-            "start - receipt.start AS lowest",
-            "least(receipt.end, onward.end) - receipt.start AS highest",
-            "onward.payment AS next_payment",
-            "receipt.start - onward.start AS shift",
-        )
+    return current.where("start < receipt.end AND start < onward.end").selectExpr(
+        "receipt.payment",
+        "start - receipt.start AS lowest",
+        "least(receipt.end, onward.end) - receipt.start AS highest",
+        "onward.payment AS next_payment",
+        "receipt.start - onward.start AS shift",
     )
 
 

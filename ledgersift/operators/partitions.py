@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgersift.operators.joins import hot_condition
 from ledgersift.sources import files
 
 _ROWS_PER_TASK = 500_000
@@ -40,3 +42,12 @@ def _bounded(spark: SparkSession, full_tasks: float) -> int:
 
 def _shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def ordinary_and_hot(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows of ordinary keys, dealt to tasks by key, and the rows of the few hot keys as they are.
+
+    Any number of groupings and windows that include the keys can follow on the first without another shuffle.
+    """
+    is_hot = hot_condition(rows, keys)
+    return rows.where(~is_hot).repartition(tasks_for_files(rows), *keys), rows.where(is_hot)

@@ -218,3 +218,17 @@ def test_relay_links_survive_cells_that_span_batches(spark, tmp_path, configure)
     expected = defined("relay_chains", tmp_path)
     assert len(expected) > 20
     assert_same_rows(relay_chains(spark, tmp_path), expected)
+
+
+def test_the_legs_of_ordinary_accounts_are_not_stored_between_their_totals(spark, monkeypatch):
+    stored, totals = [], funds.running_totals
+
+    def noting(rows, *others, **options):
+        stored.append(rows.count())
+        return totals(rows, *others, **options)
+
+    monkeypatch.setattr(funds, "running_totals", noting)
+    unrelated = [transfer(f"payer{number}", f"payee{number}") for number in range(100)]
+    traced = [transfer("fraud", "mule", "10", 1), transfer("mule", "b", "8", 2), transfer("mule", "a", "7", 2)]
+    assert resting(spark, unrelated + traced) == {"mule": (1, 0), "a": (2, 7), "b": (2, 3)}
+    assert max(stored) <= len(traced)
