@@ -7,9 +7,11 @@ from collections.abc import Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgersift.operators.joins import hot_condition
 from ledgersift.sources import files
+from ledgersift.sources.scratch import Staged
 
 _ROWS_PER_TASK = 500_000
 _FILE_BYTES_PER_TASK = 8 << 20
@@ -51,3 +53,9 @@ def ordinary_and_hot(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, D
     """
     is_hot = hot_condition(rows, keys)
     return rows.where(~is_hot).repartition(tasks_for_files(rows), *keys), rows.where(is_hot)
+
+
+def on_both_sides(marked: DataFrame) -> Staged:
+    """Of rows with a hash and a flag, each ``digest`` that occurs with both values of the flag."""
+    dealt = marked.toDF("digest", "side").repartition(tasks_for_files(marked), "digest")
+    return Staged(dealt.groupBy("digest").agg(F.expr("min(side) != max(side) AS met")).where("met").drop("met"))

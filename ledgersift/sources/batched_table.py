@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ledgersift.operators.joins import with_may_match
+from ledgersift.operators.partitions import tasks_for_files
 from ledgersift.sources import files
 
 DELETED = "_deleted"
@@ -77,8 +79,11 @@ class BatchedTable:
         manifest = self._manifest()
         return self._scan(manifest, manifest.folders, parts)
 
-    def write(self, rows: DataFrame, batches: Iterable[int]) -> None:
-        """Add the rows that stem from the given batches, unless the table holds them already."""
+    def write(self, rows: DataFrame, batches: Iterable[int], is_laid_out: bool = False) -> None:
+        """Add the rows that stem from the given batches, unless the table holds them already.
+
+        ``is_laid_out`` says that each task holds rows of only a few parts, which spares them a shuffle.
+        """
         manifest, batches = self._manifest(), set(batches)
         known = batches & manifest.batches
         if manifest.version and known == batches:
@@ -95,7 +100,10 @@ class BatchedTable:
         folder = f"{version:010d}-{uuid.uuid4().hex[:8]}"
         writer = stored.write
         if self._part is not None:
-            writer = stored.withColumn(_PART, self._part).hint("rebalance", _PART).write.partitionBy(_PART)
+            parted = stored.withColumn(_PART, self._part)
+            if taken_in or not is_laid_out:
+                parted = parted.hint("rebalance", _PART)
+            writer = parted.write.partitionBy(_PART)
         writer.parquet(files.join(self._data, folder))
         updated = _Manifest(version, _runs(batches | manifest.batches), [*kept, folder], stored.schema.jsonValue())
         files.publish_text(self.spark, files.join(self._manifests, updated.file_name), json.dumps(asdict(updated)))
@@ -167,6 +175,15 @@ class UpsertTable(BatchedTable):
         current = self._compact(rows, is_whole_table=False) if len(manifest.folders) > 1 else rows
         return current.where(~F.col(DELETED)).drop(_VERSION, DELETED)
 
+    def read_rarely_replaced(self) -> DataFrame:
+        """The same rows as ``read``, for a table in which most keys were written once. Those are not shuffled."""
+        manifest = self._manifest()
+        rows = self._scan(manifest, manifest.folders).withColumn("_digest", F.xxhash64(*self.key))
+        versions = rows.repartition(tasks_for_files(rows), "_digest").groupBy("_digest").count()
+        marked = with_may_match(rows, versions.where("count > 1"), ["_digest"]).drop("_digest")
+        current = marked.where("NOT may_match").union(self._compact(marked.where("may_match"), is_whole_table=False))
+        return current.where(~F.col(DELETED)).drop(_VERSION, DELETED, "may_match")
+
     def _stamp(self, rows: DataFrame, version: int) -> DataFrame:
         deleted = F.col(DELETED) if DELETED in rows.columns else F.lit(False)
         return rows.withColumns({DELETED: deleted, _VERSION: F.lit(version)})

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Sequence
+from contextlib import ExitStack
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgersift.functions.numeric import sum_if
 from ledgersift.functions.times import day_number, period_start, seconds
-from ledgersift.operators.joins import can_broadcast
-from ledgersift.operators.ledger import legs_of
+from ledgersift.operators.joins import hot_condition, with_may_match
+from ledgersift.operators.ledger import typed_transfers, where_cleaned
+from ledgersift.operators.partitions import on_both_sides, tasks_for_rows
 from ledgersift.sources.batched_table import DELETED, UpsertTable
 from ledgersift.sources.scratch import Staged
 from ledgersift.streaming.job import StreamJob
@@ -36,16 +40,37 @@ class SessionStream(StreamJob):
         self._quiet_seconds = quiet_seconds
 
     def transform(self, raw: DataFrame) -> DataFrame:
-        return legs_of(raw).select("acct_id", "direction", "amount", "txn_ts")
+        timed = where_cleaned(typed_transfers(raw), "txn_ts IS NOT NULL")
+        return timed.select("from_acct", "to_acct", "amount", "txn_ts")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        quiet = seconds(self._quiet_seconds)
-        reach = F.array(day_number(F.col("session_start") - quiet), day_number(F.col("session_end") + quiet))
-        with Staged(self._fragments(batch), reaches=F.collect_set(reach)) as arrived:
-            pieces = arrived.rows.withColumn("is_new", F.lit(True))
+        quiet, time = seconds(self._quiet_seconds), F.col("txn_ts")
+        reach = F.array(day_number(time - quiet), day_number(time + quiet))
+        sides = "stack(2, from_acct, 'out', to_acct, 'in') AS (acct_id, direction)"
+        with Staged(batch, reaches=F.collect_set(reach)) as arrived, ExitStack() as scratch:
+            legs = arrived.rows.selectExpr(sides, "amount", "txn_ts").where("acct_id IS NOT NULL")
+            pieces = self._pieces(legs).withColumn("is_new", F.lit(True))
             if self.table.exists():
-                pieces = pieces.unionByName(self._stored_around(arrived).withColumn("is_new", F.lit(False)))
-            self.table.write(self._changes(pieces), [batch_id])
+                stored = scratch.enter_context(self._stored_around(legs, arrived.metrics["reaches"]))
+                pieces = pieces.unionByName(stored.rows.withColumn("is_new", F.lit(False)))
+            changes = self._changes_by_day(pieces, tasks_for_rows(self.spark, 2 * arrived.count))
+            self.table.write(changes, [batch_id], is_laid_out=True)
+
+    def result(self) -> DataFrame:
+        return self.table.read_rarely_replaced()
+
+    def _pieces(self, legs: DataFrame) -> DataFrame:
+        """Each leg as a session of its own. Only those of the busiest accounts are worth reducing first."""
+        is_hot = hot_condition(legs, ["acct_id"])
+        singles = legs.where(~is_hot).selectExpr(
+            "acct_id",
+            "txn_ts AS session_start",
+            "txn_ts AS session_end",
+            "1L AS legs",
+            "if(direction = 'in', amount, 0D) AS in_amt",
+            "if(direction = 'out', amount, 0D) AS out_amt",
+        )
+        return singles.unionByName(self._fragments(legs.where(is_hot)))
 
     def _fragments(self, legs: DataFrame) -> DataFrame:
         """Reduce legs per slot of one quiet period, since those of a slot always share a session.
@@ -66,37 +91,66 @@ class SessionStream(StreamJob):
             .drop("slot")
         )
 
-    def _stored_around(self, fragments: Staged) -> DataFrame:
-        """The stored sessions that the fragments of their account could touch."""
+    def _leaves_its_day(self, start: Column, end: Column) -> Column:
+        """Tell whether a leg of another day could belong to a session."""
         quiet = seconds(self._quiet_seconds)
-        spans = fragments.rows.groupBy("acct_id").agg(
-            (F.min("session_start") - quiet).alias("earliest"), (F.max("session_end") + quiet).alias("latest")
-        )
-        if can_broadcast(self.spark, fragments.count):
-            spans = F.broadcast(spans)
-        # A session only ever grows, so these filters never keep an old version without the newer ones.
-        days = {day for first, last in fragments.metrics["reaches"] for day in range(first - 1, last + 1)}
-        overlaps = "session_end >= earliest AND session_start <= latest"
-        return self.table.read(
-            days | {_LONG_SESSIONS}, lambda rows: rows.join(spans, "acct_id").where(overlaps).drop("earliest", "latest")
-        )
+        return day_number(start - quiet) != day_number(end + quiet)
 
-    def _changes(self, pieces: DataFrame) -> DataFrame:
-        """The sessions that hold a new piece, and deletions for the stored sessions that they absorb."""
-        start, is_new = F.col("session_start"), F.col("is_new")
-        in_order = Window.partitionBy("acct_id").orderBy(start, is_new)
+    def _stored_around(self, legs: DataFrame, reaches: Sequence[Sequence[int]]) -> Staged:
+        """The stored sessions that the legs could touch: those of their account and day, and those near midnight."""
+        start, end = F.col("session_start"), F.col("session_end")
+        days = {day for first, last in reaches for day in range(first - 1, last + 1)} | {_LONG_SESSIONS}
+
+        def digest(time: Column) -> Column:
+            return F.xxhash64("acct_id", day_number(time)).alias("digest")
+
+        # A session only ever grows, so this filter never keeps an old version without the newer ones.
+        def touched(rows: DataFrame) -> DataFrame:
+            sides = legs.select(digest(F.col("txn_ts")), F.lit(True)).union(rows.select(digest(start), F.lit(False)))
+            hits = scratch.enter_context(on_both_sides(sides))
+            marked = with_may_match(rows.select("*", digest(start)), hits.rows, ["digest"])
+            return marked.where(F.col("may_match") | self._leaves_its_day(start, end)).select(rows.columns)
+
+        with ExitStack() as scratch:
+            return Staged(self.table.read(days, touched))
+
+    def _changes_by_day(self, pieces: DataFrame, tasks: int) -> DataFrame:
+        """The changes to the table, with the rows of a day together.
+
+        Pieces are merged within each day that they cover, which settles nearly all sessions where they
+        will be written. Only the pieces of sessions near midnight are shuffled again and merged across days.
+        """
+        first_day, last_day = day_number(F.col("session_start")), day_number(F.col("session_end"))
+        daily = ["day", "acct_id"]
+        filed = pieces.withColumn("day", F.explode(F.sequence(first_day, last_day))).repartitionByRange(tasks, *daily)
+        merged_end = F.max("session_end").over(Window.partitionBy(*daily, "merged_start"))
+        placed = self._placed(filed, daily).withColumn(
+            "is_open", self._leaves_its_day(F.col("merged_start"), merged_end)
+        )
+        unsettled = placed.where(F.col("is_open") & (F.col("day") == first_day)).select(pieces.columns)
+        across = self._changes(self._placed(unsettled, ["acct_id"]), ["acct_id"]).withColumn("day", first_day)
+        within = self._changes(placed.where("NOT is_open"), daily)
+        return within.unionByName(across.hint("rebalance", "day")).drop("day")
+
+    def _placed(self, pieces: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Add the ``merged_start`` of the session that each piece forms with others of the same keys."""
+        start = F.col("session_start")
+        in_order = Window.partitionBy(*keys).orderBy(start, "is_new")
         earlier_end = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
         continues = F.coalesce(start <= earlier_end + seconds(self._quiet_seconds), F.lit(False))
-        placed = pieces.withColumn("opens", F.when(~continues, start)).withColumn(
-            "merged_start", F.max("opens").over(in_order.rowsBetween(Window.unboundedPreceding, 0))
+        return pieces.withColumn("opens", F.when(~continues, start)).withColumn(
+            "merged_start", F.max("opens").over(in_order.rangeBetween(Window.unboundedPreceding, 0))
         )
 
+    def _changes(self, placed: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The sessions that hold a new piece, and deletions for the stored sessions that they absorb."""
+        start, is_new = F.col("session_start"), F.col("is_new")
         is_absorbed = ~is_new & (start != F.col("merged_start"))
         effects = F.stack(F.lit(2), F.col("merged_start"), F.lit(False), F.when(is_absorbed, start), F.lit(True))
         return (
-            placed.select("acct_id", "session_end", *_MEASURES, is_new, effects.alias("session_start", DELETED))
+            placed.select(*keys, "session_end", *_MEASURES, is_new, effects.alias("session_start", DELETED))
             .where(start.isNotNull())
-            .groupBy("acct_id", start, DELETED)
+            .groupBy(*keys, start, DELETED)
             .agg(
                 F.max("session_end").alias("session_end"),
                 *(F.sum(name).alias(name) for name in _MEASURES),

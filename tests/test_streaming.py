@@ -115,3 +115,20 @@ def test_replaying_again_changes_nothing(spark, tmp_path):
     job.replay(tmp_path / "transfers.parquet")
     assert len(job.table.batches()) > 1
     assert_same_rows(job.replay(tmp_path / "transfers.parquet"), defined("stream_hourly_channel_totals", tmp_path))
+
+
+def test_late_legs_fuse_sessions_across_midnight_and_only_those_are_sorted_out(spark, tmp_path, monkeypatch):
+    unrelated = [transfer(f"client{number}", None, day=2) for number in range(50)]
+    early = [transfer("a", None, day=1, time="23:40:00"), transfer("a", None, day=2, time="00:40:00")]
+    late = [transfer("a", None, day=2, time=time) for time in ("00:10:00", "01:10:00", "01:40:01")]
+    deliveries = [unrelated + early, late[:1], late[1:]]
+    job = SessionStream(spark, tmp_path / "output")
+    for number, rows in enumerate(deliveries):
+        land(tmp_path / "landing", f"delivery{number}", rows)
+        job.start(tmp_path / "landing").awaitTermination()
+    land(tmp_path, "transfers", unrelated + early + late)
+
+    sorted_out, compact = [], job.table._compact
+    monkeypatch.setattr(job.table, "_compact", lambda rows, **how: sorted_out.append(rows) or compact(rows, **how))
+    assert_same_rows(job.result(), defined("stream_account_sessions", tmp_path))
+    assert {row.acct_id for rows in sorted_out for row in rows.collect()} == {"a"}
