@@ -9,6 +9,7 @@ from ledgersift.functions.numeric import sum_if
 from ledgersift.functions.times import SECONDS_PER_DAY, SECONDS_PER_HOUR, night_flag, seconds, seconds_between
 from ledgersift.operators.ledger import where_cleaned
 from ledgersift.operators.ordered import Total, by_group_size, running_totals
+from ledgersift.operators.partitions import ordinary_and_hot
 from ledgersift.operators.quantiles import exact_quantiles
 from ledgersift.sources.scratch import materialize
 
@@ -46,8 +47,13 @@ def rolling_activity(legs: DataFrame) -> DataFrame:
 
     Counterparties are counted without building sets. Each day of dealing adds one to the count, and
     takes it off again at the next day of dealing or when the period has passed. No window ever sees
-    more than one row per calendar day.
+    more than one row per calendar day. The legs of all but the busiest accounts are shuffled only once.
     """
+    ordinary, hot = ordinary_and_hot(legs, ["acct_id"])
+    return _trailing_totals(ordinary).union(_trailing_totals(hot))
+
+
+def _trailing_totals(legs: DataFrame) -> DataFrame:
     day = F.col("day")
     dealings = legs.groupBy("acct_id", "counterparty", F.col("txn_date").cast("long").alias("day")).agg(
         F.count("*").alias("legs"), F.sum("amount").alias("amt")

@@ -1,17 +1,22 @@
 """The operators that divide hot keys must give exact results, and must really divide them."""
 
+import math
+import re
+from pathlib import Path
+
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from ledgersift.operators import ordered
+from ledgersift.operators import ordered, partitions
 from ledgersift.operators.joins import RepeatedLookup, hot_condition, lookup, sifted
 from ledgersift.operators.ordered import Total, ranked, running_totals, totals_over_time
 from ledgersift.operators.quantiles import exact_quantiles, value_counts
+from ledgersift.plans.catalog import named_queries
 from ledgersift.session import BROADCAST_ROWS
 from ledgersift.sources.scratch import Staged
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, defined
 
 
 @pytest.fixture(scope="module")
@@ -114,3 +119,13 @@ def test_sifting_keeps_every_wanted_row(spark, configure, words, most_kept):
     configure(BROADCAST_ROWS, words)
     kept = [row.id for row in sifted(spark.range(5_000), spark.range(1_000), ["id"]).collect()]
     assert set(kept) >= set(range(1_000)) and len(set(kept)) == len(kept) <= most_kept
+
+
+@pytest.mark.parametrize("name", ["rolling_account_activity"])
+def test_larger_files_are_dealt_to_more_tasks(spark, awkward_dir, monkeypatch, name):
+    size = (Path(awkward_dir) / "transfers.parquet").stat().st_size
+    monkeypatch.setattr(partitions, "_FILE_BYTES_PER_TASK", math.ceil(size / 9))
+    result = named_queries()[name](spark, awkward_dir)
+    plan = result._jdf.queryExecution().executedPlan().toString()
+    assert re.findall(r"(\d+)\), REPARTITION_BY_NUM", plan) == ["9"]
+    assert_same_rows(result, defined(name, awkward_dir))
