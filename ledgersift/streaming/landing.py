@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgersift.functions.times import SECONDS_PER_DAY, day_number, seconds
-from ledgersift.operators.joins import lookup
+from ledgersift.operators.joins import lookup, sifted
 from ledgersift.operators.labels import reported_accounts
 from ledgersift.operators.ledger import legs_of, timed_payments, typed_transfers
+from ledgersift.operators.partitions import on_both_sides, tasks_for_rows
 from ledgersift.sources import files
 from ledgersift.sources.batched_table import BatchedTable
 from ledgersift.sources.inputs import TRANSFER_IDENTITY
@@ -29,23 +30,28 @@ def _stored_near(table: BatchedTable, arrived: Staged, reach: int = 0) -> DataFr
 
 
 @contextmanager
-def _not_yet_stored(table: BatchedTable, arrived: Staged) -> Iterator[DataFrame]:
-    """The rows of a batch that equal no stored row, with null equal to null.
+def _not_yet_stored(table: BatchedTable, arrived: Staged, day: str) -> Iterator[DataFrame]:
+    """The distinct rows of a batch that equal no stored row, with null equal to null, laid out by ``day``.
 
-    Hashes are compared first, and whole rows only where the hashes agree.
+    Hashes rule out nearly all stored rows. One shuffle of whole rows then drops the copies
+    within the batch and those of stored rows, and brings the rows of each day together.
     """
     rows = arrived.rows
+    order = [day, *rows.drop(day).columns]
+
+    def only_new(marked: DataFrame) -> DataFrame:
+        laid_out = marked.repartitionByRange(tasks_for_rows(table.spark, arrived.count), *order)
+        return laid_out.groupBy(rows.columns).agg(F.bool_and("is_new").alias("is_new")).where("is_new").drop("is_new")
+
+    new = rows.withColumn("is_new", F.lit(True))
     if not table.exists():
-        yield rows
+        yield only_new(new)
         return
     digest = F.xxhash64(*rows.columns).alias("digest")
-    stored = _stored_near(table, arrived).select(rows.columns)
-    with Staged(rows.select(digest).join(stored.select(digest), "digest").distinct()) as hits:
-
-        def among_hits(side: DataFrame, how: str = "left_semi") -> DataFrame:
-            return lookup(side.select("*", digest), hits.rows, "digest", how, size=hits.count).select(rows.columns)
-
-        yield among_hits(rows, "left_anti").union(among_hits(rows).subtract(among_hits(stored))) if hits.count else rows
+    stored = _stored_near(table, arrived).select(*rows.columns, digest)
+    with on_both_sides(new.select(digest, "is_new").union(stored.select("digest", F.lit(False)))) as hits:
+        known = sifted(stored, hits.rows, ["digest"]).select(*rows.columns, F.lit(False))
+        yield only_new(new.union(known) if hits.count else new)
 
 
 class DistinctTransferStream(StreamJob):
@@ -59,7 +65,7 @@ class DistinctTransferStream(StreamJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         with Staged(batch.distinct(), days=F.collect_set("txn_date")) as arrived:
-            with _not_yet_stored(self.table, arrived) as fresh:
+            with _not_yet_stored(self.table, arrived, "txn_date") as fresh:
                 self.table.write(fresh, [batch_id])
 
 
@@ -91,12 +97,21 @@ class ReturnedTransferStream(StreamJob):
         return timed_payments(typed_transfers(raw)).select("from_acct", "to_acct", "currency_type", "amount", "txn_ts")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        dated = batch.distinct().withColumn("day", day_number(F.col("txn_ts")))
+        dated = batch.withColumn("day", day_number(F.col("txn_ts")))
         with Staged(dated, days=F.collect_set("day")) as arrived:
-            with _not_yet_stored(self._seen, arrived) as fresh:
-                self._seen.write(fresh.withColumn("batch", F.lit(batch_id)), [batch_id])
+            with _not_yet_stored(self._seen, arrived, "day") as fresh:
+                self._seen.write(fresh.withColumn("batch", F.lit(batch_id)), [batch_id], is_laid_out=True)
             # Matches are read from the stored payments, so a stop between the two writes loses none.
-            self.table.write(_new_matches(_stored_near(self._seen, arrived, reach=1), batch_id), [batch_id])
+            with _paid_both_ways(_stored_near(self._seen, arrived, reach=1)) as mutual:
+                self.table.write(_new_matches(mutual.rows, batch_id), [batch_id])
+
+
+def _paid_both_ways(payments: DataFrame) -> Staged:
+    """The payments whose amount also went the opposite way, found by hashes. No other can be part of a match."""
+    ends = ["from_acct", "to_acct"]
+    hashed = payments.withColumn("digest", F.xxhash64(F.least(*ends), F.greatest(*ends), "currency_type", "amount"))
+    with on_both_sides(hashed.selectExpr("digest", "from_acct < to_acct")) as hits:
+        return Staged(sifted(hashed, hits.rows, ["digest"]).drop("digest"))
 
 
 def _new_matches(payments: DataFrame, batch_id: int) -> DataFrame:

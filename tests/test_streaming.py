@@ -10,6 +10,7 @@ from ledgersift.ml.tree_model import TreeModel
 from ledgersift.plans.dataset import SCHEMAS, Dataset
 from ledgersift.session import BROADCAST_ROWS
 from ledgersift.sources.tabular import local_table
+from ledgersift.streaming import landing as appending
 from ledgersift.streaming.aggregates import AccountFeatureStream, HourlyChannelStream, RosterScoreStream
 from ledgersift.streaming.landing import AlertedLegStream, DistinctTransferStream, ReturnedTransferStream
 from ledgersift.streaming.sessions import SessionStream
@@ -132,3 +133,13 @@ def test_late_legs_fuse_sessions_across_midnight_and_only_those_are_sorted_out(s
     monkeypatch.setattr(job.table, "_compact", lambda rows, **how: sorted_out.append(rows) or compact(rows, **how))
     assert_same_rows(job.result(), defined("stream_account_sessions", tmp_path))
     assert {row.acct_id for rows in sorted_out for row in rows.collect()} == {"a"}
+
+
+def test_only_amounts_that_went_both_ways_are_joined(spark, tmp_path, monkeypatch):
+    joined, match = [], appending._new_matches
+    monkeypatch.setattr(appending, "_new_matches", lambda *given: joined.append(given[0].count()) or match(*given))
+    one_way = [transfer("a", "b", str(amount)) for amount in range(1, 50)]
+    land(tmp_path / "landing", "first", [*one_way, transfer("b", "a", "7", time="13:00:00")])
+    job = ReturnedTransferStream(spark, tmp_path / "output")
+    job.start(tmp_path / "landing").awaitTermination()
+    assert joined == [2] and [row.amount for row in job.result().collect()] == [7]
