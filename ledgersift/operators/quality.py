@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ledgersift.functions.cleaning import UNKNOWN_CODE, clean_key, folded_key, parse_number
 from ledgersift.functions.numeric import sum_if, total
 from ledgersift.operators.ledger import typed_transfers
+from ledgersift.operators.partitions import tasks_for_files
 from ledgersift.sources.inputs import TRANSFER_IDENTITY
 
 
@@ -30,8 +31,10 @@ def transfer_faults(raw: DataFrame) -> DataFrame:
         )
     )
     # Each group of copies has one original, in its earliest delivery. All other rows are repeats.
+    # Nearly all rows are distinct, so reducing them before they are dealt out would only fill a task's memory.
     originals = (
-        raw.groupBy(*TRANSFER_IDENTITY)
+        raw.repartition(tasks_for_files(raw), *TRANSFER_IDENTITY)
+        .groupBy(*TRANSFER_IDENTITY)
         .agg(F.min("load_day").alias("load_day"))
         .groupBy("load_day")
         .agg(F.count("*").alias("originals"))
