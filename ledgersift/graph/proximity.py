@@ -7,11 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgersift.functions.numeric import sum_if
+from ledgersift.functions.numeric import total
 from ledgersift.graph.network import Network, both_ways
 from ledgersift.operators.joins import RepeatedLookup, lookup, union_all
 from ledgersift.operators.labels import LABEL, reported_accounts, with_labels
-from ledgersift.sources.scratch import Checkpointed, Counted, materialize
+from ledgersift.sources.scratch import Checkpointed, Counted, Staged, materialize
 
 DAMPING = 0.85
 PROPAGATION_STEPS = 20
@@ -63,21 +63,22 @@ def propagate_risk(
     always add up to 1.
     """
     links = network.links.rows
-    sent = links.groupBy(F.col("src").alias("node")).agg(F.sum("transfers").alias("sent"))
-    nodes = Checkpointed(with_labels(network.nodes.rows, alerts).join(sent, "node", "left"), alerted=F.sum(LABEL))
-    seeded = nodes.rows.select("node", (F.col(LABEL) / (nodes.metrics["alerted"] or 1)).alias("seed"), "sent")
-
-    gathered = [F.max("seed").alias("seed"), F.max("sent").alias("sent"), F.sum("inflow").alias("inflow")]
-    stranded = sum_if(F.col("sent").isNull(), "risk")
-    state = Checkpointed(seeded.withColumn("risk", F.col("seed")), stranded=stranded)
-    with RepeatedLookup(links, ["src"]) as outgoing:
+    sent = links.groupBy("src").agg(F.sum("transfers").alias("sent"))
+    weighted = lookup(links, sent, "src", "inner", size=network.nodes.count)
+    nodes = Checkpointed(with_labels(network.nodes.rows, alerts), alerted=F.sum(LABEL))
+    seed, inflow = F.col(LABEL) / (nodes.metrics["alerted"] or 1), F.col("inflow")
+    seeds = Checkpointed(nodes.rows.where(F.col(LABEL) == 1).select("node", seed.alias("seed")))
+
+    # Only what flows along links is shuffled and kept. All other risk restarts at the alerted accounts.
+    state, restart = Checkpointed(seeds.rows.selectExpr("node", "0D AS inflow")), 1.0
+    with seeds, Staged(weighted) as shares, RepeatedLookup(shares.rows, ["src"]) as outgoing:
         for _ in range(steps):
-            senders = state.rows.where("risk > 0 AND sent > 0").selectExpr("node AS src", "risk / sent AS per_transfer")
-            inflows = outgoing.join(senders, state.count).selectExpr(
-                "dst AS node", "NULL AS seed", "NULL AS sent", "per_transfer * transfers AS inflow"
-            )
-            received = seeded.withColumn("inflow", F.lit(0.0)).union(inflows).groupBy("node").agg(*gathered)
-            restart = 1 - damping + damping * state.metrics["stranded"]
-            risk = restart * F.col("seed") + damping * F.col("inflow")
-            state = Checkpointed(received.withColumn("risk", risk).drop("inflow"), stranded=stranded)
-    return nodes.rows.join(state.rows.select("node", "risk"), "node").select("acct_id", LABEL, "risk")
+            restarted = seeds.rows.select("node", restart * F.col("seed"))
+            risks = state.rows.select("node", damping * inflow).union(restarted)
+            flows = outgoing.join(risks.toDF("src", "risk"), state.count + seeds.count)
+            received = flows.groupBy(F.col("dst").alias("node")).agg(F.expr("sum(risk / sent * transfers) AS inflow"))
+            with state:
+                state = Checkpointed(received, moved=total("inflow"))
+            restart = max(0.0, 1 - damping * state.metrics["moved"])
+    risk = restart * seed + damping * F.coalesce(inflow, F.lit(0.0))
+    return nodes.rows.join(state.rows, "node", "left").select("acct_id", LABEL, risk.alias("risk"))

@@ -232,3 +232,18 @@ def test_the_legs_of_ordinary_accounts_are_not_stored_between_their_totals(spark
     traced = [transfer("fraud", "mule", "10", 1), transfer("mule", "b", "8", 2), transfer("mule", "a", "7", 2)]
     assert resting(spark, unrelated + traced) == {"mule": (1, 0), "a": (2, 7), "b": (2, 3)}
     assert max(stored) <= len(traced)
+
+
+def test_a_round_of_risk_keeps_only_the_accounts_that_it_reaches(spark, monkeypatch):
+    written, keep = [], proximity.Checkpointed
+
+    def noting(frame, **metrics):
+        written.append(keep(frame, **metrics))
+        return written[-1]
+
+    monkeypatch.setattr(proximity, "Checkpointed", noting)
+    links = [transfer("a", "b"), *(transfer("shop", f"client{number}") for number in range(97))]
+    network = Network.of(typed_transfers(raw_transfers(spark, links)))
+    risks = proximity.propagate_risk(network, alert_list(spark, ["a"]), steps=2).where("risk > 0")
+    assert {row.acct_id: row.risk for row in risks.collect()} == pytest.approx({"a": 0.8725, "b": 0.1275})
+    assert sum(state.count for state in written) < 2 * 100
