@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgersift.functions.numeric import ratio_or_zero, sum_if
 from ledgersift.operators.joins import lookup
+from ledgersift.operators.partitions import ordinary_and_hot
 
 
 def dealings(legs: DataFrame) -> DataFrame:
@@ -27,6 +28,11 @@ def dealings(legs: DataFrame) -> DataFrame:
 
 def counterparty_diversity(legs: DataFrame) -> DataFrame:
     """Per account: its distinct counterparties, payers and payees, and the share of the most frequent."""
+    ordinary, hot = ordinary_and_hot(legs, ["acct_id"])
+    return _diversity(ordinary).union(_diversity(hot))
+
+
+def _diversity(legs: DataFrame) -> DataFrame:
     is_known = F.col("counterparty").isNotNull()
     known_legs = F.when(is_known, F.col("legs"))
     return (

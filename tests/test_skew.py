@@ -121,7 +121,7 @@ def test_sifting_keeps_every_wanted_row(spark, configure, words, most_kept):
     assert set(kept) >= set(range(1_000)) and len(set(kept)) == len(kept) <= most_kept
 
 
-@pytest.mark.parametrize("name", ["rolling_account_activity", "transfer_quality_report"])
+@pytest.mark.parametrize("name", ["rolling_account_activity", "transfer_quality_report", "counterparty_diversity"])
 def test_larger_files_are_dealt_to_more_tasks(spark, awkward_dir, monkeypatch, name):
     size = (Path(awkward_dir) / "transfers.parquet").stat().st_size
     monkeypatch.setattr(partitions, "_FILE_BYTES_PER_TASK", math.ceil(size / 9))
