@@ -247,3 +247,13 @@ def test_a_round_of_risk_keeps_only_the_accounts_that_it_reaches(spark, monkeypa
     risks = proximity.propagate_risk(network, alert_list(spark, ["a"]), steps=2).where("risk > 0")
     assert {row.acct_id: row.risk for row in risks.collect()} == pytest.approx({"a": 0.8725, "b": 0.1275})
     assert sum(state.count for state in written) < 2 * 100
+
+
+def test_accounts_that_share_one_rare_counterparty_are_seldom_candidates(spark, monkeypatch):
+    found, search = [], similarity._candidates
+    monkeypatch.setattr(similarity, "_candidates", lambda *given: found.append(search(*given)) or found[-1])
+    grid = [(f"p{x}-{y}", f"line{k}-{(y + k * x) % 7}") for x in range(7) for y in range(7) for k in range(7)]
+    twins = [(twin, shop) for twin in "ab" for shop in "xyz"]
+    network = Network.of(typed_transfers(raw_transfers(spark, [transfer(*link) for link in grid + twins])))
+    assert similarity.similar_pairs(network).collect() == [("a", "b", 3, 1.0)]
+    assert found[0].count < 10
