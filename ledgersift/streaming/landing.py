@@ -64,9 +64,9 @@ class DistinctTransferStream(StreamJob):
         return raw.select(*TRANSFER_IDENTITY)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        with Staged(batch.distinct(), days=F.collect_set("txn_date")) as arrived:
+        with Staged(batch, days=F.collect_set("txn_date")) as arrived:
             with _not_yet_stored(self.table, arrived, "txn_date") as fresh:
-                self.table.write(fresh, [batch_id])
+                self.table.write(fresh, [batch_id], is_laid_out=True)
 
 
 class AlertedLegStream(StreamJob):

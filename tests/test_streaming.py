@@ -143,3 +143,18 @@ def test_only_amounts_that_went_both_ways_are_joined(spark, tmp_path, monkeypatc
     job = ReturnedTransferStream(spark, tmp_path / "output")
     job.start(tmp_path / "landing").awaitTermination()
     assert joined == [2] and [row.amount for row in job.result().collect()] == [7]
+
+
+def test_a_batch_of_transfers_is_shuffled_once_on_its_way_to_the_table(spark, tmp_path, monkeypatch):
+    job, shuffles = DistinctTransferStream(spark, tmp_path / "output"), []
+    write = job.table.write
+
+    def noting(rows, batches, is_laid_out=False):
+        shuffles.append((rows._jdf.queryExecution().executedPlan().toString().count("Exchange"), is_laid_out))
+        write(rows, batches, is_laid_out)
+
+    monkeypatch.setattr(job.table, "write", noting)
+    land(tmp_path / "landing", "first", [transfer("a", "b", day=day % 3) for day in range(9)])
+    job.start(tmp_path / "landing").awaitTermination()
+    assert shuffles == [(1, True)]
+    assert job.result().count() == len(job.result().inputFiles()) == 3
