@@ -6,6 +6,7 @@ from dataclasses import asdict, replace
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.util import JavaMLWriter
 from pyspark.sql import functions as F
 
 from ledgersift.jobs import promotion
@@ -32,6 +33,16 @@ def balanced(labelled):
     return materialize(undersample(labelled))
 
 
+@pytest.fixture(scope="module")
+def noisy(spark):
+    return spark.range(600).selectExpr(
+        "string(id) AS acct_id",
+        "nullif(id % 23, 5) AS a",
+        "id % 17 AS b",
+        "int(id % 23 * b > pmod(hash(id), 200)) AS alert_flag",
+    )
+
+
 def held_out_auc(scores) -> float:
     valid = scores[scores.subset == "valid"]
     return roc_auc(valid.probability, valid.alert_flag)
@@ -344,3 +355,16 @@ def test_the_tasks_of_a_fit_grow_slower_than_the_rows(spark, data_root, monkeypa
     monkeypatch.setattr(boosting.GBTClassifier, "fit", count_tasks)
     with pytest.raises(RuntimeError, match=r"\d\d rows in 3 tasks"):
         getattr(training, query)(spark, data_root / "sf0.001")
+
+
+@pytest.mark.parametrize(("min_leaf_rows", "leaves"), [(20, 5), (1_000, 1)])
+def test_a_tree_added_singly_is_read_and_pruned_without_being_saved(noisy, monkeypatch, min_leaf_rows, leaves):
+    forests, fit = [], boosting.RandomForestRegressor.fit
+    monkeypatch.setattr(boosting.RandomForestRegressor, "fit", lambda *given: forests.append(fit(*given)) or forests[0])
+    settings = BoostingSettings(max_leaves=5, learning_rate=1.0, max_rounds=1, min_leaf_rows=min_leaf_rows)
+    with monkeypatch.context() as patched:
+        patched.setattr(JavaMLWriter, "save", lambda *_: pytest.fail("the tree went to the executors and back"))
+        added = boosting._extended(TreeModel(["a", "b"], {}), noisy, settings).trees
+
+    assert sum(node.feature is None for node in added[1].values()) == leaves
+    assert added == boosting._export_trees(noisy.sparkSession, forests[0], ["a", "b"], settings.max_leaves)
