@@ -2,6 +2,7 @@
 
 import json
 from dataclasses import asdict, replace
+from unittest.mock import create_autospec
 
 import numpy as np
 import pandas as pd
@@ -368,3 +369,16 @@ def test_a_tree_added_singly_is_read_and_pruned_without_being_saved(noisy, monke
 
     assert sum(node.feature is None for node in added[1].values()) == leaves
     assert added == boosting._export_trees(noisy.sparkSession, forests[0], ["a", "b"], settings.max_leaves)
+
+
+def test_further_rounds_ask_their_tasks_for_no_further_counts(noisy, monkeypatch):
+    observe = create_autospec(type(noisy).observe, side_effect=type(noisy).observe)
+    monkeypatch.setattr(type(noisy), "observe", observe)
+
+    def observations(rounds):
+        observe.reset_mock()
+        model = boosting._extended(TreeModel(["a", "b"], {}), noisy, replace(QUICK, max_rounds=rounds))
+        assert len(model.trees) == rounds
+        return observe.call_count
+
+    assert observations(3) == observations(1)
