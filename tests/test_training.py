@@ -382,3 +382,12 @@ def test_further_rounds_ask_their_tasks_for_no_further_counts(noisy, monkeypatch
         return observe.call_count
 
     assert observations(3) == observations(1)
+
+
+def test_a_fit_fetches_only_the_numbers_that_make_up_its_nodes(noisy, monkeypatch):
+    collect = create_autospec(type(noisy).collect, side_effect=type(noisy).collect)
+    monkeypatch.setattr(type(noisy), "collect", collect)
+    boosting.fit_trees(noisy, ["a", "b"], QUICK)
+
+    fetched = [kind for call in collect.call_args_list for _, kind in call.args[0].dtypes]
+    assert sorted(fetched) == ["double"] * 3 + ["int"] * 5
